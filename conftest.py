@@ -1,0 +1,55 @@
+"""Fixtures for all tests."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session in a zone with daylight saving, which no result may depend on."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds the sample tables at each scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """The smallest set of sample tables."""
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["usual", "odd", "empty"])
+def data_dir(
+    request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    """Sample tables; small ones full of nulls, ties and boundary values; and ones without rows."""
+    if request.param == "usual":
+        return str(data_root / "sf0.01")
+    folder = tmp_path_factory.mktemp(request.param)
+    write = write_odd_tables if request.param == "odd" else write_empty_tables
+    write(data_root / "sf0.001", folder)
+    return str(folder)

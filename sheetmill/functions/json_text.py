@@ -15,15 +15,21 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def object_members(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named top-level members as variants; null unless ``text`` is one object.
 
-    Spark's parsers stop after the first value and overlook whatever follows. The text is
-    therefore wrapped in an outer object whose last member, the text's own hash, is reached only
-    if the text is valid to its very end.
+    Spark's parsers stop after the first value and overlook whatever follows. The text is therefore
+    parsed as the first element of an array. The second holds the text's own hash, and is found in
+    that place only if the text is one valid value to its very end.
     """
     proof = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"end":'), proof, F.lit("}"))
-    members = ", ".join(f"{quoted(name)}: variant" for name in names)
-    parsed = F.from_json(wrapped, f"body struct<{members}>, end bigint", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda outer: outer["end"] == proof), 0)["body"]
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), proof, F.lit("}]"))
+    members = ", ".join(f"{quoted(name)}: variant" for name in [*names, "_end"])
+    parsed = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT)
+
+    def body_if_whole(pair: Column) -> Column:
+        whole = F.get(pair, 1)["_end"].try_cast("bigint") == proof
+        return F.when(whole, F.get(pair, 0).dropFields("_end"))
+
+    # Binding the parsed value to a lambda variable keeps it from being parsed once per use.
+    return F.get(F.transform(F.array(parsed), body_if_whole), 0)
 
 
 def string_of(member: Column) -> Column:

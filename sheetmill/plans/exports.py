@@ -113,4 +113,5 @@ def records_to_styled_workbook(
         .transform(aggregate, keys, spec)
     )
     files = export_table(summary, output_dir or scratch_folder(spark, "sales"), "sales", keys)
-    return _data_rows(files, summary, "sheet_row")
+    # No group has a null key, so an empty key cell stands for empty text.
+    return _data_rows(files, summary, "sheet_row").fillna("", list(keys))

@@ -7,7 +7,7 @@ therefore cut at its keywords, and Spark evaluates the query and the expressions
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,14 +16,19 @@ from sheetmill.functions.sql_text import outline, statement_of
 from sheetmill.sinks import row_changes
 from sheetmill.sinks.stored_table import StoredTable
 
-_TARGET = r"(?P<table>\w+)(?:\s+(?:AS\s+)?(?!WHERE\b|SET\b)(?P<alias>\w+))?"
-_WHERE = r"(?:\s+WHERE\b(?P<condition>.+))?"
-_INSERT = (
-    r"(?P<preamble>WITH\b.+?)?\bINSERT\s+INTO\s+(?:TABLE\s+)?(?P<table>\w+)(?![\w.])\s*"
-    r"(?:\((?P<columns>_+)\)\s*(?=\(|SELECT\b|VALUES\b|WITH\b))?(?P<query>.+)"
+_HEAD = (
+    r"(?P<preamble>WITH\b.+?)?\b(?P<verb>INSERT|UPDATE|DELETE|MERGE|REPLACE|TRUNCATE)\s+"
+    r"(?P<link>(?:(?:INTO|OVERWRITE|FROM|TABLE)\s+)*)(?P<table>\w+)(?![\w.])"
 )
-_UPDATE = rf"UPDATE\s+{_TARGET}\s+SET\b(?P<assignments>.+?){_WHERE}"
-_DELETE = rf"DELETE\s+FROM\s+{_TARGET}{_WHERE}"
+_ALIAS = r"(?:\s+(?:AS\s+)?(?!WHERE\b|SET\b)(?P<alias>\w+))?"
+_WHERE = r"(?:\s+WHERE\b(?P<condition>.+))?"
+
+# What may follow the table's name, for each verb that stored tables support.
+_TAILS = {
+    "INSERT": r"\s*(?:\((?P<columns>_+)\)\s*(?=\(|SELECT\b|VALUES\b|WITH\b))?(?P<query>.+)",
+    "UPDATE": rf"{_ALIAS}\s+SET\b(?P<assignments>.+?){_WHERE}",
+    "DELETE": _ALIAS + _WHERE,
+}
 
 Clauses = Mapping[str, str]
 
@@ -34,18 +39,23 @@ def run_statement(sql: str, tables: Mapping[str, StoredTable]) -> int | None:
     The statement may read any view of the session. If it fails, the table stays as it was.
     """
     sql = statement_of(sql)
-    by_name = {name.lower(): table for name, table in tables.items()}
-    forms: dict[str, Callable[[StoredTable, Clauses], int]] = {
-        _INSERT: _insert,
-        _UPDATE: _update,
-        _DELETE: _delete,
-    }
-    for form, run in forms.items():
-        if match := re.fullmatch(form, outline(sql), re.I | re.S):
-            clauses = {name: sql[slice(*match.span(name))] for name in match.groupdict()}
-            table = by_name.get(_bare(clauses["table"]).lower())
-            return run(table, clauses) if table else None
-    return None
+    head = _clauses(_HEAD + ".*", sql)
+    table = head and {n.lower(): t for n, t in tables.items()}.get(_bare(head["table"]).lower())
+    if not table:
+        return None
+    verb = head["verb"].upper()
+    clauses = verb in _TAILS and _clauses(_HEAD + _TAILS[verb], sql)
+    if not clauses or "OVERWRITE" in head["link"].upper():
+        raise ValueError(
+            "a stored table takes INSERT INTO t [(columns)] query,"
+            " UPDATE t SET ... [WHERE ...] and DELETE FROM t [WHERE ...]"
+        )
+    return {"INSERT": _insert, "UPDATE": _update, "DELETE": _delete}[verb](table, clauses)
+
+
+def _clauses(form: str, sql: str) -> Clauses | None:
+    match = re.fullmatch(form, outline(sql), re.I | re.S)
+    return match and {name: sql[slice(*match.span(name))] for name in match.groupdict()}
 
 
 def _insert(table: StoredTable, clauses: Clauses) -> int:

@@ -72,6 +72,12 @@ def read_tables(
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The tables that lie in ``data_dir``."""
+    entries = storage.list_names(storage.qualify(spark, data_dir))
+    return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+
+
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise ``ValueError`` if the stored table lacks a declared column or has it in another type."""
     stored = dict(spark.read.parquet(_path(data_dir, name)).dtypes)

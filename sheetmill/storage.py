@@ -93,6 +93,12 @@ def list_files(folder: str, recursive: bool = False) -> dict[str, int]:
     return {info.path[len(base) + 1 :]: info.size for info in found if info.is_file}
 
 
+def list_names(folder: str) -> list[str]:
+    """The names of the files and subfolders in ``folder``."""
+    filesystem, base = _locate(folder)
+    return sorted(info.base_name for info in filesystem.get_file_info(fs.FileSelector(base)))
+
+
 def make_folder(folder: str) -> None:
     """Create ``folder`` and its parents where they are absent."""
     filesystem, path = _locate(folder)
