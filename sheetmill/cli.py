@@ -65,7 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=options.log_file)
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(options) or 0
+    with storage.scratch_scope():
+        return options.command(options) or 0
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -58,8 +58,8 @@ def to_int(value: Column, data_type: DataType = _TEXT) -> Column:
 def to_float(value: Column, data_type: DataType = _TEXT) -> Column:
     """``value`` to two places; null if it is missing, unreadable or not finite.
 
-    Halves are judged on the binary value times 100 and go to the even side, as in NumPy. Spark's
-    ``round`` and ``bround`` judge the decimal text instead and give other cents.
+    The binary value times 100 goes to the nearest whole number, halves to the even one, as in
+    NumPy. Spark's ``bround`` looks at the decimal text instead and gives other cents.
     """
     cents = F.rint(_double(value, data_type) * 100)
     # Adding zero turns a negative zero into a plain one.

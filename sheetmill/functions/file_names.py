@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import column
-from sheetmill.functions.dates import date_in_form
+from sheetmill.functions.dates import try_date
 from sheetmill.functions.weeks import moment
 
 WORKBOOK = ".xlsx"
@@ -50,7 +50,7 @@ def _name_part(value: str | Column) -> Column:
 
 def output_name(
     template: str | Column,
-    run_at: datetime | date | str,
+    run_at: Column | datetime | date | str,
     date_format: str = NAME_DATE_FORMAT,
     split_by: Sequence[str | Column] = (),
 ) -> Column:
@@ -59,7 +59,8 @@ def output_name(
     Every stretch of eight digits is taken for an old date and removed.
     """
     undated = F.regexp_replace(stem(template), "[0-9]{8}", "")
-    parts = [undated, *map(_name_part, split_by), F.date_format(moment(run_at), date_format)]
+    run_at = run_at if isinstance(run_at, Column) else moment(run_at)
+    parts = [undated, *map(_name_part, split_by), F.date_format(run_at, date_format)]
     return F.when(undated.isNotNull(), F.concat(F.concat_ws("_", *parts), F.lit(WORKBOOK)))
 
 
@@ -70,4 +71,4 @@ def report_in_name(file_name: str | Column) -> Column:
 
 def date_in_name(file_name: str | Column) -> Column:
     """The date of a file called ``<report>_<yyyyMMdd>.xlsx``; null for any other name."""
-    return date_in_form(F.regexp_extract(file_name, _DATED_NAME, 2), NAME_DATE_FORMAT)
+    return try_date(F.regexp_extract(file_name, _DATED_NAME, 2), [NAME_DATE_FORMAT])

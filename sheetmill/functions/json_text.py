@@ -39,4 +39,5 @@ def string_of(member: Column) -> Column:
 
 def strings_of(member: Column) -> Column:
     """The distinct strings in a variant that is a JSON array; null if it is no array."""
-    return F.array_distinct(F.array_compact(F.transform(member.try_cast("array<variant>"), string_of)))
+    strings = F.transform(member.try_cast("array<variant>"), string_of)
+    return F.array_distinct(F.array_compact(strings))

@@ -136,17 +136,23 @@ def _by_function(
             whole.append(_grouped(reducer.function, reducer.returns, value, place).alias(name))
             limits.append(reducer.max_values)
             continue
-        identity = [order_by] if order_by else rows.columns
-        piece = F.pmod(F.xxhash64(*map(column, identity)), F.lit(reducer.pieces))
         partial = _grouped(reducer.function, reducer.partial or reducer.returns, value, F.lit(0))
         combined = _grouped(reducer.combine, reducer.returns, F.col("_partial"), F.col("_piece"))
-        partials = rows.withColumn("_piece", piece).groupBy(*group, "_piece")
+        partials = _in_pieces(rows, keys, order_by, reducer.piece_size).groupBy(*group, "_piece")
         yield partials.agg(partial.alias("_partial")).groupBy(*group).agg(combined.alias(name))
     if whole:
         _require_small_groups(rows, group, min(limits))
         yield rows.groupBy(*group).agg(*whole)
 
 
+def _in_pieces(rows: DataFrame, keys: list[str], order_by: str | None, size: int) -> DataFrame:
+    """Add ``_piece``, which splits each group into parts of about ``size`` rows."""
+    counts = rows.groupBy(*map(column, keys)).agg(F.ceil(F.count("*") / size).alias("_pieces"))
+    identity = F.xxhash64(*map(column, [order_by] if order_by else rows.columns))
+    sized = join_groups(rows, counts.where("_pieces > 1").hint("rebalance"), keys, "left")
+    return sized.withColumn("_piece", F.pmod(identity, F.expr("nvl(_pieces, 1)")))
+
+
 def _grouped(function: Callable, returns: str, value: Column, place: Column) -> Column:
     def reduce_group(values: pd.Series, places: pd.Series) -> Any:
         ordered = values.iloc[places.sort_values(kind="stable").index]

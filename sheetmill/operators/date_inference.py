@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import column
 from sheetmill.functions.conversions import trimmed_text
-from sheetmill.functions.dates import date_in_form
+from sheetmill.functions.dates import looks_like, try_date
 
 # A time of day may follow any date.
 TIME_PART = "[ H:mm[:ss[.S]]]['T'HH:mm[:ss[.S]]]"
@@ -40,12 +40,12 @@ def infer_date_forms(
 ) -> list[str]:
     """The forms that column ``name`` is written in, the most frequent first.
 
-    Every value votes for each form that makes it a real day. Forms that look alike, such as
+    Every value votes for each form that it fits. Forms that look alike, such as
     ``M/d/yyyy`` and ``d/M/yyyy``, compete, and only the one with more votes is kept, so that
     ``03/04/2026`` is read the way its unambiguous neighbours are.
     """
     texts = df.groupBy(trimmed_text(column(name)).alias("text")).agg(F.count("*").alias("rows"))
-    fits = [date_in_form(F.col("text"), form + TIME_PART).isNotNull() for form in candidates]
+    fits = [looks_like(F.col("text"), form + TIME_PART) for form in candidates]
     votes = texts.agg(*[F.sum(F.when(fit, F.col("rows"))) for fit in fits]).first()
     winners: dict[str, str] = {}
     for form, count in sorted(zip(candidates, votes), key=lambda vote: -(vote[1] or 0)):
@@ -57,10 +57,7 @@ def infer_date_forms(
 def read_dates(df: DataFrame, name: str, forms: Sequence[str]) -> DataFrame:
     """Add ``day``, the date in column ``name``, and ``date_form``, the form it was read in."""
     text = trimmed_text(column(name))
-    days = {f"_day_{n}": date_in_form(text, form + TIME_PART) for n, form in enumerate(forms)}
-    fitting = [F.when(F.col(day).isNotNull(), form) for day, form in zip(days, forms)]
-    read = {
-        "day": F.coalesce(*days, F.lit(None).cast("date")),
-        "date_form": F.coalesce(*fitting, F.lit(None).cast("string")),
-    }
-    return df.withColumns(days).withColumns(read).drop(*days)
+    fitting = [F.when(looks_like(text, form + TIME_PART), form) for form in forms]
+    date_form = F.coalesce(*fitting, F.lit(None).cast("string"))
+    dated = df.withColumn("day", try_date(text, [form + TIME_PART for form in forms]))
+    return dated.withColumn("date_form", F.when(F.col("day").isNotNull(), date_form))

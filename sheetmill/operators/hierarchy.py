@@ -32,7 +32,7 @@ def trace_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         links.selectExpr("node", "coalesce(jump, node) AS jump", "jump IS NULL AS orphan")
         .join(known, "jump", "left")
         .selectExpr("node", "jump", "orphan OR linked IS NULL AS rooted")
-        .selectExpr("node", "if(rooted, node, jump) AS jump", "if(rooted, 0L, 1L) AS depth", "rooted")
+        .selectExpr("node", "if(rooted, node, jump) AS jump", "int(NOT rooted) AS depth", "rooted")
     )
     settled: list[DataFrame] = []
     while True:
@@ -52,7 +52,7 @@ def trace_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     return reduce(DataFrame.union, settled, latest).select(
         F.col("node").alias(key),
         F.expr("if(rooted, jump, NULL) AS root_id"),
-        F.expr("if(rooted, int(depth), NULL) AS depth"),
+        F.expr("if(rooted, depth, NULL) AS depth"),
     )
 
 

@@ -81,7 +81,8 @@ def place_cells(lines: DataFrame, keys: Sequence[str], anchor: str) -> DataFrame
     """One row per cell, with the ``row_no`` and ``col_no`` it gets when lines start at anchor."""
     first_row, first_col = parse_address(anchor)
     key_columns = [column(key) for key in keys]
-    return lines.select(*key_columns, "position", F.posexplode("cells").alias("_at", "_cell")).select(
+    cells = lines.select(*key_columns, "position", F.posexplode("cells").alias("_at", "_cell"))
+    return cells.select(
         *key_columns,
         (F.col("position") + first_row).cast("int").alias("row_no"),
         (F.col("_at") + first_col).alias("col_no"),

@@ -40,10 +40,17 @@ OrderBy = Sequence[str | Column]
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order_by: OrderBy, name: str = "position"
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: OrderBy,
+    name: str = "position",
+    row_count: int | None = None,
 ) -> DataFrame:
-    """Add each row's position in its group, counted from 0. Without keys, all are one group."""
-    slices = _Slices(df, keys, order_by)
+    """Add each row's position in its group, counted from 0. Without keys, all are one group.
+
+    A caller that knows the ``row_count`` saves the job that would find it out.
+    """
+    slices = _Slices(df, keys, order_by, row_count=row_count)
     rows = slices.rows.withColumn(name, F.row_number().over(slices.window).cast("bigint") - 1)
     if slices.large_groups:
         rows = slices.carry(rows, F.count("*"), _earlier=F.sum("_summary").over(slices.earlier))
@@ -108,7 +115,12 @@ class _Slices:
     """A table whose large groups are cut into slices, with windows within and across slices."""
 
     def __init__(
-        self, df: DataFrame, keys: Sequence[str], order_by: OrderBy, like: DataFrame | None = None
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order_by: OrderBy,
+        like: DataFrame | None = None,
+        row_count: int | None = None,
     ):
         self._keys = list(keys)
         key_columns, order = [column(key) for key in keys], [column(term) for term in order_by]
@@ -116,9 +128,10 @@ class _Slices:
         terms = [self._group, *[part for term in order for part in (term.isNull(), term)]]
         self.place = F.struct(*[term.alias(f"t{number}") for number, term in enumerate(terms)])
 
-        cuts = self._sample_cuts(df if like is None else like)
+        like = df if like is None else like
+        cuts = self._sample_cuts(like, like.count() if row_count is None else row_count)
         self.large_groups = list(cuts)
-        self.rows = df.withColumn("_slice", self._slice_number(df, cuts)) if cuts else df
+        self.rows = self._with_slice(df, cuts) if cuts else df
 
         partition = [*key_columns, "_slice"] if cuts else key_columns
         self.window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
@@ -126,9 +139,9 @@ class _Slices:
         across = Window.partitionBy(*key_columns).orderBy("_slice")
         self.earlier = across.rowsBetween(Window.unboundedPreceding, -1)
 
-    def _sample_cuts(self, df: DataFrame) -> dict[int, list[str]]:
+    def _sample_cuts(self, df: DataFrame, row_count: int) -> dict[int, list[str]]:
         """For each large group, the places at which its slices begin, as JSON."""
-        spark, row_count = df.sparkSession, df.count()
+        spark = df.sparkSession
         partitions = max(
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             spark.sparkContext.defaultParallelism,
@@ -152,19 +165,21 @@ class _Slices:
                 cuts[group] = places[_SAMPLE_PER_SLICE::_SAMPLE_PER_SLICE]
         return cuts
 
-    def _slice_number(self, df: DataFrame, cuts: dict[int, list[str]]) -> Column:
-        """The number of cuts at or before a row of a large group, found by binary search."""
+    def _with_slice(self, df: DataFrame, cuts: dict[int, list[str]]) -> DataFrame:
+        """Add ``_slice``: for a row of a large group, the number of cuts at or before it.
+
+        This is a binary search with one projection per step, so that it runs as generated code.
+        """
         places = [place for group in cuts.values() for place in group]
-        place_type = df.select(self.place).schema[0].dataType
-        json = F.lit(f"[{','.join(places)}]")
-        table = F.sort_array(F.from_json(json, ArrayType(place_type), _EXACT_JSON))
-        steps = F.lit([1 << bit for bit in reversed(range(len(places).bit_length()))])
-        passed = F.aggregate(
-            steps,
-            F.lit(0),
-            lambda at, step: at + or_zero(F.when(F.get(table, at + step - 1) <= self.place, step)),
-        )
-        return F.when(self._group.isin(self.large_groups), passed).otherwise(0)
+        place = F.when(self._group.isin(self.large_groups), self.place)
+        rows = df.withColumns({"_place": place, "_slice": F.lit(0)})
+        table_type = ArrayType(rows.schema["_place"].dataType)
+        table = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), table_type, _EXACT_JSON))
+        rows = rows.withColumn("_cuts", table)
+        for step in (1 << bit for bit in reversed(range(len(places).bit_length()))):
+            passed = f"_place >= get(_cuts, _slice + {step - 1})"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+        return rows.drop("_place", "_cuts")
 
     def carry(self, rows: DataFrame, summary: Column, **across: Column) -> DataFrame:
         """Reduce each slice of a large group to ``_summary``, and join windows over those to rows.

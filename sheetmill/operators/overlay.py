@@ -87,7 +87,8 @@ def fill_forms(
     keys = list(keys)
     sheets = forms.select(*keys, "sheet").distinct()
     namesake = F.when(F.col("sheet") == layout.sheet, F.col("sheet"))
-    targets = sheets.groupBy(*keys).agg(F.coalesce(F.min(namesake), F.min("sheet")).alias("_target"))
+    target = F.coalesce(F.min(namesake), F.min("sheet"))
+    targets = sheets.groupBy(*keys).agg(target.alias("_target"))
     sheet = F.when(F.col("sheet") == F.col("_target"), layout.sheet).otherwise(F.col("sheet"))
     own = attach_summary(forms, first_lines(lines, *keys).join(targets, keys), keys)
     formed = attach_summary(lines, targets.select(*keys), keys, "left_semi")

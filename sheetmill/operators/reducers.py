@@ -80,7 +80,7 @@ class RankReducer:
 class SeriesReducer:
     """Any Python function from a pandas Series of a group's present values to one value.
 
-    With ``combine``, a group is split into up to ``pieces`` parts in no particular order;
+    With ``combine``, a group is split into parts of about ``piece_size`` rows, in no order;
     ``function`` reduces each part to a value of type ``partial``, and ``combine`` reduces the
     Series of those. Without it the function needs its whole group in one task, so the job is
     refused before it starts if a group has more than ``max_values`` rows.
@@ -91,7 +91,7 @@ class SeriesReducer:
     returns: str = "double"
     combine: Callable[[pd.Series], Any] | None = None
     partial: str | None = None
-    pieces: int = 1024
+    piece_size: int = 50_000
     max_values: int = 20_000_000
     of_nothing: Any = None
 

@@ -66,11 +66,14 @@ def audit_rules(
     ]
     return (
         df.select(*map(column, keys), F.inline(F.array(*verdicts)))
+        # Counting equal verdicts first leaves few rows for the sort that a minimum of text needs.
+        .groupBy(*map(column, keys), "column_name", "_missing", "_bad")
+        .agg(F.count("*").alias("_rows"))
         .groupBy(*map(column, keys), "column_name")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if("_missing").alias("missing_count"),
-            F.count("_bad").alias("bad_count"),
+            F.sum("_rows").alias("line_count"),
+            F.expr("sum(if(_missing, _rows, 0))").alias("missing_count"),
+            F.expr("sum(if(_bad IS NULL, 0, _rows))").alias("bad_count"),
             F.min("_bad").alias("bad_example"),
         )
     )

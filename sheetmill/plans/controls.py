@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from sheetmill import storage
 from sheetmill.functions.measures import total
 from sheetmill.operators.ordered import last_before
 from sheetmill.plans.desk import SETTLED, SETTLED_PAYMENT
+from sheetmill.session import run_together
 from sheetmill.sinks.stored_table import StoredTable
 from sheetmill.sources.tables import check_schema, read_table
 
@@ -17,9 +20,9 @@ QUALITY_RULES = {
     "no_time": "txn_time IS NULL",
     "no_amount": "amount IS NULL",
     "posted_early": "posted_at < txn_time",
-    "bad_merchant": "in_merchants IS NULL",
-    "bad_branch": "in_branches IS NULL",
-    "bad_user": "user_id IS NOT NULL AND in_app_users IS NULL",
+    "bad_merchant": "merchant_id IS NULL OR not_in_merchants",
+    "bad_branch": "branch_id IS NULL OR not_in_branches",
+    "bad_user": "not_in_app_users",
 }
 _LOOKUPS = {"branches": "branch_id", "merchants": "merchant_id", "app_users": "user_id"}
 
@@ -31,13 +34,20 @@ def source_quality_checks(
 
     The tables' schemas are checked first. Every offending row is written once, with its
     ``broken_rules``, to the table ``quarantine`` in ``output_dir``.
+
+    The unknown ids are found from the distinct ids alone. They are usually few enough for Spark to
+    broadcast, so the full rows are not shuffled.
     """
-    for name in ("txns", *_LOOKUPS):
-        check_schema(spark, data_dir, name)
+    run_together(spark, [partial(check_schema, spark, data_dir, n) for n in ("txns", *_LOOKUPS)])
     txns = checked = read_table(spark, data_dir, "txns")
-    for name, key in _LOOKUPS.items():
-        known = read_table(spark, data_dir, name).selectExpr(key, f"true AS in_{name}")
-        checked = checked.join(known, key, "left")
+
+    def unknown_ids(name: str, key: str) -> DataFrame:
+        used = txns.select(key).dropna().distinct()
+        unknown = used.join(read_table(spark, data_dir, name), key, "left_anti")
+        return storage.materialize(unknown.selectExpr(key, f"true AS not_in_{name}"))
+
+    for unknown in run_together(spark, [partial(unknown_ids, *pair) for pair in _LOOKUPS.items()]):
+        checked = checked.join(unknown, unknown.columns[0], "left")
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in QUALITY_RULES.items())
     offending = checked.where(" OR ".join(f"({test})" for test in QUALITY_RULES.values()))
 

@@ -24,6 +24,7 @@ from sheetmill.sinks.stored_table import Batch, StoredTable
 from sheetmill.sources.tables import read_table
 
 BOOK_VALUES = ("merchant_id", "txn_time", "status", "amount")
+CHANGE_ORDER = ("changed_at", "change_id")
 VALID_CHANGE = "txn_id IS NOT NULL AND nvl(op IN ('insert', 'update', 'delete'), false)"
 
 ADD_NEW_TRANSACTIONS = """
@@ -96,7 +97,8 @@ def delete_statement(
 ) -> DataFrame:
     """Remove the logins that are more than a year old at the run date from ``login_log``."""
     logins = read_table(spark, data_dir, "logins")
-    return _after_script(bind_run_date(FORGET_OLD_LOGINS, run_date), "login_log", logins, output_dir)
+    sql = bind_run_date(FORGET_OLD_LOGINS, run_date)
+    return _after_script(sql, "login_log", logins, output_dir)
 
 
 def failed_write_rollback(
@@ -164,7 +166,7 @@ def change_feed_merge(
             lambda: _table(spark, folder, "invalid_changes").overwrite(invalid),
         ],
     )
-    last = F.max(F.struct("changed_at", "change_id", "op", *BOOK_VALUES)).alias("last")
+    last = F.max(F.struct(*CHANGE_ORDER, "op", *BOOK_VALUES)).alias("last")
     deciding = changes.where(VALID_CHANGE).groupBy("txn_id").agg(last).select("txn_id", "last.*")
     _log_merge(spark, folder, merge_changes(book, deciding))
     return book.read()

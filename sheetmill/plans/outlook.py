@@ -88,7 +88,7 @@ def _shared_curve(history: DataFrame, learned: int, horizon: int) -> np.ndarray:
         totals[day_no] = txns
     days = np.arange(learned + horizon)
     past, weekday = days[:learned], days % 7
-    # Fitted beside one level per weekday, the slope is not bent by which weekdays the period ends on.
+    # With one level per weekday beside it, the slope does not depend on the period's last weekday.
     design = np.column_stack([past, np.eye(7)[weekday[:learned]]])
     slope, *levels = np.linalg.lstsq(design, totals, rcond=None)[0]
     trend = np.maximum(np.mean(levels) + slope * days, 0)
@@ -123,7 +123,7 @@ def unusual_week_flags(
     """
     weeks = len(run_dates(first, last))
     if weeks < 3:
-        raise ValueError("judging weeks against a trend needs at least three of them")
+        raise ValueError("comparing weeks with a trend needs at least three of them")
     txns = read_table(spark, data_dir, "txns")
     branches = read_table(spark, data_dir, "branches").select("branch_id")
     series = aggregate_weekly(txns, "txn_time", branches, {"txn_time": ["size"]}, first, last)

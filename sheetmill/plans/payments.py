@@ -37,19 +37,18 @@ def subtotal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     regions = read_table(spark, data_dir, "branches").select("branch_id", "region")
     categories = read_table(spark, data_dir, "merchants").select("merchant_id", "category")
-    per_user = (
+    settled = (
         read_table(spark, data_dir, "txns")
         .where(SETTLED)
         .join(regions, "branch_id", "left")
         .join(categories, "merchant_id", "left")
-        .groupBy("region", "category", "user_id")
-        .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("amount"))
+        .selectExpr("region", "category", "user_id", "amount", "1L AS txn_count")
     )
     # A rollup of no rows has no grand total, so it is given a row that counts for nothing.
     nothing = spark.sql("SELECT 0L AS txn_count")
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'detail' WHEN 1 THEN 'region' ELSE 'total' END")
     return (
-        per_user.unionByName(nothing, allowMissingColumns=True)
+        settled.unionByName(nothing, allowMissingColumns=True)
         .rollup("region", "category")
         .agg(
             level.alias("level"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.measures import ratio
 from sheetmill.operators.aggregate import ReducerSpec, Spec, aggregate
-from sheetmill.operators.reducers import RankReducer, Ranks
+from sheetmill.operators.reducers import RankReducer, Ranks, SeriesReducer
 from sheetmill.sources.tables import read_table
 
 CHANNEL_TOTALS = {
@@ -28,6 +30,15 @@ def _mean_without_outer_tenths(ranks: Ranks) -> Column:
 TRIMMED_MEAN = RankReducer("trimmed_mean", _mean_without_outer_tenths)
 
 
+def _cents_divisor(amounts: pd.Series) -> int:
+    return math.gcd(*(int(amount * 100) for amount in amounts))
+
+
+PRICE_STEP = SeriesReducer(
+    "step_cents", _cents_divisor, "bigint", combine=lambda divisors: math.gcd(*divisors)
+)
+
+
 def group_sum_count_mean(
     spark: SparkSession,
     data_dir: str,
@@ -81,3 +92,15 @@ def group_custom_reducer(
     """
     spec = {"amount": ["count", "sum", reducer]}
     return aggregate(read_table(spark, data_dir, "txns"), "merchant_id", spec)
+
+
+def group_python_reducer(
+    spark: SparkSession, data_dir: str, reducer: ReducerSpec = PRICE_STEP
+) -> DataFrame:
+    """Each branch's count of amounts, beside a reducer written as a Python function.
+
+    The default is the greatest number of cents that divides all of a branch's amounts, which shows
+    up branches that book only whole or rounded figures. Spark has no such aggregate.
+    """
+    spec = {"amount": ["count", reducer]}
+    return aggregate(read_table(spark, data_dir, "txns"), "branch_id", spec, order_by="txn_id")

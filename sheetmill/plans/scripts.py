@@ -42,7 +42,7 @@ class Engine(Protocol):
 
 
 class SparkEngine:
-    """Runs Spark SQL over the session's catalog and ``tables``, of which stored ones are writable."""
+    """Runs Spark SQL over the session's catalog and ``tables``; the stored ones are writable."""
 
     def __init__(
         self, spark: SparkSession, tables: Mapping[str, DataFrame | StoredTable] | None = None
@@ -149,7 +149,8 @@ def lines_of(results: Sequence[ScriptResult], percent_marker: str = PERCENT_MARK
         )
         for number, result in enumerate(results, 1)
     ]
-    return number_rows(reduce(DataFrame.union, parts), ["result_no"], [ROW_ORDER])
+    rows, row_count = reduce(DataFrame.union, parts), sum(result.row_count for result in results)
+    return number_rows(rows, ["result_no"], [ROW_ORDER], row_count=row_count)
 
 
 def _read_script(path: str) -> str:

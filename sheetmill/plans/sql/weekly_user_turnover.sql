@@ -4,7 +4,7 @@ payers AS (
   FROM txns
   WHERE txn_type = 'pay' AND status = 'success' AND user_id IS NOT NULL AND txn_time IS NOT NULL
   GROUP BY ALL),
-judged AS (
+marked AS (
   SELECT run_date, run_date IN weeks AS pays, (run_date - 7) IN weeks AS paid,
          list_min(weeks) < run_date AS known
   FROM mondays LEFT JOIN payers ON true)
@@ -13,5 +13,5 @@ SELECT run_date, count(*) FILTER (pays) AS paying_users,
        count(*) FILTER (pays AND paid) AS kept_users,
        count(*) FILTER (pays AND known AND NOT paid) AS returning_users,
        count(*) FILTER (paid AND NOT pays) AS lost_users
-FROM judged
+FROM marked
 GROUP BY ALL

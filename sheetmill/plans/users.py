@@ -143,6 +143,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users of each week, of the last four weeks and of all time so far.
 
     The logins are scanned once into one small sketch per week, and longer periods merge sketches.
+    The window that does so sees one row per calendar week, whatever the number of logins.
     """
     weeks = Window.orderBy(F.unix_date("run_date"))
 

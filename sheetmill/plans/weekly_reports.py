@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.functions.file_names import output_name
+from sheetmill.functions.file_names import WORKBOOK, is_listed, output_name
 from sheetmill.functions.measures import growth, ratio, total
-from sheetmill.functions.weeks import WEEK, moment, parse_day, stamp_text, within
-from sheetmill.operators.layout import STANDARD_FORM, FormLayout
+from sheetmill.functions.weeks import WEEK, moment, parse_day, run_dates, stamp_text, within
+from sheetmill.operators.layout import STANDARD_FORM, FormLayout, to_lines
 from sheetmill.operators.ordered import number_rows
 from sheetmill.plans.desk import (
+    FIRST_RUN,
     LAST_RUN,
     RUN_DATE,
     SETTLED,
@@ -21,14 +22,17 @@ from sheetmill.plans.desk import (
     SIGNED_IN,
     weekly_totals,
 )
+from sheetmill.plans.dispatch import template_routing
 from sheetmill.plans.forms import statement_lines
 from sheetmill.sinks.snapshots import Snapshots
 from sheetmill.sinks.templates import (
     fill_templates,
     publish_report,
+    publish_series,
     template_or_blank,
     unpack_templates,
 )
+from sheetmill.sources.folders import FileSet
 from sheetmill.sources.tables import read_table
 from sheetmill.sources.workbooks import read_rows, typed_columns
 from sheetmill.storage import materialize, scratch_folder
@@ -64,6 +68,44 @@ def transaction_summary_report(
     return _publish_by_region(summary, data_dir, template, run_date, output_dir)
 
 
+def transaction_summary_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    first: date | str = FIRST_RUN,
+    last: date | str = LAST_RUN,
+    output_dir: str | None = None,
+    template: str = "txn_overview20250901.xlsx",
+) -> DataFrame:
+    """Publish the transaction summary of every Monday of a period; return the files read back.
+
+    Each week's workbook is that of :func:`transaction_summary_report`, but all come from one scan.
+    """
+    days = run_dates(first, last)
+    if not days:
+        raise ValueError(f"there is no Monday from {first} to {last}")
+    txns = read_table(spark, data_dir, "txns").where(SETTLED)
+    # A week's figures are the current ones of its own run and the previous ones of the next.
+    both_runs = "stack(2, run_date, txn_count, amount, NULL, run_date + 7, 0L, NULL, amount)"
+    summary = materialize(
+        weekly_totals(txns.where(within("txn_time", days[0] - 2 * WEEK, days[-1])), "branch_id")
+        .join(read_table(spark, data_dir, "branches"), "branch_id", "left")
+        .selectExpr("region", f"{both_runs} AS (run_date, txns, now, before)")
+        .where(F.col("run_date").between(days[0], days[-1]))
+        .groupBy("run_date", "region")
+        .agg(
+            F.sum("txns").alias("txn_count"),
+            total("now").alias("amount"),
+            total("before").alias("prev_amount"),
+        )
+        .withColumn("growth_rate", growth("amount", "prev_amount"))
+    )
+    templates = read_table(spark, data_dir, "report_templates")
+    folder = output_dir or scratch_folder(spark, "weekly-reports")
+    files = publish_series(summary, templates, template, folder, ["region"], _REGIONAL_FORM)
+    figures = typed_columns(summary.drop("run_date").schema.toDDL(), _REGIONAL_FORM.first_col)
+    return _filled_lines(files, figures).where("txn_count IS NOT NULL")
+
+
 def user_statistics_report(
     spark: SparkSession,
     data_dir: str,
@@ -106,7 +148,9 @@ def _publish_by_region(
     spark, summary = summary.sparkSession, materialize(summary)
     templates = read_table(spark, data_dir, "report_templates")
     folder = output_dir or scratch_folder(spark, "weekly-report")
-    publish_report(summary, templates, template, folder, ["region"], run_date, layout=_REGIONAL_FORM)
+    publish_report(
+        summary, templates, template, folder, ["region"], run_date, layout=_REGIONAL_FORM
+    )
     sheet_row = (F.col("position") + _REGIONAL_FORM.first_row).cast("int").alias("sheet_row")
     return number_rows(summary, [], ["region"]).select(sheet_row, *summary.columns)
 
@@ -133,15 +177,56 @@ def merchant_statement_workbooks(
     folder = output_dir or scratch_folder(spark, "statements")
     files = fill_templates(lines, unpack_templates(form), folder)
     figures = typed_columns("week string, txn_count bigint, amount double", STANDARD_FORM.first_col)
+    return _filled_lines(files, figures).where("week IS NOT NULL")
+
+
+def _filled_lines(files: FileSet, figures: list[Column]) -> DataFrame:
     return (
         read_rows(files.load())
         .where(F.col("sheet") == STANDARD_FORM.sheet)
         .where(F.col("row_no") >= STANDARD_FORM.first_row)
         .select("file_name", F.col("row_no").alias("sheet_row"), *figures, "stamp")
-        .where("week IS NOT NULL")
     )
 
 
+def merchant_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | str = RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write each merchant its past week's transactions, in the template its report name leads to.
+
+    This is the weekly run with one report per merchant rather than per script. The result is its
+    manifest: a report is 'empty', has 'no_template', has 'failed' on an unreadable one, or is
+    'written'.
+    """
+    run_date, columns = parse_day(run_date), ["txn_time", "txn_id", "amount"]
+    templates = read_table(spark, data_dir, "report_templates")
+    unpacked = materialize(unpack_templates(templates.where(is_listed("file_name", WORKBOOK))))
+    week = materialize(
+        read_table(spark, data_dir, "txns")
+        .where(within("txn_time", run_date - WEEK, run_date))
+        .select("merchant_id", *columns)
+    )
+    status = """CASE WHEN count IS NULL THEN 'empty' WHEN template IS NULL THEN 'no_template'
+                     WHEN error IS NOT NULL THEN 'failed' ELSE 'written' END AS status"""
+    name = output_name("template", run_date, split_by=["merchant_id"])
+    manifest = materialize(
+        template_routing(spark, data_dir)
+        .join(unpacked.select("template", "error").dropna(), "template", "left")
+        .join(week.groupBy("merchant_id").count(), "merchant_id", "left")
+        .selectExpr("merchant_id", "template", status, "nvl(count, 0) AS row_count")
+        .withColumn("output", F.when(F.col("status") == "written", name))
+    )
+    due = manifest.selectExpr("merchant_id", "template", "output AS file_name").dropna()
+    # Joining first leaves the reports that are not due out of the numbering.
+    lines = to_lines(week.join(due, "merchant_id"), ["file_name", "template"], columns[:2], columns)
+    folder = output_dir or scratch_folder(spark, "merchant-reports")
+    fill_templates(lines.withColumn("stamp", stamp_text(moment(run_date))), unpacked, folder)
+    return manifest
+
+
 def publish_merchant_weeks(
     txns: DataFrame, store: Snapshots, revision: int, run_dates: Iterable[date | str] = ()
 ) -> int:

@@ -6,6 +6,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -71,5 +72,6 @@ def run_together(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side and return their results in the given order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inherit = inheritable_thread_target
+        futures = [pool.submit(copy_context().run, inherit(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -49,7 +49,7 @@ def continued_name(numbered: bool = False) -> Column:
     """
     mark = F.concat(F.lit("_" if numbered else ".part"), "file_no", F.lit(WORKBOOK))
     marked = F.concat(stem("file_name"), mark)
-    return marked if numbered else F.when(F.col("file_no") > 1, marked).otherwise(F.col("file_name"))
+    return F.when((F.col("file_no") > 1) | numbered, marked).otherwise(F.col("file_name"))
 
 
 def write_files(

@@ -97,13 +97,20 @@ def merge(
         return MergeCounts(inserted=table.commit(base, rows, batch=batch))
 
     if _is_large(base):
+        # Unlike a full join, a left join can broadcast a small source, so the table's rows are
+        # not shuffled and stay clustered as they were.
         source = materialize(source)
-    wanted = source.select(*map(column, keys))
-    files = _affected_files(table, base, lambda rows: join_groups(rows, wanted, keys, "left_semi"))
-    rows = _merged(table.scan(base, files), source, keys, on_match or {})
-    if _is_large(base):
-        # Files that each cover a narrow range of keys let later merges leave most of them alone.
-        rows = rows.repartitionByRange(*map(column, keys))
+        stored = _with_file_names(table, base).select(*map(column, keys), "_file")
+        matched = materialize(join_groups(stored, source, keys, "left_semi"))
+        files = _files_of(matched, base)
+        unmatched = join_groups(source, matched, keys, "left_anti").selectExpr(
+            "* EXCEPT (_delete)", "if(_delete, 'absent', 'inserted') AS _action"
+        )
+        rows = _merged(table.scan(base, files), source, keys, on_match or {}, "left")
+        rows = rows.unionByName(unmatched)
+    else:
+        files = list(base.files)
+        rows = _merged(table.scan(base, files), source, keys, on_match or {}, "full")
     seen = Observation()
     counts = [F.expr(f"count_if(_action = '{name}') AS {name}") for name in MergeCounts._fields]
     rows = rows.observe(seen, *counts).where("_action NOT IN ('deleted', 'absent')")
@@ -112,9 +119,9 @@ def merge(
 
 
 def _merged(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], on_match: Mapping[str, str]
+    target: DataFrame, source: DataFrame, keys: Sequence[str], on_match: Mapping[str, str], how: str
 ) -> DataFrame:
-    """Every key of either side, with its new values and the ``_action`` that leads to them."""
+    """The joined keys, each with its new values and the ``_action`` that leads to them."""
     same_key = " AND ".join(f"old.{quoted(key)} <=> new.{quoted(key)}" for key in keys)
     values = [
         f"CASE WHEN new._delete IS NULL THEN old.{quoted(name)}"
@@ -128,7 +135,7 @@ def _merged(
         " ELSE if(old._stored, 'updated', 'inserted') END AS _action"
     )
     stored = target.withColumn("_stored", F.lit(True)).alias("old")
-    return source.alias("new").join(stored, F.expr(same_key), "full").selectExpr(*values, action)
+    return stored.join(source.alias("new"), F.expr(same_key), how).selectExpr(*values, action)
 
 
 def _is_large(version: Version) -> bool:
@@ -141,6 +148,13 @@ def _affected_files(
     """The files of ``base`` that may hold one of the rows that ``select`` picks."""
     if not _is_large(base):
         return list(base.files)
-    rows = table.scan(base, base.files).withColumn("_file", F.col("_metadata.file_name"))
-    names = {row["_file"] for row in select(rows).select("_file").distinct().collect()}
+    return _files_of(select(_with_file_names(table, base)), base)
+
+
+def _with_file_names(table: StoredTable, base: Version) -> DataFrame:
+    return table.scan(base, base.files).withColumn("_file", F.col("_metadata.file_name"))
+
+
+def _files_of(rows: DataFrame, base: Version) -> list[str]:
+    names = {row["_file"] for row in rows.select("_file").distinct().collect()}
     return [path for path in base.files if path.rpartition("/")[2] in names]

@@ -71,7 +71,9 @@ class StoredTable:
     def current(self) -> Version | None:
         """The latest committed version; None if nothing has been committed."""
         name = self._latest_name()
-        return name and Version(**json.loads(storage.read_bytes(storage.join(self._versions, name))))
+        if name is None:
+            return None
+        return Version(**json.loads(storage.read_bytes(storage.join(self._versions, name))))
 
     def current_or_new(self, schema: StructType) -> Version:
         """The latest committed version, else an empty one with ``schema``."""

@@ -88,17 +88,41 @@ def publish_report(
     ``templates`` is a table of ``file_name`` and ``content``. No rows give no file, and neither
     does a template that is missing or unreadable. The result is read more than once.
     """
-    run_at = run_time(run_at)
     columns = list(columns or [name for name in result.columns if name not in split_by])
-    lines = to_lines(result, split_by, order_by, columns, layout.percent_marker).select(
-        output_name(F.lit(template), run_at, date_format, split_by).alias("file_name"),
-        F.lit(template).alias("template"),
-        stamp_text(moment(run_at)).alias("stamp"),
-        "position",
-        "cells",
-    )
-    own = templates.where(F.col("file_name") == template)
-    return fill_templates(lines, unpack_templates(own, layout), folder, layout)
+    lines = to_lines(result, split_by, order_by, columns, layout.percent_marker)
+    when = moment(run_time(run_at))
+    name = output_name(F.lit(template), when, date_format, split_by)
+    return _fill_one_template(lines, templates, template, name, when, folder, layout)
+
+
+def publish_series(
+    result: DataFrame,
+    templates: DataFrame,
+    template: str,
+    folder: str,
+    order_by: Sequence[str | Column],
+    layout: FormLayout = STANDARD_FORM,
+    date_format: str = NAME_DATE_FORMAT,
+) -> FileSet:
+    """Like :func:`publish_report`, with one copy for each ``run_date`` in the result."""
+    columns = [name for name in result.columns if name != "run_date"]
+    lines = to_lines(result, ["run_date"], order_by, columns, layout.percent_marker)
+    name = output_name(F.lit(template), F.col("run_date"), date_format)
+    return _fill_one_template(lines, templates, template, name, F.col("run_date"), folder, layout)
+
+
+def _fill_one_template(
+    lines: DataFrame,
+    templates: DataFrame,
+    template: str,
+    file_name: Column,
+    run_at: Column,
+    folder: str,
+    layout: FormLayout,
+) -> FileSet:
+    keys = {"file_name": file_name, "template": F.lit(template), "stamp": stamp_text(run_at)}
+    unpacked = unpack_templates(templates.where(F.col("file_name") == template), layout)
+    return fill_templates(lines.withColumns(keys), unpacked, folder, layout)
 
 
 def fill_templates(

@@ -19,7 +19,8 @@ from sheetmill.session import ship_package, small_table
 LISTING = "file_name string, size bigint"
 
 # Workbooks are compressed and slow to parse, so a task gets far fewer bytes than in a table scan.
-_BYTES_PER_TASK = 8 << 20
+_BYTES_PER_TASK = 2 << 20
+_MOST_TASKS_PER_CORE = 32
 _BYTES_PER_BATCH = 1 << 20
 
 
@@ -42,10 +43,11 @@ class FileSet:
         """The files' ``file_name`` and ``content``, spread over the cluster."""
         spark, folder = self.listing.sparkSession, self.folder
         ship_package(spark)
-        wanted = max(spark.sparkContext.defaultParallelism, self.size // _BYTES_PER_TASK)
+        cores = spark.sparkContext.defaultParallelism
+        per_core = min(1 + self.size // (cores * _BYTES_PER_TASK), _MOST_TASKS_PER_CORE)
         names = self.listing.select("file_name")
         if self.count > 1:
-            names = names.repartition(min(wanted, self.count))
+            names = names.repartition(min(cores * per_core, self.count))
         return names.mapInArrow(
             lambda batches: _fetch(folder, batches), "file_name string, content binary"
         )
@@ -65,10 +67,9 @@ def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal a stored table of files out to all cores, since its scan splits are sized for rows."""
-    spark = files.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(partitions, spark.sparkContext.defaultParallelism), "file_name")
+    """Deal a stored table of files out to all cores, unless its scan already occupies them."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if len(files.inputFiles()) >= cores else files.repartition(cores, "file_name")
 
 
 def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

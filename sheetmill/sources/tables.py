@@ -79,7 +79,7 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise ``ValueError`` if the stored table lacks a declared column or has it in another type."""
+    """Raise ``ValueError`` if the table lacks a declared column or has it in another type."""
     stored = dict(spark.read.parquet(_path(data_dir, name)).dtypes)
     faults = [
         f"{field.name} is {stored.get(field.name, 'absent')}, not {field.dataType.simpleString()}"

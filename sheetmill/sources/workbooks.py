@@ -5,6 +5,7 @@ Each file is unpacked by one task, and a file that cannot be read stops no other
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
@@ -133,7 +134,7 @@ def read_looks(files: DataFrame) -> DataFrame:
         for sheet in book.sheets:
             widths = {
                 col_no: float(span.attrib["width"])
-                for span in book.elements(sheet.part, "col", until="row")
+                for span in book.design(sheet).iterfind("{*}cols/*")
                 for col_no in range(int(span.attrib["min"]), int(span.attrib["max"]) + 1)
                 if "width" in span.attrib
             }
@@ -150,11 +151,11 @@ def read_features(files: DataFrame) -> DataFrame:
 
     def features(content: bytes) -> Iterator[tuple]:
         book = Workbook(content)
-        counts = dict.fromkeys(["f", *FEATURES.values()], 0)
-        for sheet in book.sheets:
-            for element in book.elements(sheet.part, *counts):
-                counts[element.tag.rpartition("}")[2]] += 1
-        yield len(book.sheets), *counts.values()
+        designs = [book.design(sheet) for sheet in book.sheets]
+        tags = Counter(part.tag.rpartition("}")[2] for design in designs for part in design.iter())
+        cells = (cell for sheet in book.sheets for _, row in book.rows(sheet) for cell in row)
+        formulas = sum(kind == "formula" for _, kind, _, _ in cells)
+        yield len(book.sheets), formulas, *[tags[tag] for tag in FEATURES.values()]
 
     names = ["sheet_count", "formulas", *FEATURES]
     return unpack(files, features, ", ".join(f"{name} int" for name in names))

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from typing import Any, BinaryIO
 
@@ -20,6 +21,8 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
@@ -55,17 +58,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return join(qualify(spark, root), "sheetmill", context.applicationId, name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to scratch space and read it back.
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``df`` to scratch space and read it back, in its own session or in ``reader``.
 
     The copy has no lineage, outlives any executor and has a size that the planner knows.
     """
-    spark = df.sparkSession
+    spark = reader or df.sparkSession
     folder = scratch_folder(spark, "stage")
+    if (staged := _staged.get()) is not None:
+        staged.append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes in this block when the block ends.
+
+    No DataFrame that was built in the block may be used after it.
+    """
+    staged: list[str] = []
+    token = _staged.set(staged)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for folder in staged:
+            _remove_own_folder(folder)
+
+
 def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregate ``metrics`` during the same pass."""
     observation = Observation()
@@ -137,7 +158,12 @@ def trial_folder(parent: str) -> Iterator[str]:
     try:
         yield name
     except Exception:
-        filesystem, path = _locate(join(parent, name))
-        with suppress(OSError):
-            filesystem.delete_dir(path)
+        _remove_own_folder(join(parent, name))
         raise
+
+
+def _remove_own_folder(folder: str) -> None:
+    """Remove a folder whose random name this process has made up itself."""
+    filesystem, path = _locate(folder)
+    with suppress(OSError):
+        filesystem.delete_dir(path)

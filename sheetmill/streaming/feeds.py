@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmill import storage
 from sheetmill.sinks.stored_table import Batch
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+_ON_DISK_STATE = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+# By default Spark looks up each file of a batch in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+Handler = Callable[[DataFrame, Batch], object]
 
 
 @dataclass(frozen=True)
@@ -37,25 +48,20 @@ class Feed:
         self,
         stream: DataFrame,
         output_dir: str,
-        handle: Callable[[DataFrame, Batch], object],
+        handle: Handler,
         mode: str = "append",
-        large_state: bool = False,
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         """Pass each batch of ``stream`` to ``handle``, resuming from the checkpoint in output_dir.
 
         After a stop the last batch may come again, with the same rows and the same name.
-        ``large_state`` keeps state that grows with the data on disk rather than on the heap.
         """
+        spark = stream.sparkSession
 
         def each_batch(rows: DataFrame, number: int) -> None:
-            # Computed once and in full, so that state advances even if a repeated batch is skipped.
-            rows.persist().count()
-            try:
+            with storage.scratch_scope():
                 handle(rows, Batch("feed", number))
-            finally:
-                rows.unpersist()
 
-        conf = stream.sparkSession.conf
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.foreachBatch(each_batch)
@@ -63,12 +69,36 @@ class Feed:
             .option("checkpointLocation", storage.join(output_dir, "checkpoint"))
             .trigger(**trigger)
         )
-        choose_store = large_state and conf.get(_STATE_STORE, None) is None
-        if choose_store:
-            conf.set(_STATE_STORE, _ROCKS_DB)
-        try:
+        listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        with _unless_set(spark, listing | dict(settings or {})):
             query = writer.start()
-        finally:
-            if choose_store:
-                conf.unset(_STATE_STORE)
         query.awaitTermination()
+
+    def run_stateful(
+        self, stream: DataFrame, output_dir: str, handle: Handler, mode: str = "append"
+    ) -> None:
+        """Like :meth:`run`, for a stream that aggregates or drops repeats.
+
+        The state is kept on disk rather than on the heap. Each batch is written to scratch space
+        first, so the state advances exactly once however often ``handle`` reads the rows, and the
+        handler's joins get the adaptive execution that a stateful stream's session turns off.
+        """
+        spark = stream.sparkSession
+
+        def handle_copy(rows: DataFrame, batch: Batch) -> None:
+            handle(storage.materialize(rows, spark), batch)
+
+        self.run(stream, output_dir, handle_copy, mode, _ON_DISK_STATE)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not made, for as long as it takes to start a stream."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

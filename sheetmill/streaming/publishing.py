@@ -38,7 +38,8 @@ def publish_closed_weeks(
     def posted_until() -> Column:
         """The latest posting so far, read as text so that no time zone shifts it."""
         stored = totals.read_or_empty(f"{_WEEK}, posted_until timestamp_ntz")
-        return F.lit(stored.agg(F.expr("string(max(posted_until))")).first()[0]).cast("timestamp_ntz")
+        (latest,) = stored.agg(F.max("posted_until").cast("string")).first()
+        return F.lit(latest).cast("timestamp_ntz")
 
     def take_in(txns: DataFrame, batch: Batch) -> None:
         txns = txns.withColumn("run_at", schedule.next_due("txn_time"))
@@ -58,8 +59,10 @@ def publish_closed_weeks(
         closed = totals.read().where(F.col("run_at") <= posted_until()).drop("posted_until")
         done = published.read_or_empty(f"{_WEEK}, output string").select("run_at").distinct()
         name = workbook_name("branch_week", [F.date_format("run_at", NAME_DATE_FORMAT)])
-        due = closed.join(done, "run_at", "left_anti").withColumn("output", name)
-        if not due.isEmpty():
+        due, found = storage.materialize_measured(
+            closed.join(done, "run_at", "left_anti").withColumn("output", name), rows=F.count("*")
+        )
+        if found["rows"]:
             _write_workbooks(due, output_dir)
             published.append(due, batch)
 

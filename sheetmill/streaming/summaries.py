@@ -22,6 +22,8 @@ from sheetmill.streaming.feeds import Feed
 
 AMOUNT_SUMMARY = {"amount": ["size", "sum", "mean"]}
 
+_ACTIVITY = "run_date date, tier string, login_count bigint, active_users bigint"
+
 
 def refresh_weekly_summary(
     spark: SparkSession,
@@ -38,11 +40,12 @@ def refresh_weekly_summary(
     for measure in measures_of(spec):
         if not isinstance(measure.reducer, Reducer) or measure.reducer.name == "nunique":
             raise ValueError(f"{measure.name} needs all of a group's values and cannot be streamed")
-    txns = feed.read(spark, SCHEMAS["txns"]).withColumn("run_date", run_date_of("txn_time", weekday))
+    run_date = run_date_of("txn_time", weekday)
+    txns = feed.read(spark, SCHEMAS["txns"]).withColumn("run_date", run_date)
     group = ["run_date", *keys]
     changed = aggregate(txns, group, spec, order_by="txn_id")
     table = StoredTable(spark, storage.join(output_dir, "weekly_summary"))
-    feed.run(changed, output_dir, lambda rows, _: merge(table, rows, group), "update")
+    feed.run_stateful(changed, output_dir, lambda rows, _: merge(table, rows, group), "update")
     return table.read_or_empty(changed.schema.toDDL())
 
 
@@ -74,7 +77,8 @@ def track_user_activity(
             .groupBy("run_date", "tier")
             .agg(F.sum("logins").alias("login_count"), F.sum("users").alias("active_users"))
         )
-        merge(table, counts, ["run_date", "tier"], adding("login_count", "active_users"), batch=batch)
+        on_match = adding("login_count", "active_users")
+        merge(table, counts, ["run_date", "tier"], on_match, batch=batch)
 
-    feed.run(marks, output_dir, add_new_marks, large_state=True)
-    return table.read_or_empty("run_date date, tier string, login_count bigint, active_users bigint")
+    feed.run_stateful(marks, output_dir, add_new_marks)
+    return table.read_or_empty(_ACTIVITY)

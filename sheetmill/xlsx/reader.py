@@ -29,6 +29,8 @@ UNREADABLE = (
     ValueError,
 )
 
+_PIECE_BYTES = 1 << 14
+
 # A cell that was read: column number, kind, value as text, and style number.
 Cell = tuple[int, str, str | None, int]
 
@@ -49,7 +51,8 @@ class Workbook:
         links = self._links(self.main_part)
         self.parts_by_role = dict(links.values())
         root = self.xml(self.main_part)
-        self._namespace = root.tag[: root.tag.find("}") + 1]
+        namespace = root.tag[: root.tag.find("}") + 1]
+        self._tag = {name: namespace + name for name in ("c", "f", "is", "r", "t", "v")}
         self.sheets = [
             Sheet(decode_text(tab.attrib["name"]), links[link][1])
             for tab in root.iterfind("{*}sheets/*")
@@ -82,22 +85,33 @@ class Workbook:
         """One zip member, parsed whole."""
         return ElementTree.fromstring(self.archive.read(part))
 
-    def elements(self, part: str, *tags: str, until: str = "") -> Iterator[ElementTree.Element]:
-        """The elements of ``part`` with one of ``tags``, up to the first one tagged ``until``.
-
-        They and all rows are emptied once they have been seen, so a sheet is never held whole.
-        """
-        wanted = {self._namespace + tag for tag in tags}
-        row_tag, last_tag = self._namespace + "row", self._namespace + until
-        watched = wanted | {row_tag, last_tag}
+    def _growing(self, part: str) -> Iterator[ElementTree.Element]:
+        """An element around the XML of ``part``, again each time that more has been parsed."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self.archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag in watched:
-                    if element.tag == last_tag:
-                        return
-                    if element.tag in wanted:
-                        yield element
-                    element.clear()
+            while piece := stream.read(_PIECE_BYTES):
+                parser.feed(piece)
+                yield document
+        parser.close()
+        yield document
+
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """The children of the element at ``path``, each dropped once it has been seen."""
+        parent = None
+        for document in self._growing(part):
+            if (parent := document.find(path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+        yield from () if parent is None else parent
+
+    def design(self, sheet: Sheet) -> ElementTree.Element:
+        """A sheet's XML without its rows: column widths, merged cells, print setup and the like."""
+        for document in self._growing(sheet.part):
+            for data in document.iterfind("*/{*}sheetData"):
+                del data[:]
+        return document[0]
 
     def target(self, name: str) -> Sheet:
         """The sheet called ``name``, else the active one."""
@@ -112,53 +126,56 @@ class Workbook:
     @cached_property
     def _strings(self) -> list[str]:
         part = self.parts_by_role["sharedStrings"]
-        return [self._text(item) for item in self.elements(part, "si")]
+        return [self._text(item) for item in self._children(part, "*")]
 
     def _text(self, item: ElementTree.Element) -> str:
         """A plain or rich string, without its phonetic guides."""
-        text_tag = self._namespace + "t"
-        runs = [run.findtext(text_tag, "") for run in item.findall(self._namespace + "r")]
-        return decode_text(item.findtext(text_tag, "") + "".join(runs))
+        text = item.findtext(self._tag["t"], "")
+        for run in item.findall(self._tag["r"]):
+            text += run.findtext(self._tag["t"], "")
+        return decode_text(text)
 
     def rows(self, sheet: Sheet) -> Iterator[tuple[int, list[Cell]]]:
         """The number and the cells of each row. Cells that hold nothing are of kind 'blank'."""
-        cell_tag, formula_tag = self._namespace + "c", self._namespace + "f"
-        shared: dict[str, tuple[str, int, int]] = {}
-        row_no = 0
-        for row in self.elements(sheet.part, "row"):
+        cell_tag, formula_tag, value_tag = (self._tag[name] for name in "cfv")
+        styles, shared, row_no = self.styles, {}, 0
+        for row in self._children(sheet.part, "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             if not 0 < row_no <= MAX_ROWS:
                 raise ValueError(f"row {row_no} lies outside the sheet")
             col_no, cells = 0, []
             for cell in row.findall(cell_tag):
-                address = cell.get("r")
+                address, stored_as = cell.get("r"), cell.get("t", "n")
                 col_no = column_number(address.rstrip("0123456789")) if address else col_no + 1
-                style_no = int(cell.get("s", 0))
-                kind, value = self._value(cell, self.styles[style_no].is_date)
-                formula = cell.find(formula_tag)
-                if formula is not None:
+                style_no, raw = int(cell.get("s", 0)), cell.findtext(value_tag)
+                if (formula := cell.find(formula_tag)) is not None:
                     kind, value = "formula", "=" + _formula_text(formula, row_no, col_no, shared)
+                elif raw and stored_as == "n":
+                    number = float(raw)
+                    as_date = styles[style_no].is_date and self._from_serial(number)
+                    kind, value = as_date or ("number", raw)
+                else:
+                    kind, value = self._other_value(cell, stored_as, raw)
                 cells.append((col_no, kind, value, style_no))
             yield row_no, cells
 
-    def _value(self, cell: ElementTree.Element, is_date: bool) -> tuple[str, str | None]:
-        stored_as = cell.get("t", "n")
+    def _other_value(
+        self, cell: ElementTree.Element, stored_as: str, raw: str | None
+    ) -> tuple[str, str | None]:
         if stored_as == "inlineStr":
-            text = "".join(map(self._text, cell.findall(self._namespace + "is")))
-            return ("string", text) if text else ("blank", None)
-        raw = cell.findtext(self._namespace + "v")
-        if not raw:
-            return "blank", None
-        if stored_as == "n":
-            number = float(raw)
-            return (is_date and self._from_serial(number)) or ("number", raw.strip())
-        if stored_as == "b":
+            text = "".join(map(self._text, cell.findall(self._tag["is"])))
+        elif not raw:
+            text = ""
+        elif stored_as == "s":
+            text = self._strings[int(raw)]
+        elif stored_as == "b":
             return "boolean", "true" if raw.strip() in ("1", "true") else "false"
-        if stored_as == "e":
+        elif stored_as == "e":
             return "error", raw
-        if stored_as == "d":
+        elif stored_as == "d":
             return _date_cell(datetime.fromisoformat(raw).replace(tzinfo=None))
-        text = self._strings[int(raw)] if stored_as == "s" else decode_text(raw)
+        else:
+            text = decode_text(raw)
         return ("string", text) if text else ("blank", None)
 
     def _from_serial(self, days: float) -> tuple[str, str] | None:

@@ -43,7 +43,8 @@ AMOUNTS = [*map(Decimal, ["9.90", "9.90", "9.90", "-9.90", "0.00", "-0.50", "123
 CHANNELS = ["app", "APP", " app ", "qr", "小程序", "", " ", "É", "é", "a,b", "😀", "～", None]
 STATUSES = ["success", "success", "success", "Success", "pending", "", None]
 TEXTS = [
-    *("", " ", " padded ", "=1+1", "<b>&amp;</b>", "a\r\nb\tc", "\x00\x07", "_x0041_", "_x0041\x07"),
+    *("", " ", " padded ", "=1+1", "<b>&amp;</b>", "a\r\nb\tc", "\x00\x07"),
+    *("_x0041_", "_x0041\x07"),
     *("straße", "İstanbul", "ｆｕｌｌ", "None", "😀" * 60, chr(0xFFFF), "007", None),
 ]
 DATES = [
@@ -53,7 +54,8 @@ DATES = [
     *("2026-03-20 late", "２０２６-03-20", "\t", "", " ", None),
 ]
 NUMBERS = [
-    *("25", " +7 ", "-3.9", "5.", ".5", "1e3", "1E-2", "0.125", "0.375", "1.015", "0.545", "-0.001"),
+    *("25", " +7 ", "-3.9", "5.", ".5", "1e3", "1E-2"),
+    *("0.125", "0.375", "1.015", "0.545", "-0.001"),
     *("0", "007", "1,000", "1d", "2f", "0x1F", "inf", "NaN", "Infinity", "１２", "1e400", "7\n"),
     *(".", "-", "e5", "", " ", None),
 ]
@@ -77,6 +79,7 @@ EXTRAS = [
     "",
     None,
 ]
+FORM_CELLS = [("formula", "=A1", "0.0", 3), ("blank", None, None, None)]
 REPORT_NAMES = ["", "statement", "xlsx", "merchant_rank", "my signups list", "Signups", "%", None]
 
 
@@ -96,7 +99,8 @@ def write_odd_tables(samples: Path, folder: Path) -> None:
 
 def _write(samples: Path, folder: Path, name: str, rows: list[tuple]) -> None:
     schema = pq.read_schema(samples / f"{name}.parquet")
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
 
 
@@ -148,7 +152,7 @@ def _odd_rows(rng: random.Random) -> dict[str, list[tuple]]:
         "txns": txns,
         "txn_changes": changes + changes[:20] + [changes[0]] * 60,
         "merchants": [
-            (key, pick(TEXTS), pick(["food", "Food", None]), 1, date(2025, 1, 1), pick(REPORT_NAMES))
+            (key, pick(TEXTS), pick(["tea", "Tea", None]), 1, date(2025, 1, 1), pick(REPORT_NAMES))
             for key in (BIG, -5, 0, *range(2, 30))
         ],
         "branches": [
@@ -172,7 +176,7 @@ def _odd_rows(rng: random.Random) -> dict[str, list[tuple]]:
         ],
         "fetched_records": records + records[:30] + [records[1]] * 80,
         "form_cells": [
-            (key, sheet, row_no, col_no, *pick([("formula", "=A1", "0.0", 3), ("blank", *[None] * 3)]))
+            (key, sheet, row_no, col_no, *pick(FORM_CELLS))
             for key, names in sheets.items()
             for sheet in names
             for row_no in (1, 3, 4, 5, 90)

@@ -37,7 +37,8 @@ def records(frame):
 
 
 def test_lists_give_compound_names_and_single_reducers_plain_ones(spark):
-    table = spark.createDataFrame([("B", 30), ("A", 10), ("A", 20), ("B", 40)], ["category", "value"])
+    rows = [("B", 30), ("A", 10), ("A", 20), ("B", 40)]
+    table = spark.createDataFrame(rows, ["category", "value"])
     listed = aggregate(table, "category", {"value": ["sum", "mean"]}, sort=True)
     assert listed.columns == ["category", "value_sum", "value_mean"]
     assert rows_of(listed) == [("A", 30, 15.0), ("B", 70, 35.0)]
@@ -78,8 +79,8 @@ def test_a_python_function_mixes_with_named_reducers_and_sees_rows_in_order(tabl
 
 
 def test_a_function_with_a_combine_step_never_sees_a_whole_large_group(table, sample):
-    squares = SeriesReducer("squares", lambda v: (v * v).sum(), combine=pd.Series.sum, pieces=16)
-    largest = SeriesReducer("piece", len, "bigint", combine=max, pieces=16, max_values=1)
+    squares = SeriesReducer("squares", lambda v: (v * v).sum(), combine=sum, piece_size=25)
+    largest = SeriesReducer("piece", len, "bigint", combine=max, piece_size=25, max_values=1)
     result = aggregate(table, "k", {"v": [squares, largest]})
     assert_rows(result.drop("v_piece"), records((sample.v**2).groupby(sample.k).sum()))
     assert result.agg(F.max("v_piece")).first()[0] < 40
@@ -129,6 +130,10 @@ def test_a_weekly_series_takes_any_weekday_and_keeps_empty_weeks(spark):
     spec = {"n": ["sum", "max"]}
     assert_rows(
         aggregate_weekly(sales, "at", shops, spec, "2026-03-01", "2026-03-20", "fri"),
-        [(date(2026, 3, 6), 1, 4, 4), (date(2026, 3, 13), 1, 0, None), (date(2026, 3, 20), 1, 4, 4)],
+        [
+            (date(2026, 3, 6), 1, 4, 4),
+            (date(2026, 3, 13), 1, 0, None),
+            (date(2026, 3, 20), 1, 4, 4),
+        ],
     )
     assert aggregate_weekly(sales, "at", shops, spec, "2026-03-03", "2026-03-04").count() == 0

@@ -121,7 +121,12 @@ def test_write_scripts_commit_or_roll_back_in_the_order_of_their_names(spark, tm
     manifest = report_folder(spark, tmp_path, scripts, {"add.xlsx": FORM}, stock=stock).run()
     assert_rows(
         manifest.select("status", "row_count", "affected_rows"),
-        [("no_template", 3, None), ("empty", 0, 2), ("failed", None, None), ("no_template", 5, None)],
+        [
+            ("no_template", 3, None),
+            ("empty", 0, 2),
+            ("failed", None, None),
+            ("no_template", 5, None),
+        ],
     )
     assert file_names(tmp_path / "out") == []
 

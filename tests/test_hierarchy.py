@@ -17,7 +17,7 @@ SHAPES = {
     "empty": {},
     "chain": {node: node - 1 for node in range(130)},
     "star": {0: None} | dict.fromkeys(range(1, 50), 0),
-    "long loop with a tail": {n: (n + 1) % 37 for n in range(37)} | {-n: 1 - n for n in range(1, 20)},
+    "loop with a tail": {n: (n + 1) % 37 for n in range(37)} | {-n: 1 - n for n in range(1, 20)},
     "loops of even length": {n: n // 8 * 8 + (n + 1) % 8 for n in range(16)} | {20: 20, 21: 20},
     "random": random_links(1),
     "random again": random_links(2),

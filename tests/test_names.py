@@ -120,7 +120,7 @@ def test_keys_give_distinct_names_inside_the_folder(spark):
     assert names["华北"] == "users_华北.xlsx"
 
 
-@given(st.sets(st.builds(str.__add__, st.sampled_from(["", "x" * 29]), st.text("aA_2/'", max_size=4))))
+@given(st.sets(st.from_regex(r"(x{29})?[aA_2/']{0,4}", fullmatch=True)))
 def test_tab_names_are_always_valid_and_distinct(names):
     tabs = tab_names(names)
     assert len({tab.lower() for tab in tabs.values()}) == len(names)

@@ -87,7 +87,8 @@ def test_a_script_cannot_write_to_a_source_table(spark, tmp_path):
 
 def test_a_merge_inserts_updates_and_deletes_in_one_commit(spark, table):
     source = spark.createDataFrame(
-        [(1, None, 5, False), (None, "x", 1, None), (2, "", 0, True), (8, "", 0, True), (9, "i", 9, False)],
+        [(1, None, 5, False), (None, "x", 1, None), (9, "i", 9, False)]
+        + [(2, "", 0, True), (8, "", 0, True)],
         "id int, name string, n bigint, gone boolean",
     )
     for counts in [(1, 2, 1), (0, 0, 0)]:
@@ -150,7 +151,8 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [maintenance.insert_statement, maintenance.update_statement, maintenance.delete_statement]
+    "job",
+    [maintenance.insert_statement, maintenance.update_statement, maintenance.delete_statement],
 )
 def test_running_a_statement_again_affects_nothing(spark, sample_dir, tmp_path, job):
     first = job(spark, sample_dir, output_dir=str(tmp_path))

@@ -113,7 +113,8 @@ def test_logins_and_users_count_once(spark, feed, output, land, finish):
 
 def test_records_are_cleaned_or_quarantined_once(spark, feed, output, land, finish):
     assert clean_records(spark, feed, output).count() == 0
-    good = (1, march(1), [("sold_on", "3/2/2026"), ("city", "x"), ("city", "ulm"), ("units", "2.7")])
+    entries = [("sold_on", "3/2/2026"), ("city", "x"), ("city", "ulm"), ("units", "2.7")]
+    good = (1, march(1), entries)
     bad = (2, march(1), [("sold_on", "2026-02-30")])
     land("fetched_records", good, bad, bad)
     finish(clean_records, spark, feed, output)
@@ -136,7 +137,7 @@ def test_an_older_change_never_wins_nor_revives_a_row(spark, feed, output, land,
     land("txn_changes", change(6, 1, "insert", 4), change(4, 2, "delete", 5), *invalid)
     land("txn_changes", change(7, 4, "update", 1))
     assert_rows(
-        finish(apply_corrections, spark, feed, txns, output).select("txn_id", "status", "change_id"),
+        finish(apply_corrections, spark, feed, txns, output)["txn_id", "status", "change_id"],
         [(2, "update", 5), (3, "old", None), (4, "update", 7)],
     )
     set_aside = StoredTable(spark, f"{output}/invalid_changes").read()
@@ -147,7 +148,8 @@ def test_a_week_is_published_once_when_the_feed_passes_its_due_time(
     spark, feed, output, land, finish, tmp_path
 ):
     due, name = march(9, 9), "branch_week_20260309.xlsx"
-    land("txns", txn(1, march(8), amount=2, branch_id=7), txn(2, march(9, 8), amount=3, branch_id=7))
+    in_time = txn(1, march(8), amount=2, branch_id=7), txn(2, march(9, 8), amount=3, branch_id=7)
+    land("txns", *in_time)
     assert finish(publish_closed_weeks, spark, feed, output).count() == 0
     land("txns", txn(3, None, due), txn(4, due, march(9, 8), 1, branch_id=7))
     finish(publish_closed_weeks, spark, feed, output)
@@ -157,7 +159,8 @@ def test_a_week_is_published_once_when_the_feed_passes_its_due_time(
     published = finish(publish_closed_weeks, spark, feed, output)
     assert_rows(published, [(due, 7, 2, Decimal("5.00"), name)])
     assert_rows(StoredTable(spark, f"{output}/late_txns").read().select("txn_id"), [(5,), (6,)])
-    assert file_names(output) == [name] and (tmp_path / "out" / name).stat().st_mtime_ns == written_at
+    assert file_names(output) == [name]
+    assert (tmp_path / "out" / name).stat().st_mtime_ns == written_at
     values = Inspected(tmp_path / "out" / name).values()
     assert [values[at] for at in ("B1", "E4", "F4", "G4")] == ["2026-03-09 09:00:00", 7, 2, 5]
 
@@ -167,7 +170,8 @@ def test_the_index_keeps_each_reports_latest_workbook(spark, feed, output, finis
         return make_workbook({OVERVIEW: {"B1": stamp} | {f"E{4 + n}": "x" for n in range(lines)}})
 
     report = "周报 a+b%"
-    rejected = {"a_20240101.xlsx": b"", "a.txt": "hello", "a_20240108.xlsx": make_workbook({"s": {}})}
+    # Made up for the test: an empty file, a text file and a workbook without the right sheet.
+    rejected = {"a_20240101.xlsx": b"", "a.txt": "hi", "a_20240108.xlsx": make_workbook({"s": {}})}
     put_files(tmp_path / "landing", {f"{report}_20240115.xlsx": issue("new", 0), **rejected})
     finish(index_workbooks, spark, Feed(feed.folder), output)
     later = {f"{report}_20240101.xlsx": issue("old", 5), "_b_20240101.xlsx": issue(3, 2)}

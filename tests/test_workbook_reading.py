@@ -94,7 +94,7 @@ def test_an_absent_folder_is_an_empty_table(spark, tmp_path):
     assert cells.count() == errors.count() == 0
 
 
-def test_the_check_finds_the_target_sheet_and_judges_its_headers(spark):
+def test_the_check_finds_the_target_sheet_and_compares_its_headers(spark):
     right, wrong = {"AA1": "x", "AB1": "y", "AC1": "more"}, {"AA1": "x", "AB1": "y "}
     files = {
         "named.xlsx": make_workbook({"other": wrong, "data": right, "empty": {}}),

@@ -1,4 +1,4 @@
-"""Filled templates and exports, judged by the XML of the written files."""
+"""Filled templates and exports, checked in the XML of the written files."""
 
 import re
 from datetime import date, datetime
@@ -71,7 +71,8 @@ def test_a_template_is_stamped_cleared_filled_and_formatted(spark, tmp_path):
 
 def test_the_design_survives_and_formulas_are_recalculated(spark, tmp_path):
     opening = '<sheetViews><sheetView><pane ySplit="3" state="frozen"/></sheetView></sheetViews>'
-    rows = sheet_data(OLD_CELLS).replace('<row r="9">', '<row r="7" ht="40" hidden="1"/><row r="9">')
+    hidden = '<row r="7" ht="40" hidden="1"/>'
+    rows = sheet_data(OLD_CELLS).replace('<row r="9">', f'{hidden}<row r="9">')
     sheets = {OVERVIEW: f'<dimension ref="A1:J9"/>{opening}{rows}{DESIGN}', "sum": {"A1": "=1+1"}}
     template = make_workbook(sheets, extra={"xl/media/logo.png": bytes(range(256))})
     (book,) = fill(spark, tmp_path, template).values()
@@ -155,7 +156,8 @@ def test_an_export_keeps_every_type(spark, tmp_path):
     book = Inspected(tmp_path / "new" / "types.xlsx")
     assert [cell.value for cell in book.sheets["数据"].values()] == [
         *table.columns,
-        *(2.0**53, -0.5, None, "#NUM!", True, datetime(2026, 3, 8, 2, 30, 59), "[1,2]", "FF00", None),
+        *(2.0**53, -0.5, None, "#NUM!", True, datetime(2026, 3, 8, 2, 30, 59)),
+        *("[1,2]", "FF00", None),
     ]
     assert "<v>9007199254740993</v>" in book.xml["数据"]
 
@@ -243,6 +245,24 @@ def test_a_weekly_report_fills_its_template(spark, data_root, tmp_path, job, ste
     assert shown == [*formats, "0.00%"] and book.values()["B1"] == "2026-03-23 00:00:00"
 
 
+def test_a_backfilled_week_equals_its_single_run(spark, sample_dir, tmp_path):
+    single, series = str(tmp_path / "single"), str(tmp_path / "series")
+    weekly_reports.transaction_summary_report(spark, sample_dir, "2026-03-16", single)
+    period = "2026-03-10", "2026-03-23"
+    weekly_reports.transaction_summary_backfill(spark, sample_dir, *period, series)
+    first, _ = file_names(series)
+    assert Inspected(Path(series, first)).sheets == Inspected(Path(single, first)).sheets
+
+
+def test_the_merchant_run_writes_just_what_its_manifest_says(spark, data_dir, tmp_path):
+    manifest = weekly_reports.merchant_report_run(spark, data_dir, output_dir=str(tmp_path))
+    written = dict(manifest.select("output", "row_count").dropna().collect())
+    assert file_names(tmp_path) == sorted(written)
+    for name, row_count in written.items():
+        ids = [at for at in Inspected(tmp_path / name).values() if at[0] == "F" and at != "F3"]
+        assert ids == [f"F{4 + line}" for line in range(row_count)]
+
+
 def test_statements_keep_the_rest_of_their_template(spark, sample_dir, tmp_path):
     lines = weekly_reports.merchant_statement_workbooks(spark, sample_dir, output_dir=str(tmp_path))
     assert file_names(tmp_path) == sorted({row.file_name for row in lines.collect()})
@@ -263,7 +283,8 @@ def test_refilled_archive_workbooks_keep_their_design(spark, data_dir, tmp_path)
 
 def assert_kept_outside_the_region(template, copy, letters):
     for old_name, name in zip(template.sheets, copy.sheets, strict=True):
-        design = [re.sub("(?s)<sheetData.*sheetData/?>", "", x) for x in (template.xml[old_name], copy.xml[name])]
+        both = template.xml[old_name], copy.xml[name]
+        design = [re.sub("(?s)<sheetData.*sheetData/?>", "", xml) for xml in both]
         assert design[0] == design[1]
         for address, cell in template.sheets[old_name].items():
             in_region = address.rstrip("0123456789") in letters and position(address)[0] >= 4
