@@ -22,14 +22,13 @@ from sheetmill.functions.columns import column
 from sheetmill.functions.measures import or_zero
 from sheetmill.operators.joins import join_groups
 
-MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS = 4_000
 MAX_SLICES = 32_768
 
-# Slices are hashed to tasks, so several per task even out the load.
+# Slices are hashed to partitions, so several per partition even out the load. A group is left
+# whole unless it would fill a partition by itself.
 _SLICES_PER_PARTITION = 4
 _SAMPLE_PER_SLICE = 16
-# A group is left whole unless it fills this many slices.
-_LARGE_GROUP_SLICES = 3
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -147,7 +146,7 @@ class _Slices:
             spark.sparkContext.defaultParallelism,
         )
         slices = min(row_count // MIN_SLICE_ROWS, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-        if slices < _LARGE_GROUP_SLICES:
+        if slices < _SLICES_PER_PARTITION:
             return {}
         size = slices * _SAMPLE_PER_SLICE
         sample = (
@@ -161,7 +160,7 @@ class _Slices:
         cuts = {}
         for group, members in groupby(sample, lambda row: row.group):
             places = [row.json for row in members]
-            if len(places) >= _LARGE_GROUP_SLICES * _SAMPLE_PER_SLICE:
+            if len(places) >= _SLICES_PER_PARTITION * _SAMPLE_PER_SLICE:
                 cuts[group] = places[_SAMPLE_PER_SLICE::_SAMPLE_PER_SLICE]
         return cuts
 

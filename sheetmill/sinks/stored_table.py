@@ -94,6 +94,8 @@ class StoredTable:
     def scan(self, version: Version, files: Iterable[str]) -> DataFrame:
         """The rows in some of the files of ``version``."""
         paths = [storage.join(self._data, name) for name in files]
+        if not paths:
+            return self.spark.createDataFrame([], version.struct).limit(0)
         return self.spark.read.schema(version.struct).parquet(*paths)
 
     def overwrite(self, rows: DataFrame, required: Collection[str] = ()) -> int:

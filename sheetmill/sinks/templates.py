@@ -144,7 +144,7 @@ def fill_templates(
     )
     copies = first_lines(lines, "file_name", "template")
     forms = copies.join(unpacked.where("error IS NULL"), "template")
-    is_date = has_serial_sql("kind", "cell_value")
+    as_text = f"kind IN ('date', 'timestamp') AND NOT {has_serial_sql('kind', 'cell_value')}"
     records = (
         overlay(forms, lines, ["file_name"], layout)
         .repartition("file_name")
@@ -154,7 +154,7 @@ def fill_templates(
             "content",
             "row_no",
             "col_no",
-            f"if({is_date}, kind, NULL) AS date_kind",
+            f"if({as_text}, 'string', kind) AS kind",
             "nvl(style_no, 0) AS style_no",
             "number_format",
             f"if(kind = 'kept', cell_value, {markup_sql('kind', 'cell_value')}) AS markup",

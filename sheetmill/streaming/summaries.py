@@ -19,6 +19,7 @@ from sheetmill.sinks.row_changes import adding, merge
 from sheetmill.sinks.stored_table import Batch, StoredTable
 from sheetmill.sources.tables import SCHEMAS
 from sheetmill.streaming.feeds import Feed
+from sheetmill.streaming.repeats import first_arrivals
 
 AMOUNT_SUMMARY = {"amount": ["size", "sum", "mean"]}
 
@@ -65,7 +66,6 @@ def track_user_activity(
             "user_id",
             F.expr("stack(2, login_at, device, NULL, NULL) AS (login_at, device)"),
         )
-        .dropDuplicates()
     )
     table = StoredTable(spark, storage.join(output_dir, "user_activity"))
 
@@ -80,5 +80,5 @@ def track_user_activity(
         on_match = adding("login_count", "active_users")
         merge(table, counts, ["run_date", "tier"], on_match, batch=batch)
 
-    feed.run_stateful(marks, output_dir, add_new_marks)
+    feed.run_stateful(first_arrivals(marks, marks.columns), output_dir, add_new_marks)
     return table.read_or_empty(_ACTIVITY)

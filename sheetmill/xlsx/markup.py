@@ -42,8 +42,10 @@ def column_number(letters: str) -> int:
 @cache
 def column_letters(number: int) -> str:
     """A for 1, AA for 27."""
+    if not 0 < number <= MAX_COLUMNS:
+        raise ValueError(f"a sheet has no column {number}")
     rest, last = divmod(number - 1, 26)
-    return (column_letters(rest) if rest > 0 else "") + chr(65 + last)
+    return (column_letters(rest) if rest else "") + chr(65 + last)
 
 
 def parse_address(address: str) -> tuple[int, int]:

@@ -1,7 +1,7 @@
 """Taking the cells out of a template's target sheet, and packing new ones back in.
 
 Parts are edited as text and never re-serialised, so whatever this module does not know about,
-such as charts, merged cells or print settings, stays byte for byte.
+such as images, frozen panes or print settings, stays byte for byte.
 """
 
 from __future__ import annotations
@@ -15,7 +15,13 @@ from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import escape, unescape
 
 from sheetmill.xlsx import writer
-from sheetmill.xlsx.markup import DATE_FORMATS, MAIN_NAMESPACE, column_letters, escape_text
+from sheetmill.xlsx.markup import (
+    DATE_FORMATS,
+    MAIN_NAMESPACE,
+    column_letters,
+    escape_text,
+    parse_address,
+)
 from sheetmill.xlsx.reader import Workbook
 from sheetmill.xlsx.styles import Variant, add_variants, read_styles
 
@@ -29,6 +35,7 @@ def _element(tag: str) -> re.Pattern:
 
 
 _SHEET_DATA, _ROW, _CELL, _TAB = map(_element, ("sheetData", "row", "c", "sheet"))
+_MERGES = _element("mergeCells")
 _CACHED_RESULT = re.compile(r"(</f>|<f\s[^<>]*/>)\s*<v\b[^<>]*>[^<]*</v>")
 _FORMULA = re.compile(r"(<(?:\w+:)?(?:f|formula[12]?|definedName)(?:\s[^<>]*)?>)([^<]+)")
 
@@ -36,8 +43,9 @@ _FORMULA = re.compile(r"(<(?:\w+:)?(?:f|formula[12]?|definedName)(?:\s[^<>]*)?>)
 class PackedCell(NamedTuple):
     """A cell ready to be written.
 
-    ``markup`` is what follows the address and the style in the cell's XML. A cell in column 0
-    stands for its row, and its markup is the row's own attributes, such as the height.
+    ``markup`` is what follows the address and the style in the cell's XML. The template's own
+    cells are of kind 'kept'. A cell in column 0 stands for its row, and its markup is the row's own
+    attributes, such as the height.
     """
 
     row_no: int
@@ -77,6 +85,23 @@ def _recalculating(workbook_xml: str) -> str:
     return f'{workbook_xml[: last.end()]}<calcPr fullCalcOnLoad="1"/>{workbook_xml[last.end() :]}'
 
 
+def _unmerged(xml: str, rows: set[int], columns: set[int]) -> str:
+    """A sheet's XML without the merged ranges that would hide figures in these rows and columns."""
+
+    def is_clear(cells: str) -> bool:
+        (top, left), (bottom, right) = map(parse_address, cells.split(":"))
+        return columns.isdisjoint(range(left, right + 1)) or rows.isdisjoint(range(top, bottom + 1))
+
+    def remaining(merges: re.Match) -> str:
+        ranges = re.findall(r"[A-Z]+[0-9]+:[A-Z]+[0-9]+", merges["body"] or "")
+        kept = [f'<mergeCell ref="{cells}"/>' for cells in ranges if is_clear(cells)]
+        if len(kept) == len(ranges):
+            return merges[0]
+        return f"<mergeCells>{''.join(kept)}</mergeCells>" if kept else ""
+
+    return _MERGES.sub(remaining, xml)
+
+
 class Template:
     """A workbook to be filled in the sheet ``sheet_name``, else in its active sheet, so renamed."""
 
@@ -179,6 +204,7 @@ class Template:
         self, cells: Iterable[PackedCell], stamp: tuple[int, int], variants: dict[Variant, int]
     ) -> Iterator[str]:
         styles = read_styles(self._parts[self._styles_part])
+        filled_rows, filled_columns = set(), set()
         yield self._opening
         for row_no, row in groupby(cells, itemgetter(0)):
             attributes, pieces = "", []
@@ -186,17 +212,19 @@ class Template:
                 if col_no == 0:
                     attributes = markup
                     continue
-                style_no = style_no or 0
                 if kind in DATE_FORMATS:
                     number_format = None if styles[style_no].is_date else DATE_FORMATS[kind]
                     markup = _from_1904(markup) if self._book.counts_from_1904 else markup
                 is_stamp = (row_no, col_no) == stamp
+                if kind not in ("kept", "blank") and not is_stamp:
+                    filled_rows.add(row_no)
+                    filled_columns.add(col_no)
                 if is_stamp or number_format not in (None, styles[style_no].number_format):
                     variant = Variant(style_no, number_format, is_stamp)
                     style_no = variants.setdefault(variant, len(styles) + len(variants))
                 pieces.append(f'<c r="{column_letters(col_no)}{row_no}" s="{style_no}"{markup}')
             yield f'<row r="{row_no}"{attributes}>{"".join(pieces)}</row>'
-        yield self._closing
+        yield _unmerged(self._closing, filled_rows, filled_columns)
 
 
 def _is_chart(part: str) -> bool:

@@ -84,14 +84,15 @@ def test_a_folder_scan_lists_unreadable_files_and_skips_what_is_no_workbook(spar
     unreadable = {"empty.xlsx": b"", "cut.xlsx": good[:300], "text.xlsx": "a,b", "half.xlsx": half}
     readable = dict.fromkeys(["周报 [1]:%.xlsx", "_a.xlsx"], good)
     ignored = dict.fromkeys(["old/a.xlsx", "a.XLSX", "a.xlsx.tmp"], good)
-    cells, errors = archive.scan_folder(spark, put_files(tmp_path, readable | unreadable | ignored))
+    folder = put_files(tmp_path / "in", readable | unreadable | ignored)
+    cells = archive.scan_folder(spark, folder, str(tmp_path))
+    errors = StoredTable(spark, tmp_path / "unreadable").read()
     assert_rows(cells.select("file_name"), zip(readable))
     assert_rows(errors.select("file_name"), zip(unreadable))
 
 
 def test_an_absent_folder_is_an_empty_table(spark, tmp_path):
-    cells, errors = archive.scan_folder(spark, tmp_path / "absent")
-    assert cells.count() == errors.count() == 0
+    assert archive.scan_folder(spark, tmp_path / "absent", str(tmp_path)).count() == 0
 
 
 def test_the_check_finds_the_target_sheet_and_compares_its_headers(spark):

@@ -83,6 +83,15 @@ def test_the_design_survives_and_formulas_are_recalculated(spark, tmp_path):
     assert not any(b"calcChain" in part or b"</f><v>" in part for part in book.parts.values())
 
 
+@pytest.mark.parametrize("clear", [[], ["B1:F1", "A4:D5", "E6:H6"]])
+def test_only_merged_ranges_that_would_hide_figures_are_undone(spark, tmp_path, clear):
+    merges = "".join(f'<mergeCell ref="{cells}"/>' for cells in [*clear, "H5:J5"])
+    template = make_workbook({OVERVIEW: f"<sheetData/><mergeCells>{merges}</mergeCells>"})
+    (book,) = fill(spark, tmp_path, template).values()
+    assert re.findall('mergeCell ref="([^"]+)"', book.xml[OVERVIEW]) == clear
+    assert ("mergeCells" in book.xml[OVERVIEW]) == bool(clear)
+
+
 def test_the_active_sheet_is_renamed_and_formulas_follow_it(spark, tmp_path):
     sheets = {"sum": {"A1": "='my draft'!F4&\"'my draft'!F4\""}, "my draft": {"E4": "old"}}
     area = "<definedNames><definedName name=\"a\">'my draft'!$E$4</definedName></definedNames>"
