@@ -146,7 +146,7 @@ def _report_folder(options: argparse.Namespace) -> ReportFolder:
 
 
 def _show_manifest(manifest: DataFrame, failed: str) -> int:
-    manifest.show(manifest.count(), truncate=80)
+    manifest.orderBy("report").show(manifest.count(), truncate=80)
     return int(not manifest.where(failed).isEmpty())
 
 

@@ -32,16 +32,28 @@ DateReader = Callable[[Column, Sequence[str]], Column]
 
 def apply_rules(df: DataFrame, rules: Rules, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
     """Convert columns in place, in one projection. A bad date fails the job."""
-    return _converted(df, rules, date_forms, strict_date)
+    converted = {
+        field.name: _convert(field, kind, date_forms, strict_date)
+        for field, kind in _ruled(df, rules)
+    }
+    return df.withColumns(converted) if converted else df
 
 
 def sift_by_rules(
     df: DataFrame, rules: Rules, date_forms: Sequence[str] = DATE_FORMS
 ) -> tuple[DataFrame, DataFrame]:
     """The converted rows whose dates can all be read, and the other rows, unchanged."""
-    unread = [_is_lost(f, kind, date_forms) for f, kind in _ruled(df, rules) if kind == "date"]
-    has_bad_date = reduce(or_, unread, F.lit(False))
-    return _converted(df.where(~has_bad_date), rules, date_forms, try_date), df.where(has_bad_date)
+    dated = {field.name: field for field, kind in _ruled(df, rules) if kind == "date"}
+    if not dated:
+        return apply_rules(df, rules), df.limit(0)
+    days = F.struct(*[_convert(f, "date", date_forms, try_date).alias(n) for n, f in dated.items()])
+    # No filter is pushed below a generator, so each date is parsed once and not again to test it.
+    read = df.withColumn("_days", F.explode(F.array(days)))
+    parsed = {name: F.col("_days")[name] for name in dated}
+    is_bad = reduce(or_, [~is_blank(column(name)) & day.isNull() for name, day in parsed.items()])
+    others = {name: kind for name, kind in rules.items() if name not in dated}
+    clean = apply_rules(read.where(~is_bad).withColumns(parsed), others)
+    return clean.drop("_days"), read.where(is_bad).drop("_days")
 
 
 def audit_rules(
@@ -83,11 +95,6 @@ def _ruled(df: DataFrame, rules: Rules) -> list[tuple[StructField, str]]:
     return [(field, rules[field.name]) for field in df.schema if field.name in (rules or {})]
 
 
-def _converted(df: DataFrame, rules: Rules, forms: Sequence[str], read: DateReader) -> DataFrame:
-    converted = {f.name: _convert(f, kind, forms, read) for f, kind in _ruled(df, rules)}
-    return df.withColumns(converted) if converted else df
-
-
 def _convert(field: StructField, kind: str, forms: Sequence[str], read: DateReader) -> Column:
     value = column(field.name)
     match kind:

@@ -12,6 +12,7 @@ from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 from xml.etree import ElementTree
+from xml.parsers.expat import ExpatError
 
 from sheetmill.xlsx.markup import MAX_ROWS, column_number, decode_text, shift_formula
 from sheetmill.xlsx.styles import Style, read_styles
@@ -21,6 +22,7 @@ UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ExpatError,
     EOFError,
     LookupError,
     OSError,
@@ -59,8 +61,8 @@ class Workbook:
             for key, link in tab.items()
             if key.endswith("}id")
         ]
-        if not self.sheets:
-            raise ValueError("the file has no sheets")
+        if not self.sheets or any(len(set(field)) < len(field) for field in zip(*self.sheets)):
+            raise ValueError("the file has no sheets, or lists one twice")
         view = root.find("{*}bookViews/*")
         active = 0 if view is None else int(view.get("activeTab", 0))
         self.active = self.sheets[active if 0 <= active < len(self.sheets) else 0]

@@ -7,6 +7,7 @@ such as images, frozen panes or print settings, stays byte for byte.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import count, groupby
@@ -18,6 +19,7 @@ from sheetmill.xlsx import writer
 from sheetmill.xlsx.markup import (
     DATE_FORMATS,
     MAIN_NAMESPACE,
+    MAX_COLUMNS,
     column_letters,
     escape_text,
     parse_address,
@@ -51,7 +53,7 @@ class PackedCell(NamedTuple):
     row_no: int
     col_no: int
     kind: str
-    style_no: int | None
+    style_no: int
     number_format: str | None
     markup: str
 
@@ -133,17 +135,28 @@ class Template:
         """A sheet's XML without the results that its formulas had for the old figures."""
         return _CACHED_RESULT.sub(r"\1", self._text(part))
 
-    def cells(self) -> Iterator[PackedCell]:
-        """The target sheet's cells as they stand; raises if any part of the file is unusable."""
-        add_variants(self._parts[self._styles_part], (Variant(0, DATE_FORMATS["date"], True),))
+    def cells(self) -> list[PackedCell]:
+        """The target sheet's cells as they stand.
+
+        Whatever would spoil a copy raises here, where it still concerns only this one template.
+        """
         for sheet in self._book.sheets:
             if sheet != self._target:
-                for _ in self._book.rows(sheet):
-                    pass
+                deque(self._book.rows(sheet), maxlen=0)
+        stylesheet = self._parts[self._styles_part]
+        add_variants(stylesheet, (Variant(0, DATE_FORMATS["date"], True),))
+        _unmerged(self._closing, set(), set())
+        cells, styles = list(self._kept_cells()), range(len(read_styles(stylesheet)))
+        sound = {c[:2] for c in cells if c.col_no <= MAX_COLUMNS and c.style_no in styles}
+        if len(sound) < len(cells):
+            raise ValueError("a cell is repeated, lies outside the sheet or has an unknown style")
+        return cells
+
+    def _kept_cells(self) -> Iterator[PackedCell]:
         rows = zip(self._book.rows(self._target), _ROW.finditer(self._old_rows), strict=True)
         for (row_no, cells), row in rows:
             if attributes := _without(row["attributes"], "r|spans"):
-                yield PackedCell(row_no, 0, "kept", None, None, attributes)
+                yield PackedCell(row_no, 0, "kept", 0, None, attributes)
             found = _CELL.finditer(row["body"] or "")
             for (col_no, kind, value, style_no), cell in zip(cells, found, strict=True):
                 body = cell["body"] or ""

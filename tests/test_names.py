@@ -51,6 +51,7 @@ def test_a_run_date_must_be_a_real_day(spark, sample_dir, day):
     [
         ("/* delete */ select 'INSERT INTO'", True),
         ("-- note\n(SELECT 1) UNION (SELECT 2)", True),
+        ("# it's weekly\nSELECT 1", True),
         ("WITH a AS (SELECT 1) SELECT * FROM a", True),
         ("WITH a AS (SELECT 1) INSERT INTO t SELECT * FROM a", False),
         ("-- select\nUPDATE t SET a = 1", False),
