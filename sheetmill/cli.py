@@ -33,8 +33,8 @@ from sheetmill.plans import (
     users,
     weekly_reports,
 )
+from sheetmill.plans.engines import Engine, MySqlDialect, SparkEngine
 from sheetmill.plans.folder_run import ReportFolder, bundle_scripts
-from sheetmill.plans.scripts import Engine, SparkEngine
 from sheetmill.session import build_session
 from sheetmill.sinks.stored_table import StoredTable
 from sheetmill.sources.database import Database
@@ -44,6 +44,7 @@ from sheetmill.streaming.feeds import Feed
 
 PASSWORD_VARIABLE = "SHEETMILL_DB_PASSWORD"
 
+_DIALECTS = {"spark": SparkEngine, "mysql": MySqlDialect}
 _JOB_MODULES = (
     *(archive, cleaning, controls, dispatch, exports, forms, maintenance),
     *(outlook, payments, periods, profiles, users, weekly_reports),
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--scripts", required=True, help="folder of .sql files")
         each.add_argument("--data", help="folder of <table>.parquet for the scripts to read")
         each.add_argument("--stored", action="append", default=[], metavar="NAME=FOLDER")
+        each.add_argument("--dialect", choices=_DIALECTS, default="spark", help="of the scripts")
         each.add_argument("--jdbc-url", help="run the scripts in this database, not in Spark")
         each.add_argument("--jdbc-user", help=f"its password is read from ${PASSWORD_VARIABLE}")
     for each in (run, catch_up):
@@ -135,7 +137,7 @@ def _engine(spark: SparkSession, options: argparse.Namespace) -> Engine:
     names = table_names(spark, options.data) if options.data else []
     stored = dict(entry.split("=", 1) for entry in options.stored)
     writable = {name: StoredTable(spark, folder) for name, folder in stored.items()}
-    return SparkEngine(spark, read_tables(spark, options.data, names) | writable)
+    return _DIALECTS[options.dialect](spark, read_tables(spark, options.data, names) | writable)
 
 
 def _report_folder(options: argparse.Namespace) -> ReportFolder:

@@ -1,0 +1,185 @@
+"""Spark's spelling of the MySQL idioms that report scripts commonly use.
+
+The two dialects agree on nearly everything that a report needs. These substitutions cover the rest,
+above all where Spark would accept the text and quietly mean something else. Anything not listed
+goes to Spark as it is.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from functools import partial
+
+from sheetmill.functions.columns import quoted
+from sheetmill.functions.sql_text import COMMENT, DATE_LITERAL, QUOTED, outline, split_outside
+
+# The collation in which text compares without regard to case, as it does in MySQL by default.
+COLLATION = "UTF8_LCASE"
+
+# MySQL's date specifiers, and Spark's pattern for each.
+_DATE_FIELDS = {
+    "%Y": "yyyy",
+    "%y": "yy",
+    "%M": "MMMM",
+    "%b": "MMM",
+    "%m": "MM",
+    "%c": "M",
+    "%d": "dd",
+    "%e": "d",
+    "%j": "DDD",
+    "%W": "EEEE",
+    "%a": "EEE",
+    "%H": "HH",
+    "%k": "H",
+    "%h": "hh",
+    "%i": "mm",
+    "%s": "ss",
+    "%S": "ss",
+    "%f": "SSSSSS",
+    "%p": "a",
+    "%T": "HH:mm:ss",
+    "%%": "%",
+}
+
+# The units of an interval, in the order of the arguments of make_interval.
+_UNITS = ("YEAR", "MONTH", "WEEK", "DAY", "HOUR", "MINUTE", "SECOND")
+
+_PHRASES: dict[str, str | Callable[[re.Match], str]] = {
+    r"""\bAS\s*(['"])(.+?)\1""": lambda alias: f"AS {quoted(alias[2])}",
+    r"\b\w*[^\W\x00-\x7f]\w*": lambda name: quoted(name[0]),
+    r"\bLIMIT\s+(\d+)\s*,\s*(\d+)": r"LIMIT \2 OFFSET \1",
+    r"\bAS\s+(?:UN)?SIGNED(?:\s+INT(?:EGER)?)?\s*\)": "AS BIGINT)",
+    r"\bAS\s+CHAR\s*\)": "AS STRING)",
+    r"\bAS\s+DATETIME\s*\)": "AS TIMESTAMP_NTZ)",
+    r"\bFROM\s+DUAL\b": "",
+    r"\|\|": " OR ",
+    "&&": " AND ",
+}
+_TEXT_LITERAL = re.compile(
+    rf"(?P<text>`[^`]*`|\b(?:X|(?:DATE|TIMESTAMP|INTERVAL|ESCAPE)\s*)'[^']*')|(?:{QUOTED})+",
+    re.I | re.S,
+)
+
+
+def to_spark_sql(sql: str) -> str:
+    """A MySQL script as Spark SQL. An idiom that can't be kept exactly raises ``ValueError``."""
+    sql = re.sub(f"(?s){COMMENT}|(?P<text>{QUOTED})", partial(_outside_text, " "), sql)
+    for phrase, replacement in _PHRASES.items():
+        pattern = re.compile(f"{phrase}|(?P<text>{QUOTED})", re.I | re.S)
+        sql = pattern.sub(partial(_outside_text, replacement), sql)
+    collate = partial(_outside_text, rf"\g<0> COLLATE {COLLATION} ")
+    return _TEXT_LITERAL.sub(collate, _respell_calls(sql))
+
+
+def _outside_text(replacement: str | Callable[[re.Match], str], match: re.Match) -> str:
+    if match["text"]:
+        return match[0]
+    return replacement(match) if callable(replacement) else match.expand(replacement)
+
+
+def _date_pattern(literal: str) -> str:
+    def respell(token: re.Match) -> str:
+        if not token[0].startswith("%"):
+            return f"'{token[0]}'"
+        if token[0] not in _DATE_FIELDS:
+            raise ValueError(f"Spark has no date pattern for {token[0]}")
+        return _DATE_FIELDS[token[0]]
+
+    if not re.fullmatch(r"""(['"])[^'"\\]*\1""", literal):
+        raise ValueError(f"a date format must be plain quoted text, not {literal}")
+    return '"' + re.sub("%.|[^%]+", respell, literal[1:-1]) + '"'
+
+
+def _date_format(day: str, literal: str) -> str:
+    return f"date_format({day}, {_date_pattern(literal)}) COLLATE {COLLATION} "
+
+
+def _str_to_date(text: str, literal: str) -> str:
+    # MySQL reads one digit where two may stand, unless the fields touch.
+    pattern = re.sub(r"\b(M|d|H)\1\b", r"\1", _date_pattern(literal))
+    function = "to_timestamp_ntz" if re.search("%[HkhT]", literal) else "to_date"
+    return f"{function}({text}, {pattern})"
+
+
+def _from_unixtime(seconds: str, literal: str = "'%Y-%m-%d %T'") -> str:
+    return _date_format(f"timestamp_seconds({seconds})", literal)
+
+
+def _shifted(sign: str, start: str, interval: str) -> str:
+    match = re.fullmatch(r"INTERVAL\b(.+)\s(\w+)", interval, re.I | re.S)
+    count, unit = (match[1], match[2].upper()) if match else (interval, "DAY")
+    if unit not in _UNITS:
+        raise ValueError(f"the unit of an interval must be one of {_UNITS}, not {unit}")
+    if unit in ("HOUR", "MINUTE", "SECOND"):
+        start = f"CAST({start} AS TIMESTAMP_NTZ)"
+    elif re.fullmatch(DATE_LITERAL, start):
+        start = f"DATE {start}"
+    return f"({start} {sign} make_interval({'0, ' * _UNITS.index(unit)}{count}))"
+
+
+def _year_week(day: str, mode: str = "0") -> str:
+    if mode in ("1", "3"):
+        return f"(extract(YEAROFWEEK FROM {day}) * 100 + weekofyear({day}))"
+    if mode not in ("0", "2"):
+        raise ValueError(f"week mode {mode} is not supported")
+    sunday = f"date_sub({day}, dayofweek({day}) - 1)"
+    return f"int(year({sunday}) * 100 + (dayofyear({sunday}) + 6) div 7)"
+
+
+def _group_concat(*arguments: str) -> str:
+    body = ", ".join(arguments)
+    clauses = r"(DISTINCT\b)?(.+?)(?:\bORDER\s+BY\b(.+?))?(?:\bSEPARATOR(.+))?"
+    match = re.fullmatch(clauses, outline(body), re.I | re.S)
+    distinct, values, order, separator = (body[slice(*match.span(n))] for n in range(1, 5))
+    value = f"concat({values})" if len(split_outside(values, ",")) > 1 else values
+    text, separator = f"STRING COLLATE {COLLATION}", separator or "','"
+    if not distinct:
+        within = f" WITHIN GROUP (ORDER BY {order})" if order else ""
+        return f"listagg(CAST({value} AS {text}), {separator}){within}"
+    direction = order.strip().removeprefix(values.strip()).strip().upper()
+    if direction not in ("", "ASC", "DESC"):
+        raise ValueError("distinct values can be joined only in their own order")
+    # A set can't hold collated text, so it holds plain text, with a key to put numbers in order.
+    plain = f"CAST({value} AS STRING COLLATE UTF8_BINARY)"
+    key = f"if(typeof({value}) LIKE 'string%', NULL, try_cast({plain} AS DOUBLE))"
+    members = f"collect_set(struct({key}, {plain}))::ARRAY<STRUCT<key DOUBLE, text {text}>>"
+    ordered = f"array_distinct(sort_array({members}, {direction != 'DESC'}).text)"
+    return f"if(count({value}) = 0, NULL, array_join({ordered}, {separator}))"
+
+
+def _sum(value: str) -> str:
+    shape = outline(value)
+    is_condition = re.search(r"[<=>]|\b(?:IS|IN|LIKE|BETWEEN|NOT)\b", shape, re.I)
+    has_branches = re.search(r"\bCASE\b", shape, re.I)
+    return f"sum(int({value}))" if is_condition and not has_branches else f"sum({value})"
+
+
+_CALLS: dict[str, Callable[..., str]] = {
+    "DATE_FORMAT": _date_format,
+    "FROM_UNIXTIME": _from_unixtime,
+    "STR_TO_DATE": _str_to_date,
+    "DATE_ADD": partial(_shifted, "+"),
+    "ADDDATE": partial(_shifted, "+"),
+    "DATE_SUB": partial(_shifted, "-"),
+    "SUBDATE": partial(_shifted, "-"),
+    "YEARWEEK": _year_week,
+    "GROUP_CONCAT": _group_concat,
+    "LENGTH": "octet_length({})".format,
+    "SUM": _sum,
+}
+_CALL = re.compile(rf"{QUOTED}|\b({'|'.join(_CALLS)})\s*(?=\()", re.I | re.S)
+
+
+def _respell_calls(sql: str) -> str:
+    pieces, done = [], 0
+    while match := _CALL.search(sql, done):
+        length = outline(sql[match.end() :]).find(")") if match[1] else -1
+        if length < 0:
+            pieces.append(sql[done : match.end()])
+        else:
+            inner = _respell_calls(sql[match.end() + 1 : match.end() + length])
+            arguments = [argument.strip() for argument in split_outside(inner, ",")]
+            pieces += [sql[done : match.start()], _CALLS[match[1].upper()](*arguments)]
+        done = match.end() + length + 1
+    return "".join(pieces) + sql[done:]

@@ -17,7 +17,8 @@ from sheetmill.functions.measures import total
 from sheetmill.functions.sql_text import bind_run_date
 from sheetmill.functions.weeks import moment, parse_day
 from sheetmill.plans.desk import RUN_DATE
-from sheetmill.plans.scripts import SparkEngine, describe_error
+from sheetmill.plans.engines import SparkEngine
+from sheetmill.plans.scripts import describe_error
 from sheetmill.session import run_together, small_table
 from sheetmill.sinks.row_changes import MergeCounts, adding, merge
 from sheetmill.sinks.stored_table import Batch, StoredTable

@@ -12,7 +12,7 @@ from sheetmill.functions.sql_text import bind_run_date
 from sheetmill.functions.weeks import run_date_of
 from sheetmill.operators.series import aggregate_weekly
 from sheetmill.plans.desk import FIRST_RUN, LAST_RUN, SETTLED, weekly_totals
-from sheetmill.plans.scripts import SparkEngine
+from sheetmill.plans.engines import SparkEngine
 from sheetmill.sources.tables import read_table, read_tables
 
 # Every period is an offset from the one date literal, which each run replaces.

@@ -5,11 +5,10 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from sheetmill.functions.columns import column
 from sheetmill.functions.file_names import SCRIPT
 from sheetmill.functions.sql_text import is_query, statement_of
 from sheetmill.operators.ordered import number_rows
+from sheetmill.plans.engines import Engine
 from sheetmill.session import run_together
-from sheetmill.sinks.statements import run_statement
 from sheetmill.sinks.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,46 +30,6 @@ log = logging.getLogger(__name__)
 ROW_ORDER = "_row_order"
 
 
-class Engine(Protocol):
-    """Where scripts run: a :class:`SparkEngine`, or a ``Database`` in its own dialect."""
-
-    def query(self, sql: str) -> DataFrame:
-        """The rows of a query."""
-
-    def execute(self, sql: str) -> int | None:
-        """Commit a statement, and return its affected rows if they are known."""
-
-
-class SparkEngine:
-    """Runs Spark SQL over the session's catalog and ``tables``; the stored ones are writable."""
-
-    def __init__(
-        self, spark: SparkSession, tables: Mapping[str, DataFrame | StoredTable] | None = None
-    ):
-        self._spark = spark
-        self._stored = {n: t for n, t in (tables or {}).items() if isinstance(t, StoredTable)}
-        self._register(tables or {})
-
-    def query(self, sql: str) -> DataFrame:
-        """The rows of a query."""
-        return self._spark.sql(sql)
-
-    def execute(self, sql: str) -> int | None:
-        """Commit a statement. One that writes to no stored table is left to Spark's catalog."""
-        affected = run_statement(sql, self._stored)
-        if affected is None:
-            self._spark.sql(sql)
-        self._register(self._stored)
-        return affected
-
-    @staticmethod
-    def _register(tables: Mapping[str, DataFrame | StoredTable]) -> None:
-        for name, table in tables.items():
-            rows = table.read() if isinstance(table, StoredTable) else table
-            # Spark would let a script insert straight into the files behind a bare view.
-            rows.where("true").createOrReplaceTempView(name)
-
-
 @dataclass(frozen=True)
 class ScriptResult:
     """What came of one script: stored ``rows``, ``affected_rows``, or an ``error``."""

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmill.functions.sql_text import outline, statement_of
+from sheetmill.functions.sql_text import outline, split_outside, statement_of
 from sheetmill.sinks import row_changes
 from sheetmill.sinks.stored_table import StoredTable
 
@@ -60,7 +60,7 @@ def _clauses(form: str, sql: str) -> Clauses | None:
 
 def _insert(table: StoredTable, clauses: Clauses) -> int:
     all_columns = table.read().columns
-    listed = [_column_of(table, name) for name in _split(clauses["columns"], ",") if name]
+    listed = [_column_of(table, name) for name in split_outside(clauses["columns"], ",") if name]
     rows = table.spark.sql(f"{clauses['preamble']} {clauses['query']}")
     omitted = {name: F.lit(None) for name in all_columns if listed and name not in listed}
     return table.append(rows.toDF(*listed or all_columns).withColumns(omitted))
@@ -68,8 +68,8 @@ def _insert(table: StoredTable, clauses: Clauses) -> int:
 
 def _update(table: StoredTable, clauses: Clauses) -> int:
     values = {}
-    for assignment in _split(clauses["assignments"], ","):
-        name, *expression = _split(assignment, "=")
+    for assignment in split_outside(clauses["assignments"], ","):
+        name, *expression = split_outside(assignment, "=")
         values[_column_of(table, name)] = F.expr("=".join(expression))
     return row_changes.update(table, _condition(clauses), values, _alias(clauses))
 
@@ -92,14 +92,8 @@ def _bare(name: str) -> str:
 
 def _column_of(table: StoredTable, name: str) -> str:
     """The table's own spelling of a column that a script names, perhaps as ``alias.column``."""
-    wanted = _bare(_split(name, ".")[-1])
+    wanted = _bare(split_outside(name, ".")[-1])
     for known in table.current().struct.names:
         if known.lower() == wanted.lower():
             return known
     raise ValueError(f"{table.path} has no column {wanted!r}")
-
-
-def _split(text: str, separator: str) -> list[str]:
-    """Cut ``text`` at each ``separator`` outside quotes, brackets and comments."""
-    cuts = [at for at, character in enumerate(outline(text)) if character == separator]
-    return [text[start + 1 : end] for start, end in zip([-1, *cuts], [*cuts, len(text)])]

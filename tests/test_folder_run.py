@@ -8,8 +8,9 @@ import pytest
 from sheetmill import cli
 from sheetmill.functions.weeks import Schedule
 from sheetmill.operators import ordered
+from sheetmill.plans.engines import SparkEngine
 from sheetmill.plans.folder_run import ReportFolder, bundle_scripts
-from sheetmill.plans.scripts import SparkEngine, result_table
+from sheetmill.plans.scripts import result_table
 from sheetmill.sinks.stored_table import StoredTable
 from tests.support.compare import assert_rows, settings
 from tests.support.workbooks import OVERVIEW, Inspected, file_names, make_workbook, put_files

@@ -1,0 +1,84 @@
+"""MySQL scripts on Spark. The expected values follow MySQL's documented behaviour."""
+
+from datetime import date, datetime
+
+import pytest
+
+from sheetmill.plans.engines import MySqlDialect
+from tests.support.compare import rows_of
+
+
+@pytest.fixture(scope="module")
+def mysql(spark):
+    rows = [(1, "app", 10), (2, "APP", 0), (3, "qr", 30), (4, None, None)]
+    return MySqlDialect(spark, {"sales": spark.createDataFrame(rows, "id int, way string, n int")})
+
+
+@pytest.mark.parametrize(
+    ("expression", "expected"),
+    [
+        ("DATE_FORMAT('2026-03-20', '%m-%d')", "03-20"),
+        ("date_format('2026-03-02', \"%Y年%c月%e日\")", "2026年3月2日"),
+        ("DATE_FORMAT('2026-03-02 09:05:07', '%a at %T')", "Mon at 09:05:07"),
+        ("FROM_UNIXTIME(1773000000, '%Y/%m')", "2026/03"),
+        ("'it''s' = 'IT''S'", True),
+        ("DATE_FORMAT(DATE_SUB('2026-03-05', INTERVAL 7 DAY), '%y%m%d')", "260226"),
+        ("STR_TO_DATE('1/05/2026', '%d/%m/%Y')", date(2026, 5, 1)),
+        ("STR_TO_DATE('20260308 2:30', '%Y%m%d %H:%i')", datetime(2026, 3, 8, 2, 30)),
+        ("STR_TO_DATE('soon', '%Y%m%d')", None),
+        ("DATE_ADD('2026-01-31', INTERVAL 1 MONTH)", date(2026, 2, 28)),
+        ("DATE_SUB('2026-03-20', INTERVAL WEEKDAY('2026-03-20') DAY)", date(2026, 3, 16)),
+        ("DATE_ADD('2026-03-20', INTERVAL 9 HOUR)", datetime(2026, 3, 20, 9)),
+        ("SUBDATE('2026-03-20', 1)", date(2026, 3, 19)),
+        ("YEARWEEK('1987-01-01')", 198652),
+        ("YEARWEEK('2026-01-04')", 202601),
+        ("YEARWEEK('2025-12-29', 1)", 202601),
+        ("CAST('12' AS SIGNED) + CAST('1' AS UNSIGNED INTEGER)", 13),
+        ("CAST(12 AS CHAR)", "12"),
+        ("LENGTH('交易')", 6),
+        ("1 / 0", None),
+        ("1 = 2 || 1 = 1 && 2 = 2", True),
+        ("'交易 || LENGTH(x) # AS \"y\"' # it's a comment\n", '交易 || LENGTH(x) # AS "y"'),
+    ],
+)
+def test_an_expression_means_what_it_means_in_mysql(mysql, expression, expected):
+    assert rows_of(mysql.query(f"SELECT {expression} AS result FROM DUAL")) == [(expected,)]
+
+
+@pytest.mark.parametrize(
+    ("sql", "expected"),
+    [
+        ("SELECT SUM(way = 'App'), SUM(n IS NULL), SUM(IF(n > 9, n, 0)) FROM sales", [(2, 1, 40)]),
+        ("SELECT SUM(CASE WHEN n > 9 THEN n / 4 END) FROM sales", [(10.0,)]),
+        ("SELECT COUNT(*) FROM sales WHERE way LIKE 'a%' GROUP BY way", [(2,)]),
+        ("SELECT id FROM sales ORDER BY id LIMIT 1, 2;", [(2,), (3,)]),
+        ("SELECT GROUP_CONCAT(way ORDER BY id DESC) FROM sales", [("qr,APP,app",)]),
+        ("SELECT GROUP_CONCAT(id, n ORDER BY n SEPARATOR ', ') FROM sales", [("20, 110, 330",)]),
+        ("SELECT GROUP_CONCAT(DISTINCT id * 4 ORDER BY id * 4 DESC) FROM sales", [("16,12,8,4",)]),
+        ("SELECT way FROM sales WHERE id = 3 UNION ALL SELECT 'all'", [("qr",), ("all",)]),
+        ("SELECT UPPER(GROUP_CONCAT(DISTINCT way ORDER BY way)) FROM sales", [("APP,QR",)]),
+    ],
+)
+def test_a_query_means_what_it_means_in_mysql(mysql, sql, expected):
+    assert rows_of(mysql.query(sql)) == expected
+
+
+def test_aliases_need_no_backquotes_and_text_comes_back_plain(mysql):
+    result = mysql.query("SELECT way AS 渠道, n AS '周 增长率', id 笔数1 FROM sales ORDER BY 笔数1")
+    assert result.dtypes == [("渠道", "string"), ("周 增长率", "int"), ("笔数1", "int")]
+
+
+@pytest.mark.parametrize(
+    "expression",
+    ["DATE_FORMAT(NOW(), '%U')", "DATE_FORMAT(NOW(), way)", "DATE_ADD(NOW(), INTERVAL 1 DAY_HOUR)"],
+)
+def test_what_cannot_be_kept_exactly_is_refused(mysql, expression):
+    with pytest.raises(ValueError):
+        mysql.query(f"SELECT {expression} FROM sales")
+
+
+def test_writes_are_refused_and_the_callers_session_is_untouched(spark, mysql):
+    with pytest.raises(ValueError):
+        mysql.execute("DELETE FROM sales")
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert not spark.catalog.tableExists("sales")

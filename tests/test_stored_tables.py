@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sheetmill.plans import maintenance
-from sheetmill.plans.scripts import SparkEngine
+from sheetmill.plans.engines import SparkEngine
 from sheetmill.sinks import row_changes
 from sheetmill.sinks.row_changes import adding, merge
 from sheetmill.sinks.snapshots import Snapshots, dated
