@@ -46,8 +46,19 @@ PASSWORD_VARIABLE = "SHEETMILL_DB_PASSWORD"
 
 _DIALECTS = {"spark": SparkEngine, "mysql": MySqlDialect}
 _JOB_MODULES = (
-    *(archive, cleaning, controls, dispatch, exports, forms, maintenance),
-    *(outlook, payments, periods, profiles, users, weekly_reports),
+    archive,
+    cleaning,
+    controls,
+    dispatch,
+    exports,
+    forms,
+    maintenance,
+    outlook,
+    payments,
+    periods,
+    profiles,
+    users,
+    weekly_reports,
 )
 
 # Each streaming job, and the fixed table that it needs beside its feed.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.joins import attach_summary
 from sheetmill.operators.layout import STANDARD_FORM, FormLayout, place_cells
+from sheetmill.storage import materialize
 from sheetmill.xlsx.markup import parse_address
 
 
@@ -90,6 +91,6 @@ def fill_forms(
     target = F.coalesce(F.min(namesake), F.min("sheet"))
     targets = sheets.groupBy(*keys).agg(target.alias("_target"))
     sheet = F.when(F.col("sheet") == F.col("_target"), layout.sheet).otherwise(F.col("sheet"))
-    own = attach_summary(forms, first_lines(lines, *keys).join(targets, keys), keys)
-    formed = attach_summary(lines, targets.select(*keys), keys, "left_semi")
-    return overlay(own.withColumn("sheet", sheet).drop("_target"), formed, keys, layout)
+    lines = materialize(attach_summary(lines, targets, keys))
+    own = forms.join(first_lines(lines, *keys, "_target"), keys)
+    return overlay(own.withColumn("sheet", sheet).drop("_target"), lines, keys, layout)

@@ -43,8 +43,16 @@ def styled_sheet_export(
         split_by=["branch_id"],
     )
     return read_looks(files.load()).selectExpr(
-        *("file_name", "row_no", "col_no", "cell_value AS text_value"),
-        *("bold", "font_color", "fill_color", "centred", "thin_border", "int(width) AS width"),
+        "file_name",
+        "row_no",
+        "col_no",
+        "cell_value AS text_value",
+        "bold",
+        "font_color",
+        "fill_color",
+        "centred",
+        "thin_border",
+        "int(width) AS width",
     )
 
 

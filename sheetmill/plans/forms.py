@@ -23,7 +23,6 @@ from sheetmill.operators.ordered import OrderBy, number_rows
 from sheetmill.operators.overlay import clear_region, fill_forms
 from sheetmill.plans.desk import LAST_RUN
 from sheetmill.sources.tables import read_table
-from sheetmill.storage import materialize
 
 GRID_COLUMNS = ("txn_id", "txn_time", "channel", "amount", "is_promo")
 LEDGER_COLUMNS = ("booked_on", "payer", "account_code", "units", "amount", "note")
@@ -61,7 +60,12 @@ def cell_number_formats(
 ) -> DataFrame:
     """The number format of every cell of a price report, whose last column is a growth rate."""
     report = read_table(spark, data_dir, "txns").select(
-        *("txn_id", "channel", "units", "amount", "price_factor", "is_promo"),
+        "txn_id",
+        "channel",
+        "units",
+        "amount",
+        "price_factor",
+        "is_promo",
         (F.col("price_factor") - 1).alias("单价增长率"),
     )
     return number_formats(report, ["txn_id"], percent_marker)
@@ -103,7 +107,7 @@ def form_overlay(
     """Each merchant's own form, stamped with the run time and filled with its weekly figures."""
     lines = statement_lines(read_table(spark, data_dir, "txns"), F.sum("amount"), run_date)
     forms = read_table(spark, data_dir, "form_cells")
-    return fill_forms(forms, materialize(lines), ["merchant_id"], layout)
+    return fill_forms(forms, lines, ["merchant_id"], layout)
 
 
 def column_widths(

@@ -33,7 +33,8 @@ _QUANTILE_SKETCH_SIZE = 3000
 def subtotal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled transactions by region and merchant category, with subtotals and a grand total.
 
-    Users are counted anew at each level, since one user may buy in several groups.
+    Users are counted anew at each level, since one user may buy in several groups. The joins come
+    straight after the scans, where adaptive execution can split a very large merchant.
     """
     regions = read_table(spark, data_dir, "branches").select("branch_id", "region")
     categories = read_table(spark, data_dir, "merchants").select("merchant_id", "category")

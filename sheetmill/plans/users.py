@@ -106,24 +106,23 @@ def payment_login_attribution(spark: SparkSession, data_dir: str, hours: int = 2
     carried forward, so a payment is never paired with all of its user's logins.
     """
     payments = read_table(spark, data_dir, "txns").where("txn_type = 'pay'")
-    traceable = "user_id IS NOT NULL AND txn_time IS NOT NULL"
-    paid = payments.where(traceable).selectExpr("user_id", "txn_time AS at", "txn_id")
+    paid = payments.selectExpr("user_id", "txn_time AS at", "txn_id")
     signed_in = read_table(spark, data_dir, "logins").where(SIGNED_IN)
     signed_in = signed_in.selectExpr("user_id", "login_at AS at", "device")
     logins = signed_in.groupBy("user_id", "at").agg(F.min("device").alias("device"))
     timeline = last_before(
         logins.unionByName(paid, allowMissingColumns=True),
-        ["user_id"],
-        ["at", F.col("txn_id").isNotNull(), "txn_id"],
-        F.expr("if(txn_id IS NULL, struct(at, device), NULL)"),
-        "login",
+        keys=["user_id"],
+        # At equal times the login comes first, so that it counts for the payment.
+        order_by=["at", F.col("txn_id").isNotNull(), "txn_id"],
+        value=F.expr("if(txn_id IS NULL, struct(at, device), NULL)"),
+        name="login",
         like=signed_in.unionByName(paid, allowMissingColumns=True),
     )
     return (
         timeline.where("txn_id IS NOT NULL")
         .withColumn("login", F.expr(f"if(at - login.at <= INTERVAL {hours:d} HOURS, login, NULL)"))
         .selectExpr("txn_id", "login.at AS login_at", "login.device")
-        .unionByName(payments.where(f"NOT ({traceable})").select("txn_id"), True)
     )
 
 

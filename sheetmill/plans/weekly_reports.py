@@ -236,7 +236,10 @@ def publish_merchant_weeks(
     restated under a new ``revision`` or withdrawn. Returns the number of rows published.
     """
     weeks = weekly_totals(txns.where("merchant_id IS NOT NULL"), "merchant_id").select(
-        *("run_date", "merchant_id", "txn_count", "amount"),
+        "run_date",
+        "merchant_id",
+        "txn_count",
+        "amount",
         F.lit(revision).alias("revision"),
         stamp_text(F.col("run_date")).alias("stamp"),
     )

@@ -136,7 +136,7 @@ def write_sheets(
     records = (
         rows.repartition("file_name")
         .sortWithinPartitions("file_name", "sheet_no", "sheet_row")
-        .withColumn("widths", _widths(headers) if styled else F.lit(""))
+        .withColumn("widths", _widths(headers) if styled else F.lit(0))
         .sortWithinPartitions("file_name", "sheet_no", "sheet_row")
         .select("file_name", "sheet_no", "widths", _row_xml(styled).alias("xml"))
     )
@@ -152,7 +152,7 @@ def _widths(headers: Mapping[str, Sequence[str]]) -> Column:
         column_width(F.max(F.expr(f"nvl(length(get(cells, {at}).cell_value), 0)")).over(sheet))
         for at in range(max(map(len, headers.values())))
     ]
-    return F.when(F.col("sheet_row") == 2, F.concat_ws(" ", *widths))
+    return F.when(F.col("sheet_row") == 2, F.array(*widths))
 
 
 def _row_xml(styled: bool) -> Column:
@@ -171,24 +171,24 @@ def _pack(
     headers: dict[str, list[str]], styled: bool, stream: BinaryIO, records: Iterator[tuple]
 ) -> None:
     def sheets() -> Iterator[Iterator[str]]:
-        pending = enumerate(headers.values(), 1)
-        for sheet_no, rows in groupby(filter(itemgetter(1), records), itemgetter(1)):
-            for number, header in pending:
-                yield _worksheet(header, styled, rows if number == sheet_no else iter(()))
-                if number == sheet_no:
-                    break
-        for _, header in pending:
-            yield _worksheet(header, styled, iter(()))
+        # The records of sheet 0 only make sure that the file is written.
+        filled = groupby(filter(itemgetter(1), records), itemgetter(1))
+        sheet_no, rows = next(filled, (None, None))
+        for number, header in enumerate(headers.values(), 1):
+            if number == sheet_no:
+                yield _worksheet(header, styled, rows)
+                sheet_no, rows = next(filled, (None, None))
+            else:
+                yield _worksheet(header, styled, iter(()))
 
     writer.write_workbook(stream, list(headers), sheets())
 
 
 def _worksheet(header: list[str], styled: bool, records: Iterator[tuple]) -> Iterator[str]:
     style = writer.STYLED_HEADER if styled else writer.PLAIN_BODY
-    _, _, needed, first_row = next(records, (None, None, "0 " * len(header), ""))
-    widths = [
-        max(int(width), min(len(title) + WIDTH_PADDING, WIDTH_LIMIT))
-        for title, width in zip(header, needed.split())
-    ]
+    _, _, needed, first_row = next(records, (None, None, [0] * len(header), ""))
     rows = chain([writer.header_row(header, style=style), first_row], map(itemgetter(3), records))
-    return writer.worksheet(rows, widths if styled else ())
+    if not styled:
+        return writer.worksheet(rows)
+    for_titles = [min(len(title) + WIDTH_PADDING, WIDTH_LIMIT) for title in header]
+    return writer.worksheet(rows, list(map(max, for_titles, needed)))

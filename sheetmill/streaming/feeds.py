@@ -39,7 +39,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
         """The rows of the arriving files, which must have ``schema``."""
-        reader = spark.readStream.format(file_format).schema(schema)
+        # By default Spark ignores a file that was last modified a week before the newest one.
+        reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(str(self.folder))

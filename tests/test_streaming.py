@@ -1,7 +1,9 @@
 """The streaming jobs, fed in deliveries, and stopped right after their commits."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,6 +96,15 @@ def test_late_rows_correct_their_week_and_other_groups_stay(spark, feed, output,
     )
 
 
+def test_a_file_that_arrives_with_an_old_date_is_taken_in(spark, feed, output, land):
+    land("txns", txn(1, march(2), channel="app"))
+    refresh_weekly_summary(spark, feed, output)
+    land("txns", txn(2, march(2), channel="app"))
+    for path in Path(feed.folder).glob("*.parquet"):
+        os.utime(path, (1e9, 1e9))
+    assert refresh_weekly_summary(spark, feed, output).first().amount_size == 2
+
+
 def test_a_reducer_that_needs_all_values_cannot_be_streamed(spark, feed, output):
     with pytest.raises(ValueError):
         refresh_weekly_summary(spark, feed, output, spec={"amount": "median"})
