@@ -6,7 +6,8 @@ slice, and what the earlier slices add up to is carried in from a table with one
 
 The cuts come from a sample. They decide only how the work is divided: every row is processed, and
 any cuts give the same result. Rows are ordered ascending with nulls last, and ``order_by`` should
-tell all rows of a group apart. The input is read more than once, so materialize a costly one.
+tell all rows of a group apart. The input is read more than once, so materialize one that is costly
+or may differ from one reading to the next.
 """
 
 from __future__ import annotations
@@ -168,17 +169,18 @@ class _Slices:
         """Add ``_slice``: for a row of a large group, the number of cuts at or before it.
 
         This is a binary search with one projection per step, so that it runs as generated code.
+        A step is given only the cuts that it can land on, so the plan holds each cut once.
         """
         places = [place for group in cuts.values() for place in group]
         place = F.when(self._group.isin(self.large_groups), self.place)
         rows = df.withColumns({"_place": place, "_slice": F.lit(0)})
-        table_type = ArrayType(rows.schema["_place"].dataType)
-        table = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), table_type, _EXACT_JSON))
-        rows = rows.withColumn("_cuts", table)
+        table_type, so_far = ArrayType(rows.schema["_place"].dataType), F.col("_slice")
         for step in (1 << bit for bit in reversed(range(len(places).bit_length()))):
-            passed = f"_place >= get(_cuts, _slice + {step - 1})"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-        return rows.drop("_place", "_cuts")
+            reachable = F.lit(f"[{','.join(places[step - 1 :: 2 * step])}]")
+            cut = F.get(F.from_json(reachable, table_type, _EXACT_JSON), so_far)
+            passed = F.when(F.col("_place") >= cut, 1).otherwise(0)
+            rows = rows.withColumn("_slice", so_far * 2 + passed)
+        return rows.drop("_place")
 
     def carry(self, rows: DataFrame, summary: Column, **across: Column) -> DataFrame:
         """Reduce each slice of a large group to ``_summary``, and join windows over those to rows.
