@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -67,9 +68,8 @@ def write_files(
     spark = records.sparkSession
     ship_package(spark)
     folder = storage.qualify(spark, folder)
-    storage.make_folder(folder)
 
-    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def write_each(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
         for name, own in groupby(rows, itemgetter(0)):
             first = next(own)
@@ -77,16 +77,17 @@ def write_files(
                 continue
             if not name or "/" in name:
                 raise ValueError(f"not the name of a file in the output folder: {name!r}")
-            with storage.publishing(storage.join(folder, name)) as stream:
+            with storage.publishing(storage.join(folder, name), drafts) as stream:
                 pack(stream, chain([first], own))
                 size = stream.tell()
             yield {"file_name": name, "size": size}
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for written in batched(write_each(batches), 1000):
+    def write_all(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for written in batched(write_each(drafts, batches), 1000):
             yield pa.RecordBatch.from_pylist(list(written))
 
-    return FileSet.record(folder, records.mapInArrow(write_partition, LISTING))
+    with storage.draft_folder(folder) as drafts:
+        return FileSet.record(folder, records.mapInArrow(partial(write_all, drafts), LISTING))
 
 
 def _values(array: pa.Array) -> list:

@@ -134,13 +134,14 @@ def read_bytes(path: str) -> bytes:
 
 
 @contextmanager
-def publishing(path: str) -> Iterator[BinaryIO]:
+def publishing(path: str, drafts: str = "") -> Iterator[BinaryIO]:
     """Open a stream whose content appears at ``path`` only once it is complete.
 
     Every attempt writes under a name of its own, so retried and speculative tasks are harmless.
+    ``drafts`` may name a folder beside ``path`` to hold the attempt.
     """
     filesystem, final = _locate(path)
-    draft = posixpath.join(posixpath.dirname(final), f".{uuid.uuid4().hex}.tmp")
+    draft = posixpath.join(posixpath.dirname(final), drafts, f".{uuid.uuid4().hex}.tmp")
     try:
         with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             yield stream
@@ -151,6 +152,20 @@ def publishing(path: str) -> Iterator[BinaryIO]:
         raise
 
 
+@contextmanager
+def draft_folder(parent: str) -> Iterator[str]:
+    """Yield the name of a new hidden folder in ``parent``, which lasts only as long as the block.
+
+    It takes with it whatever tasks that were killed have left half-written.
+    """
+    name = f".drafts-{uuid.uuid4().hex}"
+    make_folder(join(parent, name))
+    try:
+        yield name
+    finally:
+        _remove_own_folder(join(parent, name))
+
+
 @contextmanager
 def trial_folder(parent: str) -> Iterator[str]:
     """Yield the name of a new folder in ``parent``, and take it away again if the block fails."""

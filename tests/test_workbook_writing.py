@@ -1,5 +1,6 @@
 """Filled templates and exports, checked in the XML of the written files."""
 
+import os
 import re
 from datetime import date, datetime
 from pathlib import Path
@@ -156,6 +157,17 @@ def test_a_file_that_fails_halfway_never_gets_its_name(spark, tmp_path):
     assert file_names(tmp_path) == ["a.xlsx"] and (tmp_path / "a.xlsx").read_bytes() == b"earlier"
 
 
+def test_a_task_that_dies_leaves_nothing_behind(spark, tmp_path):
+    def die_halfway(stream, _):
+        stream.write(b"half")
+        stream.flush()
+        os._exit(1)
+
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        write_files(spark.sql("SELECT 'a.xlsx' AS file_name"), tmp_path, die_halfway)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_an_export_keeps_every_type(spark, tmp_path):
     table = spark.sql(
         "SELECT 9007199254740993 id, -0.50 money, double('NaN') nan, double('inf') inf, true flag,"
