@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill import storage
@@ -56,13 +56,23 @@ def source_quality_checks(
     quarantine.overwrite(
         offending.selectExpr(*txns.columns, f"array_compact(array({broken})) AS broken_rules")
     )
-    tallies = ", ".join(
-        f"struct('{rule}' AS rule, {{rows}}L AS checked_rows,"
-        f" count_if(array_contains(broken_rules, '{rule}')) AS bad_rows,"
-        f" min(if(array_contains(broken_rules, '{rule}'), txn_id, NULL)) AS first_txn_id)"
-        for rule in QUALITY_RULES
-    ).format(rows=txns.count())
-    return quarantine.read().selectExpr(f"array({tallies}) AS tallies").select(F.inline("tallies"))
+    return _tally(quarantine.read(), txns.count())
+
+
+def _tally(offending: DataFrame, checked_rows: int) -> DataFrame:
+    """One row for every rule, also for those that nothing breaks."""
+
+    def entry(rule: str) -> Column:
+        breaking = F.when(F.array_contains("broken_rules", rule), F.col("txn_id"))
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(checked_rows).cast("bigint").alias("checked_rows"),
+            F.count(breaking).alias("bad_rows"),
+            F.min(breaking).alias("first_txn_id"),
+        )
+
+    entries = F.array(*map(entry, QUALITY_RULES))
+    return offending.agg(entries.alias("entries")).select(F.inline("entries"))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

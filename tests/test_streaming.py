@@ -1,6 +1,8 @@
 """The streaming jobs, fed in deliveries, and stopped right after their commits."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -193,3 +195,21 @@ def test_the_index_keeps_each_reports_latest_workbook(spark, feed, output, finis
     )
     log = StoredTable(spark, f"{output}/workbook_log").read()
     assert_rows(log.where("reason IS NOT NULL").select("file_name"), zip(rejected))
+
+
+def test_a_job_that_keeps_running_takes_in_files_as_they_land(spark, feed, output, tmp_path):
+    log, deadline = StoredTable(spark, f"{output}/workbook_log"), time.monotonic() + 120
+    files = {"a_20240101.xlsx": b"", "a_20240108.xlsx": make_workbook({OVERVIEW: {"E4": "x"}})}
+    put_files(tmp_path / "outbox", files)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(index_workbooks, spark, Feed(feed.folder, every="1 second"), output)
+        for name in files:
+            (tmp_path / "outbox" / name).rename(tmp_path / "landing" / name)
+        while log.read_or_empty("file_name string").count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.5)
+        logged_while_running = log.read_or_empty("file_name string").count()
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert logged_while_running == 2
+    assert_rows(running.result(), [("a", 1, date(2024, 1, 8), 1, None)])
