@@ -59,7 +59,7 @@ class Workbook:
             Sheet(decode_text(tab.attrib["name"]), links[link][1])
             for tab in root.iterfind("{*}sheets/*")
             for key, link in tab.items()
-            if key.endswith("}id")
+            if key.endswith("}id") and link
         ]
         if not self.sheets or any(len(set(field)) < len(field) for field in zip(*self.sheets)):
             raise ValueError("the file has no sheets, or lists one twice")

@@ -1,11 +1,12 @@
 """Taking the cells out of a template's target sheet, and packing new ones back in.
 
 Parts are edited as text and never re-serialised, so whatever this module does not know about,
-such as images, frozen panes or print settings, stays byte for byte.
+such as images, frozen panes or print settings, stays as it is.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -58,6 +59,14 @@ class PackedCell(NamedTuple):
     markup: str
 
 
+def _plain(part: bytes) -> str:
+    """XML as a parser sees it: without carriage returns, comments or CDATA sections."""
+    wide = part.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
+    xml = re.sub(r"\r\n?", "\n", part.decode("utf-16" if wide else "utf-8-sig"))
+    xml = re.sub(r"\A(<\?xml[^>]*)utf-16", r"\1UTF-8", xml, flags=re.I)
+    return re.sub(r"(?s)<!--.*?-->|<!\[CDATA\[(.*?)]]>", lambda match: escape(match[1] or ""), xml)
+
+
 def _without(attributes: str, names: str) -> str:
     return re.sub(rf"""\s+(?:{names})\s*=\s*(?:"[^"]*"|'[^']*')""", "", attributes)
 
@@ -122,7 +131,7 @@ class Template:
 
     def _text(self, part: str) -> str:
         """A part's XML, with the spreadsheet namespace as its default one."""
-        xml = self._book.archive.read(part).decode("utf-8-sig")
+        xml = _plain(self._book.archive.read(part))
         root = re.search(r"<(?:(\w+):)?\w+", xml)
         if root and root[1] and f'xmlns:{root[1]}="{MAIN_NAMESPACE}"' in xml:
             xml = f'{xml[: root.end()]} xmlns="{MAIN_NAMESPACE}"{xml[root.end() :]}'
@@ -173,7 +182,8 @@ class Template:
         links_part = book.links_part(book.main_part)
 
         def name_tab(tab: re.Match) -> str:
-            if book.sheets[next(tab_no)] != self._target:
+            has_part = re.search(r""":id\s*=\s*["'][^"']""", tab["attributes"])
+            if not has_part or book.sheets[next(tab_no)] != self._target:
                 return tab[0]
             others = _without(tab["attributes"], "name")
             return f'<sheet name="{escape_text(self._sheet_name)}"{others}/>'
@@ -185,7 +195,9 @@ class Template:
         for index in (_CONTENT_TYPES, links_part):
             entry = r"<(Override|Relationship)\s[^<>]*calcChain[^<>]*>(?:</\1>)?"
             edited[index] = re.sub(entry, "", self._text(index))
-        if "styles" not in book.parts_by_role:
+        if "styles" in book.parts_by_role:
+            edited[self._styles_part] = self._text(self._styles_part)
+        else:
             edited[self._styles_part] = writer.STYLESHEET
             for index, entry in (
                 (_CONTENT_TYPES, writer.content_type(self._styles_part, "styles")),

@@ -22,6 +22,7 @@ from tests.support.odd_tables import TEXTS
 from tests.support.workbooks import (
     MAIN,
     OVERVIEW,
+    STYLES,
     Inspected,
     file_names,
     files_table,
@@ -35,6 +36,7 @@ OLD_CELLS = {
     **{f"{letter}{row}": (1, 2) for letter in "EFGH" for row in (4, 5, 6)},
     "G9": ("=SUM(G4:G6)", 1),
 }
+PREFIXED_STYLES = re.sub("(</?)", r"\1x:", STYLES).replace("xmlns", "xmlns:x")
 DESIGN = (
     '<mergeCells count="1"><mergeCell ref="E2:H2"/></mergeCells><conditionalFormatting'
     ' sqref="G4:G99"><cfRule type="top10" priority="1"/></conditionalFormatting>'
@@ -104,13 +106,48 @@ def test_the_active_sheet_is_renamed_and_formulas_follow_it(spark, tmp_path):
     )
 
 
-def test_a_formula_outlives_the_cleared_cell_that_held_its_text(spark, tmp_path):
+def test_markup_as_spreadsheet_programs_save_it(spark, tmp_path):
+    root = (
+        f'<worksheet xmlns="{MAIN}" xmlns:mc="urn:mc" xmlns:x14ac="urn:ac" xmlns:xm="urn:xm"'
+        ' mc:Ignorable="x14ac">'
+    )
+    sheet = f"""<?xml version="1.0" encoding="UTF-8" standalone="yes"?>
+        {root}<dimension ref="A1:J4"/><sheetFormatPr x14ac:dyDescent="0.25"/>
+        <sheetData>
+          <!-- <row r="2"> was here -->
+          <row r="4" spans="1:10" x14ac:dyDescent="0.25">
+            <c r="A4" t="str" cm="1"><f t="array" ref="A4">Sheet1!E4&amp;"&gt;"</f><v/></c>
+            <c r="B4" t="inlineStr"><is><t><![CDATA[a </c> & b]]></t></is></c>
+            <c r="E4" s="1" t="s"><v>0</v></c>
+            <c r="J4" t="inlineStr"><is><t xml:space="preserve">two
+lines</t></is></c>
+          </row>
+        </sheetData>
+        <rowBreaks count="1"><brk id="9"/></rowBreaks>
+        <extLst><ext><xm:f>Sheet1!F4:F9</xm:f></ext></extLst></worksheet>"""
+    chart = '<c:chartSpace xmlns:c="urn:c"><c:f>Sheet1!$F$4:$F$9</c:f></c:chartSpace>'
+    template = make_workbook(
+        {"Sheet1": sheet.replace("\n", "\r\n")},
+        strings="<si><t>old</t></si>",
+        names='<calcPr calcId="191029" fullCalcOnLoad="0"/>',
+        extra={"xl/charts/chart1.xml": chart},
+    )
+    (book,) = fill(spark, tmp_path, template).values()
+    expected = [f"='{OVERVIEW}'!E4&\">\"", "a </c> & b", "East", "two\nlines"]
+    assert [book.values()[at] for at in ("A4", "B4", "E4", "J4")] == expected
+    assert root in book.xml[OVERVIEW] and '<row r="4" x14ac:dyDescent="0.25">' in book.xml[OVERVIEW]
+    assert not any(b"Sheet1" in part or b"_x000D_" in part for part in book.parts.values())
+    assert b'<calcPr fullCalcOnLoad="1" calcId="191029"/>' in book.parts["xl/workbook.xml"]
+
+
+@pytest.mark.parametrize("styles", [None, PREFIXED_STYLES], ids=["no styles", "prefixed styles"])
+def test_a_formula_outlives_the_cleared_cell_that_held_its_text(spark, tmp_path, styles):
     sheet = (
         f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData><x:row r="9"><x:c r="H9">'
         '<x:f t="shared" si="0" ref="H9:I9">SUM(H4:H8)</x:f></x:c><x:c r="I9">'
         '<x:f t="shared" si="0"/><x:v>3</x:v></x:c></x:row></x:sheetData></x:worksheet>'
     )
-    (book,) = fill(spark, tmp_path, make_workbook({OVERVIEW: sheet}, styles=None)).values()
+    (book,) = fill(spark, tmp_path, make_workbook({OVERVIEW: sheet}, styles=styles)).values()
     assert book.values()["I9"] == "=SUM(I4:I8)" and "H9" not in book.values()
 
 
