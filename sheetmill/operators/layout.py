@@ -62,11 +62,16 @@ def to_lines(
     order_by: OrderBy,
     columns: Sequence[str],
     percent_marker: str = PERCENT_MARKER,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The lines of one sheet per value of ``keys``, showing ``columns`` in the given row order."""
+    """The lines of one sheet per value of ``keys``, showing ``columns`` in the given row order.
+
+    The lines also carry the columns in ``keep``.
+    """
     cells = row_cells(df, columns, percent_marker).alias("cells")
     position = F.col("_position").alias("position")
-    return number_rows(df, keys, order_by, "_position").select(*map(column, keys), position, cells)
+    numbered = number_rows(df, keys, order_by, "_position")
+    return numbered.select(*map(column, [*keys, *keep]), position, cells)
 
 
 def roll_over(rows_per_file: int, first_row: int) -> dict[str, Column]:

@@ -28,7 +28,6 @@ from sheetmill.sinks.snapshots import Snapshots
 from sheetmill.sinks.templates import (
     fill_templates,
     publish_report,
-    publish_series,
     template_or_blank,
     unpack_templates,
 )
@@ -101,8 +100,18 @@ def transaction_summary_backfill(
     )
     templates = read_table(spark, data_dir, "report_templates")
     folder = output_dir or scratch_folder(spark, "weekly-reports")
-    files = publish_series(summary, templates, template, folder, ["region"], _REGIONAL_FORM)
-    figures = typed_columns(summary.drop("run_date").schema.toDDL(), _REGIONAL_FORM.first_col)
+    shown = summary.drop("run_date")
+    files = publish_report(
+        summary,
+        templates,
+        template,
+        folder,
+        order_by=["region"],
+        run_at=F.col("run_date"),
+        columns=shown.columns,
+        layout=_REGIONAL_FORM,
+    )
+    figures = typed_columns(shown.schema.toDDL(), _REGIONAL_FORM.first_col)
     return _filled_lines(files, figures).where("txn_count IS NOT NULL")
 
 

@@ -49,11 +49,9 @@ def export_table(
     With ``rows_per_file``, the files are numbered from 1 and no rows give no file.
     """
     columns = list(columns or [name for name in df.columns if name not in split_by])
-    lines = to_lines(df, split_by, order_by, columns).select(
-        workbook_name(prefix, split_by).alias("file_name"),
-        F.lit(1).alias("sheet_no"),
-        "position",
-        "cells",
+    named = df.withColumn("_file", workbook_name(prefix, split_by))
+    lines = to_lines(named, ["_file"], order_by, columns).selectExpr(
+        "_file AS file_name", "1 AS sheet_no", "position", "cells"
     )
     even_if_empty = None if split_by or rows_per_file else one_file(df, prefix + WORKBOOK)
     return write_sheets(lines, {sheet: columns}, folder, styled, rows_per_file, even_if_empty)

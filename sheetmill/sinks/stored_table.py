@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,15 +45,15 @@ class Version:
     """One committed state of a table. ``files`` maps relative paths to their sizes."""
 
     number: int
-    schema: dict
+    schema: str
     required: list[str] = field(default_factory=list)
     files: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
-    @property
+    @cached_property
     def struct(self) -> StructType:
         """The table's schema."""
-        return StructType.fromJson(self.schema)
+        return StructType.fromDDL(self.schema)
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been committed."""
@@ -77,7 +78,7 @@ class StoredTable:
 
     def current_or_new(self, schema: StructType) -> Version:
         """The latest committed version, else an empty one with ``schema``."""
-        return self.current() or Version(0, schema.toNullable().jsonValue())
+        return self.current() or Version(0, schema.toNullable().toDDL())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later commits don't change the returned frame."""
@@ -88,12 +89,12 @@ class StoredTable:
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """Like :meth:`read`, but no rows of ``schema`` if nothing has been committed."""
-        version = self.current_or_new(StructType.fromDDL(schema))
+        version = self.current() or Version(0, schema)
         return self.scan(version, version.files)
 
     def scan(self, version: Version, files: Iterable[str]) -> DataFrame:
         """The rows in some of the files of ``version``."""
-        paths = [storage.join(self._data, name) for name in files]
+        paths = [storage.literal(storage.join(self._data, name)) for name in files]
         if not paths:
             return self.spark.createDataFrame([], version.struct).limit(0)
         return self.spark.read.schema(version.struct).parquet(*paths)
@@ -101,7 +102,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, required: Collection[str] = ()) -> int:
         """Make ``rows`` the whole table and count them. Columns in ``required`` forbid nulls."""
         base = self.current_or_new(rows.schema)
-        schema = rows.schema.toNullable().jsonValue()
+        schema = rows.schema.toNullable().toDDL()
         return self.commit(replace(base, schema=schema, required=list(required), files={}), rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:

@@ -77,7 +77,7 @@ def publish_report(
     template: str,
     folder: str,
     order_by: Sequence[str | Column],
-    run_at: datetime | date | str | None = None,
+    run_at: Column | datetime | date | str | None = None,
     columns: Sequence[str] | None = None,
     split_by: Sequence[str] = (),
     layout: FormLayout = STANDARD_FORM,
@@ -85,44 +85,21 @@ def publish_report(
 ) -> FileSet:
     """Fill a dated copy of ``template`` with ``result``, or one copy for each key in split_by.
 
-    ``templates`` is a table of ``file_name`` and ``content``. No rows give no file, and neither
-    does a template that is missing or unreadable. The result is read more than once.
+    ``templates`` is a table of ``file_name`` and ``content``. ``run_at`` is now by default; as a
+    column, it gives one copy per run date. No rows give no file, and neither does a template that
+    is missing or unreadable. The result is read more than once.
     """
     columns = list(columns or [name for name in result.columns if name not in split_by])
-    lines = to_lines(result, split_by, order_by, columns, layout.percent_marker)
-    when = moment(run_time(run_at))
-    name = output_name(F.lit(template), when, date_format, split_by)
-    return _fill_one_template(lines, templates, template, name, when, folder, layout)
-
-
-def publish_series(
-    result: DataFrame,
-    templates: DataFrame,
-    template: str,
-    folder: str,
-    order_by: Sequence[str | Column],
-    layout: FormLayout = STANDARD_FORM,
-    date_format: str = NAME_DATE_FORMAT,
-) -> FileSet:
-    """Like :func:`publish_report`, with one copy for each ``run_date`` in the result."""
-    columns = [name for name in result.columns if name != "run_date"]
-    lines = to_lines(result, ["run_date"], order_by, columns, layout.percent_marker)
-    name = output_name(F.lit(template), F.col("run_date"), date_format)
-    return _fill_one_template(lines, templates, template, name, F.col("run_date"), folder, layout)
-
-
-def _fill_one_template(
-    lines: DataFrame,
-    templates: DataFrame,
-    template: str,
-    file_name: Column,
-    run_at: Column,
-    folder: str,
-    layout: FormLayout,
-) -> FileSet:
-    keys = {"file_name": file_name, "template": F.lit(template), "stamp": stamp_text(run_at)}
+    run_at = run_at if isinstance(run_at, Column) else moment(run_time(run_at))
+    name = output_name(F.lit(template), run_at, date_format, split_by)
+    named = result.withColumns({"_file": name, "_stamp": stamp_text(run_at)})
+    lines = (
+        to_lines(named, ["_file"], order_by, columns, layout.percent_marker, keep=["_stamp"])
+        .withColumnsRenamed({"_file": "file_name", "_stamp": "stamp"})
+        .withColumn("template", F.lit(template))
+    )
     unpacked = unpack_templates(templates.where(F.col("file_name") == template), layout)
-    return fill_templates(lines.withColumns(keys), unpacked, folder, layout)
+    return fill_templates(lines, unpacked, folder, layout)
 
 
 def fill_templates(

@@ -42,6 +42,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path
 
 
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which would take brackets and stars in it for patterns."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below the cluster's ``spark.checkpoint.dir``.
 
@@ -68,7 +73,7 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     if (staged := _staged.get()) is not None:
         staged.append(folder)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(literal(folder))
 
 
 @contextmanager

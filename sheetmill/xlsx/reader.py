@@ -57,7 +57,7 @@ class Workbook:
         self._tag = {name: namespace + name for name in ("c", "f", "is", "r", "t", "v")}
         self.sheets = [
             Sheet(decode_text(tab.attrib["name"]), links[link][1])
-            for tab in root.iterfind("{*}sheets/*")
+            for tab in root.iterfind("{*}sheets/{*}sheet")
             for key, link in tab.items()
             if key.endswith("}id") and link
         ]

@@ -74,6 +74,24 @@ def test_each_report_gets_its_status_and_a_failure_stops_no_other(spark, tmp_pat
     assert inputs == modified(tmp_path / "scripts") | modified(tmp_path / "templates")
 
 
+def test_a_result_may_have_any_types_and_column_names(spark, tmp_path):
+    shown = {
+        "'x' COLLATE UNICODE_CI_AI AS position": "x",
+        "CAST('y' AS CHAR(3)) AS `a.b`": "y",
+        "INTERVAL 1 DAY AS `it's {0}`": "INTERVAL '1' DAY",
+        "named_struct('a', array(1)) AS cells": '{"a":[1]}',
+        "1.5F AS ``": 1.5,
+    }
+    scripts = {"odd.sql": f"SELECT {', '.join(shown)}", "plain.sql": DAY}
+    templates = {"odd.xlsx": FORM, "plain.xlsx": FORM}
+    report_folder(spark, tmp_path, scripts, templates).run("2026-03-23")
+    _, *values = Inspected(tmp_path / "out" / "odd_20260323.xlsx").values().values()
+    assert values == list(shown.values())
+    bundle_scripts(spark, str(tmp_path / "scripts"), str(tmp_path), file_name="all.xlsx")
+    bundled = Inspected(tmp_path / "all.xlsx").values("odd")
+    assert [bundled[f"{letter}2"] for letter in "ABCDE"] == values
+
+
 def test_a_workbook_that_cannot_be_written_stops_no_other(spark, tmp_path):
     names = ["one", "two", "three"]
     scripts, templates = {f"{n}.sql": DAY for n in names}, {f"{n}.xlsx": FORM for n in names}

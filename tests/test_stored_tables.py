@@ -27,7 +27,7 @@ def frame(spark, rows):
 def table(request, spark, tmp_path, monkeypatch):
     if request.param != "whole":
         monkeypatch.setattr(row_changes, "SMALL_TABLE_BYTES", 0)
-    stored = StoredTable(spark, tmp_path / "a table")
+    stored = StoredTable(spark, tmp_path / "a table [表] 100%")
     stored.append(frame(spark, ROWS[:2]))
     stored.append(frame(spark, ROWS[2:]))
     return stored

@@ -240,6 +240,13 @@ def test_a_styled_sheet_has_a_header_borders_and_fitted_columns(spark, tmp_path,
     assert len(book.sheets["数据"]) == 4 * (count + 1)
 
 
+def test_a_split_key_may_have_any_name(spark, tmp_path):
+    table = spark.range(4).selectExpr("id % 2 AS position", "id AS cells", "id AS file_name")
+    export_table(table, tmp_path, "part", ["cells"], split_by=["position"])
+    shown = Inspected(tmp_path / "part_1.xlsx").values("数据")
+    assert list(shown.values()) == ["cells", "file_name", 1, 1, 3, 3]
+
+
 def test_a_bundle_has_a_sheet_for_every_table_even_an_empty_one(spark, tmp_path):
     long = "x" * 31
     tables = {"none": spark.range(0), long + "b": spark.range(2), long + "a": spark.range(0)}
