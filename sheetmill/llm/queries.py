@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from sheetmill import storage
 from sheetmill.llm.byte_bpe import ByteBpe, decode, encode
+from sheetmill.llm.decontamination import find_leaks
+from sheetmill.llm.jaccard_join import jaccard_components
 from sheetmill.llm.line_dedup import remove_repeated_lines
+from sheetmill.llm.multi_index import nearest_neighbours
+from sheetmill.llm.pii import find_personal_data, fit_detector, listed, weak_annotations
+from sheetmill.llm.pii_rules import KINDS
 from sheetmill.llm.quality import QualityModel, fit_quality, score_quality
+from sheetmill.llm.suffix_dedup import remove_repeated_passages
 from sheetmill.llm.token_counts import UnigramModel, count_tokens
 from sheetmill.llm.toxicity import fit_toxicity, score_toxicity
 from sheetmill.llm.vocabulary import read_ranks
@@ -38,6 +44,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(score_toxicity(docs, model), "toxicity", held_out)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what patterns find, and all spans."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, fit_detector(weak_annotations(docs)))
+
+    def count(kind: str) -> Column:
+        own = F.filter("rule_spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(F.col("rule_spans")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: its token count, and digests of both results."""
     tokenizer = ByteBpe(standard_ranks())
@@ -50,12 +73,47 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50 bytes that an earlier one has, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest product."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    groups = jaccard_components(read_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occurred before."""
     docs = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return docs.select("doc_id", "n_lines", "n_removed", "text")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, which ones, and how closely."""
+    docs = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return docs.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.edits").alias("least_edits"),
+    )
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in tokens, under a unigram model of the standard vocabulary."""
     model = UnigramModel.from_ranks(standard_ranks())
