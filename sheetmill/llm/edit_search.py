@@ -80,13 +80,16 @@ class _Table:
     is one in each stretch three times as long as the last, to the end of the item.
     """
 
-    def __init__(self, items: _Strings, entries: np.ndarray, longest: int, seed: Sequence[int]):
-        draw = np.random.default_rng(seed)
+    def __init__(self, items: _Strings, entries: np.ndarray, longest: int, number: int):
+        draw = np.random.default_rng(number)
         close = math.ceil((math.log2(len(entries)) + _SPARE_BITS) / _BITS_PER_SAMPLE)
-        bounds = [0, *range(1, close * _STEPS_PER_SAMPLE, _STEPS_PER_SAMPLE)]
+        bounds = [sample * _STEPS_PER_SAMPLE for sample in range(close + 1)]
         while bounds[-1] < 2 * longest:
             bounds.append(3 * bounds[-1])
         samples = draw.integers(bounds[:-1], bounds[1:])
+        if number == 0:
+            # One table samples the very first step, so that even a single letter has a signature.
+            samples[0] = 0
         moves = draw.integers(0, 2, (samples[-1], 256), np.uint8)
         moves[:, _END] = 0
         self._legs = np.split(moves, samples[:-1])
@@ -141,14 +144,14 @@ class EditIndex:
     edits as are allowed; ``recall`` is the share they reached. Unedited copies are always found.
     """
 
-    def __init__(self, items: Sequence[bytes], edit_share: float, target_recall: float, seed: int = 0):
+    def __init__(self, items: Sequence[bytes], edit_share: float, target_recall: float):
         self._items = items
         self._allowed = [int(len(item) * edit_share) for item in items]
         strings, sizes = _Strings(items), np.array([len(item) for item in items])
         numbers, offsets = strings.locate(strings.starts)
         entries = strings.starts[2 * offsets < sizes[numbers]]
 
-        draw = random.Random(seed)
+        draw = random.Random(0)
         sources = draw.choices(range(len(items)), k=_TRIALS)
         trials = _Strings([_edited(items[n], self._allowed[n], draw) for n in sources])
         self.tables: list[_Table] = []
@@ -156,7 +159,7 @@ class EditIndex:
         while not self.tables or len(found) < target_recall * _TRIALS:
             if len(self.tables) == _MAX_TABLES:
                 raise ValueError(f"a recall of {target_recall} is out of reach with so many edits")
-            self.tables.append(_Table(strings, entries, sizes.max(), [seed, len(self.tables)]))
+            self.tables.append(_Table(strings, entries, sizes.max(), len(self.tables)))
             found |= {n for n, item, _ in self.tables[-1].candidates(trials) if item == sources[n]}
         self.recall = len(found) / _TRIALS
 
