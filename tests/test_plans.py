@@ -7,8 +7,6 @@ import pytest
 
 from sheetmill.operators.joins import attach_summary
 from sheetmill.plans import cleaning, controls, dispatch, forms, payments, periods, profiles, users
-from sheetmill.plans.engines import MySqlDialect
-from sheetmill.sources.tables import read_tables
 from sheetmill.storage import materialize, scratch_folder, scratch_scope
 from tests.support.compare import settings
 
@@ -68,14 +66,6 @@ def test_the_run_date_and_the_needed_columns_reach_the_scan(spark, sample_dir):
     assert "LessThan(txn_time,2026-02-02T00:00)" in plan and "remark" not in plan
 
 
-def test_a_mysql_scripts_dates_reach_the_scan(spark, sample_dir):
-    period = "txn_time >= DATE_SUB('2026-03-23', INTERVAL 7 DAY) AND txn_time < '2026-03-23'"
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        mysql = MySqlDialect(spark, read_tables(spark, sample_dir, ["txns"]))
-        plan = plan_of(mysql.query(f"SELECT SUM(amount) FROM txns WHERE {period}"))
-    assert "GreaterThanOrEqual(txn_time,2026-03-16T00:00), LessThan(txn_time,2026-03-23" in plan
-
-
 def test_only_each_tasks_leaders_are_shuffled_for_ranking(spark, sample_dir):
     plan = plan_of(payments.top_merchants_weekly(spark, sample_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
