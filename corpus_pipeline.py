@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.llm.byte_bpe import ByteBpe, decode, encode
+from sheetmill.llm.byte_bpe import ByteBpe, round_trip
 from sheetmill.llm.columns import whole_text
 from sheetmill.llm.decontamination import find_leaks
 from sheetmill.llm.jaccard_join import jaccard_components
@@ -66,8 +66,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text is encoded as an empty one.
     """
-    tokenizer = ByteBpe(standard_ranks())
-    return decode(encode(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    return round_trip(docs, ByteBpe(standard_ranks())).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from sheetmill.functions.columns import column
 from sheetmill.llm.arrays import lists
-from sheetmill.llm.columns import whole_text
+from sheetmill.llm.columns import whole_text, with_fields
 from sheetmill.llm.perfect_hash import PerfectHash
 from sheetmill.llm.tasks import batch_function
 from sheetmill.llm.vocabulary import SPLIT_PATTERN
@@ -116,3 +116,22 @@ def decode(docs: DataFrame, tokenizer: ByteBpe, ids: str = "token_ids") -> DataF
     """
     decoded = batch_function(docs, tokenizer, ByteBpe.decode, "binary")
     return docs.withColumn("decoded", decoded(column(ids)))
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: ByteBpe, text: str = "text", packed: bool = False
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task rather than two.
+
+    If ``packed``, ``token_ids`` is binary: little-endian 32-bit integers, as data loaders map them.
+    """
+
+    def both_ways(tokenizer: ByteBpe, texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        decoded = tokenizer.decode(ids)
+        if packed:
+            ids = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids])
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    fields = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+    return with_fields(docs, batch_function(docs, tokenizer, both_ways, fields)(whole_text(text)))

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheetmill.llm import queries
-from sheetmill.llm.byte_bpe import ByteBpe, decode, encode
+from sheetmill.llm.byte_bpe import ByteBpe, decode, encode, round_trip
 from sheetmill.llm.perfect_hash import PerfectHash
 from sheetmill.llm.token_counts import UnigramModel, count_tokens
 from sheetmill.llm.vocabulary import SPLIT_PATTERN
@@ -52,9 +52,10 @@ def test_any_text_encodes_as_in_tiktoken(text):
 def test_odd_rows_survive_the_round_trip(spark):
     own, other = tokenizers()
     rows = [*enumerate(ODD_TEXTS), (None, "<|endoftext|> it's"), (7, "twice"), (7, "twice")]
-    coded = decode(encode(documents(spark, rows), own), own)
+    docs = documents(spark, rows)
     expected = [(n, other.encode_ordinary(t or ""), (t or "").encode()) for n, t in rows]
-    assert results(coded, "doc_id", "token_ids", "decoded") == in_order(expected)
+    for coded in (decode(encode(docs, own), own), round_trip(docs, own)):
+        assert results(coded, "doc_id", "token_ids", "decoded") == in_order(expected)
     assert decode(encode(documents(spark, []), own), own).collect() == []
 
 
