@@ -1,7 +1,7 @@
 """Updates, deletes and merges on a stored table, each in one commit.
 
-In a large table, a narrow scan first finds the files that hold affected rows, and only those are
-rewritten. Affected rows are counted during the write.
+A narrow scan first finds the files that hold affected rows, and only those are rewritten. Affected
+rows are counted during the write. A change whose ``batch`` has been committed is not made again.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheetmill.functions.columns import column, quoted, require_columns
 from sheetmill.operators.joins import join_groups
 from sheetmill.sinks.stored_table import Batch, StoredTable, Version
-from sheetmill.storage import materialize
+from sheetmill.storage import materialize_measured
 
-# A table up to this size is rewritten whole, which costs less than looking for affected files.
-SMALL_TABLE_BYTES = 64 << 20
+# The types of key whose bounds come back from text unchanged.
+_BOUNDED = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
 
 
 class MergeCounts(NamedTuple):
@@ -35,7 +36,11 @@ def adding(*columns: str) -> dict[str, str]:
 
 
 def update(
-    table: StoredTable, condition: Column, values: Mapping[str, Column], alias: str = "target"
+    table: StoredTable,
+    condition: Column,
+    values: Mapping[str, Column],
+    alias: str = "target",
+    batch: Batch | None = None,
 ) -> int:
     """Set ``values`` where ``condition`` holds, and count the rows that changed by it.
 
@@ -43,6 +48,8 @@ def update(
     """
     require_columns(table.read(), values)
     base = table.current()
+    if base.includes(batch):
+        return 0
     files = _affected_files(table, base, lambda rows: rows.alias(alias).where(condition))
     before = F.struct(*map(column, values))
     after = F.struct(*[new.cast(base.struct[n].dataType).alias(n) for n, new in values.items()])
@@ -54,13 +61,17 @@ def update(
         .observe(seen, F.count_if(~F.col("_after").eqNullSafe(before)).alias("changed"))
         .withColumns({name: F.col("_after")[name] for name in values})
     )
-    table.commit(base, rows.drop("_after"), lambda _: files)
+    table.commit(base, rows.drop("_after"), lambda _: files, batch)
     return seen.get["changed"]
 
 
-def delete(table: StoredTable, condition: Column, alias: str = "target") -> int:
+def delete(
+    table: StoredTable, condition: Column, alias: str = "target", batch: Batch | None = None
+) -> int:
     """Remove the rows for which ``condition`` is true, and count them."""
     base = table.current_or_new(table.read().schema)
+    if base.includes(batch):
+        return 0
     files = _affected_files(table, base, lambda rows: rows.alias(alias).where(condition))
     seen = Observation()
     rows = (
@@ -69,7 +80,7 @@ def delete(table: StoredTable, condition: Column, alias: str = "target") -> int:
         .withColumn("_deleted", F.coalesce(condition, F.lit(False)))
         .observe(seen, F.count_if("_deleted").alias("deleted"))
     )
-    table.commit(base, rows.where("NOT _deleted").drop("_deleted"), lambda _: files)
+    table.commit(base, rows.where("NOT _deleted").drop("_deleted"), lambda _: files, batch)
     return seen.get["deleted"]
 
 
@@ -96,21 +107,15 @@ def merge(
         rows = source.where("NOT _delete").drop("_delete")
         return MergeCounts(inserted=table.commit(base, rows, batch=batch))
 
-    if _is_large(base):
-        # Unlike a full join, a left join can broadcast a small source, so the table's rows are
-        # not shuffled and stay clustered as they were.
-        source = materialize(source)
-        stored = _with_file_names(table, base).select(*map(column, keys), "_file")
-        matched = materialize(join_groups(stored, source, keys, "left_semi"))
-        files = _files_of(matched, base)
-        unmatched = join_groups(source, matched, keys, "left_anti").selectExpr(
-            "* EXCEPT (_delete)", "if(_delete, 'absent', 'inserted') AS _action"
-        )
-        rows = _merged(table.scan(base, files), source, keys, on_match or {}, "left")
-        rows = rows.unionByName(unmatched)
-    else:
-        files = list(base.files)
-        rows = _merged(table.scan(base, files), source, keys, on_match or {}, "full")
+    source, in_range = _with_key_ranges(source, keys)
+    files = _affected_files(
+        table, base, lambda rows: join_groups(rows.where(in_range), source, keys, "left_semi")
+    )
+    target = table.scan(base, files)
+    unmatched = join_groups(source, target.where(in_range), keys, "left_anti").selectExpr(
+        "* EXCEPT (_delete)", "if(_delete, 'absent', 'inserted') AS _action"
+    )
+    rows = _merged(target, source, keys, on_match or {}).unionByName(unmatched)
     seen = Observation()
     counts = [F.expr(f"count_if(_action = '{name}') AS {name}") for name in MergeCounts._fields]
     rows = rows.observe(seen, *counts).where("_action NOT IN ('deleted', 'absent')")
@@ -118,43 +123,48 @@ def merge(
     return MergeCounts(**seen.get)
 
 
+def _with_key_ranges(source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A copy of ``source``, and a test of its keys' ranges that Parquet statistics can answer."""
+    types = {key: source.schema[key].dataType for key in keys}
+    bounded = [key for key in keys if isinstance(types[key], _BOUNDED)]
+    metrics = {"rows": F.count("*")}
+    for at, key in enumerate(map(column, bounded)):
+        low, high = F.min(key).cast("string"), F.max(key).cast("string")
+        metrics |= {f"low{at}": low, f"high{at}": high, f"present{at}": F.count(key)}
+    source, seen = materialize_measured(source, **metrics)
+    in_range = F.lit(True)
+    for at, key in enumerate(bounded):
+        low, high = (F.lit(seen[f"{end}{at}"]).cast(types[key]) for end in ("low", "high"))
+        has_nulls = seen[f"present{at}"] < seen["rows"]
+        in_range &= column(key).between(low, high) | (column(key).isNull() & has_nulls)
+    return source, in_range
+
+
 def _merged(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], on_match: Mapping[str, str], how: str
+    target: DataFrame, source: DataFrame, keys: Sequence[str], on_match: Mapping[str, str]
 ) -> DataFrame:
-    """The joined keys, each with its new values and the ``_action`` that leads to them."""
+    """The rows of ``target``, each with its new values and the ``_action`` that leads to them.
+
+    Unlike a full join, a left join can broadcast a small source, so the table's rows are not
+    shuffled and stay clustered as they were.
+    """
     same_key = " AND ".join(f"old.{quoted(key)} <=> new.{quoted(key)}" for key in keys)
     values = [
-        f"CASE WHEN new._delete IS NULL THEN old.{quoted(name)}"
-        f" WHEN old._stored THEN {on_match.get(name, f'new.{quoted(name)}')}"
-        f" ELSE new.{quoted(name)} END AS {quoted(name)}"
+        f"if(new._delete IS NULL, old.{quoted(name)}, {on_match.get(name, f'new.{quoted(name)}')})"
+        f" AS {quoted(name)}"
         for name in target.columns
     ]
-    action = (
-        "CASE WHEN new._delete IS NULL THEN 'kept'"
-        " WHEN new._delete THEN if(old._stored, 'deleted', 'absent')"
-        " ELSE if(old._stored, 'updated', 'inserted') END AS _action"
-    )
-    stored = target.withColumn("_stored", F.lit(True)).alias("old")
-    return stored.join(source.alias("new"), F.expr(same_key), how).selectExpr(*values, action)
-
-
-def _is_large(version: Version) -> bool:
-    return sum(version.files.values()) > SMALL_TABLE_BYTES
+    action = "if(new._delete IS NULL, 'kept', if(new._delete, 'deleted', 'updated')) AS _action"
+    joined = target.alias("old").join(source.alias("new"), F.expr(same_key), "left")
+    return joined.selectExpr(*values, action)
 
 
 def _affected_files(
     table: StoredTable, base: Version, select: Callable[[DataFrame], DataFrame]
 ) -> list[str]:
-    """The files of ``base`` that may hold one of the rows that ``select`` picks."""
-    if not _is_large(base):
-        return list(base.files)
-    return _files_of(select(_with_file_names(table, base)), base)
-
-
-def _with_file_names(table: StoredTable, base: Version) -> DataFrame:
-    return table.scan(base, base.files).withColumn("_file", F.col("_metadata.file_name"))
-
-
-def _files_of(rows: DataFrame, base: Version) -> list[str]:
-    names = {row["_file"] for row in rows.select("_file").distinct().collect()}
+    """The files of ``base`` that hold one of the rows that ``select`` picks."""
+    if not base.files:
+        return []
+    picked = select(table.scan(base, base.files).withColumn("_file", F.col("_metadata.file_name")))
+    names = {row["_file"] for row in picked.select("_file").distinct().collect()}
     return [path for path in base.files if path.rpartition("/")[2] in names]

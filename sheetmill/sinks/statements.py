@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.sql_text import outline, split_outside, statement_of
 from sheetmill.sinks import row_changes
-from sheetmill.sinks.stored_table import StoredTable
+from sheetmill.sinks.stored_table import Batch, StoredTable
 
 _HEAD = (
     r"(?P<preamble>WITH\b.+?)?\b(?P<verb>INSERT|UPDATE|DELETE|MERGE|REPLACE|TRUNCATE)\s+"
@@ -33,7 +33,9 @@ _TAILS = {
 Clauses = Mapping[str, str]
 
 
-def run_statement(sql: str, tables: Mapping[str, StoredTable]) -> int | None:
+def run_statement(
+    sql: str, tables: Mapping[str, StoredTable], batch: Batch | None = None
+) -> int | None:
     """Commit one statement and return its affected rows; None if it writes to none of ``tables``.
 
     The statement may read any view of the session. If it fails, the table stays as it was.
@@ -50,7 +52,7 @@ def run_statement(sql: str, tables: Mapping[str, StoredTable]) -> int | None:
             "a stored table takes INSERT INTO t [(columns)] query,"
             " UPDATE t SET ... [WHERE ...] and DELETE FROM t [WHERE ...]"
         )
-    return {"INSERT": _insert, "UPDATE": _update, "DELETE": _delete}[verb](table, clauses)
+    return {"INSERT": _insert, "UPDATE": _update, "DELETE": _delete}[verb](table, clauses, batch)
 
 
 def _clauses(form: str, sql: str) -> Clauses | None:
@@ -58,24 +60,24 @@ def _clauses(form: str, sql: str) -> Clauses | None:
     return match and {name: sql[slice(*match.span(name))] for name in match.groupdict()}
 
 
-def _insert(table: StoredTable, clauses: Clauses) -> int:
+def _insert(table: StoredTable, clauses: Clauses, batch: Batch | None) -> int:
     all_columns = table.read().columns
     listed = [_column_of(table, name) for name in split_outside(clauses["columns"], ",") if name]
     rows = table.spark.sql(f"{clauses['preamble']} {clauses['query']}")
     omitted = {name: F.lit(None) for name in all_columns if listed and name not in listed}
-    return table.append(rows.toDF(*listed or all_columns).withColumns(omitted))
+    return table.append(rows.toDF(*listed or all_columns).withColumns(omitted), batch)
 
 
-def _update(table: StoredTable, clauses: Clauses) -> int:
+def _update(table: StoredTable, clauses: Clauses, batch: Batch | None) -> int:
     values = {}
     for assignment in split_outside(clauses["assignments"], ","):
         name, *expression = split_outside(assignment, "=")
         values[_column_of(table, name)] = F.expr("=".join(expression))
-    return row_changes.update(table, _condition(clauses), values, _alias(clauses))
+    return row_changes.update(table, _condition(clauses), values, _alias(clauses), batch)
 
 
-def _delete(table: StoredTable, clauses: Clauses) -> int:
-    return row_changes.delete(table, _condition(clauses), _alias(clauses))
+def _delete(table: StoredTable, clauses: Clauses, batch: Batch | None) -> int:
+    return row_changes.delete(table, _condition(clauses), _alias(clauses), batch)
 
 
 def _condition(clauses: Clauses) -> Column:

@@ -2,8 +2,8 @@
 
 Spark writes the new rows into a folder of their own. They become part of the table when a small
 JSON file that lists the table's Parquet files is published. Until then readers see the previous
-version, whatever fails. Committed files are never changed or removed, and a table has one writer
-at a time.
+version, whatever fails. Committed files are never changed or removed. Of writers that start from
+the same version, one commits and the others raise :class:`ConcurrentWrite`.
 """
 
 from __future__ import annotations
@@ -131,17 +131,15 @@ class StoredTable:
                 if count and name.endswith(".parquet") and not name.startswith("_temporary")
             }
             dropped = set(stale(written))
-            if (self._latest_name() or _version_name(0)) != _version_name(base.number):
-                raise ConcurrentWrite(f"{self.path} has changed since version {base.number}")
         version = replace(
             base,
             number=base.number + 1,
             files={name: n for name, n in base.files.items() if name not in dropped} | written,
             batches=base.batches | ({batch.source: batch.number} if batch else {}),
         )
-        storage.make_folder(self._versions)
-        with storage.publishing(storage.join(self._versions, _version_name(version.number))) as out:
-            out.write(json.dumps(asdict(version)).encode())
+        path = storage.join(self._versions, _version_name(version.number))
+        if not storage.publish_if_absent(self.spark, path, json.dumps(asdict(version)).encode()):
+            raise ConcurrentWrite(f"{self.path} has changed since version {base.number}")
         return count
 
     def superseded_files(self) -> list[str]:

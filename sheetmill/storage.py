@@ -21,6 +21,9 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The name under which :func:`publishing` writes a file until it is complete.
+DRAFT_NAME = r"^\.[0-9a-f]{32}\.tmp$"
+
 _staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
@@ -63,15 +66,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return join(qualify(spark, root), "sheetmill", context.applicationId, name)
 
 
+def staging_folder(spark: SparkSession, label: str) -> str:
+    """Name a new scratch folder, which the enclosing :func:`scratch_scope`, if any, removes."""
+    folder = scratch_folder(spark, label)
+    if (staged := _staged.get()) is not None:
+        staged.append(folder)
+    return folder
+
+
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write ``df`` to scratch space and read it back, in its own session or in ``reader``.
 
     The copy has no lineage, outlives any executor and has a size that the planner knows.
     """
     spark = reader or df.sparkSession
-    folder = scratch_folder(spark, "stage")
-    if (staged := _staged.get()) is not None:
-        staged.append(folder)
+    folder = staging_folder(spark, "stage")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(literal(folder))
 
@@ -119,6 +128,19 @@ def list_files(folder: str, recursive: bool = False) -> dict[str, int]:
     return {info.path[len(base) + 1 :]: info.size for info in found if info.is_file}
 
 
+def each_file(folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file in ``folder``; one by one where the file system allows."""
+    filesystem, base = _locate(folder)
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from list_files(folder).items()
+    elif os.path.isdir(base):
+        with os.scandir(base) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    if entry.is_file():
+                        yield os.fsencode(entry.name).decode(errors="replace"), entry.stat().st_size
+
+
 def list_names(folder: str) -> list[str]:
     """The names of the files and subfolders in ``folder``."""
     filesystem, base = _locate(folder)
@@ -157,6 +179,25 @@ def publishing(path: str, drafts: str = "") -> Iterator[BinaryIO]:
         raise
 
 
+def publish_if_absent(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Publish a small file unless there is one at ``path``. Of racing callers, one succeeds."""
+    parent, name = posixpath.split(path)
+    with draft_folder(parent) as drafts:
+        draft = join(parent, drafts, name)
+        with publishing(draft) as stream:
+            stream.write(content)
+        filesystem, final = _locate(path)
+        if not isinstance(filesystem, fs.LocalFileSystem):
+            # Unlike Arrow's move, Hadoop's rename refuses to replace a file.
+            source, target = map(spark._jvm.org.apache.hadoop.fs.Path, (draft, path))
+            return target.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target)
+        try:
+            os.link(_locate(draft)[1], final)
+        except FileExistsError:
+            return False
+        return True
+
+
 @contextmanager
 def draft_folder(parent: str) -> Iterator[str]:
     """Yield the name of a new hidden folder in ``parent``, which lasts only as long as the block.

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -68,3 +69,26 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The final plan of everything that the block collects, counts or writes."""
+    frame, plans = type(spark.range(0)), []
+    collect, write = frame.collect, DataFrameWriter.parquet
+
+    def collect_and_note(df: DataFrame) -> list:
+        rows = collect(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return rows
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        collect_and_note(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "collect", collect_and_note)
+        patch.setattr(frame, "count", lambda df: collect_and_note(df.groupBy().count())[0][0])
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+            yield plans
