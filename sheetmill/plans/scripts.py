@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
@@ -22,7 +23,7 @@ from sheetmill.functions.sql_text import is_query, statement_of
 from sheetmill.operators.ordered import number_rows
 from sheetmill.plans.engines import Engine
 from sheetmill.session import run_together
-from sheetmill.sinks.stored_table import StoredTable
+from sheetmill.sinks.stored_table import Batch, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +67,15 @@ def run_scripts(
     engine: Engine,
     bind: Callable[[str], str],
     result_dir: str,
+    firing: str | None = None,
 ) -> list[ScriptResult]:
     """Run each UTF-8 ``.sql`` file of a folder after passing its text through ``bind``.
 
     Scripts take effect in the order of their names. Queries run side by side and their rows go
     straight to stored tables; a script that writes runs alone, so the ones after it see its work.
+
+    With the name of a ``firing``, each script that succeeds leaves a receipt, and a later call for
+    that firing takes the result from there instead of running the script again.
     """
     script_dir = storage.qualify(spark, script_dir)
     results, scripts = [], {}
@@ -82,13 +87,18 @@ def run_scripts(
             except (OSError, ValueError) as error:
                 results.append(_failure(report, error))
 
+    def counts(report: str, table: StoredTable) -> dict[str, int | None]:
+        if is_query(scripts[report]):
+            return {"row_count": table.overwrite(_storable(engine.query(scripts[report])))}
+        batch = Batch(f"{firing}/{report}") if firing else None
+        return {"affected_rows": engine.execute(scripts[report], batch)}
+
     def run(report: str) -> ScriptResult:
         try:
-            if not is_query(scripts[report]):
-                return ScriptResult(report, affected_rows=engine.execute(scripts[report]))
             table = result_table(spark, result_dir, report)
-            row_count = table.overwrite(_storable(engine.query(scripts[report])))
-            return ScriptResult(report, table.read(), row_count)
+            work = partial(counts, report, table)
+            found = _once(storage.join(table.path, "receipts"), firing, work) if firing else work()
+            return ScriptResult(report, table.read() if "row_count" in found else None, **found)
         except Exception as error:
             return _failure(report, error)
 
@@ -112,6 +122,16 @@ def lines_of(results: Sequence[ScriptResult], percent_marker: str = PERCENT_MARK
     return number_rows(rows, ["result_no"], [ROW_ORDER], row_count=row_count)
 
 
+def _once(folder: str, name: str, work: Callable[[], dict]) -> dict:
+    """The outcome of ``work``, kept as the file ``name`` and taken from there if it exists."""
+    if name not in storage.list_files(folder):
+        outcome = json.dumps(work()).encode()
+        storage.make_folder(folder)
+        with storage.publishing(storage.join(folder, name)) as receipt:
+            receipt.write(outcome)
+    return json.loads(storage.read_bytes(storage.join(folder, name)))
+
+
 def _read_script(path: str) -> str:
     sql = storage.read_bytes(path).decode("utf-8-sig")
     if not statement_of(sql):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sheetmill import storage
 from sheetmill.plans import maintenance
 from sheetmill.plans.engines import SparkEngine
 from sheetmill.sinks import row_changes
@@ -14,7 +15,7 @@ from sheetmill.sinks.row_changes import adding, merge
 from sheetmill.sinks.snapshots import Snapshots, dated
 from sheetmill.sinks.stored_table import Batch, ConcurrentWrite, ConstraintViolation, StoredTable
 from sheetmill.sources.tables import read_table
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, executed_plans, rows_of
 
 ROWS = [(1, "a", 10), (2, "b", None), (3, None, 30), (None, "d", 40)]
 
@@ -23,10 +24,8 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "id int, name string, n bigint").coalesce(1)
 
 
-@pytest.fixture(params=["whole", "affected files only"])
-def table(request, spark, tmp_path, monkeypatch):
-    if request.param != "whole":
-        monkeypatch.setattr(row_changes, "SMALL_TABLE_BYTES", 0)
+@pytest.fixture
+def table(spark, tmp_path):
     stored = StoredTable(spark, tmp_path / "a table [表] 100%")
     stored.append(frame(spark, ROWS[:2]))
     stored.append(frame(spark, ROWS[2:]))
@@ -97,8 +96,28 @@ def test_a_merge_inserts_updates_and_deletes_in_one_commit(spark, table):
     assert table.current().number == 3
 
 
-def test_a_large_table_keeps_the_files_that_a_change_does_not_touch(spark, table, monkeypatch):
-    monkeypatch.setattr(row_changes, "SMALL_TABLE_BYTES", 0)
+def test_a_merge_pushes_its_key_range_into_the_scan(spark, table):
+    with executed_plans(spark) as plans:
+        merge(table, frame(spark, [(2, "b", 2), (3, "c", 3)]), ["id"])
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,3)" in plans[1]
+
+
+def test_a_statement_is_not_repeated_under_the_same_batch(spark, table):
+    engine = SparkEngine(spark, {"t": table})
+    statements = ["INSERT INTO t (id) VALUES (7)", "UPDATE t SET id = id + 1", "DELETE FROM t WHERE id < 8"]
+    counts = [engine.execute(sql, Batch(sql)) for sql in statements for _ in range(2)]
+    assert counts == [1, 0, 4, 0, 3, 0]
+
+
+def test_an_insert_into_a_catalog_table_reports_its_rows(spark):
+    engine = SparkEngine(spark)
+    assert engine.execute("CREATE TABLE counted (id bigint) USING parquet") is None
+    assert engine.execute("INSERT INTO counted VALUES (1), (2)") == 2
+    assert engine.execute("INSERT OVERWRITE counted SELECT DISTINCT id % 3 FROM range(9)") == 3
+    assert spark.table("counted").count() == 3
+
+
+def test_a_table_keeps_the_files_that_a_change_does_not_touch(spark, table):
     touched, untouched = table.current().files
     row_changes.update(table, F.col("id") == 1, {"n": F.lit(0)})
     merge(table, frame(spark, [(2, "b", 2)]), ["id"])
@@ -131,6 +150,18 @@ def test_a_writer_that_was_overtaken_does_not_commit(spark, table):
     assert table.read().count() == 5
 
 
+def test_of_two_writers_that_publish_at_once_one_raises(spark, table, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        table.append(frame(spark, ROWS[:1]))
+        return storage.publishing(*arguments)
+
+    monkeypatch.setattr(storage, "publishing", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        table.append(frame(spark, ROWS))
+    assert_rows(table.read(), [*ROWS, ROWS[0]])
+
+
 def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
     store = Snapshots(spark, tmp_path)
     first, second, third = date(2026, 3, 9), date(2026, 3, 16), date(2026, 3, 23)
