@@ -8,12 +8,13 @@ from typing import Any, NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType
 
 from sheetmill.functions.cells import present_sql
 from sheetmill.functions.columns import column, require_columns
 from sheetmill.operators.joins import join_groups
 from sheetmill.operators.ordered import sum_before
+from sheetmill.operators.python_reducers import result_types, series_aggregate
 from sheetmill.operators.reducers import (
     NAMED_REDUCERS,
     RankReducer,
@@ -23,6 +24,7 @@ from sheetmill.operators.reducers import (
     Values,
 )
 from sheetmill.session import ship_package
+from sheetmill.storage import materialize_measured
 
 AnyReducer = Reducer | RankReducer | SeriesReducer
 ReducerSpec = str | AnyReducer | Callable[[pd.Series], Any]
@@ -38,12 +40,18 @@ class Measure(NamedTuple):
 
 
 def measures_of(spec: Spec) -> list[Measure]:
-    """The result columns of ``spec``: ``<column>_<reducer>``, or just the column without lists."""
+    """The result columns of ``spec``: ``<column>_<reducer>``, or just the column without lists.
+
+    Several lambdas on one column are numbered: ``lambda_0``, ``lambda_1``.
+    """
     has_lists = any(isinstance(entry, (list, tuple)) for entry in spec.values())
     measures = []
     for source, entry in spec.items():
-        for reducer in map(_reducer, entry if isinstance(entry, (list, tuple)) else [entry]):
-            name = f"{source}_{reducer.name}" if has_lists else source
+        reducers = list(map(_reducer, entry if isinstance(entry, (list, tuple)) else [entry]))
+        unnamed = [at for at, reducer in enumerate(reducers) if reducer.name == "lambda"]
+        for at, reducer in enumerate(reducers):
+            number = f"_{unnamed.index(at)}" if at in unnamed and len(unnamed) > 1 else ""
+            name = f"{source}_{reducer.name}{number}" if has_lists else source
             measures.append(Measure(name, source, reducer))
     return measures
 
@@ -106,15 +114,23 @@ def _by_expression(
 
 
 def _by_rank(rows: DataFrame, keys: list[str], measures: list[Measure]) -> Iterator[DataFrame]:
-    """Rank each column's distinct values once, for all of its rank reducers."""
+    """Count all columns' distinct values in one scan, and rank them once for all their reducers."""
     ranking = [measure for measure in measures if isinstance(measure.reducer, RankReducer)]
+    sources = {measure.source: f"_value_{number}" for number, measure in enumerate(ranking)}
+    if not sources:
+        return
     aliases = [f"_key_{number}" for number in range(len(keys))]
-    for source in dict.fromkeys(measure.source for measure in ranking):
-        values = rows.select(*map(column, [*keys, source])).toDF(*aliases, "value")
-        values = values.where("value IS NOT NULL")
-        distinct = values.groupBy(*aliases, "value").agg(F.count("*").alias("copies"))
-        ranked = sum_before(distinct, aliases, ["value"], "copies", like=values)
-        ranks = Ranks(*map(F.col, ("value", "copies", "before", "overall")))
+    tallies, counts = materialize_measured(
+        rows.select(*map(column, [*keys, *sources]))
+        .toDF(*aliases, *sources.values())
+        .groupingSets([[*aliases, value] for value in sources.values()], *aliases, *sources.values())
+        .agg(F.count("*").alias("copies")),
+        **{value: F.count(value) for value in sources.values()},
+    )
+    for source, value in sources.items():
+        distinct = tallies.select(*aliases, value, "copies").where(F.col(value).isNotNull())
+        ranked = sum_before(distinct, aliases, [value], "copies", counts[value])
+        ranks = Ranks(*map(F.col, (value, "copies", "before", "overall")))
         built = [m.reducer.build(ranks).alias(m.name) for m in ranking if m.source == source]
         yield ranked.groupBy(*aliases).agg(*built).withColumnsRenamed(dict(zip(aliases, keys)))
 
@@ -123,49 +139,34 @@ def _by_function(
     rows: DataFrame, keys: list[str], measures: list[Measure], order_by: str | None
 ) -> Iterator[DataFrame]:
     """Python reducers cannot share an aggregation with built-in ones, so they get their own."""
-    group, whole, limits = [column(key) for key in keys], [], []
+    group, whole = [column(key) for key in keys], []
     for name, source, reducer in measures:
         if not isinstance(reducer, SeriesReducer):
             continue
         ship_package(rows.sparkSession)
+        partial, returns = result_types(reducer, rows.select(column(source)))
         value = column(source)
-        if isinstance(rows.schema[source].dataType, DecimalType) and reducer.returns == "double":
+        if isinstance(rows.schema[source].dataType, DecimalType) and returns == DoubleType():
             value = value.cast("double")
         if reducer.combine is None:
-            place = column(order_by) if order_by else F.lit(0)
-            whole.append(_grouped(reducer.function, reducer.returns, value, place).alias(name))
-            limits.append(reducer.max_values)
+            reduce = series_aggregate(reducer.function, returns, reducer.of_nothing)
+            whole.append(reduce(value, column(order_by) if order_by else F.lit(0)).alias(name))
             continue
-        partial = _grouped(reducer.function, reducer.partial or reducer.returns, value, F.lit(0))
-        combined = _grouped(reducer.combine, reducer.returns, F.col("_partial"), F.col("_piece"))
-        partials = _in_pieces(rows, keys, order_by, reducer.piece_size).groupBy(*group, "_piece")
-        yield partials.agg(partial.alias("_partial")).groupBy(*group).agg(combined.alias(name))
+        reduced = series_aggregate(reducer.function, partial)(value, F.lit(0)).alias("_partial")
+        combine = series_aggregate(reducer.combine, returns, reducer.of_nothing)
+        pieces = _in_pieces(rows, keys, order_by, reducer.piece_size).groupBy(*group, "_piece")
+        yield pieces.agg(reduced).groupBy(*group).agg(combine("_partial", "_piece").alias(name))
     if whole:
-        _require_small_groups(rows, group, min(limits))
         yield rows.groupBy(*group).agg(*whole)
 
 
 def _in_pieces(rows: DataFrame, keys: list[str], order_by: str | None, size: int) -> DataFrame:
-    """Add ``_piece``, which splits each group into parts of about ``size`` rows."""
-    counts = rows.groupBy(*map(column, keys)).agg(F.ceil(F.count("*") / size).alias("_pieces"))
-    identity = F.xxhash64(*map(column, [order_by] if order_by else rows.columns))
-    sized = join_groups(rows, counts.where("_pieces > 1").hint("rebalance"), keys, "left")
-    return sized.withColumn("_piece", F.pmod(identity, F.expr("nvl(_pieces, 1)")))
-
-
-def _grouped(function: Callable, returns: str, value: Column, place: Column) -> Column:
-    def reduce_group(values: pd.Series, places: pd.Series) -> Any:
-        ordered = values.iloc[places.sort_values(kind="stable").index]
-        return function(ordered.dropna().reset_index(drop=True))
+    """Add ``_piece``, which splits each group into parts of about ``size`` rows.
 
-    return F.pandas_udf(reduce_group, returns)(value, place)
-
-
-def _require_small_groups(rows: DataFrame, group: list[Column], limit: int) -> None:
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
-    oversized = sizes.where(F.col("_rows") > limit).first()
-    if oversized:
-        raise ValueError(
-            f"group {tuple(oversized[:-1])} has {oversized[-1]} rows, more than the {limit} that"
-            " one task may hold; give the reducer a combine step, or write it as a RankReducer"
-        )
+    Without a unique column, equal rows are told apart by their partition, which a retry keeps.
+    """
+    counts = rows.groupBy(*map(column, keys)).agg(F.ceil(F.count("*") / size).alias("_pieces"))
+    identity = [column(order_by)] if order_by else [*map(column, rows.columns), F.spark_partition_id()]
+    marked = rows.withColumn("_piece", F.xxhash64(*identity))
+    sized = join_groups(marked, counts.where("_pieces > 1").hint("rebalance"), keys, "left")
+    return sized.withColumn("_piece", F.expr("pmod(_piece, nvl(_pieces, 1))"))

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType
 from sheetmill.functions.columns import column
 from sheetmill.functions.measures import or_zero
 from sheetmill.operators.joins import join_groups
+from sheetmill.storage import materialize_measured
 
 MIN_SLICE_ROWS = 4_000
 MAX_SLICES = 32_768
@@ -48,14 +49,23 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's position in its group, counted from 0. Without keys, all are one group.
 
-    A caller that knows the ``row_count`` saves the job that would find it out.
+    ``df`` is read twice: for a narrow copy of its keys and order, which gives the count, the cuts
+    and the carries, and for the result. A caller whose table is such a copy already, and who so
+    knows the ``row_count``, saves the first.
     """
-    slices = _Slices(df, keys, order_by, row_count=row_count)
+    terms = {f"_order_{number}": column(term) for number, term in enumerate(order_by)}
+    df = outline = df.withColumns(terms)
+    if row_count is None:
+        narrow = df.select(*map(column, keys), *terms)
+        outline, seen = materialize_measured(narrow, rows=F.count("*"))
+        row_count = seen["rows"]
+    slices = _Slices(df, keys, list(terms), outline, row_count)
     rows = slices.rows.withColumn(name, F.row_number().over(slices.window).cast("bigint") - 1)
     if slices.large_groups:
-        rows = slices.carry(rows, F.count("*"), _earlier=F.sum("_summary").over(slices.earlier))
+        earlier = F.sum("_summary").over(slices.earlier)
+        rows = slices.carry(rows, F.count("*"), outline, _earlier=earlier)
         rows = rows.withColumn(name, column(name) + or_zero("_earlier"))
-    return rows.drop("_slice", "_earlier")
+    return rows.drop("_slice", "_earlier", *terms)
 
 
 def sum_before(
@@ -63,13 +73,13 @@ def sum_before(
     keys: Sequence[str],
     order_by: OrderBy,
     value: str,
-    like: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows, ``before``, and all, ``overall``.
 
-    Where ``df`` is an aggregate, ``like`` may give the rows behind it, which are cheaper to sample.
+    A caller that knows the ``row_count`` saves the job that would find it out.
     """
-    slices = _Slices(df, keys, order_by, like)
+    slices = _Slices(df, keys, order_by, row_count=row_count)
     whole = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, overall = or_zero(F.sum(value).over(slices.preceding)), F.sum(value).over(whole)
     rows = slices.rows.withColumns({"before": before, "overall": overall})
@@ -99,6 +109,7 @@ def last_before(
     """Add the last non-null ``value`` among the group's earlier rows.
 
     This is ``lag`` for a value that is never null, and the core of an as-of join otherwise.
+    ``like`` may give rows of the same distribution that are cheaper to sample.
     """
     slices = _Slices(df, keys, order_by, like)
     rows = slices.rows.withColumn(name, F.last(value, ignorenulls=True).over(slices.preceding))
@@ -130,7 +141,7 @@ class _Slices:
 
         like = df if like is None else like
         cuts = self._sample_cuts(like, like.count() if row_count is None else row_count)
-        self.large_groups = list(cuts)
+        self._cuts, self.large_groups = cuts, list(cuts)
         self.rows = self._with_slice(df, cuts) if cuts else df
 
         partition = [*key_columns, "_slice"] if cuts else key_columns
@@ -182,14 +193,18 @@ class _Slices:
             rows = rows.withColumn("_slice", so_far * 2 + passed)
         return rows.drop("_place")
 
-    def carry(self, rows: DataFrame, summary: Column, **across: Column) -> DataFrame:
+    def carry(
+        self, rows: DataFrame, summary: Column, outline: DataFrame | None = None, **across: Column
+    ) -> DataFrame:
         """Reduce each slice of a large group to ``_summary``, and join windows over those to rows.
 
-        The broadcast holds one row per slice, so ``MAX_SLICES`` bounds it.
+        The summaries come from ``outline``, a narrow copy of the table, if there is one. The
+        broadcast holds one row per slice, so ``MAX_SLICES`` bounds it.
         """
         keys = [*self._keys, "_slice"]
+        sliced = self.rows if outline is None else self._with_slice(outline, self._cuts)
         carried = (
-            self.rows.where(self._group.isin(self.large_groups))
+            sliced.where(self._group.isin(self.large_groups))
             .groupBy(*map(column, keys))
             .agg(summary.alias("_summary"))
             .withColumns(across)

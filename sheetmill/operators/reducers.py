@@ -82,17 +82,19 @@ class SeriesReducer:
 
     With ``combine``, a group is split into parts of about ``piece_size`` rows, in no order;
     ``function`` reduces each part to a value of type ``partial``, and ``combine`` reduces the
-    Series of those. Without it the function needs its whole group in one task, so the job is
-    refused before it starts if a group has more than ``max_values`` rows.
+    Series of those. Leaving it out is a choice to hand the function its whole group, whatever the
+    size, so the group's values in this one column must fit a task's memory.
+
+    The result has the type ``returns``, by default that which the function gives for some of the
+    column's values. It is ``of_nothing`` where the function fails for want of any value.
     """
 
     name: str
     function: Callable[[pd.Series], Any]
-    returns: str = "double"
+    returns: str | None = None
     combine: Callable[[pd.Series], Any] | None = None
     partial: str | None = None
     piece_size: int = 50_000
-    max_values: int = 20_000_000
     of_nothing: Any = None
 
 

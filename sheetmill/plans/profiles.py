@@ -38,6 +38,16 @@ PRICE_STEP = SeriesReducer(
     "step_cents", _cents_divisor, "bigint", combine=lambda divisors: math.gcd(*divisors)
 )
 
+# Series.mode() lists the most frequent values in ascending order.
+HABITS = {
+    "channel": [lambda channels: channels.mode()[0]],
+    "user_id": [lambda users: users.mode()[0]],
+    "txn_time": [
+        lambda times: times.dt.normalize().mode()[0].date(),
+        lambda times: times.sort_values().diff().max() // pd.Timedelta(seconds=1).as_unit("s"),
+    ],
+}
+
 
 def group_sum_count_mean(
     spark: SparkSession,
@@ -104,3 +114,14 @@ def group_python_reducer(
     """
     spec = {"amount": ["count", reducer]}
     return aggregate(read_table(spark, data_dir, "txns"), "branch_id", spec, order_by="txn_id")
+
+
+def group_typed_reducers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's usual channel and user, its busiest day and its longest pause in seconds.
+
+    The reducers are plain pandas lambdas, whose results keep their own types. Each sees a whole
+    merchant's values in its column; ties go to the smallest value.
+    """
+    habits = aggregate(read_table(spark, data_dir, "txns"), "merchant_id", HABITS)
+    names = "usual_channel", "usual_user_id", "busiest_day", "longest_pause"
+    return habits.toDF("merchant_id", *names)

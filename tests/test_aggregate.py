@@ -2,9 +2,11 @@
 
 import random
 from datetime import date, datetime
+from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sheetmill.operators import ordered
@@ -80,15 +82,45 @@ def test_a_python_function_mixes_with_named_reducers_and_sees_rows_in_order(tabl
 
 def test_a_function_with_a_combine_step_never_sees_a_whole_large_group(table, sample):
     squares = SeriesReducer("squares", lambda v: (v * v).sum(), combine=sum, piece_size=25)
-    largest = SeriesReducer("piece", len, "bigint", combine=max, piece_size=25, max_values=1)
+    largest = SeriesReducer("piece", len, "bigint", combine=max, piece_size=25)
     result = aggregate(table, "k", {"v": [squares, largest]})
     assert_rows(result.drop("v_piece"), records((sample.v**2).groupby(sample.k).sum()))
     assert result.agg(F.max("v_piece")).first()[0] < 40
 
 
-def test_a_function_that_needs_too_large_a_group_is_refused_up_front(table):
-    with pytest.raises(ValueError, match="'hot'.* has 400 rows"):
-        aggregate(table, "k", {"v": SeriesReducer("size", len, max_values=100)})
+def test_equal_rows_are_spread_over_pieces(spark):
+    copies = spark.range(0, 800, 1, 8).selectExpr("'hot' AS k", "1 AS v")
+    largest = SeriesReducer("piece", len, combine=max, piece_size=10)
+    assert aggregate(copies, "k", {"v": largest}).first().v <= 300
+
+
+def test_lambdas_see_exact_values_and_keep_their_result_types(spark):
+    large, noon = 2**53 + 1, datetime(2026, 3, 8, 12)
+    rows = [(1, large, "b", Decimal("0.10"), noon), (1, None, "a", Decimal("0.20"), None)]
+    rows += [(1, 2, "b", None, None), (2, None, None, None, None)]
+    table = spark.createDataFrame(rows, "k int, n long, s string, d decimal(5,2), t timestamp_ntz")
+    spec = {
+        "n": [max, lambda n: n.min(), lambda n: n.min() / 4],
+        "s": lambda s: s.mode()[0],
+        "d": lambda d: d.sum(),
+        "t": lambda t: t[0].date(),
+    }
+    result = aggregate(table, "k", spec, sort=True)
+    assert result.dtypes == aggregate(table.limit(0), "k", spec).dtypes
+    assert result.dtypes[1:] == [
+        *[("n_max", "bigint"), ("n_lambda_0", "bigint"), ("n_lambda_1", "double")],
+        *[("s_lambda", "string"), ("d_lambda", "decimal(38,2)"), ("t_lambda", "date")],
+    ]
+    assert rows_of(result) == [
+        (1, large, 2, 0.5, "b", Decimal("0.30"), noon.date()),
+        (2, None, None, None, None, 0, None),
+    ]
+
+
+def test_a_result_of_another_type_is_an_error_and_not_cut_to_fit(table):
+    halves = SeriesReducer("half", lambda v: len(v) / 2, "bigint")
+    with pytest.raises(PythonException, match="which is no bigint"):
+        aggregate(table, "k", {"v": halves}).collect()
 
 
 def test_the_ranked_trimmed_mean_equals_the_plain_function(spark, sample_dir):

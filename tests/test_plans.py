@@ -1,19 +1,32 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
 
 from sheetmill.operators.joins import attach_summary
-from sheetmill.plans import cleaning, controls, dispatch, forms, payments, periods, profiles, users
+from sheetmill.plans import (
+    cleaning,
+    controls,
+    dispatch,
+    forms,
+    payments,
+    periods,
+    profiles,
+    users,
+    weekly_reports,
+)
+from sheetmill.sources.tables import schema_of
 from sheetmill.storage import materialize, scratch_folder, scratch_scope
-from tests.support.compare import settings
+from tests.support.compare import executed_plans, settings
 
 TINY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -79,6 +92,60 @@ def test_a_summary_joined_back_splits_a_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(spark, sample_dir, tmp_path_factory):
+    """Tables in which merchant 1 has most transactions, and user 1 has invited most users."""
+    folder = tmp_path_factory.mktemp("skewed")
+    mostly_one = "if(id % 10 = 0, id div 10 % 40, 1)"
+    tables = {
+        "txns": {"txn_id": "id", "merchant_id": mostly_one, "user_id": "id", "branch_id": "id % 90"}
+        | {"status": "'success'", "txn_time": "'2026-03-20'", "amount": "id", "price_factor": "id"},
+        "app_users": {"user_id": "id", "referrer_id": f"if(id > 40, {mostly_one}, NULL)"},
+        "merchants": {"merchant_id": "id + 1", "report_name": "'statement'"},
+    }
+    for name, values in tables.items():
+        columns = [
+            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
+            for field in schema_of(name)
+        ]
+        rows = spark.range(0, 40 if name == "merchants" else 24_000, 1, 8).selectExpr(*columns)
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    for name in ("branches", "report_templates"):
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (payments.subtotal_report, ["merchant_id"]),
+        (weekly_reports.merchant_report_run, ["merchant_id"]),
+        (controls.source_quality_checks, ["merchant_id"]),
+        (users.referral_chains, ["jump", "root_id"]),
+    ],
+)
+def test_joins_on_raw_rows_split_their_hot_key(spark, skewed_dir, job, keys):
+    with settings(spark, TINY_PARTITIONS), executed_plans(spark) as plans:
+        job(spark, skewed_dir).collect()
+    assert set(keys) <= set(re.findall(r"skew=true\) \[(\w+)#", "".join(plans)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        profiles.group_median_distinct,
+        profiles.group_custom_reducer,
+        forms.sheet_row_positions,
+        forms.cell_layout,
+    ],
+)
+def test_ranking_reads_its_table_twice_and_slices_the_large_group(spark, skewed_dir, job):
+    with executed_plans(spark) as plans:
+        job(spark, skewed_dir).collect()
+    assert len(re.findall(r"FileScan .*/txns\.parquet", "\n".join(plans))) == 2
+    assert re.search(r"hashpartitioning\([^)]*_slice", plans[-1])
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     assert shared is None or shared in scratch_folder(spark, "test")
