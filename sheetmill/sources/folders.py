@@ -1,20 +1,21 @@
 """Folders as tables of ``file_name`` and ``content``.
 
 Spark's ``binaryFile`` source passes over empty files and names that begin with ``_`` or ``.``.
-A report run has to account for every file, so names are listed here and tasks fetch the contents.
+A report run has to account for every file, so one task lists the names and many fetch contents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill import storage
-from sheetmill.session import ship_package, small_table
+from sheetmill.session import ship_package
 
 LISTING = "file_name string, size bigint"
 
@@ -22,6 +23,7 @@ LISTING = "file_name string, size bigint"
 _BYTES_PER_TASK = 2 << 20
 _MOST_TASKS_PER_CORE = 32
 _BYTES_PER_BATCH = 1 << 20
+_NAMES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,10 @@ class FileSet:
         return cls(folder, listing, totals["n"], totals["size"] or 0)
 
     def load(self) -> DataFrame:
-        """The files' ``file_name`` and ``content``, spread over the cluster."""
+        """The files' ``file_name`` and ``content``, spread over the cluster.
+
+        A file that has gone since it was listed, or may not be read, has null content.
+        """
         spark, folder = self.listing.sparkSession, self.folder
         ship_package(spark)
         cores = spark.sparkContext.defaultParallelism
@@ -56,9 +61,14 @@ class FileSet:
 def list_folder(spark: SparkSession, folder: str, ending: str = "") -> FileSet:
     """The files in ``folder`` itself whose names have ``ending``. An absent folder is empty."""
     folder = storage.qualify(spark, folder)
-    sizes = {name: n for name, n in storage.list_files(folder).items() if name.endswith(ending)}
-    listing = small_table(spark, sizes.items(), LISTING)
-    return FileSet(folder, listing, len(sizes), sum(sizes.values()))
+    ship_package(spark)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (file for file in storage.each_file(folder) if file[0].endswith(ending))
+        for files in batched(wanted, _NAMES_PER_BATCH):
+            yield pa.record_batch(list(zip(*files)), names=["file_name", "size"])
+
+    return FileSet.record(folder, spark.range(1, numPartitions=1).mapInArrow(listing, LISTING))
 
 
 def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
@@ -76,8 +86,11 @@ def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         names, contents, held = batch.column("file_name"), [], 0
         for done, name in enumerate(names.to_pylist(), 1):
-            contents.append(storage.read_bytes(storage.join(folder, name)))
-            held += len(contents[-1])
+            try:
+                contents.append(storage.read_bytes(storage.join(folder, name)))
+                held += len(contents[-1])
+            except (FileNotFoundError, PermissionError):
+                contents.append(None)
             if held >= _BYTES_PER_BATCH or done == len(names):
                 columns = [names[done - len(contents) : done], pa.array(contents, pa.binary())]
                 yield pa.record_batch(columns, names=["file_name", "content"])

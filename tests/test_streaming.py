@@ -185,13 +185,17 @@ def test_the_index_keeps_each_reports_latest_workbook(spark, feed, output, finis
     report = "周报 a+b%"
     # Made up for the test: an empty file, a text file and a workbook without the right sheet.
     rejected = {"a_20240101.xlsx": b"", "a.txt": "hi", "a_20240108.xlsx": make_workbook({"s": {}})}
+    rejected["notes 09:00.txt"] = "hi"
     put_files(tmp_path / "landing", {f"{report}_20240115.xlsx": issue("new", 0), **rejected})
     finish(index_workbooks, spark, Feed(feed.folder), output)
     later = {f"{report}_20240101.xlsx": issue("old", 5), "_b_20240101.xlsx": issue(3, 2)}
+    later |= {f"{name}_20240101.xlsx": issue(name, 1) for name in (".x", "9:00")}
+    later[f".{'0' * 32}.tmp"] = "a file that is still being written"
     put_files(tmp_path / "landing", later | {"old/c_20240101.xlsx": issue("c", 1)})
     assert_rows(
         finish(index_workbooks, spark, feed, output),
-        [(report, 2, date(2024, 1, 15), 0, "new"), ("_b", 1, date(2024, 1, 1), 2, None)],
+        [(report, 2, date(2024, 1, 15), 0, "new"), ("_b", 1, date(2024, 1, 1), 2, None)]
+        + [(name, 1, date(2024, 1, 1), 1, name) for name in (".x", "9:00")],
     )
     log = StoredTable(spark, f"{output}/workbook_log").read()
     assert_rows(log.where("reason IS NOT NULL").select("file_name"), zip(rejected))
