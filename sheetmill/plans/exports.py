@@ -1,4 +1,7 @@
-"""Exports to workbooks that need no template. Each job returns its files, read back."""
+"""Exports to workbooks that need no template. Each job returns its files, read back.
+
+A run's files are a new edition in ``<output_dir>/<export>``, so a rerun leaves no stale ones.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +18,18 @@ from sheetmill.operators.records import spread_entries
 from sheetmill.operators.rules import Rules, apply_rules
 from sheetmill.plans.cleaning import TILL_RULES
 from sheetmill.sinks.editions import new_edition
-from sheetmill.sinks.sheets import export_table, write_sheets
-from sheetmill.sources.folders import FileSet
+from sheetmill.sinks.sheets import across_parts, export_table, write_sheets
 from sheetmill.sources.tables import read_table
 from sheetmill.sources.workbooks import read_looks, read_rows, typed_columns
 from sheetmill.storage import materialize, scratch_folder
+from sheetmill.xlsx.markup import MAX_TEXT
 
 SALES_SUMMARY = {"units": ["sum"], "amount": ["sum", "count", "mean"]}
 
 
-def _data_rows(files: FileSet, like: DataFrame, *leading: str) -> DataFrame:
+def _data_rows(rows: DataFrame, like: DataFrame, *leading: str) -> DataFrame:
     """The rows below the headers of exported files, with the columns and types of ``like``."""
-    rows = read_rows(files.load()).where("row_no > 1").withColumnRenamed("row_no", "sheet_row")
+    rows = rows.where("row_no > 1").withColumnRenamed("row_no", "sheet_row")
     return rows.select(*leading, *typed_columns(like.schema.toDDL()))
 
 
@@ -34,14 +37,15 @@ def styled_sheet_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each branch its user list as a styled workbook; return every cell with its looks."""
-    files = export_table(
-        read_table(spark, data_dir, "app_users").where("branch_id IS NOT NULL"),
-        output_dir or scratch_folder(spark, "user-lists"),
-        prefix="users",
-        order_by=["user_id"],
-        columns=["user_name", "email", "tier"],
-        split_by=["branch_id"],
-    )
+    with new_edition(spark, output_dir or scratch_folder(spark, "export"), "user_lists") as folder:
+        files = export_table(
+            read_table(spark, data_dir, "app_users").where("branch_id IS NOT NULL"),
+            folder,
+            prefix="users",
+            order_by=["user_id"],
+            columns=["user_name", "email", "tier"],
+            split_by=["branch_id"],
+        )
     return read_looks(files.load()).selectExpr(
         "file_name",
         "row_no",
@@ -61,16 +65,17 @@ def detail_export_rollover(
 ) -> DataFrame:
     """Export all transactions, oldest first, as ``detail_1.xlsx``, ``detail_2.xlsx`` and so on.
 
-    Each run is a new edition in ``output_dir``, so a shorter rerun has no stale numbered files.
+    A remark is cut to the most characters that a cell can hold.
     """
     txns = read_table(spark, data_dir, "txns")
-    details = txns.select("txn_id", "txn_time", "amount", "is_promo", "remark")
-    with new_edition(spark, output_dir or scratch_folder(spark, "details")) as folder:
+    remark = F.substring("remark", 1, MAX_TEXT).alias("remark")
+    details = txns.select("txn_id", "txn_time", "amount", "is_promo", remark)
+    with new_edition(spark, output_dir or scratch_folder(spark, "export"), "details") as folder:
         order = ["txn_time", "txn_id"]
         files = export_table(
             details, folder, "detail", order, styled=False, rows_per_file=rows_per_file
         )
-    rows = _data_rows(files, details, "file_name", "sheet_row")
+    rows = _data_rows(read_rows(files.load()), details, "file_name", "sheet_row")
     return rows.select("txn_id", "file_name", "sheet_row", *details.columns[1:])
 
 
@@ -94,14 +99,15 @@ def multi_sheet_export(
         .agg(F.count("*").alias("txn_count"), total("amount").alias("amount"))
         .withColumn("file_name", workbook_name("branch", ["branch_id"]))
     )
-    files = write_sheets(
-        to_lines(groups.where("label <> ''"), ["file_name", "sheet_no"], ["label"], header),
-        dict.fromkeys(sheets, header),
-        output_dir or scratch_folder(spark, "branch-books"),
-        even_if_empty=groups.select("file_name").distinct(),
-    )
+    with new_edition(spark, output_dir or scratch_folder(spark, "export"), "branches") as folder:
+        files = write_sheets(
+            to_lines(groups.where("label <> ''"), ["file_name", "sheet_no"], ["label"], header),
+            dict.fromkeys(sheets, header),
+            folder,
+            even_if_empty=groups.select("file_name").distinct(),
+        )
     like = groups.selectExpr("label", "txn_count", "double(amount) AS amount")
-    return _data_rows(files, like, "file_name", "sheet", "sheet_no", "sheet_row")
+    return _data_rows(read_rows(files.load()), like, "file_name", "sheet", "sheet_no", "sheet_row")
 
 
 def records_to_styled_workbook(
@@ -120,6 +126,7 @@ def records_to_styled_workbook(
         .transform(apply_rules, rules)
         .transform(aggregate, keys, spec)
     )
-    files = export_table(summary, output_dir or scratch_folder(spark, "sales"), "sales", keys)
+    with new_edition(spark, output_dir or scratch_folder(spark, "export"), "sales") as folder:
+        rows = across_parts(read_rows(export_table(summary, folder, "sales", keys).load()))
     # No group has a null key, so an empty key cell stands for empty text.
-    return _data_rows(files, summary, "sheet_row").fillna("", list(keys))
+    return _data_rows(rows, summary, "sheet_row").fillna("", list(keys))

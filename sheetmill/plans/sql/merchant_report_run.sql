@@ -17,5 +17,8 @@ SELECT merchant_id, file_name AS template,
        row_count,
        CASE WHEN status = 'written'
             THEN regexp_replace(stem, '[0-9]{8}', '', 'g') || '_' || merchant_id || '_20260323.xlsx'
-       END AS output
+       END AS output,
+       output || array_to_string(
+           ['/' || output[:-6] || '.part' || n || '.xlsx'
+            FOR n IN range(2, (row_count - 1) // 1048573 + 2)], '') AS files
 FROM reports

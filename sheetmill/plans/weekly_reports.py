@@ -1,4 +1,8 @@
-"""The desk's standing reports, from the source tables to their filled templates."""
+"""The desk's standing reports, from the source tables to their filled templates.
+
+A job's workbooks for one date are an edition in ``<output_dir>/<report>/<date>``, so a rerun
+replaces them as a set, even with fewer files or none.
+"""
 
 from __future__ import annotations
 
@@ -24,12 +28,14 @@ from sheetmill.plans.desk import (
 )
 from sheetmill.plans.dispatch import template_routing
 from sheetmill.plans.forms import statement_lines
+from sheetmill.sinks.editions import new_edition
+from sheetmill.sinks.packing import parts_of
 from sheetmill.sinks.snapshots import Snapshots
 from sheetmill.sinks.templates import (
     fill_templates,
     publish_report,
+    stage_templates,
     template_or_blank,
-    unpack_templates,
 )
 from sheetmill.sources.folders import FileSet
 from sheetmill.sources.tables import read_table
@@ -64,7 +70,7 @@ def transaction_summary_report(
         )
         .withColumn("growth_rate", growth("amount", "prev_amount"))
     )
-    return _publish_by_region(summary, data_dir, template, run_date, output_dir)
+    return _publish_by_region(summary, "transactions", data_dir, template, run_date, output_dir)
 
 
 def transaction_summary_backfill(
@@ -99,18 +105,19 @@ def transaction_summary_backfill(
         .withColumn("growth_rate", growth("amount", "prev_amount"))
     )
     templates = read_table(spark, data_dir, "report_templates")
-    folder = output_dir or scratch_folder(spark, "weekly-reports")
+    output_dir = output_dir or scratch_folder(spark, "weekly-reports")
     shown = summary.drop("run_date")
-    files = publish_report(
-        summary,
-        templates,
-        template,
-        folder,
-        order_by=["region"],
-        run_at=F.col("run_date"),
-        columns=shown.columns,
-        layout=_REGIONAL_FORM,
-    )
+    with new_edition(spark, output_dir, "transactions", f"{days[0]}_{days[-1]}") as folder:
+        files = publish_report(
+            summary,
+            templates,
+            template,
+            folder,
+            order_by=["region"],
+            run_at=F.col("run_date"),
+            columns=shown.columns,
+            layout=_REGIONAL_FORM,
+        )
     figures = typed_columns(shown.schema.toDDL(), _REGIONAL_FORM.first_col)
     return _filled_lines(files, figures).where("txn_count IS NOT NULL")
 
@@ -147,19 +154,25 @@ def user_statistics_report(
         )
         .withColumn("growth_rate", ratio(F.col("new_users"), F.expr("total_users - new_users")))
     )
-    return _publish_by_region(summary, data_dir, template, run_date, output_dir)
+    return _publish_by_region(summary, "users", data_dir, template, run_date, output_dir)
 
 
 def _publish_by_region(
-    summary: DataFrame, data_dir: str, template: str, run_date: date, output_dir: str | None
+    summary: DataFrame,
+    report: str,
+    data_dir: str,
+    template: str,
+    run_date: date,
+    output_dir: str | None,
 ) -> DataFrame:
     """Fill the template with ``summary``, and return the summary with each row's ``sheet_row``."""
     spark, summary = summary.sparkSession, materialize(summary)
     templates = read_table(spark, data_dir, "report_templates")
-    folder = output_dir or scratch_folder(spark, "weekly-report")
-    publish_report(
-        summary, templates, template, folder, ["region"], run_date, layout=_REGIONAL_FORM
-    )
+    output_dir = output_dir or scratch_folder(spark, "weekly-report")
+    with new_edition(spark, output_dir, report, run_date) as folder:
+        publish_report(
+            summary, templates, template, folder, ["region"], run_date, layout=_REGIONAL_FORM
+        )
     sheet_row = (F.col("position") + _REGIONAL_FORM.first_row).cast("int").alias("sheet_row")
     return number_rows(summary, [], ["region"]).select(sheet_row, *summary.columns)
 
@@ -183,8 +196,9 @@ def merchant_statement_workbooks(
         .withColumn("file_name", output_name("template", run_date, split_by=["merchant_id"]))
     )
     form = template_or_blank(read_table(spark, data_dir, "report_templates"), template)
-    folder = output_dir or scratch_folder(spark, "statements")
-    files = fill_templates(lines, unpack_templates(form), folder)
+    output_dir = output_dir or scratch_folder(spark, "statements")
+    with new_edition(spark, output_dir, "statements", run_date) as folder:
+        files = fill_templates(lines, form, folder)
     figures = typed_columns("week string, txn_count bigint, amount double", STANDARD_FORM.first_col)
     return _filled_lines(files, figures).where("week IS NOT NULL")
 
@@ -208,11 +222,11 @@ def merchant_report_run(
 
     This is the weekly run with one report per merchant rather than per script. The result is its
     manifest: a report is 'empty', has 'no_template', has 'failed' on an unreadable one, or is
-    'written'.
+    'written'. ``files`` names all parts of a written report, joined by slashes.
     """
     run_date, columns = parse_day(run_date), ["txn_time", "txn_id", "amount"]
     templates = read_table(spark, data_dir, "report_templates")
-    unpacked = materialize(unpack_templates(templates.where(is_listed("file_name", WORKBOOK))))
+    staged = stage_templates(templates.where(is_listed("file_name", WORKBOOK)))
     week = materialize(
         read_table(spark, data_dir, "txns")
         .where(within("txn_time", run_date - WEEK, run_date))
@@ -223,7 +237,7 @@ def merchant_report_run(
     name = output_name("template", run_date, split_by=["merchant_id"])
     manifest = materialize(
         template_routing(spark, data_dir)
-        .join(unpacked.select("template", "error").dropna(), "template", "left")
+        .join(staged.select("template", "error"), "template", "left")
         .join(week.groupBy("merchant_id").count(), "merchant_id", "left")
         .selectExpr("merchant_id", "template", status, "nvl(count, 0) AS row_count")
         .withColumn("output", F.when(F.col("status") == "written", name))
@@ -231,9 +245,12 @@ def merchant_report_run(
     due = manifest.selectExpr("merchant_id", "template", "output AS file_name").dropna()
     # Joining first leaves the reports that are not due out of the numbering.
     lines = to_lines(week.join(due, "merchant_id"), ["file_name", "template"], columns[:2], columns)
-    folder = output_dir or scratch_folder(spark, "merchant-reports")
-    fill_templates(lines.withColumn("stamp", stamp_text(moment(run_date))), unpacked, folder)
-    return manifest
+    lines = lines.withColumn("stamp", stamp_text(moment(run_date)))
+    output_dir = output_dir or scratch_folder(spark, "merchant-reports")
+    with new_edition(spark, output_dir, "merchants", run_date) as folder:
+        written = parts_of(fill_templates(lines, staged, folder))
+    files = F.array_join("files", "/").alias("files")
+    return manifest.join(written, "output", "left").select(*manifest.columns, files)
 
 
 def publish_merchant_weeks(

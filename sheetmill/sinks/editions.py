@@ -17,9 +17,12 @@ _POINTER = "CURRENT"
 
 
 @contextmanager
-def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield an empty subfolder, which becomes the current edition if the block succeeds."""
-    folder = storage.qualify(spark, folder)
+def new_edition(spark: SparkSession, folder: str, *series: object) -> Iterator[str]:
+    """Yield an empty subfolder, which becomes the current edition if the block succeeds.
+
+    ``series``, such as a report's name and date, sets editions apart from others in ``folder``.
+    """
+    folder = storage.join(storage.qualify(spark, folder), *map(str, series))
     with storage.trial_folder(folder) as name:
         storage.make_folder(storage.join(folder, name))
         yield storage.join(folder, name)
@@ -27,7 +30,7 @@ def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
         pointer.write(name.encode())
 
 
-def current_edition(spark: SparkSession, folder: str) -> str:
+def current_edition(spark: SparkSession, folder: str, *series: object) -> str:
     """The subfolder that holds the last complete edition."""
-    folder = storage.qualify(spark, folder)
+    folder = storage.join(storage.qualify(spark, folder), *map(str, series))
     return storage.join(folder, storage.read_bytes(storage.join(folder, _POINTER)).decode())

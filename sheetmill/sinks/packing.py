@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -18,19 +18,23 @@ from sheetmill.session import ship_package
 from sheetmill.sources.folders import LISTING, FileSet
 from sheetmill.xlsx.markup import ESCAPE_LOOKALIKE, MAX_TEXT
 
+_CONTINUATION = r"\.part([0-9]+)\.xlsx$"
+_WRITTEN = pa.schema({"file_name": pa.string(), "size": pa.int64(), "warning": pa.string()})
+
 
 def has_serial_sql(kind: str, value: str) -> str:
     """SQL for whether a cell is a date that a workbook can store as one; earlier ones stay text."""
     return f"({kind} IN ('date', 'timestamp') AND {value} >= '1900-03-01')"
 
 
-def markup_sql(kind: str, value: str) -> str:
-    """SQL for the XML that follows a cell's address and style.
+def markup_sql(kind: str, value: str, address: str) -> str:
+    """SQL for the XML that follows the ``address`` and style of a cell of ``file_name``.
 
-    Text is always stored as text, so a leading ``=`` never becomes a formula. It ends at the most
-    characters that a cell can hold.
+    Text is always stored as text, so a leading ``=`` never becomes a formula. Text that no cell
+    can hold is an error, which names the file and the cell.
     """
-    text = f"regexp_replace(left({value}, {MAX_TEXT}), '{ESCAPE_LOOKALIKE}', '_x005F_')"
+    too_long = f"'%s: the text for cell %s has %s characters, but a cell holds {MAX_TEXT}'"
+    text = f"regexp_replace({value}, '{ESCAPE_LOOKALIKE}', '_x005F_')"
     escaped = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
     serial = f"bigint(CAST({value} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1899-12-30') / 86400"
     return f"""CASE
@@ -39,6 +43,8 @@ def markup_sql(kind: str, value: str) -> str:
         WHEN {kind} = 'number' THEN concat('><v>', {value}, '</v></c>')
         WHEN {kind} = 'boolean' THEN concat(' t="b"><v>', if({value} = 'true', 1, 0), '</v></c>')
         WHEN {has_serial_sql(kind, value)} THEN concat('><v>', {serial}, '</v></c>')
+        WHEN length({value}) > {MAX_TEXT}
+            THEN raise_error(format_string({too_long}, file_name, {address}, length({value})))
         ELSE concat(' t="inlineStr"><is><t xml:space="preserve">', {escaped}, '</t></is></c>')
     END"""
 
@@ -53,17 +59,35 @@ def continued_name(numbered: bool = False) -> Column:
     return F.when((F.col("file_no") > 1) | numbered, marked).otherwise(F.col("file_name"))
 
 
+def first_part(file_name: str = "file_name") -> Column:
+    """The name of the file that a ``.part2`` and so on continues; any other name as it is."""
+    return F.regexp_replace(file_name, _CONTINUATION, WORKBOOK)
+
+
+def part_no(file_name: str = "file_name") -> Column:
+    """Which part of its result a file is, counted from 1."""
+    return F.coalesce(F.regexp_extract(file_name, _CONTINUATION, 1).try_cast("int"), F.lit(1))
+
+
+def parts_of(files: FileSet) -> DataFrame:
+    """For each first part, as ``output``: all ``files`` of its result, and their ``warning``."""
+    in_order = F.sort_array(F.collect_list(F.struct(part_no(), "file_name", "warning")))
+    return files.listing.groupBy(first_part().alias("output")).agg(
+        in_order["file_name"].alias("files"),
+        F.nullif(F.array_join(in_order["warning"], "; "), F.lit("")).alias("warning"),
+    )
+
+
 def write_files(
     records: DataFrame,
     folder: str,
-    pack: Callable[[BinaryIO, Iterator[tuple]], None],
-    is_wanted: Callable[[tuple], bool] = bool,
+    pack: Callable[[BinaryIO, Iterator[tuple]], str | None],
 ) -> FileSet:
     """Have ``pack`` write one file from each run of records with the same name.
 
     ``records`` must be partitioned and sorted by its first column, the file name. They are
     streamed, so a task never holds a whole file, and a file gets its name only when complete.
-    A file is passed over unless ``is_wanted`` accepts its first record.
+    What ``pack`` returns is kept in the listing as the file's ``warning``.
     """
     spark = records.sparkSession
     ship_package(spark)
@@ -72,22 +96,20 @@ def write_files(
     def write_each(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
         for name, own in groupby(rows, itemgetter(0)):
-            first = next(own)
-            if not is_wanted(first):
-                continue
             if not name or "/" in name:
                 raise ValueError(f"not the name of a file in the output folder: {name!r}")
             with storage.publishing(storage.join(folder, name), drafts) as stream:
-                pack(stream, chain([first], own))
+                warning = pack(stream, own)
                 size = stream.tell()
-            yield {"file_name": name, "size": size}
+            yield {"file_name": name, "size": size, "warning": warning}
 
     def write_all(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for written in batched(write_each(drafts, batches), 1000):
-            yield pa.RecordBatch.from_pylist(list(written))
+            yield pa.RecordBatch.from_pylist(list(written), _WRITTEN)
 
     with storage.draft_folder(folder) as drafts:
-        return FileSet.record(folder, records.mapInArrow(partial(write_all, drafts), LISTING))
+        written = records.mapInArrow(partial(write_all, drafts), f"{LISTING}, warning string")
+        return FileSet.record(folder, written)
 
 
 def _values(array: pa.Array) -> list:

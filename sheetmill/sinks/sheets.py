@@ -22,7 +22,7 @@ from sheetmill.functions.cells import WIDTH_LIMIT, WIDTH_PADDING, column_letters
 from sheetmill.functions.file_names import WORKBOOK, workbook_name
 from sheetmill.functions.weeks import run_time
 from sheetmill.operators.layout import roll_over, to_lines
-from sheetmill.sinks.packing import continued_name, has_serial_sql, markup_sql, write_files
+from sheetmill.sinks.packing import continued_name, has_serial_sql, markup_sql, part_no, write_files
 from sheetmill.sources.folders import FileSet
 from sheetmill.xlsx import writer
 from sheetmill.xlsx.markup import MAX_COLUMNS, MAX_ROWS, MAX_SHEET_NAME
@@ -143,6 +143,12 @@ def write_sheets(
     return write_files(records, folder, partial(_pack, sheets, styled))
 
 
+def across_parts(rows: DataFrame) -> DataFrame:
+    """Number the rows read back from an export as if each sheet had room for all its parts."""
+    row_no = F.col("row_no") + (part_no() - 1) * ROWS_PER_FILE
+    return rows.where((part_no() == 1) | (F.col("row_no") > 1)).withColumn("row_no", row_no)
+
+
 def _widths(headers: Mapping[str, Sequence[str]]) -> Column:
     """On a sheet's first row, the widths that its cells need. The window reuses the shuffle."""
     sheet = Window.partitionBy("file_name", "sheet_no")
@@ -156,10 +162,9 @@ def _widths(headers: Mapping[str, Sequence[str]]) -> Column:
 def _row_xml(styled: bool) -> Column:
     body = writer.STYLED_BODY if styled else writer.PLAIN_BODY
     style = f"{body} + if({has_serial_sql('c.kind', 'c.cell_value')}, if(c.kind = 'date', 1, 2), 0)"
-    cell = (
-        f"""concat('<c r="', {column_letters_sql("(at + 1)")}, sheet_row, '" s="', {style}, '"',"""
-        f" {markup_sql('c.kind', 'c.cell_value')})"
-    )
+    address = f"concat({column_letters_sql('(at + 1)')}, sheet_row)"
+    markup = markup_sql("c.kind", "c.cell_value", address)
+    cell = f"""concat('<c r="', {address}, '" s="', {style}, '"', {markup})"""
     stored = cell if styled else f"if(c.cell_value <> '', {cell}, NULL)"
     cells = f"array_join(transform(cells, (c, at) -> {stored}), '')"
     return F.expr(f"""concat('<row r="', sheet_row, '">', {cells}, '</row>')""")

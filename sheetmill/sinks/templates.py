@@ -1,64 +1,74 @@
 """Filled copies of template workbooks.
 
-Each template is unpacked once into a table of cells. Spark joins those to every copy, stamps,
-clears and fills them with the overlay operator, and shuffles the cells by file. The task that
-receives a file packs them back between the template's untouched parts.
+Each template is checked and put on shared storage once, and lines carry only its path. They cross
+one shuffle, by file, and Spark then renders their cells. The task that receives a file lays those
+over the template, so what is shuffled grows with the figures and never with the template.
 """
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from functools import lru_cache, partial
+from itertools import chain
+from operator import itemgetter
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill import storage
+from sheetmill.functions.cells import column_letters_sql
 from sheetmill.functions.file_names import NAME_DATE_FORMAT, output_name
 from sheetmill.functions.weeks import moment, run_time, stamp_text
-from sheetmill.operators.layout import STANDARD_FORM, FormLayout, roll_over, to_lines
-from sheetmill.operators.overlay import first_lines, overlay
-from sheetmill.session import small_table
+from sheetmill.operators.layout import STANDARD_FORM, FormLayout, place_cells, roll_over, to_lines
+from sheetmill.session import ship_package, small_table
 from sheetmill.sinks.packing import continued_name, has_serial_sql, markup_sql, write_files
 from sheetmill.sources.folders import FileSet
-from sheetmill.sources.workbooks import unpack
-from sheetmill.storage import materialize
 from sheetmill.xlsx.markup import parse_address
-from sheetmill.xlsx.reader import Workbook
-from sheetmill.xlsx.template import Template
+from sheetmill.xlsx.reader import UNREADABLE, Workbook
+from sheetmill.xlsx.template import PackedCell, Region, Template, text_markup
 from sheetmill.xlsx.writer import header_row, one_sheet_workbook
 
-_TEMPLATE_CELLS = (
-    "row_no int, col_no int, kind string, style_no int, number_format string, cell_value string,"
-    " content binary"
-)
+_STAGED = pa.schema(dict.fromkeys(["template", "path", "error"], pa.string()))
 
 
-def unpack_templates(files: DataFrame, layout: FormLayout = STANDARD_FORM) -> DataFrame:
-    """The cells of each ``template``'s target sheet, with their XML as their value.
+def stage_templates(files: DataFrame, layout: FormLayout = STANDARD_FORM) -> DataFrame:
+    """For each ``template``, its ``path`` on shared storage, or its ``error`` if it is unusable."""
+    ship_package(files.sparkSession)
+    folder = storage.staging_folder(files.sparkSession, "templates")
+    storage.make_folder(folder)
 
-    Each template also has a row 0, which holds the file's ``content``, or its ``error`` if it
-    cannot be used.
-    """
+    def stage(name: str, content: bytes) -> dict[str, str]:
+        try:
+            Template(Workbook(content), layout.sheet).check()
+        except UNREADABLE as error:
+            return {"template": name, "error": f"{type(error).__name__}: {error}"}
+        path = storage.join(folder, hashlib.sha256(content).hexdigest())
+        with storage.publishing(path) as stream:
+            stream.write(content)
+        return {"template": name, "path": path}
 
-    def cells(content: bytes) -> Iterator[tuple]:
-        yield 0, 0, "kept", None, None, None, content
-        for cell in Template(Workbook(content), layout.sheet).cells():
-            yield *cell, None
+    def stage_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [stage(name.as_py(), data.as_py() or b"") for name, data in zip(*batch.columns)]
+            yield pa.RecordBatch.from_pylist(rows, _STAGED)
 
-    unpacked = unpack(files, cells, _TEMPLATE_CELLS).withColumnRenamed("file_name", "template")
-    return unpacked.withColumn("sheet", F.lit(layout.sheet))
+    schema = "template string, path string, error string"
+    return storage.materialize(files.select("file_name", "content").mapInArrow(stage_all, schema))
 
 
 def template_or_blank(
     files: DataFrame, template: str, layout: FormLayout = STANDARD_FORM
 ) -> DataFrame:
-    """The file ``template`` if it can be used, else an empty workbook of that name."""
-    own = files.where(F.col("file_name") == template)
-    if not unpack_templates(own, layout).where("error IS NULL").isEmpty():
-        return own
-    return plain_form(files.sparkSession, template, layout=layout)
+    """Stage the file ``template`` if it can be used, else an empty workbook of that name."""
+    staged = stage_templates(files.where(F.col("file_name") == template), layout)
+    if staged.where("error IS NULL").isEmpty():
+        return stage_templates(plain_form(files.sparkSession, template, layout=layout), layout)
+    return staged
 
 
 def plain_form(
@@ -98,57 +108,64 @@ def publish_report(
         .withColumnsRenamed({"_file": "file_name", "_stamp": "stamp"})
         .withColumn("template", F.lit(template))
     )
-    unpacked = unpack_templates(templates.where(F.col("file_name") == template), layout)
-    return fill_templates(lines, unpacked, folder, layout)
+    staged = stage_templates(templates.where(F.col("file_name") == template), layout)
+    return fill_templates(lines, staged, folder, layout)
 
 
 def fill_templates(
-    lines: DataFrame, unpacked: DataFrame, folder: str, layout: FormLayout = STANDARD_FORM
+    lines: DataFrame, staged: DataFrame, folder: str, layout: FormLayout = STANDARD_FORM
 ) -> FileSet:
     """Write lines keyed by ``file_name`` into copies of their ``template``, with their ``stamp``.
 
-    ``unpacked`` comes from :func:`unpack_templates`. Lines beyond the end of the sheet go on in
-    further copies, and lines without a usable template are not written.
+    ``staged`` comes from :func:`stage_templates`. Lines beyond the end of the sheet go on in
+    further copies, and lines without a usable template are not written. A date is written as text
+    unless the template's cell has a date format. Merged ranges stay, and a file in which they hide
+    figures has a ``warning`` in the listing.
     """
-    lines = materialize(
-        lines.withColumns(roll_over(layout.capacity, 0)).select(
+    head = F.struct("path", "stamp", F.size("cells").alias("width"))
+    ordered = (
+        lines.join(staged.where("error IS NULL").select("template", "path"), "template")
+        .withColumns(roll_over(layout.capacity, 0))
+        .select(
             continued_name().alias("file_name"),
-            "template",
-            "stamp",
+            F.when(F.col("sheet_row") == 0, head).alias("head"),
             F.col("sheet_row").alias("position"),
             "cells",
         )
+        # Packing is slow for its few bytes, so the partitions must not be merged by their size.
+        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+        .sortWithinPartitions("file_name", "position")
     )
-    copies = first_lines(lines, "file_name", "template")
-    forms = copies.join(unpacked.where("error IS NULL"), "template")
-    as_text = f"kind IN ('date', 'timestamp') AND NOT {has_serial_sql('kind', 'cell_value')}"
-    records = (
-        overlay(forms, lines, ["file_name"], layout)
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "row_no", "col_no")
-        .selectExpr(
-            "file_name",
-            "content",
-            "row_no",
-            "col_no",
-            f"if({as_text}, 'string', kind) AS kind",
-            "nvl(style_no, 0) AS style_no",
-            "number_format",
-            f"if(kind = 'kept', cell_value, {markup_sql('kind', 'cell_value')}) AS markup",
-        )
+    address = f"concat({column_letters_sql('col_no')}, row_no)"
+    records = place_cells(ordered, ["file_name", "head"], layout.anchor).selectExpr(
+        "file_name",
+        "head.path",
+        "head.stamp",
+        "nvl(head.width, 0) AS width",
+        "row_no",
+        "col_no",
+        "kind",
+        "0 AS style_no",
+        "number_format",
+        f"{markup_sql('kind', 'cell_value', address)} AS markup",
+        f"if({has_serial_sql('kind', 'cell_value')}, cell_value, NULL) AS date_text",
     )
-    return write_files(records, folder, partial(_pack, layout), is_wanted=_has_template)
-
-
-def _has_template(first_record: tuple) -> bool:
-    return first_record[1] is not None
+    return write_files(records, folder, partial(_pack, layout))
 
 
-@lru_cache(maxsize=8)
-def _opened(content: bytes, sheet: str) -> Template:
-    return Template(Workbook(content), sheet)
+@lru_cache(maxsize=32)
+def _opened(path: str, sheet: str) -> Template:
+    return Template(Workbook(storage.read_bytes(path)), sheet)
 
 
-def _pack(layout: FormLayout, stream: BinaryIO, records: Iterator[tuple]) -> None:
-    template = _opened(next(records)[1], layout.sheet)
-    template.write(stream, (record[2:] for record in records), parse_address(layout.stamp_cell))
+def _pack(layout: FormLayout, stream: BinaryIO, records: Iterator[tuple]) -> str | None:
+    first = next(records)
+    _, path, stamp, width, *_ = first
+    columns = range(layout.first_col, layout.first_col + width)
+    region = Region(layout.first_row, columns, parse_address(layout.stamp_cell))
+    cells = (record[4:] for record in chain([first], records))
+    if region.stamp[0] < region.first_row or region.stamp[1] not in columns:
+        stamped = PackedCell(*region.stamp, "string", 0, None, text_markup(stamp or ""))
+        cells = heapq.merge([stamped], cells, key=itemgetter(0, 1))
+    hiding = _opened(path, layout.sheet).write(stream, cells, region)
+    return f"merged cells hide figures in {', '.join(hiding)}" if hiding else None

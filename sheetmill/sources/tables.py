@@ -41,6 +41,7 @@ SCHEMAS = {
         " entries array<struct<name: string, value: string>>"
     ),
     "report_scripts": "file_name string, sql_text string",
+    "upkeep_scripts": "file_name string, sql_text string",
     "report_templates": "file_name string, content binary",
     "archived_workbooks": "file_name string, modified_at timestamp_ntz, content binary",
     "form_cells": (

@@ -12,7 +12,7 @@ from sheetmill.functions.weeks import Schedule, stamp_text
 from sheetmill.operators.layout import to_lines
 from sheetmill.sinks.row_changes import adding, merge
 from sheetmill.sinks.stored_table import Batch, StoredTable
-from sheetmill.sinks.templates import fill_templates, plain_form, unpack_templates
+from sheetmill.sinks.templates import fill_templates, plain_form, stage_templates
 from sheetmill.sources.tables import SCHEMAS
 from sheetmill.streaming.feeds import Feed
 
@@ -80,4 +80,4 @@ def _write_workbooks(weeks: DataFrame, output_dir: str) -> None:
         }
     )
     form = plain_form(weeks.sparkSession, template, _FIGURES)
-    fill_templates(lines, unpack_templates(form), output_dir)
+    fill_templates(lines, stage_templates(form), output_dir)

@@ -1,4 +1,4 @@
-"""Taking the cells out of a template's target sheet, and packing new ones back in.
+"""Packing new cells into a copy of a template's target sheet.
 
 Parts are edited as text and never re-serialised, so whatever this module does not know about,
 such as images, frozen panes or print settings, stays as it is.
@@ -7,6 +7,7 @@ such as images, frozen panes or print settings, stays as it is.
 from __future__ import annotations
 
 import codecs
+import heapq
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -30,6 +31,7 @@ from sheetmill.xlsx.styles import Variant, add_variants, read_styles
 
 _CONTENT_TYPES = "[Content_Types].xml"
 _DAYS_FROM_1900_TO_1904 = 1462
+_PLACE = itemgetter(0, 1)
 
 
 def _element(tag: str) -> re.Pattern:
@@ -48,7 +50,7 @@ class PackedCell(NamedTuple):
 
     ``markup`` is what follows the address and the style in the cell's XML. The template's own
     cells are of kind 'kept'. A cell in column 0 stands for its row, and its markup is the row's own
-    attributes, such as the height.
+    attributes, such as the height. A date also has its ``date_text``.
     """
 
     row_no: int
@@ -57,6 +59,15 @@ class PackedCell(NamedTuple):
     style_no: int
     number_format: str | None
     markup: str
+    date_text: str | None = None
+
+
+class Region(NamedTuple):
+    """Where a copy gets its figures: some ``columns`` from ``first_row`` down, and a ``stamp``."""
+
+    first_row: int
+    columns: range
+    stamp: tuple[int, int]
 
 
 def _plain(part: bytes) -> str:
@@ -96,23 +107,6 @@ def _recalculating(workbook_xml: str) -> str:
     return f'{workbook_xml[: last.end()]}<calcPr fullCalcOnLoad="1"/>{workbook_xml[last.end() :]}'
 
 
-def _unmerged(xml: str, rows: set[int], columns: set[int]) -> str:
-    """A sheet's XML without the merged ranges that would hide figures in these rows and columns."""
-
-    def is_clear(cells: str) -> bool:
-        (top, left), (bottom, right) = map(parse_address, cells.split(":"))
-        return columns.isdisjoint(range(left, right + 1)) or rows.isdisjoint(range(top, bottom + 1))
-
-    def remaining(merges: re.Match) -> str:
-        ranges = re.findall(r"[A-Z]+[0-9]+:[A-Z]+[0-9]+", merges["body"] or "")
-        kept = [f'<mergeCell ref="{cells}"/>' for cells in ranges if is_clear(cells)]
-        if len(kept) == len(ranges):
-            return merges[0]
-        return f"<mergeCells>{''.join(kept)}</mergeCells>" if kept else ""
-
-    return _MERGES.sub(remaining, xml)
-
-
 class Template:
     """A workbook to be filled in the sheet ``sheet_name``, else in its active sheet, so renamed."""
 
@@ -128,6 +122,9 @@ class Template:
         self._old_rows = data["body"] or ""
         self._opening = _element("dimension").sub("", sheet[: data.start()]) + "<sheetData>"
         self._closing = "</sheetData>" + sheet[data.end() :]
+        merges = _MERGES.search(self._closing)
+        ranges = re.findall(r"[A-Z]+[0-9]+:[A-Z]+[0-9]+", merges[0] if merges else "")
+        self._merges = {cells: tuple(map(parse_address, cells.split(":"))) for cells in ranges}
 
     def _text(self, part: str) -> str:
         """A part's XML, with the spreadsheet namespace as its default one."""
@@ -144,22 +141,21 @@ class Template:
         """A sheet's XML without the results that its formulas had for the old figures."""
         return _CACHED_RESULT.sub(r"\1", self._text(part))
 
-    def cells(self) -> list[PackedCell]:
-        """The target sheet's cells as they stand.
-
-        Whatever would spoil a copy raises here, where it still concerns only this one template.
-        """
+    def check(self) -> None:
+        """Raise for whatever would spoil a copy, while it still concerns only this template."""
         for sheet in self._book.sheets:
             if sheet != self._target:
                 deque(self._book.rows(sheet), maxlen=0)
         stylesheet = self._parts[self._styles_part]
         add_variants(stylesheet, (Variant(0, DATE_FORMATS["date"], True),))
-        _unmerged(self._closing, set(), set())
-        cells, styles = list(self._kept_cells()), range(len(read_styles(stylesheet)))
+        cells, styles = self._cells, range(len(read_styles(stylesheet)))
         sound = {c[:2] for c in cells if c.col_no <= MAX_COLUMNS and c.style_no in styles}
         if len(sound) < len(cells):
             raise ValueError("a cell is repeated, lies outside the sheet or has an unknown style")
-        return cells
+
+    @cached_property
+    def _cells(self) -> list[PackedCell]:
+        return sorted(self._kept_cells(), key=_PLACE)
 
     def _kept_cells(self) -> Iterator[PackedCell]:
         rows = zip(self._book.rows(self._target), _ROW.finditer(self._old_rows), strict=True)
@@ -209,47 +205,75 @@ class Template:
         kept = {n: book.archive.read(n) for n in book.archive.namelist() if n not in dropped}
         return kept | {name: xml.encode() for name, xml in edited.items()}
 
-    def write(self, stream: BinaryIO, cells: Iterable[PackedCell], stamp: tuple[int, int]) -> None:
-        """Write a copy whose target sheet holds just ``cells``, which come in reading order.
+    def write(self, stream: BinaryIO, cells: Iterable[PackedCell], region: Region) -> list[str]:
+        """Write a copy with ``region`` cleared and ``cells``, in reading order, laid over it.
 
-        The cell whose row and column number are ``stamp`` gets the font of a stamp.
+        New cells take the style of the template's. Returns the merged ranges that hide a figure.
         """
         variants: dict[Variant, int] = {}
+        hiding: set[str] = set()
         stylesheet = self._parts[self._styles_part]
+        overlaid = self._overlaid(self._watched(cells, region, hiding), region)
 
         def members() -> Iterator[writer.Member]:
             yield from (part for part in self._parts.items() if part[0] != self._styles_part)
-            yield self._target.part, self._sheet(cells, stamp, variants)
+            yield self._target.part, self._sheet(overlaid, region.stamp, variants)
             # Only now that the sheet is written is it known which variants it uses.
             yield self._styles_part, add_variants(stylesheet, tuple(variants))
 
         writer.write_archive(stream, members())
+        return sorted(hiding)
+
+    def _watched(
+        self, cells: Iterable[PackedCell], region: Region, hiding: set[str]
+    ) -> Iterator[PackedCell]:
+        """Pass ``cells`` on, noting the merged ranges that cover one but not as their first."""
+        near = [item for item in self._merges.items() if item[1][1][0] >= region.first_row]
+        for cell in cells:
+            for name, ((top, left), (bottom, right)) in near:
+                covered = top <= cell[0] <= bottom and left <= cell[1] <= right
+                if covered and _PLACE(cell) != (top, left) and cell[2] != "blank":
+                    hiding.add(name)
+            yield cell
+
+    def _overlaid(self, cells: Iterable[PackedCell], region: Region) -> Iterator[tuple]:
+        for (row_no, col_no), both in groupby(heapq.merge(self._cells, cells, key=_PLACE), _PLACE):
+            under, *over = both
+            if over:
+                yield *over[-1][:3], under[3], *over[-1][4:]
+            elif under[2] == "kept" and row_no >= region.first_row and col_no in region.columns:
+                yield row_no, col_no, "blank", under[3], None, "/>", None
+            else:
+                yield under
 
     def _sheet(
-        self, cells: Iterable[PackedCell], stamp: tuple[int, int], variants: dict[Variant, int]
+        self, cells: Iterable[tuple], stamp: tuple[int, int], variants: dict[Variant, int]
     ) -> Iterator[str]:
         styles = read_styles(self._parts[self._styles_part])
-        filled_rows, filled_columns = set(), set()
         yield self._opening
         for row_no, row in groupby(cells, itemgetter(0)):
             attributes, pieces = "", []
-            for _, col_no, kind, style_no, number_format, markup in row:
+            for _, col_no, _, style_no, number_format, markup, date_text in row:
                 if col_no == 0:
                     attributes = markup
                     continue
-                if kind in DATE_FORMATS:
-                    number_format = None if styles[style_no].is_date else DATE_FORMATS[kind]
-                    markup = _from_1904(markup) if self._book.counts_from_1904 else markup
+                if date_text and not styles[style_no].is_date:
+                    # In any other format than a date's, the serial would show as a plain number.
+                    markup = text_markup(date_text)
+                elif date_text and self._book.counts_from_1904:
+                    markup = _from_1904(markup)
                 is_stamp = (row_no, col_no) == stamp
-                if kind not in ("kept", "blank") and not is_stamp:
-                    filled_rows.add(row_no)
-                    filled_columns.add(col_no)
                 if is_stamp or number_format not in (None, styles[style_no].number_format):
                     variant = Variant(style_no, number_format, is_stamp)
                     style_no = variants.setdefault(variant, len(styles) + len(variants))
                 pieces.append(f'<c r="{column_letters(col_no)}{row_no}" s="{style_no}"{markup}')
             yield f'<row r="{row_no}"{attributes}>{"".join(pieces)}</row>'
-        yield _unmerged(self._closing, filled_rows, filled_columns)
+        yield self._closing
+
+
+def text_markup(text: str) -> str:
+    """The markup of a cell that holds ``text``."""
+    return f' t="inlineStr"><is><t xml:space="preserve">{escape_text(text)}</t></is></c>'
 
 
 def _is_chart(part: str) -> bool:

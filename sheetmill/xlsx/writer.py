@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import batched, chain
 from typing import BinaryIO
 
 from sheetmill.xlsx.markup import (
@@ -53,21 +53,30 @@ STYLESHEET = (
     "</cellStyles></styleSheet>"
 )
 
+# A member's size is not known in advance, and some programs refuse small files in the ZIP64 form.
+# So only members that go on beyond this many bytes get that form, which has no limit.
+_PLAIN_MEMBER_BYTES = 32 << 20
+
 # A zip member: its name, and either its bytes or the pieces of its XML.
 Member = tuple[str, bytes | Iterable[str]]
 
 
 def write_archive(stream: BinaryIO, members: Iterable[Member]) -> None:
-    """Zip ``members`` into ``stream``, holding only a few pieces of XML at a time."""
+    """Zip ``members`` into ``stream``, holding only a bounded part of each at a time."""
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for name, content in members:
-            with archive.open(name, "w") as member:
-                if isinstance(content, bytes):
-                    member.write(content)
-                    continue
-                pieces = iter(content)
-                while chunk := list(islice(pieces, 1024)):
-                    member.write(encode("".join(chunk)))
+            chunks, head = _chunks(content), bytearray()
+            while len(head) <= _PLAIN_MEMBER_BYTES and (chunk := next(chunks, None)) is not None:
+                head += chunk
+            with archive.open(name, "w", force_zip64=len(head) > _PLAIN_MEMBER_BYTES) as member:
+                for chunk in chain([head], chunks):
+                    member.write(chunk)
+
+
+def _chunks(content: bytes | Iterable[str]) -> Iterator[bytes]:
+    if isinstance(content, bytes):
+        return iter([content])
+    return (encode("".join(pieces)) for pieces in batched(content, 1024))
 
 
 def content_type(part: str, role: str) -> str:

@@ -91,7 +91,7 @@ def write_empty_tables(samples: Path, folder: Path) -> None:
 
 def write_odd_tables(samples: Path, folder: Path) -> None:
     """Write odd business tables, beside the sample scripts, templates and archive."""
-    for name in ("report_scripts", "report_templates", "archived_workbooks"):
+    for name in ("report_scripts", "upkeep_scripts", "report_templates", "archived_workbooks"):
         shutil.copyfile(samples / f"{name}.parquet", folder / f"{name}.parquet")
     for name, rows in _odd_rows(random.Random(7)).items():
         _write(samples, folder, name, rows)

@@ -138,6 +138,12 @@ def file_names(folder: Path | str) -> list[str]:
     return sorted(file.name for file in path.glob("*") if file.is_file())
 
 
+def edition(folder: Path | str, *series: str) -> Path:
+    """The folder of the current edition of a series of files."""
+    path = Path(folder, *series)
+    return path / (path / "CURRENT").read_text()
+
+
 class Seen(NamedTuple):
     """A cell as a spreadsheet program would show it."""
 

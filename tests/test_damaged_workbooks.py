@@ -9,7 +9,7 @@ import re
 import zipfile
 
 from sheetmill.xlsx.reader import UNREADABLE, Workbook
-from sheetmill.xlsx.template import PackedCell, Template
+from sheetmill.xlsx.template import PackedCell, Region, Template
 from tests.support.workbooks import OVERVIEW, make_workbook, sheet_data
 
 CELLS = {"B1": ("stamp", 2), "A4": (46101, 3), "E4": (1.5, 2), "F4": True, "G9": ("=SUM(E4:E8)", 1)}
@@ -56,14 +56,13 @@ def test_a_damaged_template_is_rejected_or_else_gives_a_readable_copy():
     for damage in [damage_bytes, damage_markup, damage_markup] * 1500:
         try:
             template = Template(Workbook(damage(rng)), OVERVIEW)
-            cells = list(template.cells())
+            template.check()
         except UNREADABLE:
             continue
         usable += 1
-        assert len({cell[:2] for cell in cells}) == len(cells)
         figure = PackedCell(5, 5, "number", 0, "#,##0", "><v>7</v></c>")
         stream = io.BytesIO()
-        template.write(stream, sorted([*cells, figure]), (1, 2))
+        template.write(stream, [figure], Region(4, range(5, 6), (1, 2)))
         copy = Workbook(stream.getvalue())
         assert dict(copy.rows(copy.target(OVERVIEW)))[5][0][:3] == (5, "number", "7")
         assert copy.target(OVERVIEW).name == OVERVIEW

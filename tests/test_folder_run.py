@@ -8,15 +8,25 @@ import pytest
 from sheetmill import cli
 from sheetmill.functions.weeks import Schedule
 from sheetmill.operators import ordered
+from sheetmill.operators.layout import FormLayout
 from sheetmill.plans.engines import SparkEngine
 from sheetmill.plans.folder_run import ReportFolder, bundle_scripts
 from sheetmill.plans.scripts import result_table
 from sheetmill.sinks.stored_table import StoredTable
+from sheetmill.xlsx.markup import MAX_ROWS
 from tests.support.compare import assert_rows, settings
-from tests.support.workbooks import OVERVIEW, Inspected, file_names, make_workbook, put_files
+from tests.support.workbooks import (
+    OVERVIEW,
+    Inspected,
+    edition,
+    file_names,
+    make_workbook,
+    put_files,
+)
 
 FORM = make_workbook({OVERVIEW: {"E4": "old", "E5": "old"}})
 DAY = "SELECT '2020-01-01' AS day"
+ONE_LINE = FormLayout(anchor=f"E{MAX_ROWS}")
 
 
 def report_folder(spark, root, scripts, templates, **tables):
@@ -29,6 +39,10 @@ def report_folder(spark, root, scripts, templates, **tables):
     )
 
 
+def published(root, day="2026-03-23"):
+    return edition(root / "out", day)
+
+
 def modified(folder):
     return {path: path.stat().st_mtime_ns for path in folder.glob("*") if path.is_file()}
 
@@ -68,8 +82,8 @@ def test_each_report_gets_its_status_and_a_failure_stops_no_other(spark, tmp_pat
     )
     assert {row.files_written for row in manifest.collect()} == {2}
     assert_rows(reports.manifests.read("2026-03-23"), manifest.collect())
-    assert file_names(tmp_path / "out") == ["clash_20260323.xlsx", "用户统计_20260323.xlsx"]
-    written = Inspected(tmp_path / "out" / "用户统计_20260323.xlsx")
+    assert file_names(published(tmp_path)) == ["clash_20260323.xlsx", "用户统计_20260323.xlsx"]
+    written = Inspected(published(tmp_path) / "用户统计_20260323.xlsx")
     assert written.values() == {"B1": "2026-03-23 00:00:00", "E4": "2026-03-23", "G4": 2}
     assert inputs == modified(tmp_path / "scripts") | modified(tmp_path / "templates")
 
@@ -85,27 +99,48 @@ def test_a_result_may_have_any_types_and_column_names(spark, tmp_path):
     scripts = {"odd.sql": f"SELECT {', '.join(shown)}", "plain.sql": DAY}
     templates = {"odd.xlsx": FORM, "plain.xlsx": FORM}
     report_folder(spark, tmp_path, scripts, templates).run("2026-03-23")
-    _, *values = Inspected(tmp_path / "out" / "odd_20260323.xlsx").values().values()
+    _, *values = Inspected(published(tmp_path) / "odd_20260323.xlsx").values().values()
     assert values == list(shown.values())
     bundle_scripts(spark, str(tmp_path / "scripts"), str(tmp_path), file_name="all.xlsx")
-    bundled = Inspected(tmp_path / "all.xlsx").values("odd")
+    bundled = Inspected(edition(tmp_path, "all") / "all.xlsx").values("odd")
     assert [bundled[f"{letter}2"] for letter in "ABCDE"] == values
 
 
-def test_a_workbook_that_cannot_be_written_stops_no_other(spark, tmp_path):
-    names = ["one", "two", "three"]
-    scripts, templates = {f"{n}.sql": DAY for n in names}, {f"{n}.xlsx": FORM for n in names}
-    (tmp_path / "out" / "two_20260323.xlsx" / "in the way").mkdir(parents=True)
-    manifest = report_folder(spark, tmp_path, scripts, templates).run("2026-03-23")
+def test_a_workbook_that_cannot_be_written_stops_no_other_and_leaves_no_part(spark, tmp_path):
+    scripts = {"one.sql": DAY, "two.sql": "VALUES ('x'), (repeat('x', 40000))", "three.sql": DAY}
+    reports = report_folder(spark, tmp_path, scripts, {f"{n[:-4]}.xlsx": FORM for n in scripts})
+    manifest = replace(reports, layout=ONE_LINE).run("2026-03-23")
     expected = [("one", "written", 2), ("two", "failed", 2), ("three", "written", 2)]
     assert_rows(manifest.select("report", "status", "files_written"), expected)
+    (error,) = manifest.select("error").dropna().first()
+    assert f"two_20260323.part2.xlsx: the text for cell E{MAX_ROWS} has 40000" in error
+    assert file_names(published(tmp_path)) == ["one_20260323.xlsx", "three_20260323.xlsx"]
+
+
+def test_all_parts_are_recorded_and_a_shorter_or_failed_rerun_leaves_none_stale(spark, tmp_path):
+    parts = ["a_20260323.xlsx", "a_20260323.part2.xlsx", "a_20260323.part3.xlsx"]
+    for sql, count in [("SELECT * FROM range(3)", 3), (DAY, 1), ("SELECT oops", 0)]:
+        reports = report_folder(spark, tmp_path, {"a.sql": sql}, {"a.xlsx": FORM})
+        (entry,) = replace(reports, layout=ONE_LINE).run("2026-03-23").collect()
+        assert (entry.files, entry.files_written) == (parts[:count], count)
+        assert file_names(reports.workbook_dir("2026-03-23")) == sorted(parts[:count])
+
+
+def test_a_scripts_settings_and_views_reach_nobody_else(spark, tmp_path):
+    spark.range(1).createOrReplaceTempView("callers")
+    scripts = {"1.sql": "SET spark.sql.ansi.enabled=false", "2.sql": "SELECT 1 / 0 AS n"}
+    manifest = report_folder(spark, tmp_path, scripts, {}, callers=spark.range(5)).run()
+    assert_rows(manifest.select("report", "status"), [("1", "committed"), ("2", "failed")])
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert spark.table("callers").count() == 1
 
 
 def test_a_rerun_replaces_its_own_date_and_no_other(spark, tmp_path):
     reports = report_folder(spark, tmp_path, {"a.sql": "SELECT * FROM source"}, {"a.xlsx": FORM})
     for day, rows in [("2026-03-16", 1), ("2026-03-23", 1), ("2026-03-23", 2), ("2026-03-16", 0)]:
         replace(reports, engine=SparkEngine(spark, {"source": spark.range(5, 5 + rows)})).run(day)
-    assert Inspected(tmp_path / "out" / "a_20260323.xlsx").values()["E5"] == 6
+    assert Inspected(published(tmp_path) / "a_20260323.xlsx").values()["E5"] == 6
+    assert file_names(published(tmp_path, "2026-03-16")) == []
     saved = reports.manifests.read().select("run_date", "status", "row_count")
     assert_rows(saved, [(date(2026, 3, 16), "empty", 0), (date(2026, 3, 23), "written", 2)])
     assert result_table(spark, reports.result_dir(date(2026, 3, 16)), "a").read().count() == 0
@@ -124,7 +159,7 @@ def test_a_large_result_keeps_its_scripts_order(spark, tmp_path, monkeypatch):
     scripts = {"a.sql": "SELECT id FROM range(3000) ORDER BY string(id) DESC"}
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         report_folder(spark, tmp_path, scripts, {"a.xlsx": FORM}).run("2026-03-23")
-    _, *values = Inspected(tmp_path / "out" / "a_20260323.xlsx").values().values()
+    _, *values = Inspected(published(tmp_path) / "a_20260323.xlsx").values().values()
     assert values == sorted(range(3000), key=str, reverse=True)
 
 
@@ -137,17 +172,36 @@ def test_write_scripts_commit_or_roll_back_in_the_order_of_their_names(spark, tm
         "3_break.sql": "UPDATE stock SET id = nullif(id, 8) + 100",
         "4_after.sql": "SELECT * FROM stock WHERE id < 100",
     }
-    manifest = report_folder(spark, tmp_path, scripts, {"add.xlsx": FORM}, stock=stock).run()
+    reports = report_folder(spark, tmp_path, scripts, {"add.xlsx": FORM}, stock=stock)
+    manifest = reports.run("2026-03-23")
     assert_rows(
         manifest.select("status", "row_count", "affected_rows"),
         [
             ("no_template", 3, None),
-            ("empty", 0, 2),
+            ("committed", None, 2),
             ("failed", None, None),
             ("no_template", 5, None),
         ],
     )
-    assert file_names(tmp_path / "out") == []
+    assert file_names(published(tmp_path)) == []
+
+
+@pytest.mark.parametrize("stopping", [SparkEngine.execute, ReportFolder.run])
+def test_a_firing_that_was_cut_short_repeats_no_write(spark, tmp_path, monkeypatch, stopping):
+    stock = StoredTable(spark, tmp_path / "stock")
+    stock.overwrite(spark.range(3))
+    scripts = {"1.sql": "TABLE stock", "2.sql": "INSERT INTO stock VALUES (7)", "3.sql": "TABLE stock"}
+    reports = report_folder(spark, tmp_path, scripts, {}, stock=stock)
+
+    def then_stop(*arguments, **options):
+        stopping(*arguments, **options)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(f"{stopping.__module__}.{stopping.__qualname__}", then_stop)
+        reports.catch_up(Schedule(), "2026-03-23", "2026-03-23")
+    firing = reports.catch_up(Schedule(), "2026-03-23", "2026-03-23")
+    assert_rows(firing.select("report", "row_count"), [("1", 3), ("2", None), ("3", 4)])
 
 
 def test_a_stopped_schedule_makes_up_open_firings_and_repeats_none(spark, tmp_path, monkeypatch):
@@ -156,8 +210,8 @@ def test_a_stopped_schedule_makes_up_open_firings_and_repeats_none(spark, tmp_pa
     assert reports.catch_up(replace(fridays, enabled=False), *period).count() == 0
     assert not (tmp_path / "out").exists()
 
-    def stop_in_second_week(self, run_at, run=ReportFolder.run):
-        manifest = run(self, run_at)
+    def stop_in_second_week(self, run_at, resume, run=ReportFolder.run):
+        manifest = run(self, run_at, resume)
         if run_at.day == 13:
             raise KeyboardInterrupt
         return manifest
@@ -165,7 +219,7 @@ def test_a_stopped_schedule_makes_up_open_firings_and_repeats_none(spark, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(ReportFolder, "run", stop_in_second_week)
         reports.catch_up(fridays, *period)
-    first = tmp_path / "out" / "a_20260306.xlsx"
+    first = published(tmp_path, "2026-03-06") / "a_20260306.xlsx"
     written_at = first.stat().st_mtime_ns
 
     assert_rows(
@@ -184,7 +238,8 @@ def test_a_bundle_runs_scripts_as_written_and_lists_the_skipped(spark, tmp_path)
         contents.selectExpr("report", "sheet", "error IS NOT NULL"),
         [("a", "a", False), ("b", "b", False), ("c", None, True)],
     )
-    book = Inspected(tmp_path / "out" / "report_20260323_090507.xlsx")
+    name = "report_20260323_090507"
+    book = Inspected(published(tmp_path, name) / f"{name}.xlsx")
     assert book.values("a") == {"A1": "day", "B1": "now", "A2": "2020-01-01", "B2": run_at.date()}
     assert book.values("b") == {"A1": "day"}
 
@@ -197,11 +252,12 @@ def test_the_command_line_runs_a_folder_and_signals_failures(spark, sample_dir,
     shared = [f"@{tmp_path / 'desk'}", "--templates", reports.template_dir]
 
     assert cli.main(["run", *shared, "--date", "2026-03-20", "--anchor", "A2"]) == 0
-    assert Inspected(tmp_path / "out" / "branches_20260320.xlsx").values()["A2"] == 96
+    book = Inspected(published(tmp_path, "2026-03-20") / "branches_20260320.xlsx")
+    assert book.values()["A2"] == 96
     put_files(tmp_path / "scripts", {"broken.sql": "SELECT"})
     assert cli.main(["catch-up", *shared, "--since", "2026-03-17", "--until", "2026-03-23"]) == 1
     assert cli.main(["bundle", shared[0], "--date", "2026-03-20"]) == 1
-    assert len(file_names(tmp_path / "out")) == 3
+    assert len(list((tmp_path / "out").rglob("*.xlsx"))) == 3
 
 
 def test_the_command_line_runs_a_job(spark, sample_dir, tmp_path, capsys):
@@ -209,5 +265,6 @@ def test_the_command_line_runs_a_job(spark, sample_dir, tmp_path, capsys):
     assert "transaction_summary_report" in capsys.readouterr().out
     folders = ["--data", sample_dir, "--output", str(tmp_path)]
     assert cli.main(["job", "transaction_summary_report", *folders, "--date", "2026-02-02"]) == 0
-    assert file_names(tmp_path) == ["txn_overview_20260202.xlsx"]
+    written = edition(tmp_path, "transactions", "2026-02-02")
+    assert file_names(written) == ["txn_overview_20260202.xlsx"]
     assert StoredTable(spark, tmp_path / "result").read().count() > 0

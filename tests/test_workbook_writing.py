@@ -1,7 +1,9 @@
 """Filled templates and exports, checked in the XML of the written files."""
 
+import io
 import os
 import re
+import zipfile
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,21 +11,27 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sheetmill import storage
 from sheetmill.functions.cells import cell_ref
 from sheetmill.operators.layout import FormLayout
 from sheetmill.plans import archive, exports, forms, weekly_reports
+from sheetmill.sinks import sheets as sheet_sink
 from sheetmill.sinks.editions import current_edition, new_edition
 from sheetmill.sinks.packing import write_files
-from sheetmill.sinks.sheets import export_bundle, export_table
+from sheetmill.sinks.sheets import across_parts, export_bundle, export_table
 from sheetmill.sinks.templates import publish_report, template_or_blank
-from sheetmill.xlsx.markup import MAX_COLUMNS, MAX_ROWS, column_letters
+from sheetmill.sources.workbooks import cells_of, read_rows
+from sheetmill.xlsx import writer
+from sheetmill.xlsx.markup import MAX_COLUMNS, MAX_ROWS, MAX_TEXT, column_letters
 from tests.support import expected_archive
+from tests.support.compare import assert_rows, executed_plans
 from tests.support.odd_tables import TEXTS
 from tests.support.workbooks import (
     MAIN,
     OVERVIEW,
     STYLES,
     Inspected,
+    edition,
     file_names,
     files_table,
     make_workbook,
@@ -86,13 +94,33 @@ def test_the_design_survives_and_formulas_are_recalculated(spark, tmp_path):
     assert not any(b"calcChain" in part or b"</f><v>" in part for part in book.parts.values())
 
 
-@pytest.mark.parametrize("clear", [[], ["B1:F1", "A4:D5", "E6:H6"]])
-def test_only_merged_ranges_that_would_hide_figures_are_undone(spark, tmp_path, clear):
-    merges = "".join(f'<mergeCell ref="{cells}"/>' for cells in [*clear, "H5:J5"])
+def test_merged_ranges_stay_and_those_that_hide_figures_are_reported(spark, tmp_path):
+    ranges = ["B1:F1", "A4:D5", "E4:F4", "F5:G5", "H5:J5", "E6:H6"]
+    merges = "".join(f'<mergeCell ref="{cells}"/>' for cells in ranges)
     template = make_workbook({OVERVIEW: f"<sheetData/><mergeCells>{merges}</mergeCells>"})
-    (book,) = fill(spark, tmp_path, template).values()
-    assert re.findall('mergeCell ref="([^"]+)"', book.xml[OVERVIEW]) == clear
-    assert ("mergeCells" in book.xml[OVERVIEW]) == bool(clear)
+    templates = files_table(spark, {"t.xlsx": template})
+    files = publish_report(regions(spark), templates, "t.xlsx", tmp_path, ["region"])
+    (file,) = files.listing.collect()
+    assert merges in Inspected(tmp_path / file.file_name).xml[OVERVIEW]
+    assert file.warning == "merged cells hide figures in E4:F4"
+
+
+def test_a_template_is_not_shuffled_and_the_figures_are_shuffled_once(spark, tmp_path):
+    def shuffled_bytes():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+        return {f: f.stat().st_size for folder in folders for f in folder.glob("*/shuffle_*.data")}
+
+    image = os.urandom(500_000)
+    notes = {f"A{row}": os.urandom(50).hex() for row in range(1, 500)}
+    template = make_workbook({OVERVIEW: notes}, extra={"xl/media/logo.png": image})
+    templates, figures = files_table(spark, {"t.xlsx": template}), spark.range(40).selectExpr("id", "1 n")
+    before = shuffled_bytes()
+    with executed_plans(spark) as plans:
+        publish_report(figures, templates, "t.xlsx", tmp_path, ["n"], "2026-03-23", split_by=["id"])
+    assert 0 < sum(n for file, n in shuffled_bytes().items() if file not in before) < len(image) / 5
+    assert plans[-1].count("Exchange hashpartitioning(file_name") == 1
+    assert Inspected(tmp_path / "t_39_20260323.xlsx").parts["xl/media/logo.png"] == image
 
 
 def test_the_active_sheet_is_renamed_and_formulas_follow_it(spark, tmp_path):
@@ -151,13 +179,13 @@ def test_a_formula_outlives_the_cleared_cell_that_held_its_text(spark, tmp_path,
     assert book.values()["I9"] == "=SUM(I4:I8)" and "H9" not in book.values()
 
 
-def test_dates_keep_a_templates_date_format_and_calendar(spark, tmp_path):
+def test_dates_keep_a_templates_formats_and_calendar(spark, tmp_path):
     days = spark.sql("SELECT DATE '2026-03-20' a, DATE '2026-03-20' b, DATE '1850-01-01' c")
-    sheets = {OVERVIEW: {"E4": (None, 3)}}
+    sheets = {OVERVIEW: {"E4": (None, 3), "F4": (1, 2)}}
     (book,) = fill(spark, tmp_path, make_workbook(sheets), days).values()
     assert [book.sheets[OVERVIEW][at][1:3] for at in ("E4", "F4", "G4")] == [
         (date(2026, 3, 20), "d/m/yyyy"),
-        (date(2026, 3, 20), "yyyy-mm-dd"),
+        ("2026-03-20", "0.0"),
         ("1850-01-01", "General"),
     ]
     from_1904 = make_workbook(sheets, settings='<workbookPr date1904="1"/>')
@@ -179,7 +207,7 @@ def test_no_rows_or_no_usable_template_give_no_file(spark, tmp_path):
     assert fill(spark, tmp_path, template, regions(spark).limit(0)) == {}
     assert fill(spark, tmp_path, template[:200]) == {}
     stand_in = template_or_blank(files_table(spark, {"t.xlsx": template[:200]}), "t.xlsx").first()
-    (book,) = fill(spark, tmp_path, stand_in.content).values()
+    (book,) = fill(spark, tmp_path, storage.read_bytes(stand_in.path)).values()
     assert book.values()["E4"] == "East"
 
 
@@ -228,6 +256,32 @@ def test_any_text_is_stored_as_the_same_text(spark, tmp_path):
     assert book.values('a&"b"') == expected and "<f>" not in book.xml['a&"b"']
 
 
+def test_text_that_no_cell_can_hold_is_an_error(spark, tmp_path):
+    texts = spark.range(2).selectExpr("id", f"repeat('x', {MAX_TEXT} + int(id)) AS text")
+    export_table(texts.where("id = 0"), tmp_path, "fits", ["id"])
+    assert len(Inspected(tmp_path / "fits.xlsx").values("数据")["B2"]) == MAX_TEXT
+    with pytest.raises(Exception, match="long.xlsx: the text for cell B3 has 32768"):
+        export_table(texts, tmp_path, "long", ["id"])
+    assert file_names(tmp_path) == ["fits.xlsx"]
+
+
+def test_a_sheet_may_outgrow_the_plain_zip_format(monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 40 << 20)
+    stream = io.BytesIO()
+    writer.write_archive(stream, [("small", ["x"]), ("large", ["x" * 1000] * 50_000)])
+    archive = zipfile.ZipFile(stream)
+    assert len(archive.read("large")) == 50_000_000
+    assert archive.getinfo("small").extract_version < zipfile.ZIP64_VERSION
+
+
+def test_rows_read_back_are_numbered_across_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sheet_sink, "ROWS_PER_FILE", 2)
+    files = export_table(spark.range(5), tmp_path, "ids", ["id"])
+    cells = cells_of(across_parts(read_rows(files.load()))).select("row_no", "number_value")
+    assert files.count == 3
+    assert_rows(cells, [(1, None), *[(n + 2, float(n)) for n in range(5)]])
+
+
 @pytest.mark.parametrize(("count", "widths"), [(2, [7, 50, 6, 3]), (0, [6, 6, 6, 3])])
 def test_a_styled_sheet_has_a_header_borders_and_fitted_columns(spark, tmp_path, count, widths):
     rows = [("Bob", "x" * 100, 1, 1), ("Alice", "", 1, None)][:count]
@@ -263,11 +317,11 @@ def test_a_bundle_has_a_sheet_for_every_table_even_an_empty_one(spark, tmp_path)
 
 def test_a_shorter_or_broken_rerun_leaves_no_stale_numbered_files(spark, sample_dir, tmp_path):
     assert exports.detail_export_rollover(spark, sample_dir, 300, str(tmp_path)).count() == 2000
-    assert len(file_names(current_edition(spark, tmp_path))) == 7
+    assert len(file_names(current_edition(spark, tmp_path, "details"))) == 7
     exports.detail_export_rollover(spark, sample_dir, 1000, str(tmp_path))
-    with pytest.raises(ZeroDivisionError), new_edition(spark, tmp_path):
+    with pytest.raises(ZeroDivisionError), new_edition(spark, tmp_path, "details"):
         raise ZeroDivisionError
-    assert file_names(current_edition(spark, tmp_path)) == ["detail_1.xlsx", "detail_2.xlsx"]
+    assert file_names(edition(tmp_path, "details")) == ["detail_1.xlsx", "detail_2.xlsx"]
     with pytest.raises(ValueError):
         exports.detail_export_rollover(spark, sample_dir, MAX_ROWS, str(tmp_path))
 
@@ -275,9 +329,10 @@ def test_a_shorter_or_broken_rerun_leaves_no_stale_numbered_files(spark, sample_
 def test_every_branch_gets_its_workbook_even_without_any_group(spark, data_dir, tmp_path):
     exports.multi_sheet_export(spark, data_dir, output_dir=str(tmp_path))
     branches = spark.read.parquet(f"{data_dir}/txns.parquet").select("branch_id").dropna()
-    assert set(file_names(tmp_path)) == {f"branch_{b}.xlsx" for (b,) in branches.collect()}
-    for name in file_names(tmp_path):
-        book = Inspected(tmp_path / name)
+    folder = edition(tmp_path, "branches")
+    assert set(file_names(folder)) == {f"branch_{b}.xlsx" for (b,) in branches.collect()}
+    for name in file_names(folder):
+        book = Inspected(folder / name)
         assert [book.values(sheet)["A1"] for sheet in book.sheets] == ["label"] * 3
 
 
@@ -299,10 +354,11 @@ def test_column_letters_reach_the_last_column(spark, sample_dir):
 def test_a_weekly_report_fills_its_template(spark, data_root, tmp_path, job, stem, formats):
     folder = str(data_root / "sf0.01")
     job(spark, folder, "2026-03-16", str(tmp_path))
-    earlier = (tmp_path / f"{stem}_20260316.xlsx").stat().st_mtime_ns
+    (series,) = tmp_path.iterdir()
+    earlier = (edition(series, "2026-03-16") / f"{stem}_20260316.xlsx").stat().st_mtime_ns
     rows = job(spark, folder, "2026-03-23", str(tmp_path)).orderBy("sheet_row").collect()
-    assert (tmp_path / f"{stem}_20260316.xlsx").stat().st_mtime_ns == earlier
-    book = Inspected(tmp_path / f"{stem}_20260323.xlsx")
+    assert (edition(series, "2026-03-16") / f"{stem}_20260316.xlsx").stat().st_mtime_ns == earlier
+    book = Inspected(edition(series, "2026-03-23") / f"{stem}_20260323.xlsx")
     for sheet_row, region, *figures in rows:
         shown = [book.values().get(f"{letter}{sheet_row}") for letter in "EFGHIJ"]
         assert shown[: len(figures) + 1] == [region, *[f and float(f) for f in figures]]
@@ -315,35 +371,44 @@ def test_a_backfilled_week_equals_its_single_run(spark, sample_dir, tmp_path):
     weekly_reports.transaction_summary_report(spark, sample_dir, "2026-03-16", single)
     period = "2026-03-10", "2026-03-23"
     weekly_reports.transaction_summary_backfill(spark, sample_dir, *period, series)
+    single = edition(single, "transactions", "2026-03-16")
+    series = edition(series, "transactions", "2026-03-16_2026-03-23")
     first, _ = file_names(series)
-    assert Inspected(Path(series, first)).sheets == Inspected(Path(single, first)).sheets
+    assert Inspected(series / first).sheets == Inspected(single / first).sheets
 
 
 def test_the_merchant_run_writes_just_what_its_manifest_says(spark, data_dir, tmp_path):
     manifest = weekly_reports.merchant_report_run(spark, data_dir, output_dir=str(tmp_path))
     written = dict(manifest.select("output", "row_count").dropna().collect())
-    assert file_names(tmp_path) == sorted(written)
+    folder = edition(tmp_path, "merchants", "2026-03-23")
+    assert file_names(folder) == sorted(written)
     for name, row_count in written.items():
-        ids = [at for at in Inspected(tmp_path / name).values() if at[0] == "F" and at != "F3"]
+        ids = [at for at in Inspected(folder / name).values() if at[0] == "F" and at != "F3"]
         assert ids == [f"F{4 + line}" for line in range(row_count)]
 
 
 def test_statements_keep_the_rest_of_their_template(spark, sample_dir, tmp_path):
     lines = weekly_reports.merchant_statement_workbooks(spark, sample_dir, output_dir=str(tmp_path))
-    assert file_names(tmp_path) == sorted({row.file_name for row in lines.collect()})
+    folder = edition(tmp_path, "statements", "2026-03-30")
+    assert file_names(folder) == sorted({row.file_name for row in lines.collect()})
     template = expected_archive.open_all(sample_dir, "report_templates")["statement.xlsx"]
-    for name in file_names(tmp_path):
-        assert_kept_outside_the_region(template, Inspected(tmp_path / name), "EFG")
+    for name in file_names(folder):
+        assert_kept_outside_the_region(template, Inspected(folder / name), "EFG")
 
 
 def test_refilled_archive_workbooks_keep_their_design(spark, data_dir, tmp_path):
     result = archive.template_features_kept(spark, data_dir, output_dir=str(tmp_path)).collect()
     originals = expected_archive.listed(expected_archive.open_all(data_dir))
     readable = sorted(name for name, book in originals.items() if book)
-    assert sorted(row.file_name for row in result) == file_names(tmp_path) == readable
-    assert all(row.features_kept and row.merged_ranges and row.panes for row in result)
+    statuses = {name: "written" if book else "unreadable" for name, book in originals.items()}
+    assert sorted((row.file_name, row.status) for row in result) == sorted(statuses.items())
+    folder = edition(tmp_path, "refilled")
+    assert file_names(folder) == readable
+    for row in result:
+        kept = row.features_kept and row.merged_ranges and row.panes
+        assert kept if row.status == "written" else row.problem
     for name in readable:
-        assert_kept_outside_the_region(originals[name], Inspected(Path(tmp_path, name)), "EFGH")
+        assert_kept_outside_the_region(originals[name], Inspected(folder / name), "EFGH")
 
 
 def assert_kept_outside_the_region(template, copy, letters):
