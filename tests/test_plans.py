@@ -27,6 +27,7 @@ TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.files.maxPartitionBytes": "1m",
 }
 
 
