@@ -13,25 +13,30 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import column
 from sheetmill.llm.arrays import lists, matrix, ranges, runs
 from sheetmill.llm.staging import shuffle_partitions, stage, stage_measured
 from sheetmill.llm.tasks import batch_function
+from sheetmill.operators.joins import attach_summary
 
 MAX_CENTROIDS = 512
 
 _ROWS_PER_CELL = 32
 _LLOYD_STEPS = 12
 _QUERIES_AT_ONCE = 128
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.int32(), "score": pa.float64()})
+_TASK = "shard", "block"
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.int32(), "score": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -70,8 +75,10 @@ class Codebooks:
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells, nearest first. A pair joins the heap only when a nearer one has left it."""
         first, second = np.split(query, [self.first.shape[1]])
-        rows = sorted(zip((-self.first @ first).tolist(), range(len(self.first)), strict=True))
-        columns = sorted(zip((-self.second @ second).tolist(), range(len(self.second)), strict=True))
+        rows, columns = (
+            sorted(zip((-book @ half).tolist(), range(len(book)), strict=True))
+            for book, half in ((self.first, first), (self.second, second))
+        )
         heap = [(rows[0][0] + columns[0][0], 0, 0)]
         while heap:
             _, row, across = heappop(heap)
@@ -90,9 +97,14 @@ class Directory:
     starts: np.ndarray
     shard_rows: int
 
+    @cached_property
+    def sizes(self) -> list[int]:
+        """The number of entries in each cell."""
+        return np.diff(self.starts).tolist()
+
     def depths(self, query: np.ndarray, limit: float = 1.0) -> dict[int, float]:
         """The cells that a query visits, each with the share of all rows that it visits before."""
-        sizes, total = np.diff(self.starts).tolist(), int(self.starts[-1])
+        sizes, total = self.sizes, int(self.starts[-1])
         visited, rows = {}, 0
         for cell in self.codebooks.traverse(query):
             if rows > limit * total:
@@ -125,42 +137,45 @@ class MultiIndex:
     directory: Directory
 
     def search(
-        self, queries: DataFrame, k: int, depth: float, block_queries: int = 4096
+        self, queries: DataFrame, k: int, depth: float, block_queries: int = 16_384
     ) -> DataFrame:
         """The ``k`` best entries in the nearest cells that hold the share ``depth`` of all rows.
 
         ``queries`` come from :func:`usable_vectors`. The result has ``query_id``, ``rank`` from 1,
-        ``vec_id``, ``score`` and ``cell``. Scores are exact, ties go to the smaller id, and no query
-        finds its own id. A depth of 1 is a search by brute force.
+        ``vec_id``, ``score`` and ``cell``. Scores are exact, ties go to the smaller id, and no
+        query finds its own id. A depth of 1 is a search by brute force. A shard is copied once for
+        every ``block_queries`` that ask it.
         """
         directory, width = self.directory, self.directory.codebooks.width
         depth = max(depth, k / max(directory.starts[-1], 1)) * (1 + 1e-12)
-        blocks = F.lit(queries.count() // block_queries + 1)
         route = batch_function(
             queries,
             directory,
             lambda own, vectors: own.routes(vectors, depth),
             "array<struct<shard: long, cells: array<int>>>",
         )
-        asking = _with_width(queries, width).select(
-            F.col("vec_id").alias("query_id"),
-            F.col("vector").alias("query"),
-            F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block"),
-            route("vector").alias("routes"),
-        )
-        asking = asking.select("query_id", "query", "block", F.inline("routes"))
-        offered = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        partitions, keys = shuffle_partitions(queries), ["shard", "block"]
-        asking, offered = (df.repartition(partitions, *keys).groupBy(*keys) for df in (asking, offered))
+        routed = _with_width(queries, width).withColumn("routes", route("vector"))
+        asking = stage(routed.selectExpr("vec_id AS query_id", "vector AS query", "inline(routes)"))
+        demand = asking.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+
+        def in_blocks(rows: DataFrame, block: str) -> GroupedData:
+            rows = attach_summary(rows, demand, ["shard"]).withColumn("block", F.expr(block))
+            return rows.drop("blocks").repartition(shuffle_partitions(rows), *_TASK).groupBy(*_TASK)
+
+        asking = in_blocks(asking, "pmod(xxhash64(query_id), blocks)")
+        offered = in_blocks(self.entries, "explode(sequence(0L, blocks - 1))")
         found = asking.cogroup(offered).applyInArrow(
             lambda block, shard: _rerank(block, shard, k, width),
             "query_id long, vec_id long, cell int, score double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell")
         return ranked.where(F.col("rank") <= k)
 
-    def depth_for_recall(self, queries: DataFrame, k: int, recall: float, trials: int = 200) -> float:
+    def depth_for_recall(
+        self, queries: DataFrame, k: int, recall: float, trials: int = 200
+    ) -> float:
         """The least depth at which up to ``trials`` of the queries reach the given recall.
 
         Their true neighbours are found by brute force over all rows.
@@ -184,7 +199,8 @@ def usable_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
     values = F.col("vector")
     finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return (
-        df.select(column(vec_id).cast("long").alias("vec_id"), column(vector).cast("array<double>").alias("vector"))
+        df.select(column(vec_id).cast("long"), column(vector).cast("array<double>"))
+        .toDF("vec_id", "vector")
         .where(F.col("vec_id").isNotNull() & finite & F.exists(values, lambda value: value != 0))
         .groupBy("vec_id")
         .agg(F.min(values).alias("vector"))
@@ -213,7 +229,8 @@ def build_index(
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     directory = Directory(codebooks, np.append(0, np.cumsum(sizes)), shard_values // width + 1)
 
-    extents = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": directory.starts[:-1], "size": sizes})
+    cells = np.arange(len(sizes), dtype=np.int32)
+    extents = pa.table({"cell": cells, "start": directory.starts[:-1], "size": sizes})
     place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
     placed = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(extents)), "cell")
     shard = F.floor(place / directory.shard_rows).alias("shard")
@@ -231,9 +248,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    The search goes as deep as a comparison with brute force shows ``target_recall`` to need. A query
-    gets all other rows if there are fewer than ``k``, and empty tables give no rows. Other columns
-    are ignored. See :func:`usable_vectors` for odd rows and :meth:`MultiIndex.search` for ties.
+    The search goes as deep as a comparison with brute force shows ``target_recall`` to need. A
+    query gets all other rows if there are fewer than ``k``, and empty tables give no rows. Other
+    columns are ignored. Ties go to the smaller id; see :func:`usable_vectors` for odd rows.
     """
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("k is at least 1, and the recall lies in (0, 1]")
@@ -258,14 +275,14 @@ def _rerank(queries: pa.Table, shard: pa.Table, k: int, width: int) -> pa.Table:
     """Each query's ``k`` best entries among the cells that it visits in one shard."""
     found = []
     if len(queries) and len(shard):
-        shard = _without_surplus_copies(shard.sort_by([("cell", "ascending"), ("vec_id", "ascending")]), k + 1, width)
+        shard = _without_surplus_copies(shard, k + 1, width)
         ids, cells = shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
         entries = matrix(shard["vector"], width)
         rounding = 4 * width * np.finfo(float).eps * np.abs(entries).max(axis=0)
         for block in queries.to_batches(_QUERIES_AT_ONCE):
-            vectors = matrix(block["query"], width)
+            askers, vectors = block["query_id"].to_numpy(), matrix(block["query"], width)
             scores = _visited_scores(vectors, block["cells"], entries, cells)
-            for own, query, rough in zip(block["query_id"].to_numpy(), vectors, scores, strict=True):
+            for own, query, rough in zip(askers, vectors, scores, strict=True):
                 seen = np.flatnonzero(~np.isnan(rough) & (ids != own))
                 if len(seen) > k:
                     bar = np.partition(rough[seen], -k)[-k] - np.abs(query) @ rounding
@@ -273,13 +290,15 @@ def _rerank(queries: pa.Table, shard: pa.Table, k: int, width: int) -> pa.Table:
                 # Summing in the order of the components makes equal vectors tie exactly.
                 exact = (entries[seen] * query).cumsum(axis=1)[:, -1]
                 best = np.lexsort((ids[seen], -exact))[:k]
-                found.append((np.full(len(best), own), ids[seen[best]], cells[seen[best]], exact[best]))
+                rows = seen[best]
+                found.append((np.full(len(best), own), ids[rows], cells[rows], exact[best]))
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
 
 
 def _without_surplus_copies(shard: pa.Table, most: int, width: int) -> pa.Table:
-    """Keep the first ``most`` rows of each vector; the later ones would lose every tie."""
+    """Sort by cell, keeping the ``most`` least ids of each vector; the others lose all ties."""
+    shard = shard.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
     whole_rows = np.ascontiguousarray(matrix(shard["vector"], width)).view(f"V{8 * width}").ravel()
     order = np.argsort(whole_rows, kind="stable")
     starts, copies = runs(whole_rows[order])
