@@ -56,7 +56,7 @@ def with_facts(
     names = {key: spare_name(docs, f"key_{key}") for key in keys}
     match = spare_name(docs, "match")
     keyed = docs.withColumns({names[key]: value for key, value in keys.items()})
-    packed = facts.select(*[F.col(key).alias(names[key]) for key in keys], F.struct("*").alias(match))
+    packed = facts.select(*keys, F.struct("*")).toDF(*names.values(), match)
     joined = keyed.join(packed.hint("rebalance"), list(names.values()), "left")
     return joined.withColumns(derive(F.col(match))).drop(match, *names.values())
 

@@ -29,8 +29,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("least"))
-    return degrees.where("n > 1 AND least < node").count() == 0
+    tangled = F.expr("count(*) > 1 AND min(root) < node AS tangled")
+    return _both_ways(edges).groupBy("node").agg(tangled).where("tangled").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

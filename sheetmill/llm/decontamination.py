@@ -34,16 +34,16 @@ def find_leaks(
     """Add ``leaks``: the ``item_id`` and ``edits`` of each item that the whole text holds.
 
     A text holds an item if, with case and ASCII punctuation set aside, some part of it is within
-    ``edit_share`` of the item's length in byte edits. Each match is verified exactly. Copies without
-    edits that begin at a word are always found, and those with the most edits allowed with a
-    probability of ``target_recall``; see :mod:`edit_search`.
+    ``edit_share`` of the item's length in byte edits. Each match is verified exactly. Copies
+    without edits that begin at a word are always found, and those with the most edits allowed with
+    a probability of ``target_recall``; see :mod:`edit_search`.
 
     The index of up to ``index_bytes`` of items is broadcast, and the corpus is not shuffled. A
     larger benchmark is searched in parts of that size, with one pass over the corpus for each.
 
     A null or empty text has no leaks, and an item without letters or digits is found nowhere.
-    Repeated items count once per id, be it null. Repeated rows each get their result. A column named
-    ``leaks`` is replaced, and all others stay.
+    Repeated items count once per id, be it null. Repeated rows each get their result. A column
+    named ``leaks`` is replaced, and all others stay.
     """
     if not (0 <= edit_share < 0.5 and 0 < target_recall < 1):
         raise ValueError("the share of edits lies in [0, 0.5), and the recall in (0, 1)")

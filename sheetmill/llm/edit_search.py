@@ -99,7 +99,7 @@ class _Table:
         self._entries: dict[int, list[tuple[int, int]]] = defaultdict(list)
         places, signatures = entries.copy(), np.zeros(len(entries), np.uint64)
         for leg in self._legs:
-            longer = self._walk(items.data, places, signatures, leg)
+            longer = _walk(items.data, places, signatures, leg)
             inside = items.data[places] != _END
             self._enter(signatures[~inside], *items.locate(entries[~inside]))
             self._flags[signatures[inside] >> self._shift] |= _GOES_ON
@@ -112,11 +112,10 @@ class _Table:
             starts = texts.starts[at : at + _WINDOWS_AT_ONCE]
             places, signatures = starts.copy(), np.zeros(len(starts), np.uint64)
             for leg in self._legs:
-                signatures = self._walk(texts.data, places, signatures, leg)
+                signatures = _walk(texts.data, places, signatures, leg)
                 flags = self._flags.take((signatures >> self._shift).view(np.int64))
                 done = np.flatnonzero(flags >= _ENDS)
-                hits = (values.tolist() for values in (signatures[done], *texts.locate(starts[done])))
-                for signature, text, offset in zip(*hits, strict=True):
+                for signature, text, offset in _rows(signatures[done], *texts.locate(starts[done])):
                     for item, skipped in self._entries.get(signature, ()):
                         yield text, item, offset - skipped
                 going = np.flatnonzero((flags & _GOES_ON).view(bool))
@@ -124,16 +123,9 @@ class _Table:
                     break
                 starts, places, signatures = starts[going], places[going], signatures[going]
 
-    @staticmethod
-    def _walk(data: np.ndarray, places: np.ndarray, signatures: np.ndarray, leg: np.ndarray) -> np.ndarray:
-        """Move ``places`` on to the next sampled step, and add the bytes there to the signatures."""
-        for moves in leg:
-            places += np.frombuffer(data.take(places).tobytes().translate(moves), np.uint8)
-        return (signatures + data.take(places)) * GOLDEN
-
     def _enter(self, signatures: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> None:
         self._flags[signatures >> self._shift] |= _ENDS
-        for signature, *entry in zip(signatures.tolist(), items.tolist(), offsets.tolist(), strict=True):
+        for signature, *entry in _rows(signatures, items, offsets):
             self._entries[signature].append(tuple(entry))
 
 
@@ -169,7 +161,8 @@ class EditIndex:
             normalized = [normalize(text) for text in portion.to_pylist()]
             strings = _Strings(normalized)
             found: list[dict[int, int]] = [{} for _ in normalized]
-            for text, number, start in {c for table in self.tables for c in table.candidates(strings)}:
+            candidates = {hit for table in self.tables for hit in table.candidates(strings)}
+            for text, number, start in candidates:
                 item, allowed = self._items[number], self._allowed[number]
                 if best := found[text].get(number, allowed + 1):
                     window = normalized[text][max(start - allowed, 0) : start + len(item) + allowed]
@@ -178,6 +171,19 @@ class EditIndex:
             yield from found
 
 
+def _walk(
+    data: np.ndarray, places: np.ndarray, signatures: np.ndarray, leg: np.ndarray
+) -> np.ndarray:
+    """Move ``places`` on to the next sampled step, and add the bytes there to the signatures."""
+    for moves in leg:
+        places += np.frombuffer(data.take(places).tobytes().translate(moves), np.uint8)
+    return (signatures + data.take(places)) * GOLDEN
+
+
+def _rows(*columns: np.ndarray) -> Iterator[tuple]:
+    return zip(*(values.tolist() for values in columns), strict=True)
+
+
 def _edited(item: bytes, edits: int, draw: random.Random) -> bytes:
     """The item after random insertions, deletions and replacements."""
     copy = bytearray(item)

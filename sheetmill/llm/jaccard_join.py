@@ -109,11 +109,12 @@ def _versions(texts: DataFrame, similarity: Fraction, words: int) -> DataFrame:
         bucket_count(texts, (totals["bytes"] or 0) // _BYTES_PER_WORD),
     )
     sent = texts.select("key", "text").mapInArrow(partial(_post, postings, words), parcels.SCHEMA)
+    counted = postings.deliver(sent).applyInArrow(
+        lambda bucket: _count_unique(postings, bucket), "key binary, size long, unique long"
+    )
     shared = F.col("size") - F.col("unique")
     loners = stage(
-        postings.deliver(sent)
-        .applyInArrow(lambda bucket: _count_unique(postings, bucket), "key binary, size long, unique long")
-        .groupBy("key", "size")
+        counted.groupBy("key", "size")
         .agg(F.sum("unique").alias("unique"))
         .where(shared * similarity.denominator < F.col("size") * similarity.numerator)
         .select("key", F.col("key").alias("set"), "size")
@@ -131,7 +132,9 @@ def _versions(texts: DataFrame, similarity: Fraction, words: int) -> DataFrame:
     return others.unionByName(loners, allowMissingColumns=True).join(catalogue, "key")
 
 
-def _post(postings: Parcels, words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _post(
+    postings: Parcels, words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send each shingle's holders to its bucket. Two per batch prove it shared, so no more go."""
     for batch in batches:
         keys, rows = np.unique(np.array(batch["key"].to_pylist(), "V16"), return_index=True)
@@ -162,7 +165,8 @@ def _count_unique(postings: Parcels, bucket: pa.Table) -> pa.Table:
     keys = records["key"][unique]
     starts, counts = runs(*keys.view("<u8").reshape(-1, 2).T)
     sizes = records["size"][unique][starts].astype(np.int64)
-    return pa.table({"key": pa.array(keys[starts].tolist(), pa.binary()), "size": sizes, "unique": counts})
+    holders = pa.array(keys[starts].tolist(), pa.binary())
+    return pa.table({"key": holders, "size": sizes, "unique": counts})
 
 
 def _describe(words: int, texts: pa.Array) -> pa.Array:
@@ -229,7 +233,8 @@ def _links(records: DataFrame, similarity: Fraction, tile_nodes: int) -> DataFra
 
         def tile(number: Column) -> Column:
             row, across = (own | {along: number}).values()
-            return F.struct(row.alias("row"), across.alias("column"), F.lit(indexed).alias("indexed"))
+            role = F.lit(indexed).alias("indexed")
+            return F.struct(row.alias("row"), across.alias("column"), role)
 
         return F.transform(F.sequence(F.lit(0), F.col(along) - 1), tile)
 
@@ -244,7 +249,9 @@ def _links(records: DataFrame, similarity: Fraction, tile_nodes: int) -> DataFra
     )
 
 
-def _search_tiles(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(
+    similarity: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     tiles = groupby((record for batch in batches for record in _unbatch(batch)), lambda r: r.tile)
     found = (row for _, records in tiles for row in _search_tile(list(records), similarity))
     for rows in batched(found, 10_000):

@@ -76,8 +76,8 @@ def _windows(lines: Column, size: int) -> Column:
         return (start + size <= F.size(lines)) & has_content
 
     def hashed(start: Column) -> Column:
-        high, low = (F.xxhash64(F.lit(half), *members(start)).alias(half) for half in ("high", "low"))
-        return F.struct(start.alias("start"), high, low)
+        halves = (F.xxhash64(F.lit(half), *members(start)).alias(half) for half in ("high", "low"))
+        return F.struct(start.alias("start"), *halves)
 
     return F.transform(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), counts), hashed)
 

@@ -87,7 +87,7 @@ class Parcels:
             pa.compress(rows.take(order[start:end], axis=0).T.copy(), "zstd", asbytes=True)
             for start, end in zip(starts, starts + sizes, strict=True)
         ]
-        return pa.table([address[order[starts]].astype(np.int64), sizes, contents], schema=_ARROW_SCHEMA)
+        return pa.table([address[order[starts]], sizes, contents], schema=_ARROW_SCHEMA)
 
     def _forward(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,4 @@
-"""A minimal perfect hash table, by hash and displace (Belazzougui, Botelho, Dietzfelbinger 2009)."""
+"""A minimal perfect hash table, by hash and displace (Belazzougui and others 2009)."""
 
 from __future__ import annotations
 

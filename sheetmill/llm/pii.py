@@ -38,7 +38,8 @@ def weak_annotations(
         .limit(corpus_lines)
     )
     by_rules = row_function(docs, None, lambda _, line: rule_spans(line), SPANS)
-    invented = small_table(docs.sparkSession, made_up_examples(made_up), f"text string, spans {SPANS}")
+    schema = f"text string, spans {SPANS}"
+    invented = small_table(docs.sparkSession, made_up_examples(made_up), schema)
     return lines.withColumn("spans", by_rules("text")).unionByName(invented)
 
 
@@ -52,9 +53,10 @@ def fit_detector(annotated: DataFrame, max_examples: int = 20_000) -> SemiCrf:
     usable = annotated.select("text", "spans").where(F.length("text") <= MAX_EXAMPLE_CHARACTERS)
     examples = []
     for text, spans in usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect():
+        marked = [Span(span.kind, span.start, span.end) for span in spans or ()]
         for chain in chains(text):
             start, end = chain[0].start(), chain[-1].end()
-            true = [Span(s.kind, s.start, s.end) for s in spans or () if s.start < end and start < s.end]
+            true = [span for span in marked if span.start < end and start < span.end]
             candidates = list(segments(text, chain))
             places = {(segment.start, segment.end) for segment in candidates}
             if candidates and all((span.start, span.end) in places for span in true):
@@ -65,10 +67,10 @@ def fit_detector(annotated: DataFrame, max_examples: int = 20_000) -> SemiCrf:
 def find_personal_data(docs: DataFrame, detector: SemiCrf, text: str = "text") -> DataFrame:
     """Add ``rule_spans``, found by the patterns, and ``spans``, which adds the detector's finds.
 
-    A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points. Spans are ordered
-    by kind, as in ``KINDS``, and then by start. The detector adds none that lies within a pattern's.
-    Each row's whole text is searched by itself, and a null or empty text has no spans. Columns with
-    these two names are replaced, and all others stay.
+    A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points. Spans are
+    ordered by kind, as in ``KINDS``, and then by start. The detector adds none that lies within a
+    pattern's. Each row's whole text is searched by itself, repeated or not, and a null or empty
+    text has no spans. Columns with these two names are replaced, and all others stay.
     """
     find = row_function(docs, detector, _find, f"struct<rule_spans: {SPANS}, spans: {SPANS}>")
     return with_fields(docs, find(whole_text(text)))
@@ -76,7 +78,7 @@ def find_personal_data(docs: DataFrame, detector: SemiCrf, text: str = "text") -
 
 def listed(spans: Column) -> Column:
     """Spans as one string: ``kind:start:end``, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, Span._fields)))
     return F.array_join(each, ",")
 
 

@@ -68,7 +68,8 @@ def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
             text += draw.choice(["", "", f"{draw.choice(_LEADS[kind])} "]) + opening
             spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
             text += f"{value}{closing} "
-        examples.append(((text + _fill(draw.choice(["", "W", "W W.", "at W"]), draw)).rstrip(), spans))
+        text += _fill(draw.choice(["", "W", "W W.", "at W"]), draw)
+        examples.append((text.rstrip(), spans))
     return examples
 
 

@@ -74,7 +74,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 50 bytes that an earlier one has, and a digest of the rest."""
+    """How much of each document an earlier one has, in runs of 50 bytes; a digest of the rest."""
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -173,8 +173,8 @@ def _seeds(shard: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     shard = shard.sort_by("position")
     sizes = pc.binary_length(shard["bytes"]).to_numpy().astype(np.int64)
     data, counts = b"".join(shard["bytes"].to_pylist()), sizes - seed + 1
-    steps = range(0, len(data) - seed + 1, _STEP)
-    names = np.concatenate([mix(_gram_hashes(data[at : at + _STEP + seed - 1], seed)) for at in steps])
+    parts = (data[at : at + _STEP + seed - 1] for at in range(0, len(data) - seed + 1, _STEP))
+    names = np.concatenate([mix(_gram_hashes(part, seed)) for part in parts])
     names = names[ranges(np.cumsum(sizes) - sizes, counts)]
     return ranges(shard["position"].to_numpy(), counts), names, _first_equal(names)
 

@@ -97,9 +97,10 @@ def _lay_out(texts: DataFrame) -> tuple[DataFrame, int]:
     key, size = fingerprint(F.col("bytes")).alias("key"), F.length("bytes").alias("size")
     distinct = texts.groupBy(key, "version", size).agg(F.min("doc_id").alias("doc_id"))
     distinct, sums = stage_measured(distinct, size=F.sum("size"))
-    placed = sum_before(distinct, [], ["doc_id", "version"], "size").withColumnRenamed("before", "base")
-    earlier = F.min("base").over(Window.partitionBy("doc_id"))
-    return stage(placed.drop("overall").withColumn("earlier", earlier)), sums["size"] or 0
+    placed = sum_before(distinct, [], ["doc_id", "version"], "size")
+    earlier = F.min("before").over(Window.partitionBy("doc_id")).alias("earlier")
+    layout = placed.select(*distinct.columns, F.col("before").alias("base"), earlier)
+    return stage(layout), sums["size"] or 0
 
 
 def _pieces(texts: DataFrame, stretches: DataFrame, seed: int) -> DataFrame:
@@ -112,7 +113,8 @@ def _pieces(texts: DataFrame, stretches: DataFrame, seed: int) -> DataFrame:
 
         return F.zip_with("starts", "ends", stretch)
 
-    whole = texts.join(stretches, ["doc_id", "version"]).select(F.inline(let(F.col("bytes"), cut_out)))
+    holders = texts.join(stretches, ["doc_id", "version"])
+    whole = holders.select(F.inline(let(F.col("bytes"), cut_out)))
     origin, low, high = F.col("origin"), F.col("low"), F.col("high")
     seeds = whole.withColumns({"low": origin, "high": origin + F.length("bytes") - (seed - 1)})
     part = F.substring("bytes", (low - origin + 1).cast("int"), (high - low + seed - 1).cast("int"))
@@ -156,7 +158,7 @@ def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
     ahead = (
         _moved(ranks, F.lit(-offset))
         .where("high > 0")
-        .select(F.greatest("low", F.lit(0)).alias("low"), "high", F.col("shift").alias("next_shift"))
+        .selectExpr("greatest(low, 0) AS low", "high", "shift AS next_shift")
     )
     pairs = _overlaps(_in_blocks(ranks, _BLOCK), _in_blocks(ahead, _BLOCK), ["block"])
     gap = offset + F.col("shift") - F.col("next_shift")
@@ -200,12 +202,15 @@ def _leading_runs(runs: Column) -> Column:
         return F.struct(edge.alias("edge"), leader.alias("leader"))
 
     def changes(steps: Column) -> Column:
-        return F.filter(steps, lambda step, at: ~step["leader"].eqNullSafe(F.get(steps, at - 1)["leader"]))
+        def differs(step: Column, at: Column) -> Column:
+            return ~step["leader"].eqNullSafe(F.get(steps, at - 1)["leader"])
+
+        return F.filter(steps, differs)
 
     def intervals(steps: Column) -> Column:
         def until_next(step: Column, at: Column) -> Column:
-            high = F.get(steps, at + 1)["edge"]
-            return F.struct(step["edge"].alias("low"), high.alias("high"), step["leader"].alias("leader"))
+            low, high = step["edge"], F.get(steps, at + 1)["edge"]
+            return F.struct(low.alias("low"), high.alias("high"), step["leader"].alias("leader"))
 
         return F.transform(steps, until_next)
 

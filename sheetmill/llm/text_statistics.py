@@ -58,7 +58,7 @@ def _share(part: int, whole: int) -> float:
 
 @cache
 def _kinds() -> np.ndarray:
-    """The kind of each character of the basic plane. Those beyond it count as its last, a symbol."""
+    """The kind of each character of the basic plane. Those beyond it count as symbols."""
     kinds = (_CHARACTER_KINDS.index(_kind(chr(code))) for code in range(0x10000))
     return np.fromiter(kinds, np.uint8)
 

@@ -33,7 +33,7 @@ def reworded(draw: random.Random, text: str, changes: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
-    """Rows of ``doc_id`` and ``text`` in a few partitions, with ``CLASHING`` columns beside them."""
+    """Rows of ``doc_id`` and ``text`` in a few partitions, with the ``CLASHING`` columns."""
     docs = small_table(spark, rows, "doc_id long, text string").repartition(3)
     return docs.withColumns({name: F.lit("mine") for name in CLASHING})
 

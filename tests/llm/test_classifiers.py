@@ -101,5 +101,6 @@ def test_fourier_features_approximate_the_kernel():
 
 
 def test_isotonic_curve_pools_violators():
-    scores, rates = isotonic_curve(np.arange(5.0), np.array([0, 3, 1, 0, 2]), np.array([2, 4, 4, 0, 2]))
+    positives, counts = np.array([[0, 3, 1, 0, 2], [2, 4, 4, 0, 2]])
+    scores, rates = isotonic_curve(np.arange(5.0), positives, counts)
     assert scores.tolist() == [0, 1.5, 4] and rates.tolist() == [0, 0.5, 1]

@@ -72,7 +72,8 @@ def test_odd_rows_with_one_index_or_several(spark, index_bytes):
         *[(text, []) for text in ODD_TEXTS],
     ]
     rows = [(n % 4 or None, *case) for n, case in enumerate([*cases, cases[1]])]
-    docs, benchmark = documents(spark, [row[:2] for row in rows]), small_table(spark, items, BENCHMARK)
+    docs = documents(spark, [row[:2] for row in rows])
+    benchmark = small_table(spark, items, BENCHMARK)
     found = find_leaks(docs.withColumn("leaks", docs.text), benchmark, index_bytes=index_bytes)
     assert results(found, "doc_id", "text", "leaks") == in_order(rows)
 
@@ -85,7 +86,8 @@ def test_empty_tables(spark):
 
 def test_the_sample_corpus(spark, corpus_dir):
     items = [normalize(text) for text, in table_rows(corpus_dir, "benchmark", "text")]
-    texts = {n: normalize(text) for n, text in table_rows(corpus_dir, "documents", "doc_id", "text")}
+    given_rows = table_rows(corpus_dir, "documents", "doc_id", "text")
+    texts = {doc_id: normalize(text) for doc_id, text in given_rows}
     quoting = {n for n, text in texts.items() if any(item in text for item in items)}
     rows = queries.benchmark_leaks(spark, corpus_dir).collect()
     assert len(rows) == len(texts) and quoting

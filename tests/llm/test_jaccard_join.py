@@ -22,6 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, results, rew
 from tests.support.compare import assert_equals_sql, assert_rows
 
 TOKEN_SETS = st.sets(st.integers(0, 11), min_size=1)
+RECORDS = st.lists(TOKEN_SETS, min_size=1, max_size=30)
 
 
 def by_all_pairs(rows: list[tuple], threshold: Fraction, size: int) -> list[tuple]:
@@ -29,11 +30,11 @@ def by_all_pairs(rows: list[tuple], threshold: Fraction, size: int) -> list[tupl
         words = (text or "").encode().lower().split()
         return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))} - {()}
 
+    def linked(own, other):
+        return own and len(own & other) >= threshold * len(own | other)
+
     sets = [shingles(text) for _, text in rows]
-    links = [
-        {n for n, other in enumerate(sets) if own and len(own & other) >= threshold * len(own | other)}
-        for own in sets
-    ]
+    links = [{n for n, other in enumerate(sets) if linked(own, other)} for own in sets]
     expected = []
     for number, (doc_id, _) in enumerate(rows):
         reached = {number}
@@ -44,14 +45,14 @@ def by_all_pairs(rows: list[tuple], threshold: Fraction, size: int) -> list[tupl
     return in_order(expected)
 
 
-@given(st.lists(TOKEN_SETS, min_size=1, max_size=30), TOKEN_SETS, st.integers(1, 20), st.integers(0, 30))
+@given(RECORDS, TOKEN_SETS, st.integers(1, 20), st.integers(0, 30))
 @settings(deadline=None, max_examples=400)
 def test_divide_skip_finds_all_that_reach_the_overlap(records, query, required, below):
     tokens = np.array(list(query))
     index = InvertedLists([np.array(list(record)) for record in records])
     found = zip(*index.search(tokens, tokens % 4 + 1, required, below), strict=True)
     overlaps = [sum(token % 4 + 1 for token in record & query) for record in records[:below]]
-    assert list(found) == [(n, overlap) for n, overlap in enumerate(overlaps) if overlap >= required]
+    assert list(found) == [pair for pair in enumerate(overlaps) if pair[1] >= required]
 
 
 @pytest.mark.parametrize(("threshold", "size", "tile_nodes"), [("3/4", 5, 7), ("2/5", 1, 512)])
@@ -63,8 +64,8 @@ def test_equals_all_pairs(spark, threshold, size, tile_nodes):
     texts += [reworded(draw, crowd, draw.randint(0, 3)) for _ in range(50)]
     texts += [f"{passage} {prose(draw, extra)}" for extra in range(0, 30, 2)]
     texts += [" ".join(draw.sample("pqrstuvwxyz", draw.randint(1, 4))) for _ in range(30)]
-    texts += ["a b c d e f g", "A\tb c\nd e f g h", "a b c d e f g h i j", "É b", "é b", "", *ODD_TEXTS]
-    texts += [long := prose(draw, 5000), reworded(draw, long, 100)]
+    texts += ["a b c d e f g", "A\tb c\nd e f g h", "a b c d e f g h i j", "É b", "é b", ""]
+    texts += [long := prose(draw, 5000), reworded(draw, long, 100), *ODD_TEXTS]
     draw.shuffle(texts)
     rows = [*enumerate(texts), (None, crowd), (None, "lone words"), (3, texts[3]), (3, passage)]
     docs, threshold = documents(spark, rows), Fraction(threshold)

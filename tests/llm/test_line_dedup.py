@@ -36,7 +36,8 @@ def test_equals_a_plain_loop(spark, size):
     lines = ["", " ", "a", "a ", "b", "c\r", "数据"]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 12))) for _ in range(80)]
     long = "\n".join(str(n % 7000) for n in range(20_000))
-    rows = [*enumerate([*texts, *ODD_TEXTS, long], -3), (None, texts[0]), (2, texts[5]), (2, texts[9])]
+    rows = [*enumerate([*texts, *ODD_TEXTS, long], -3)]
+    rows += [(None, texts[0]), (2, texts[5]), (2, texts[9])]
     cleaned = remove_repeated_lines(documents(spark, rows), size)
     assert results(cleaned, "doc_id", "text", "n_lines", "n_removed") == by_loop(rows, size)
 

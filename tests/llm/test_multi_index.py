@@ -26,7 +26,8 @@ def by_brute_force(vectors: dict, asking: list[int], k: int) -> list[tuple]:
 
 def test_cells_come_in_the_order_of_their_summed_distance():
     draw = np.random.default_rng(0)
-    books, query = Codebooks(draw.normal(size=(6, 2)), draw.normal(size=(6, 3))), draw.normal(size=5)
+    books = Codebooks(draw.normal(size=(6, 2)), draw.normal(size=(6, 3)))
+    query = draw.normal(size=5)
     products = (books.first @ query[:2])[:, None] + books.second @ query[2:]
     assert list(books.traverse(query)) == np.argsort(-products.ravel()).tolist()
 
@@ -40,7 +41,7 @@ def test_a_full_search_is_exact_and_splits_a_crowded_cell(spark):
     index = build_index(rows, shard_values=300)
     assert max(row["count"] for row in index.entries.groupBy("shard").count().collect()) < 100
     found = index.search(rows.where("vec_id % 50 = 0"), 7, 1.0, block_queries=5).drop("cell")
-    assert sorted(map(tuple, found.collect())) == by_brute_force(vectors, list(range(0, 600, 50)), 7)
+    assert sorted(map(tuple, found.collect())) == by_brute_force(vectors, [*range(0, 600, 50)], 7)
 
 
 def test_odd_rows_take_no_part(spark):

@@ -52,7 +52,8 @@ def test_rules_equal_the_plain_patterns(parts):
 
 
 def test_rules_take_linear_time_on_long_runs():
-    assert rule_spans("7" * 300_000 + " a@b " + "0" * 5000 + "1.2.3.4") == [("ip", 300_005, 305_012)]
+    text = "7" * 300_000 + " a@b " + "0" * 5000 + "1.2.3.4"
+    assert rule_spans(text) == [("ip", 300_005, 305_012)]
 
 
 def test_dynamic_programming_equals_trying_every_labelling():
@@ -71,7 +72,8 @@ def test_dynamic_programming_equals_trying_every_labelling():
 
     model = SemiCrf("ab", {str(at): at for at in range(len(places))}, scores)
     decoded = model.decode(Segment(*place, [str(at)]) for at, place in enumerate(places))
-    assert decoded == [("ab"[kind], *places[at]) for at, kind in max(labellings, key=labellings.get)]
+    best = max(labellings, key=labellings.get)
+    assert decoded == [("ab"[kind], *places[at]) for at, kind in best]
 
 
 def test_other_spellings_are_added_and_harmless_numbers_are_not(spark, detector):
@@ -83,13 +85,15 @@ def test_other_spellings_are_added_and_harmless_numbers_are_not(spark, detector)
         "ask jo@example.org from 192.0.2.7": ["email:jo@example.org", "ip:192.0.2.7"],
         "Version 2.0 of 2024-03-11 cost 1,250.00 at 10:30, see order 12345678.": [],
     }
-    found = results(find_personal_data(documents(spark, enumerate(wanted)), detector), "text", "spans")
+    docs = documents(spark, enumerate(wanted))
+    found = results(find_personal_data(docs, detector), "text", "spans")
     assert {text: [f"{k}:{text[a:b]}" for k, a, b in spans] for text, spans in found} == wanted
 
 
 def test_unseen_sentences_are_labelled_well(spark, detector):
     examples = dict(made_up_examples(600, seed=1))
-    found = results(find_personal_data(documents(spark, enumerate(examples)), detector), "text", "spans")
+    docs = documents(spark, enumerate(examples))
+    found = results(find_personal_data(docs, detector), "text", "spans")
     true = {(text, *span) for text, spans in examples.items() for span in spans}
     given_spans = {(text, *span) for text, spans in found for span in spans}
     added = given_spans - {(text, *span) for text in examples for span in rule_spans(text)}
@@ -100,7 +104,8 @@ def test_unseen_sentences_are_labelled_well(spark, detector):
 def test_odd_rows(spark, detector):
     long = "word " * 50_000 + "jo@example.org"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, long), (None, long)])
-    found = results(find_personal_data(docs.withColumn("spans", docs.text), detector), "doc_id", "spans")
+    docs = docs.withColumn("spans", docs.text)
+    found = results(find_personal_data(docs, detector), "doc_id", "spans")
     assert found == [(n, []) for n in range(6)] + [(None, [("email", 250_000, 250_014)])] * 2
     assert find_personal_data(documents(spark, []), detector).collect() == []
 

@@ -53,7 +53,7 @@ def test_the_whole_pipeline(spark, corpus_dir):
     rows = decode(tokens, ByteBpe(standard_ranks())).collect()
     kept = {row.doc_id: row.decoded.decode() for row in rows}
     texts = dict(table_rows(corpus_dir, "documents", "doc_id", "text"))
-    poor = {n for n, quality in table_rows(corpus_dir, "labels", "doc_id", "quality") if not quality}
+    poor = {n for n, good in table_rows(corpus_dir, "labels", "doc_id", "quality") if not good}
     items = [text for text, in table_rows(corpus_dir, "benchmark", "text")]
 
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)

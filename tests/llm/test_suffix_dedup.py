@@ -43,8 +43,8 @@ def test_copies_passages_and_odd_rows(spark):
     original, passage, digits = prose(draw, 300), prose(draw, 60), "0123456789" * 5
     texts = [reworded(draw, original, changes) for changes in (9, 0, 0, 1, 3, 40)]
     texts += [f"{prose(draw, 20)} {passage[n:]} {prose(draw, n)}" for n in range(0, 90, 9)]
-    texts += [digits, f"x{digits}y", f"x{digits[:49]}y", "é" * 60, "è" + "é" * 40 + "ê", "ha " * 400]
-    texts += [*ODD_TEXTS, "b" + "a" * 500, "ha " * 30, prose(draw, 30) * 3]
+    texts += [digits, f"x{digits}y", f"x{digits[:49]}y", "é" * 60, "è" + "é" * 40 + "ê"]
+    texts += [*ODD_TEXTS, "b" + "a" * 500, "ha " * 400, "ha " * 30, prose(draw, 30) * 3]
     rows = [*enumerate(texts, -2), (None, original), (-2, texts[0]), (-2, original + passage)]
     assert_exact(spark, rows, 50)
 

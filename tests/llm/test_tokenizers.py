@@ -23,13 +23,15 @@ from sheetmill.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, results, table_rows
 from tests.support.compare import assert_rows
 
-PIECES = {b"a": -1.0, b"b": -1.0, b"ab": -2.0, b"ba": -1.5, b"aab": -2.5, b" a": -3.0, b"bbbb": -4.5}
+PIECES = {b"a": -1, b"b": -1, b"ab": -2, b"ba": -1.5, b"aab": -2.5, b" a": -3.0, b"bbbb": -4.5}
 
 
 @cache
 def tokenizers() -> tuple[ByteBpe, tiktoken.Encoding]:
     ranks = queries.standard_ranks()
-    other = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return ByteBpe(ranks), other
 
 
