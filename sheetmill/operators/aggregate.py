@@ -120,10 +120,11 @@ def _by_rank(rows: DataFrame, keys: list[str], measures: list[Measure]) -> Itera
     if not sources:
         return
     aliases = [f"_key_{number}" for number in range(len(keys))]
+    each_column = [[*aliases, value] for value in sources.values()]
     tallies, counts = materialize_measured(
         rows.select(*map(column, [*keys, *sources]))
         .toDF(*aliases, *sources.values())
-        .groupingSets([[*aliases, value] for value in sources.values()], *aliases, *sources.values())
+        .groupingSets(each_column, *aliases, *sources.values())
         .agg(F.count("*").alias("copies")),
         **{value: F.count(value) for value in sources.values()},
     )
@@ -166,7 +167,7 @@ def _in_pieces(rows: DataFrame, keys: list[str], order_by: str | None, size: int
     Without a unique column, equal rows are told apart by their partition, which a retry keeps.
     """
     counts = rows.groupBy(*map(column, keys)).agg(F.ceil(F.count("*") / size).alias("_pieces"))
-    identity = [column(order_by)] if order_by else [*map(column, rows.columns), F.spark_partition_id()]
-    marked = rows.withColumn("_piece", F.xxhash64(*identity))
+    identity = [order_by] if order_by else [*rows.columns, F.spark_partition_id()]
+    marked = rows.withColumn("_piece", F.xxhash64(*map(column, identity)))
     sized = join_groups(marked, counts.where("_pieces > 1").hint("rebalance"), keys, "left")
     return sized.withColumn("_piece", F.expr("pmod(_piece, nvl(_pieces, 1))"))

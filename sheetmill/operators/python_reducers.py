@@ -53,17 +53,19 @@ def series_aggregate(
 
 def result_types(reducer: SeriesReducer, values: DataFrame) -> tuple[DataType, DataType]:
     """The types of a reducer's partial and final results; unless stated, found by trying it out."""
+    stated = reducer.partial and DataType.fromDDL(reducer.partial)
     if reducer.returns:
-        return DataType.fromDDL(reducer.partial or reducer.returns), DataType.fromDDL(reducer.returns)
+        final = DataType.fromDDL(reducer.returns)
+        return stated or final, final
     sample = values.toDF("value").dropna().limit(max(_TRIAL_SIZES)).toArrow()["value"]
     if len(sample) < max(_TRIAL_SIZES):
         # A table with few values or none should get the same types as any other.
         for stand_in in ("float64", "int32", "int64"):
             with suppress(pa.ArrowException):
-                sample = pa.chunked_array([*sample.chunks, pa.array([1, 2], stand_in).cast(sample.type)])
+                made_up = pa.array([1, 2], stand_in).cast(sample.type)
+                sample = pa.chunked_array([*sample.chunks, made_up])
     partial = _trials(reducer.function, sample)
     final = _trials(reducer.combine, partial) if reducer.combine else partial
-    stated = reducer.partial and DataType.fromDDL(reducer.partial)
     return stated or _spark_type(partial.type), _spark_type(final.type)
 
 

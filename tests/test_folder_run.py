@@ -190,7 +190,8 @@ def test_write_scripts_commit_or_roll_back_in_the_order_of_their_names(spark, tm
 def test_a_firing_that_was_cut_short_repeats_no_write(spark, tmp_path, monkeypatch, stopping):
     stock = StoredTable(spark, tmp_path / "stock")
     stock.overwrite(spark.range(3))
-    scripts = {"1.sql": "TABLE stock", "2.sql": "INSERT INTO stock VALUES (7)", "3.sql": "TABLE stock"}
+    reading = "SELECT * FROM stock"
+    scripts = {"1.sql": reading, "2.sql": "INSERT INTO stock VALUES (7)", "3.sql": reading}
     reports = report_folder(spark, tmp_path, scripts, {}, stock=stock)
 
     def then_stop(*arguments, **options):

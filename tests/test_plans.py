@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmill.operators.joins import attach_summary
 from sheetmill.plans import (
@@ -106,10 +107,10 @@ def skewed_dir(spark, sample_dir, tmp_path_factory):
     }
     for name, values in tables.items():
         columns = [
-            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
+            F.expr(values.get(field.name, "NULL")).cast(field.dataType).alias(field.name)
             for field in schema_of(name)
         ]
-        rows = spark.range(0, 40 if name == "merchants" else 24_000, 1, 8).selectExpr(*columns)
+        rows = spark.range(0, 40 if name == "merchants" else 24_000, 1, 8).select(*columns)
         rows.write.parquet(str(folder / f"{name}.parquet"))
     for name in ("branches", "report_templates"):
         shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet")

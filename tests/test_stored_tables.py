@@ -104,7 +104,11 @@ def test_a_merge_pushes_its_key_range_into_the_scan(spark, table):
 
 def test_a_statement_is_not_repeated_under_the_same_batch(spark, table):
     engine = SparkEngine(spark, {"t": table})
-    statements = ["INSERT INTO t (id) VALUES (7)", "UPDATE t SET id = id + 1", "DELETE FROM t WHERE id < 8"]
+    statements = [
+        "INSERT INTO t (id) VALUES (7)",
+        "UPDATE t SET id = id + 1",
+        "DELETE FROM t WHERE id < 8",
+    ]
     counts = [engine.execute(sql, Batch(sql)) for sql in statements for _ in range(2)]
     assert counts == [1, 0, 4, 0, 3, 0]
 

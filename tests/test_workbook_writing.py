@@ -114,7 +114,8 @@ def test_a_template_is_not_shuffled_and_the_figures_are_shuffled_once(spark, tmp
     image = os.urandom(500_000)
     notes = {f"A{row}": os.urandom(50).hex() for row in range(1, 500)}
     template = make_workbook({OVERVIEW: notes}, extra={"xl/media/logo.png": image})
-    templates, figures = files_table(spark, {"t.xlsx": template}), spark.range(40).selectExpr("id", "1 n")
+    templates = files_table(spark, {"t.xlsx": template})
+    figures = spark.range(40).selectExpr("id", "1 n")
     before = shuffled_bytes()
     with executed_plans(spark) as plans:
         publish_report(figures, templates, "t.xlsx", tmp_path, ["n"], "2026-03-23", split_by=["id"])
