@@ -31,11 +31,13 @@ def weak_annotations(
     its harmless numbers look like. The ``made_up`` sentences show the spellings that patterns miss.
     """
     lines = (
-        docs.select(F.explode(F.split(whole_text(text), "\n")).alias("text"))
+        docs.select(F.xxhash64(whole_text(text)).alias("origin"), whole_text(text).alias("text"))
+        .withColumn("text", F.explode(F.split("text", "\n")))
         .where((F.length("text") <= MAX_EXAMPLE_CHARACTERS) & F.col("text").rlike(CUE))
-        .distinct()
-        .orderBy(F.xxhash64("text"))
+        .orderBy(F.xxhash64("origin", "text"))
         .limit(corpus_lines)
+        .select("text")
+        .distinct()
     )
     by_rules = row_function(docs, None, lambda _, line: rule_spans(line), SPANS)
     schema = f"text string, spans {SPANS}"
