@@ -6,30 +6,35 @@ walks drift apart but soon meet again, so close strings have embeddings that dif
 A table samples some steps, and a window is a candidate for each item that it equals in all of them.
 
 A window starts at every word of a text. Its walk goes on for as long as some item agrees with it,
-so it is exactly as long as the item it matches, and most windows end after a few samples. A walk
-does not survive many edits near its start, so items are also entered from their later words, as
-in EmbedJoin+ (Zhang and Zhang 2017).
+so it is as long as the item it matches, and most windows end after a few samples. A walk does not
+survive many edits near its start, so items are also entered from their later words, as in
+EmbedJoin+ (Zhang and Zhang 2017). Nor does it survive hundreds of edits, so an item longer than
+``_LONGEST_WALK`` is entered as overlapping parts of that length. It is always verified as a whole.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import random
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from sheetmill.llm.arrays import GOLDEN, portions
 
+log = logging.getLogger(__name__)
+
 _END, _SPACE = 0, 32
 _FIRST_WIDE_LEAD = 0xE0
 _SIGNS_AS_SPACES = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256))
 
 _GOES_ON, _ENDS = 1, 2
 _BITS_PER_SAMPLE, _SPARE_BITS, _STEPS_PER_SAMPLE = 2.7, 10, 4
-_TRIALS, _MAX_TABLES = 1000, 200
+_LONGEST_WALK = 432
+_TRIALS, _TRIAL_BYTES, _MAX_TABLES = 1000, 2 << 20, 64
 _WINDOWS_AT_ONCE = 1 << 17
 
 
@@ -96,7 +101,7 @@ class _Table:
 
         bits = (16 * len(entries) * len(samples)).bit_length()
         self._shift, self._flags = np.uint64(64 - bits), np.zeros(1 << bits, np.uint8)
-        self._entries: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._entries: dict[int, dict[int, tuple[int, int]]] = defaultdict(dict)
         places, signatures = entries.copy(), np.zeros(len(entries), np.uint64)
         for leg in self._legs:
             longer = _walk(items.data, places, signatures, leg)
@@ -106,8 +111,8 @@ class _Table:
             entries, places, signatures = entries[inside], places[inside], longer[inside]
         self._enter(signatures, *items.locate(entries))
 
-    def candidates(self, texts: _Strings) -> Iterator[tuple[int, int, int]]:
-        """Text, item, and where the item would begin, for each window with an item's signature."""
+    def candidates(self, texts: _Strings) -> Iterator[tuple[int, int, int, int]]:
+        """For each window with an item's signature: text, item, and its first and last start."""
         for at in range(0, len(texts.starts), _WINDOWS_AT_ONCE):
             starts = texts.starts[at : at + _WINDOWS_AT_ONCE]
             places, signatures = starts.copy(), np.zeros(len(starts), np.uint64)
@@ -116,8 +121,8 @@ class _Table:
                 flags = self._flags.take((signatures >> self._shift).view(np.int64))
                 done = np.flatnonzero(flags >= _ENDS)
                 for signature, text, offset in _rows(signatures[done], *texts.locate(starts[done])):
-                    for item, skipped in self._entries.get(signature, ()):
-                        yield text, item, offset - skipped
+                    for item, (least, most) in self._entries.get(signature, {}).items():
+                        yield text, item, offset - most, offset - least
                 going = np.flatnonzero((flags & _GOES_ON).view(bool))
                 if not len(going):
                     break
@@ -125,15 +130,17 @@ class _Table:
 
     def _enter(self, signatures: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> None:
         self._flags[signatures >> self._shift] |= _ENDS
-        for signature, *entry in _rows(signatures, items, offsets):
-            self._entries[signature].append(tuple(entry))
+        for signature, item, offset in _rows(signatures, items, offsets):
+            least, _ = self._entries[signature].get(item, (offset, offset))
+            self._entries[signature][item] = least, offset
 
 
 class EditIndex:
     """Normalized, non-empty items, to be found with edits of up to ``edit_share`` of their bytes.
 
     Tables are added until they find ``target_recall`` of trial copies that have as many random
-    edits as are allowed; ``recall`` is the share they reached. Unedited copies are always found.
+    edits as are allowed; ``recall`` is the share they reached, and a warning is logged if that
+    falls short with ``_MAX_TABLES``. Unedited copies are always found.
     """
 
     def __init__(self, items: Sequence[bytes], edit_share: float, target_recall: float):
@@ -141,36 +148,52 @@ class EditIndex:
         self._allowed = [int(len(item) * edit_share) for item in items]
         strings, sizes = _Strings(items), np.array([len(item) for item in items])
         numbers, offsets = strings.locate(strings.starts)
-        entries = strings.starts[2 * offsets < sizes[numbers]]
+        spans = np.minimum(sizes / 2, _LONGEST_WALK)
+        entries = strings.starts[offsets < (sizes - spans)[numbers]]
+        longest = min(sizes.max(), _LONGEST_WALK)
 
         draw = random.Random(0)
-        sources = draw.choices(range(len(items)), k=_TRIALS)
+        count = min(_TRIALS, int(_TRIAL_BYTES / sizes.mean()) + 1)
+        sources = draw.choices(range(len(items)), k=count)
         trials = _Strings([_edited(items[n], self._allowed[n], draw) for n in sources])
         self.tables: list[_Table] = []
-        found: set[int] = set()
-        while not self.tables or len(found) < target_recall * _TRIALS:
-            if len(self.tables) == _MAX_TABLES:
-                raise ValueError(f"a recall of {target_recall} is out of reach with so many edits")
-            self.tables.append(_Table(strings, entries, sizes.max(), len(self.tables)))
-            found |= {n for n, item, _ in self.tables[-1].candidates(trials) if item == sources[n]}
-        self.recall = len(found) / _TRIALS
+        self.recall, found = 0.0, set()
+        while self.recall < target_recall and len(self.tables) < _MAX_TABLES:
+            self.tables.append(_Table(strings, entries, longest, len(self.tables)))
+            found |= {n for n, item, *_ in self.tables[-1].candidates(trials) if item == sources[n]}
+            self.recall = len(found) / count
+        if self.recall < target_recall:
+            log.warning("only %.0f%% of the most edited copies are found", 100 * self.recall)
 
     def search(self, texts: pa.Array) -> Iterator[dict[int, int]]:
         """For each text, the numbers of the items it holds, each with its exact edit distance."""
         for _, portion in portions(texts, 6 * _WINDOWS_AT_ONCE):
             normalized = [normalize(text) for text in portion.to_pylist()]
-            strings = _Strings(normalized)
+            strings, windows = _Strings(normalized), defaultdict(set)
+            for table in self.tables:
+                for text, number, first, last in table.candidates(strings):
+                    size, slack = len(self._items[number]), self._allowed[number]
+                    windows[text, number].add((max(first - slack, 0), last + size + slack))
             found: list[dict[int, int]] = [{} for _ in normalized]
-            candidates = {hit for table in self.tables for hit in table.candidates(strings)}
-            for text, number, start in candidates:
-                item, allowed = self._items[number], self._allowed[number]
-                if best := found[text].get(number, allowed + 1):
-                    window = normalized[text][max(start - allowed, 0) : start + len(item) + allowed]
-                    if (edits := least_edits(item, window)) < best:
-                        found[text][number] = edits
+            for (text, number), own in windows.items():
+                parts = (normalized[text][start:end] for start, end in _united(own))
+                edits = min(least_edits(self._items[number], part) for part in parts)
+                if edits <= self._allowed[number]:
+                    found[text][number] = edits
             yield from found
 
 
+def _united(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Overlapping windows as one, so that no byte is verified twice for an item."""
+    united: list[list[int]] = []
+    for start, end in sorted(windows):
+        if united and start < united[-1][1]:
+            united[-1][1] = max(united[-1][1], end)
+        else:
+            united.append([start, end])
+    return united
+
+
 def _walk(
     data: np.ndarray, places: np.ndarray, signatures: np.ndarray, leg: np.ndarray
 ) -> np.ndarray:

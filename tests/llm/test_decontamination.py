@@ -56,6 +56,15 @@ def test_recall_and_exact_distances():
     assert index.recall >= 0.95 and 80 < within < len(texts) and missed <= 0.05 * within
 
 
+def test_very_long_and_repetitive_items():
+    draw = random.Random(2)
+    long, chant = prose(draw, 3000), "ha " * 5000
+    index = EditIndex([normalize(long), normalize(chant)], 0.1, 0.95)
+    texts = [f"so {mistyped(draw, long, 900)}", long[: len(long) // 2], chant * 2, chant[:9000]]
+    edited, half, twice, part = index.search(pa.array(texts))
+    assert 700 < edited[0] <= 900 and (half, twice, part) == ({}, {1: 0}, {})
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 400])
 def test_odd_rows_with_one_index_or_several(spark, index_bytes):
     draw = random.Random(1)
