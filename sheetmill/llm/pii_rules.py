@@ -10,6 +10,9 @@ from sheetmill.llm.semi_crf import Span
 
 _NO_DIGITS = re.compile(r"[^0-9]+")
 
+# The sum of the digits of twice each digit.
+_DOUBLED = str.maketrans("0123456789", "0246813579")
+
 
 def digits_of(value: str) -> str:
     """The value's digits alone."""
@@ -24,9 +27,9 @@ def is_address(value: str) -> bool:
 
 def is_card_number(value: str) -> bool:
     """Whether the value has 13 to 19 digits that pass the Luhn check."""
-    digits = [int(digit) for digit in reversed(digits_of(value))]
-    doubled = [2 * digit - 9 * (digit > 4) for digit in digits[1::2]]
-    return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(doubled)) % 10 == 0
+    digits = digits_of(value)
+    weighted = digits[::-2] + digits[-2::-2].translate(_DOUBLED)
+    return 13 <= len(digits) <= 19 and sum(map(int, weighted)) % 10 == 0
 
 
 def is_phone_number(value: str) -> bool:

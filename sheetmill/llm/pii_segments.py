@@ -10,6 +10,7 @@ from __future__ import annotations
 import ipaddress
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 from sheetmill.llm.pii_rules import digits_of, is_address, is_card_number
@@ -27,7 +28,8 @@ _ATOM = re.compile(r"[^\W_]+")
 _AT = re.compile(r" ?(?:@|[ \[({]at[ \])}]) ?")
 _DOT = re.compile(r" ?(?:\[\.\]|[ \[({]dot[ \])}]) ?")
 _MAILBOX = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[a-z]{2,}")
-_LETTERS, _NUMBER, _DIGIT = re.compile(r"[^\W\d_]+"), re.compile(r"\d+"), re.compile(r"\d")
+_LETTERS, _NUMBER = re.compile(r"[^\W\d_]+"), re.compile("0+")
+_AS_ZEROS = str.maketrans("123456789", "0" * 9)
 
 
 def chains(text: str) -> Iterator[list[re.Match]]:
@@ -78,36 +80,61 @@ def _hang_together(text: str, left: re.Match, right: re.Match) -> bool:
     return left[0].lower() in _SPELLED_SIGNS or right[0].lower() in _SPELLED_SIGNS
 
 
-def _features(text: str, start: int, end: int, place: str) -> list[str]:
+def _features(text: str, start: int, end: int, place: str) -> tuple[str, ...]:
     """What the segment looks like as a whole, what it passes for, and what stands around it."""
-    value = text[start:end].lower()
-    plain = _DOT.sub(".", _AT.sub("@", value))
-    layout = _DIGIT.sub("0", _LETTERS.sub("a", plain))
-    shape = _NUMBER.sub("0", layout)
-    signs = "".join(sorted(set(shape)))
-    before, after = text[max(start - 24, 0) : start].lower(), text[end : end + 6].lower()
-    left = _DIGIT.sub("0", _LETTERS.sub("a", _DOT.sub(".", _AT.sub("@", before))))[-2:]
-    right = _DIGIT.sub("0", _LETTERS.sub("a", _DOT.sub(".", _AT.sub("@", after))))[:2]
-    numeric = "a" not in shape
+    value = _respelled(text[start:end])
+    layout = _layout(value)
+    numeric = "a" not in layout
     checks = (
-        _MAILBOX.fullmatch(plain) is not None,
-        shape == "0.0.0.0" and is_address(plain) or _is_long_address(plain),
-        numeric and is_card_number(plain),
+        "@" in layout and _MAILBOX.fullmatch(value) is not None,
+        (numeric and layout.count(".") == 3 and is_address(value)) or _is_long_address(value),
+        numeric and is_card_number(value),
     )
-    return [
+    around = *_before(text[max(start - 24, 0) : start]), _after(text[end : end + 6])
+    return _named(layout, value[0] if numeric else "a", checks, place, *around)
+
+
+@lru_cache(1 << 14)
+def _named(
+    layout: str, opening: str, checks: tuple, place: str, word: str, left: str, right: str
+) -> tuple[str, ...]:
+    shape, numeric = _NUMBER.sub("0", layout), "a" not in layout
+    signs = "".join(sorted(set(shape)))
+    return (
         "bias",
         f"layout={layout}",
         f"layout,checks={layout},{checks}",
         f"shape={shape}",
-        f"signs,digits={signs},{min(len(digits_of(plain)), 20)}",
-        f"opening={plain[0] if numeric else 'a'}",
+        f"signs,digits={signs},{min(layout.count('0'), 20)}",
+        f"opening={opening}",
         f"checks={checks}",
         f"checks,signs={checks},{signs}",
         f"checks,place={checks},{place}",
         f"left={left},{numeric}",
         f"right={right},{numeric}",
-        f"word={''.join(_LETTERS.findall(before)[-1:])}",
-    ]
+        f"word={word}",
+    )
+
+
+@lru_cache
+def _before(context: str) -> tuple[str, str]:
+    """The last word before a segment, and the layout of what touches it."""
+    return "".join(_LETTERS.findall(context.lower())[-1:]), _layout(_respelled(context))[-2:]
+
+
+@lru_cache
+def _after(context: str) -> str:
+    return _layout(_respelled(context))[:2]
+
+
+def _respelled(value: str) -> str:
+    """In lower case, with at-signs and dots as signs."""
+    return _DOT.sub(".", _AT.sub("@", value.lower()))
+
+
+def _layout(value: str) -> str:
+    """With a zero for each digit, and an "a" for each run of letters."""
+    return _LETTERS.sub("a", value).translate(_AS_ZEROS)
 
 
 def _is_long_address(value: str) -> bool:

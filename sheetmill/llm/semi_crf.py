@@ -35,11 +35,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """A row of ``weights`` for each known feature, with a column for each kind."""
+    """The ``weights`` of each known feature, one for each of the ``kinds``."""
 
     kinds: Sequence[str]
-    rows: dict[str, int]
-    weights: np.ndarray
+    weights: dict[str, Sequence[float]]
 
     @classmethod
     def fit(
@@ -74,17 +73,17 @@ class SemiCrf:
                 gradient = holds.T @ (expected - true) + penalty * weights[used]
                 squares[used] += gradient**2
                 weights[used] -= rate * gradient / np.sqrt(squares[used])
-        return cls(kinds, rows, weights)
+        return cls(kinds, dict(zip(rows, weights.tolist(), strict=True)))
 
     def decode(self, segments: Iterable[Segment]) -> list[Span]:
         """The best labelling of candidates that are ordered by their ends."""
         spans, gains = [], []
         for start, end, features in segments:
-            known = [self.rows[name] for name in features if name in self.rows]
-            scores = self.weights[known].sum(axis=0)
-            if scores.max(initial=0) > 0:
-                spans.append(Span(self.kinds[scores.argmax()], start, end))
-                gains.append(scores.max())
+            known = filter(None, map(self.weights.get, features))
+            scores = list(map(sum, zip(*known, strict=True)))
+            if (gain := max(scores, default=0)) > 0:
+                spans.append(Span(self.kinds[scores.index(gain)], start, end))
+                gains.append(gain)
         before, best = _predecessors(spans), [0.0]
         for earlier, gain in zip(before, gains, strict=True):
             best.append(max(best[-1], best[earlier] + gain))

@@ -70,7 +70,7 @@ def test_dynamic_programming_equals_trying_every_labelling():
             expected[cell] += weight / sum(labellings.values())
     assert marginals([0, 0, 1, 1, 3, 3, 5], scores) == pytest.approx(expected)
 
-    model = SemiCrf("ab", {str(at): at for at in range(len(places))}, scores)
+    model = SemiCrf("ab", {str(at): own for at, own in enumerate(scores.tolist())})
     decoded = model.decode(Segment(*place, [str(at)]) for at, place in enumerate(places))
     best = max(labellings, key=labellings.get)
     assert decoded == [("ab"[kind], *places[at]) for at, kind in best]
