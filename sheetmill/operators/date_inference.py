@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sheetmill.functions.columns import column
 from sheetmill.functions.conversions import trimmed_text
 from sheetmill.functions.dates import looks_like, try_date
+from sheetmill.operators.joins import attach_summary
+from sheetmill.storage import materialize
 
 # A time of day may follow any date.
 TIME_PART = "[ H:mm[:ss[.S]]]['T'HH:mm[:ss[.S]]]"
@@ -33,6 +35,8 @@ CANDIDATE_FORMS = (
     "MMM d[,] yyyy",
     "MMMM d[,] yyyy",
 )
+_MONTH_FIRST = ("M/d/yyyy", "M-d-yyyy", "M.d.yyyy")
+_DAY_FIRST = ("d/M/yyyy", "d-M-yyyy", "d.M.yyyy")
 
 
 def infer_date_forms(
@@ -61,3 +65,30 @@ def read_dates(df: DataFrame, name: str, forms: Sequence[str]) -> DataFrame:
     date_form = F.coalesce(*fitting, F.lit(None).cast("string"))
     dated = df.withColumn("day", try_date(text, [form + TIME_PART for form in forms]))
     return dated.withColumn("date_form", F.when(F.col("day").isNotNull(), date_form))
+
+
+def read_dates_by_habit(df: DataFrame, name: str, writers: Sequence[str]) -> DataFrame:
+    """Add ``day`` and ``decided_by``, where writers differ on whether the day comes first.
+
+    A value that has one reading decides for itself, as 'value'. Any other follows the majority of
+    such values under the first of the columns ``writers`` that has one, or else the 'default' of
+    month first. A null writer has no habit, and both results are null for an unreadable value.
+    """
+    text = trimmed_text(column(name))
+    others = [form for form in CANDIDATE_FORMS if form not in _MONTH_FIRST + _DAY_FIRST]
+    families = {"_plain": others, "_month_first": _MONTH_FIRST, "_day_first": _DAY_FIRST}
+    readings = {n: try_date(text, [f + TIME_PART for f in forms]) for n, forms in families.items()}
+    rows = read = materialize(df.withColumns(readings))
+
+    vote = F.sum(F.expr("int(_day_first IS NOT NULL) - int(_month_first IS NOT NULL)"))
+    habits = [f"_habit_{number}" for number in range(len(writers))]
+    for writer, habit in zip(writers, habits):
+        found = F.struct((vote > 0).alias("day_first"), F.lit(writer).alias("of"))
+        tallies = read.groupBy(column(writer)).agg(F.when(vote != 0, found).alias(habit)).dropna()
+        rows = attach_summary(rows, tallies, [writer], "left")
+
+    habit = F.coalesce(*habits, F.expr("struct(false AS day_first, 'default' AS of)"))
+    is_open = F.col("_month_first") != F.col("_day_first")
+    day = F.when(is_open & habit["day_first"], F.col("_day_first")).otherwise(F.coalesce(*families))
+    decided_by = F.when(is_open, habit["of"]).when(day.isNotNull(), "value")
+    return rows.withColumns({"day": day, "decided_by": decided_by}).drop(*families, *habits)

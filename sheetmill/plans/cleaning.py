@@ -11,7 +11,7 @@ from sheetmill import storage
 from sheetmill.functions.conversions import to_float
 from sheetmill.functions.dates import DATE_FORMS, date_outcome, strict_date, try_date
 from sheetmill.functions.measures import MONEY, or_zero
-from sheetmill.operators.date_inference import infer_date_forms, read_dates
+from sheetmill.operators.date_inference import infer_date_forms, read_dates, read_dates_by_habit
 from sheetmill.operators.records import spread_entries
 from sheetmill.operators.rules import Rules, apply_rules, audit_rules, sift_by_rules
 from sheetmill.sinks.stored_table import StoredTable
@@ -79,6 +79,13 @@ def rule_date_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deposit_slip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deposit slip's date, read the way its paying-in book or else its branch writes dates."""
+    slips = read_table(spark, data_dir, "deposit_slips")
+    dated = read_dates_by_habit(slips, "paid_on", ["book_id", "branch_id"])
+    return dated.select("slip_id", F.col("day").alias("paid_date"), "decided_by")
+
+
 def _converted(table: DataFrame, key: str, kind: str, *columns: str) -> DataFrame:
     return apply_rules(table.select(key, *columns), dict.fromkeys(columns, kind))
 

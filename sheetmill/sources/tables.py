@@ -44,6 +44,8 @@ SCHEMAS = {
     "upkeep_scripts": "file_name string, sql_text string",
     "report_templates": "file_name string, content binary",
     "archived_workbooks": "file_name string, modified_at timestamp_ntz, content binary",
+    "designed_workbooks": "file_name string, merchant_id bigint, content binary",
+    "deposit_slips": "slip_id bigint, book_id bigint, branch_id bigint, paid_on string",
     "form_cells": (
         "merchant_id bigint, sheet string, row_no int, col_no int, kind string, cell_value string,"
         " number_format string, style_no int"

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from sheetmill.operators.date_inference import infer_date_forms, read_dates
+from sheetmill.operators.date_inference import infer_date_forms, read_dates, read_dates_by_habit
 from sheetmill.operators.records import spread_entries, table_from_dicts
 from sheetmill.operators.rules import apply_rules, audit_rules, sift_by_rules
 from sheetmill.plans import cleaning
@@ -170,3 +170,23 @@ def test_inferred_forms_read_every_date_that_the_stated_ones_read(spark, data_ro
         if stated[row.line_id].outcome != "bad":
             assert (row.booked_date, row.outcome) == stated[row.line_id][1:]
     assert "yyyy年M月d日" in {row.date_form for row in inferred}
+
+
+def test_an_ambiguous_date_follows_its_book_and_else_its_branch(spark):
+    cases = [
+        (1, 1, "25/3/2026", "2026-03-25", "value"),
+        (1, 1, " 13.3.2026", "2026-03-13", "value"),
+        (1, 1, "3/4/2026", "2026-04-03", "book"),
+        (2, 1, "3/25/2026", "2026-03-25", "value"),
+        (2, 1, "3/4/2026", "2026-03-04", "book"),
+        (3, 1, "3.4.2026", "2026-04-03", "branch"),
+        (None, 1, "3/4/2026", "2026-04-03", "branch"),
+        (4, 2, "3/4/2026", "2026-03-04", "default"),
+        (4, 2, "4/4/2026", "2026-04-04", "value"),
+        (4, 2, "20260304", "2026-03-04", "value"),
+        (4, 2, "31/2/2026", None, None),
+        (4, None, None, None, None),
+    ]
+    slips = spark.createDataFrame([case[:3] for case in cases], "book int, branch int, on string")
+    dated = read_dates_by_habit(slips, "on", ["book", "branch"])
+    assert_rows(dated.select(*slips.columns, dated.day.cast("string"), "decided_by"), cases)

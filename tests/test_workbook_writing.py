@@ -20,11 +20,12 @@ from sheetmill.sinks.editions import current_edition, new_edition
 from sheetmill.sinks.packing import write_files
 from sheetmill.sinks.sheets import across_parts, export_bundle, export_table
 from sheetmill.sinks.templates import publish_report, template_or_blank
+from sheetmill.sources.folders import read_folder
 from sheetmill.sources.workbooks import cells_of, read_rows
 from sheetmill.xlsx import writer
 from sheetmill.xlsx.markup import MAX_COLUMNS, MAX_ROWS, MAX_TEXT, column_letters
 from tests.support import expected_archive
-from tests.support.compare import assert_rows, executed_plans
+from tests.support.compare import assert_rows, duck, executed_plans
 from tests.support.odd_tables import TEXTS
 from tests.support.workbooks import (
     MAIN,
@@ -412,6 +413,23 @@ def test_refilled_archive_workbooks_keep_their_design(spark, data_dir, tmp_path)
         assert_kept_outside_the_region(originals[name], Inspected(folder / name), "EFGH")
 
 
+def test_designed_statements_show_their_merchants_weeks(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.01")
+    result = archive.designed_statements(spark, folder, output_dir=str(tmp_path)).collect()
+    counts = """SELECT file_name, count(txn_id) FILTER (txn_time < '2026-03-30')
+                FROM designed_workbooks LEFT JOIN txns USING (merchant_id) GROUP BY ALL"""
+    expected = dict(duck(folder).sql(counts).fetchall())
+    assert sorted(row.file_name for row in result) == sorted(expected)
+    written = [row for row in result if row.status == "written"]
+    assert len(written) > len(result) / 2 and all(row.features_kept for row in written)
+    assert not any(expected[row.file_name] for row in result if row.status == "no_figures")
+    copies = edition(tmp_path, "designed_statements", "2026-03-30")
+    cells = cells_of(read_rows(read_folder(spark, copies)))
+    in_column = cells.where(f"sheet = '{OVERVIEW}' AND col_no = 6 AND row_no >= 4")
+    shown = in_column.groupBy("file_name").agg(F.sum("number_value").cast("long"))
+    assert_rows(shown, [(row.file_name, expected[row.file_name]) for row in written])
+
+
 def assert_kept_outside_the_region(template, copy, letters):
     for old_name, name in zip(template.sheets, copy.sheets, strict=True):
         both = template.xml[old_name], copy.xml[name]
