@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill import storage
 from sheetmill.llm.byte_bpe import ByteBpe, round_trip
 from sheetmill.llm.columns import whole_text
 from sheetmill.llm.decontamination import find_leaks
@@ -16,7 +17,6 @@ from sheetmill.llm.jaccard_join import jaccard_components
 from sheetmill.llm.line_dedup import remove_repeated_lines
 from sheetmill.llm.quality import score_quality
 from sheetmill.llm.queries import THRESHOLD, quality_model, read_documents, standard_ranks
-from sheetmill.llm.staging import stage
 from sheetmill.sources.tables import read_table
 
 
@@ -51,8 +51,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = jaccard_components(_set_aside(docs))
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    linked = first.where("n_links > 0").dropDuplicates(["doc_id", "text"])
-    return _as_given(first.where("n_links = 0").unionByName(linked), docs)
+    # Only shared ids can leave a group several rows, so a look at the ids may save a shuffle.
+    if docs.groupBy("doc_id").count().where("count > 1").count():
+        linked = first.where("n_links > 0").dropDuplicates(["doc_id", "text"])
+        first = first.where("n_links = 0").unionByName(linked)
+    return _as_given(first, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,8 +89,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, each written to shared storage for the next."""
     docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        folder = storage.staging_folder(spark, name)
+        with storage.scratch_scope():
+            apply(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(storage.literal(folder))
     return docs
 
 
