@@ -53,7 +53,7 @@ def find_leaks(
 
     def leaks(part: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        return _search(own, whole_text(text), edit_share, target_recall)
+        return _search(own.distinct(), whole_text(text), edit_share, target_recall)
 
     if parts == 1:
         return docs.withColumn("leaks", F.sort_array(F.array_distinct(leaks(0))))
