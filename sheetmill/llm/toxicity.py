@@ -1,7 +1,7 @@
 """Toxicity scores from a linear classifier over character n-grams with naive Bayes scaling.
 
 Following Wang and Manning (2012), each n-gram's feature is multiplied by its log-count ratio, the
-log of how much more often toxic texts hold it than others. The penalty of a logistic regression
+log of how much more of it toxic texts hold than others. The penalty of a logistic regression
 then bears lightly on the n-grams that naive Bayes trusts, and heavily on the rest.
 """
 
@@ -46,7 +46,7 @@ class GramFeatures:
         """For each n-gram, its ratio times the log of its rate in the whole text."""
         slots = len(self.hashes) + 1
         counts = sum(np.bincount(self._slots.take(part), minlength=slots) for part in _grams(text))
-        return np.log1p(counts[1:] * (_PAGE / (len(text) + _PADDING))) * self.ratios
+        return _log_rates(counts[1:], text) * self.ratios
 
     def packed(self, text: str) -> bytes:
         """The features in half precision, followed by a one for the bias."""
@@ -91,7 +91,7 @@ def fit_toxicity(
     labels at all, 0.5.
     """
     examples = stage(labelled_texts(docs, labels, label, max_labelled, doc_id, text))
-    counts = partition_sum(examples.select("label", "text"), (2, _HASHES), _count_holders)
+    counts = partition_sum(examples.select("label", "text"), (2, _HASHES), _add_by_class)
     features = _telling_grams(counts, max_features)
     packed = row_function(examples, features, GramFeatures.packed, "binary")
     rows = sorted(examples.select("doc_id", "label", packed("text").alias("values")).collect())
@@ -126,14 +126,15 @@ def _grams(text: str) -> Iterator[np.ndarray]:
         yield np.concatenate(found) & np.uint32(_HASHES - 1)
 
 
-def _count_holders(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Count, for each class and n-gram, the texts that hold it."""
-    last_holder = np.full(_HASHES, -1, np.int32)
-    for number, row in enumerate(batch.to_pylist()):
-        for hashes in _grams(row["text"]):
-            new = hashes[last_holder.take(hashes) != number]
-            counts[row["label"]][new] += 1
-            last_holder[new] = number
+def _log_rates(counts: np.ndarray, text: str) -> np.ndarray:
+    return np.log1p(counts * (_PAGE / (len(text) + _PADDING)))
+
+
+def _add_by_class(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Sum every n-gram's feature by class; in sixteenths, so that any order gives the same sums."""
+    for row in batch.to_pylist():
+        hashes, counts = np.unique(np.concatenate(list(_grams(row["text"]))), return_counts=True)
+        totals[row["label"]][hashes] += np.ceil(16 * _log_rates(counts, row["text"])) / 16
 
 
 def _telling_grams(counts: np.ndarray, most: int) -> GramFeatures:
@@ -142,7 +143,7 @@ def _telling_grams(counts: np.ndarray, most: int) -> GramFeatures:
     if not totals.all():
         return GramFeatures(np.zeros(0, np.int64), np.zeros(0))
     shares = totals / totals.sum()
-    seen = np.flatnonzero(counts.sum(axis=0) > 1)
+    seen = np.flatnonzero(counts.sum(axis=0))
     observed = counts[:, seen]
     expected = observed.sum(axis=0) * shares
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
