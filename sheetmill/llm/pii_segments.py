@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
-from sheetmill.llm.pii_rules import digits_of, is_address, is_card_number
+from sheetmill.llm.pii_rules import is_address, is_card_number
 from sheetmill.llm.semi_crf import Segment
 
 MAX_ATOMS = 12
