@@ -17,15 +17,21 @@ from pyspark.sql import DataFrame, GroupedData
 from sheetmill.llm.arrays import runs
 from sheetmill.llm.staging import shuffle_partitions
 
-SCHEMA = "address long, records long, content binary"
+SCHEMA = "address int, records long, content binary"
 BUCKET_RECORDS = 2_000_000
 
-_ARROW_SCHEMA = pa.schema({"address": pa.int64(), "records": pa.int64(), "content": pa.binary()})
+_ARROW_SCHEMA = pa.schema({"address": pa.int32(), "records": pa.int64(), "content": pa.binary()})
 
 
 def bucket_count(df: DataFrame, records: int) -> int:
-    """Enough buckets that each fits a task's memory and every shuffle partition has work."""
-    return max(records // BUCKET_RECORDS + 1, shuffle_partitions(df))
+    """Enough buckets that each fits a task's memory, and equally many for every partition."""
+    partitions = shuffle_partitions(df)
+    return (records // (BUCKET_RECORDS * partitions) + 1) * partitions
+
+
+def by_address(rows: DataFrame) -> DataFrame:
+    """Deal the addresses to the partitions in turn, which is more even than hashing them."""
+    return rows.repartitionById(shuffle_partitions(rows), "address")
 
 
 @dataclass(frozen=True)
@@ -49,11 +55,10 @@ class Parcels:
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """Group packed rows by bucket; a group's ``address`` is its bucket."""
-        partitions = shuffle_partitions(parcels)
         for stride in self._strides[1:]:
-            together = parcels.repartition(partitions, "address").sortWithinPartitions("address")
+            together = by_address(parcels).sortWithinPartitions("address")
             parcels = together.mapInArrow(partial(self._forward, stride), SCHEMA)
-        return parcels.repartition(partitions, "address").groupBy("address")
+        return by_address(parcels).groupBy("address")
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
         """The records in packed rows. Those of one parcel keep the order they were packed in."""

@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 
 from sheetmill.llm import parcels
 from sheetmill.llm.arrays import GOLDEN, lists, mix, portions, ranges, runs
-from sheetmill.llm.parcels import Parcels, bucket_count
-from sheetmill.llm.staging import shuffle_partitions
+from sheetmill.llm.parcels import Parcels, bucket_count, by_address
 
 SHARD_POSITIONS = 1 << 21
 
+# The bits that tell a seed from the others in its bucket, whose size is bounded. A clash removes
+# nothing unless the two strings are equal in all their other seeds too.
+_NAME_BITS = 40
+
 _STEP = 1 << 16
 _SCREENED = "version long, starts array<int>, ends array<int>"
 
@@ -49,8 +52,10 @@ def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFra
     )
 
 
-def seed_ranks(pieces: DataFrame, seed: int, total_bytes: int, shards: int) -> DataFrame:
-    """Rank positions by a 64-bit hash of their first ``seed`` bytes, and drop the unique ones.
+def seed_ranks(
+    pieces: DataFrame, seed: int, length: int, total_bytes: int, shards: int
+) -> DataFrame:
+    """Rank positions by a hash of their first ``seed`` bytes, where ``length`` bytes may repeat.
 
     ``pieces`` has ``bytes``, the ``position`` of the first, and as ``address`` the shard in which
     all their seeds start. The result is runs as :mod:`suffix_dedup` describes them. A shard asks
@@ -63,7 +68,8 @@ def seed_ranks(pieces: DataFrame, seed: int, total_bytes: int, shards: int) -> D
         positions, names, first = _seeds(shard, seed)
         leaders = np.flatnonzero(first == np.arange(len(first)))
         names = names[leaders]
-        return asked.pack(names % asked.buckets, name=names, position=positions[leaders])
+        within = names >> (64 - _NAME_BITS)
+        return asked.pack(names % asked.buckets, name=within, position=positions[leaders])
 
     def tell(bucket: pa.Table) -> pa.Table:
         records = asked.unpack(bucket)
@@ -81,12 +87,14 @@ def seed_ranks(pieces: DataFrame, seed: int, total_bytes: int, shards: int) -> D
         ranks, repeated = positions.copy(), np.bincount(first, minlength=len(first)) > 1
         ranks[answered] -= records["shift"]
         repeated[answered] = True
-        positions, shifts = positions[repeated[first]], (positions - ranks[first])[repeated[first]]
+        kept = np.flatnonzero(repeated[first])
+        kept = kept[_in_a_row(positions[kept], length - seed + 1)]
+        positions, shifts = positions[kept], positions[kept] - ranks[first[kept]]
         starts, sizes = runs(positions - np.arange(len(positions)), shifts)
         lows = positions[starts]
         return pa.table({"low": lows, "high": lows + sizes, "shift": shifts[starts]})
 
-    by_shard = pieces.repartition(shuffle_partitions(pieces), "address").groupBy("address")
+    by_shard = by_address(pieces).groupBy("address")
     questions = asked.deliver(by_shard.applyInArrow(ask, parcels.SCHEMA))
     answers = told.deliver(questions.applyInArrow(tell, parcels.SCHEMA))
     return by_shard.cogroup(answers).applyInArrow(rank, "low long, high long, shift long")
@@ -179,6 +187,17 @@ def _seeds(shard: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return ranges(shard["position"].to_numpy(), counts), names, _first_equal(names)
 
 
+def _in_a_row(positions: np.ndarray, count: int) -> np.ndarray:
+    """Which of a shard's positions are among ``count`` consecutive ones, or may be with the next.
+
+    All seeds of a repeated string are repeated, so no others can matter.
+    """
+    starts, sizes = runs(positions - np.arange(len(positions)))
+    offsets = positions[starts] % SHARD_POSITIONS
+    at_border = (offsets == 0) | (offsets + sizes == SHARD_POSITIONS)
+    return np.repeat((sizes >= count) | at_border, sizes)
+
+
 def _first_equal(values: np.ndarray) -> np.ndarray:
     """For each value, the index of the first that equals it."""
     values = np.ascontiguousarray(values)

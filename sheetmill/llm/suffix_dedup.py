@@ -22,7 +22,6 @@ from sheetmill.llm.columns import between_spans, fingerprint, let, merge_spans,
 from sheetmill.llm.seed_ranks import SHARD_POSITIONS, seed_ranks, shared_stretches
 from sheetmill.llm.staging import stage, stage_measured
 from sheetmill.llm.tasks import prepare
-from sheetmill.operators.joins import attach_summary
 from sheetmill.operators.ordered import sum_before
 
 # Runs are cut at multiples of this, which turns overlaps into equal keys and bounds every group.
@@ -64,7 +63,7 @@ def remove_repeated_passages(
     pieces, sums = stage_measured(_pieces(texts, stretches, seed), size=F.sum(F.length("bytes")))
 
     shards = total_bytes // SHARD_POSITIONS + 1
-    ranks, known = stage(seed_ranks(pieces, seed, sums["size"] or 0, shards)), seed
+    ranks, known = stage(seed_ranks(pieces, seed, length, sums["size"] or 0, shards)), seed
     while known < length and not ranks.isEmpty():
         offset = min(known, length - known)
         ranks, known = stage(_rerank(_rank_pairs(ranks, offset))), known + offset
@@ -120,7 +119,7 @@ def _pieces(texts: DataFrame, stretches: DataFrame, seed: int) -> DataFrame:
     part = F.substring("bytes", (low - origin + 1).cast("int"), (high - low + seed - 1).cast("int"))
     return (
         _in_blocks(seeds, SHARD_POSITIONS)
-        .select(F.col("block").alias("address"), low.alias("position"), part.alias("bytes"))
+        .select(F.expr("int(block) AS address"), low.alias("position"), part.alias("bytes"))
         .distinct()
     )
 

@@ -100,7 +100,7 @@ def test_parcels_reach_their_buckets_over_several_shuffles(spark):
         return pa.table({"bucket": bucket["address"][:1], "total": [total]})
 
     sent = prepare(spark.range(1000, numPartitions=2)).mapInArrow(send, parcels.SCHEMA)
-    totals = numbers.deliver(sent).applyInArrow(receive, "bucket long, total long")
+    totals = numbers.deliver(sent).applyInArrow(receive, "bucket int, total long")
     assert_rows(totals, [(n, sum(range(n, 1000, 23))) for n in range(23)])
 
 

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from sheetmill.llm import queries
+from sheetmill.llm.seed_ranks import SHARD_POSITIONS
 from sheetmill.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, results, reworded, table_rows
 from tests.support.compare import assert_rows
@@ -56,6 +57,12 @@ def test_texts_of_two_letters(spark, length, seed):
     assert_exact(spark, list(enumerate(texts)), length, seed=seed)
 
 
+def test_a_repeat_that_straddles_two_shards(spark):
+    filler = random.Random(0).randbytes(SHARD_POSITIONS // 2 + 100).hex()
+    start = SHARD_POSITIONS - 15
+    assert_exact(spark, [(1, filler), (2, f"<{filler[start : start + 50]}>")], 50)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(random.Random(0), 99)), (2, "short")]])
 def test_nothing_to_remove(spark, rows):
     assert_exact(spark, rows, 50)
