@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -37,6 +38,19 @@ def build_session(name: str = "sheetmill") -> SparkSession:
     )
 
 
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the user has not made."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python tasks; later calls do nothing."""
     context = spark.sparkContext

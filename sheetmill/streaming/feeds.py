@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill import storage
+from sheetmill.session import unless_set
 from sheetmill.sinks.stored_table import Batch
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -71,7 +71,7 @@ class Feed:
             .trigger(**trigger)
         )
         listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-        with _unless_set(spark, listing | dict(settings or {})):
+        with unless_set(spark, listing | dict(settings or {})):
             query = writer.start()
         query.awaitTermination()
 
@@ -90,16 +90,3 @@ class Feed:
             handle(storage.materialize(rows, spark), batch)
 
         self.run(stream, output_dir, handle_copy, mode, _ON_DISK_STATE)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for as long as it takes to start a stream."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
