@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from sheetmill import storage
+from sheetmill.session import unless_set
 
 _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -22,29 +21,16 @@ def stage(df: DataFrame) -> DataFrame:
     The shuffle files behind it are released at once, so a job needs local disk for its largest
     step rather than for the sum of its steps.
     """
-    with _writing(df.sparkSession):
+    with unless_set(df.sparkSession, _WHILE_WRITING):
         return storage.materialize(df)
 
 
 def stage_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stage`, and evaluate aggregate ``metrics`` during the same pass."""
-    with _writing(df.sparkSession):
+    with unless_set(df.sparkSession, _WHILE_WRITING):
         return storage.materialize_measured(df, **metrics)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def _writing(spark: SparkSession) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has left open."""
-    open_settings = [key for key in _WHILE_WRITING if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, _WHILE_WRITING[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
