@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from sheetmill.functions.columns import column
 from sheetmill.llm import parcels
-from sheetmill.llm.arrays import lists, runs
+from sheetmill.llm.arrays import lists, mix, runs
 from sheetmill.llm.columns import fingerprint, whole_text, with_facts
 from sheetmill.llm.components import connected_components
 from sheetmill.llm.divide_skip import InvertedLists
@@ -38,6 +38,7 @@ from sheetmill.llm.tasks import batch_function, prepare
 from sheetmill.operators.joins import attach_summary
 
 _BYTES_PER_WORD = 6
+_TEXTS_TALLIED_TOGETHER = 256
 _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
 
@@ -75,7 +76,6 @@ def jaccard_components(
     similarity = Fraction(threshold).limit_denominator(10_000)
     key = fingerprint(whole_text(text))
     texts = prepare(docs).select(column(doc_id).alias("doc_id"), whole_text(text).alias("text"))
-    texts = texts.withColumn("key", fingerprint(F.col("text")))
 
     versions = stage(_versions(texts, similarity, shingle_words))
     nodes = stage(
@@ -98,75 +98,77 @@ def jaccard_components(
 
 def _versions(texts: DataFrame, similarity: Fraction, words: int) -> DataFrame:
     """One row per distinct text that has words. Those that may have a partner carry their set."""
-    catalogue, totals = stage_measured(
-        texts.groupBy("key", F.octet_length("text").alias("bytes")).agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-        ),
-        bytes=F.sum("bytes"),
-    )
-    postings = Parcels(
-        {"shingle": "<u4", "key": "V16", "size": "<u4"},
-        bucket_count(texts, (totals["bytes"] or 0) // _BYTES_PER_WORD),
-    )
-    sent = texts.select("key", "text").mapInArrow(partial(_post, postings, words), parcels.SCHEMA)
-    counted = postings.deliver(sent).applyInArrow(
-        lambda bucket: _count_unique(postings, bucket), "key binary, size long, unique long"
+    distinct, totals = stage_measured(
+        texts.groupBy("text")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("number", F.monotonically_increasing_id()),
+        bytes=F.sum(F.octet_length("text")),
     )
+    tallies = stage(_tallies(distinct, words, totals["bytes"] or 0).where("size > 0"))
     shared = F.col("size") - F.col("unique")
-    loners = stage(
-        counted.groupBy("key", "size")
-        .agg(F.sum("unique").alias("unique"))
-        .where(shared * similarity.denominator < F.col("size") * similarity.numerator)
-        .select("key", F.col("key").alias("set"), "size")
-    )
+    hopeful = shared * similarity.denominator >= F.col("size") * similarity.numerator
     describe = batch_function(texts, words, _describe, "struct<set: binary, shingles: array<long>>")
-    others = (
-        texts.join(loners, "key", "left_anti")
-        .select("text")
-        .distinct()
-        .select(fingerprint(F.col("text")).alias("key"), describe("text").alias("described"))
-        .select("key", "described.*")
-        .withColumn("size", F.size("shingles").cast("long"))
-        .where("size > 0")
+    return (
+        distinct.join(tallies, "number")
+        .withColumn("key", fingerprint(F.col("text")))
+        .withColumn("described", describe(F.when(hopeful, F.col("text")).otherwise("")))
+        .withColumn("set", F.when(hopeful, F.col("described.set")).otherwise(F.col("key")))
+        .select("key", "first_id", "copies", "size", "set", "described.shingles")
     )
-    return others.unionByName(loners, allowMissingColumns=True).join(catalogue, "key")
 
 
-def _post(
-    postings: Parcels, words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each shingle's holders to its bucket. Two per batch prove it shared, so no more go."""
-    for batch in batches:
-        keys, rows = np.unique(np.array(batch["key"].to_pylist(), "V16"), return_index=True)
-        sets = list(shingle_sets(batch["text"].take(rows), words))
-        sizes = np.array([len(own) for own in sets])
-        shingles, holders = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(shingles)
-        ordered, needed = shingles[order], np.ones(len(order), bool)
-        needed[order[2:][ordered[2:] == ordered[:-2]]] = False
-        shingles, holders = shingles[needed], holders[needed]
-        bucket = (shingles >> 32) % postings.buckets
-        packed = postings.pack(bucket, shingle=shingles, key=keys[holders], size=sizes[holders])
-        yield from packed.to_batches()
-
-
-def _count_unique(postings: Parcels, bucket: pa.Table) -> pa.Table:
-    """Count each text's shingles that no other holds. A clash of hashes can only count too few."""
-    records = postings.unpack(bucket)
-    order = np.argsort(records["shingle"])
-    starts, sizes = runs(records["shingle"][order])
-    first = np.repeat(order[starts], sizes)
-    repeats = np.flatnonzero(order != first)
-    foreign = repeats[records["key"][order[repeats]] != records["key"][first[repeats]]]
-    unique = np.zeros(len(records), bool)
-    unique[order[starts]] = True
-    unique[first[foreign]] = False
-
-    keys = records["key"][unique]
-    starts, counts = runs(*keys.view("<u8").reshape(-1, 2).T)
-    sizes = records["size"][unique][starts].astype(np.int64)
-    holders = pa.array(keys[starts].tolist(), pa.binary())
-    return pa.table({"key": holders, "size": sizes, "unique": counts})
+def _tallies(texts: DataFrame, words: int, total_bytes: int) -> DataFrame:
+    """For each numbered text: its set's ``size``, and how many of those are ``unique``.
+
+    A batch's numbers are consecutive, so in a parcel they take next to no room. A posting with a
+    ``size`` stands for no shingle; it only carries that size through to the text's tally.
+    """
+    buckets = bucket_count(texts, total_bytes // _BYTES_PER_WORD)
+    postings = Parcels({"number": "<i8", "size": "<u4", "shingle": "<u4"}, buckets)
+    counts = Parcels({"number": "<i8", "size": "<u4", "unique": "<u4"}, buckets)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Two holders in a batch prove a shingle shared, so no more are sent."""
+        for batch in batches:
+            sets, numbers = list(shingle_sets(batch["text"], words)), batch["number"].to_numpy()
+            sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
+            order = np.argsort(shingles)
+            ordered, needed = shingles[order], np.ones(len(order), bool)
+            needed[order[2:][ordered[2:] == ordered[:-2]]] = False
+            names = np.append(shingles[needed], mix(numbers.view(np.uint64)))
+            yield from postings.pack(
+                (names >> 32) % buckets,
+                number=np.append(np.repeat(numbers, sizes)[needed], numbers),
+                size=np.pad(sizes, (needed.sum(), 0)),
+                shingle=names,
+            ).to_batches()
+
+    def count(bucket: pa.Table) -> pa.Table:
+        """A clash of the shortened hashes can only make too few shingles unique."""
+        records = postings.unpack(bucket)
+        order = np.argsort(np.ascontiguousarray(records["shingle"]))
+        starts, holders = runs(records["shingle"][order])
+        unique = np.zeros(len(records), bool)
+        unique[order[starts[holders == 1]]] = True
+        sums = _sums(records["number"], records["size"], unique & (records["size"] == 0))
+        together = sums["number"].view(np.uint64) // _TEXTS_TALLIED_TOGETHER
+        return counts.pack(mix(together) % buckets, **sums)
+
+    def total(bucket: pa.Table) -> pa.Table:
+        records = counts.unpack(bucket)
+        records = records.take(np.argsort(records["number"], kind="stable"))
+        return pa.table(_sums(records["number"], records["size"], records["unique"]))
+
+    posted = texts.select("number", "text").mapInArrow(post, parcels.SCHEMA)
+    counted = postings.deliver(posted).applyInArrow(count, parcels.SCHEMA)
+    return counts.deliver(counted).applyInArrow(total, "number long, size long, unique long")
+
+
+def _sums(numbers: np.ndarray, sizes: np.ndarray, unique: np.ndarray) -> dict[str, np.ndarray]:
+    """Add up the neighbouring records of each text."""
+    starts, _ = runs(numbers)
+    add = partial(np.add.reduceat, indices=starts, dtype=np.int64)
+    return {"number": numbers[starts], "size": add(sizes), "unique": add(unique)}
 
 
 def _describe(words: int, texts: pa.Array) -> pa.Array:
