@@ -37,6 +37,9 @@ from sheetmill.llm.staging import shuffle_partitions, stage, stage_measured
 from sheetmill.llm.tasks import batch_function, prepare
 from sheetmill.operators.joins import attach_summary
 
+# Up to so many texts are picked out by a broadcast of their numbers, and more by a shuffle.
+MAX_BROADCAST_NUMBERS = 2_000_000
+
 _BYTES_PER_WORD = 6
 _TEXTS_TALLIED_TOGETHER = 256
 _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
@@ -101,19 +104,24 @@ def _versions(texts: DataFrame, similarity: Fraction, words: int) -> DataFrame:
     distinct, totals = stage_measured(
         texts.groupBy("text")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("key", fingerprint(F.col("text")))
         .withColumn("number", F.monotonically_increasing_id()),
         bytes=F.sum(F.octet_length("text")),
     )
-    tallies = stage(_tallies(distinct, words, totals["bytes"] or 0).where("size > 0"))
     shared = F.col("size") - F.col("unique")
     hopeful = shared * similarity.denominator >= F.col("size") * similarity.numerator
+    tallies = _tallies(distinct, words, totals["bytes"] or 0).where("size > 0")
+    tallies, found = stage_measured(tallies, hopeful=F.count_if(hopeful))
+
+    loners = distinct.drop("text").join(tallies.where(~hopeful), "number")
+    chosen = tallies.where(hopeful).select("number")
+    if found["hopeful"] <= MAX_BROADCAST_NUMBERS:
+        chosen = F.broadcast(chosen)
     describe = batch_function(texts, words, _describe, "struct<set: binary, shingles: array<long>>")
-    return (
-        distinct.join(tallies, "number")
-        .withColumn("key", fingerprint(F.col("text")))
-        .withColumn("described", describe(F.when(hopeful, F.col("text")).otherwise("")))
-        .withColumn("set", F.when(hopeful, F.col("described.set")).otherwise(F.col("key")))
-        .select("key", "first_id", "copies", "size", "set", "described.shingles")
+    others = distinct.join(chosen, "number", "left_semi").withColumn("own", describe("text"))
+    kept = "key", "first_id", "copies"
+    return others.selectExpr(*kept, "size(own.shingles) AS size", "own.*").unionByName(
+        loners.selectExpr(*kept, "size", "key AS set"), allowMissingColumns=True
     )
 
 

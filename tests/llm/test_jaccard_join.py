@@ -56,7 +56,8 @@ def test_divide_skip_finds_all_that_reach_the_overlap(records, query, required,
 
 
 @pytest.mark.parametrize(("threshold", "size", "tile_nodes"), [("3/4", 5, 7), ("2/5", 1, 512)])
-def test_equals_all_pairs(spark, threshold, size, tile_nodes):
+def test_equals_all_pairs(spark, monkeypatch, threshold, size, tile_nodes):
+    monkeypatch.setattr("sheetmill.llm.jaccard_join.MAX_BROADCAST_NUMBERS", tile_nodes)
     draw = random.Random(size)
     crowd, passage, texts = prose(draw, 90), prose(draw, 60), [prose(draw, 80)]
     for _ in range(12):
