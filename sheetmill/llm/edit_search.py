@@ -176,10 +176,11 @@ class EditIndex:
                     windows[text, number].add((max(first - slack, 0), last + size + slack))
             found: list[dict[int, int]] = [{} for _ in normalized]
             for (text, number), own in windows.items():
+                item, allowed = self._items[number], self._allowed[number]
                 parts = (normalized[text][start:end] for start, end in _united(own))
-                edits = min(least_edits(self._items[number], part) for part in parts)
-                if edits <= self._allowed[number]:
-                    found[text][number] = edits
+                edits = [least_edits(item, p) for p in parts if len(p) >= len(item) - allowed]
+                if edits and min(edits) <= allowed:
+                    found[text][number] = min(edits)
             yield from found
 
 
