@@ -91,12 +91,13 @@ def remove_repeated_passages(
 def _lay_out(texts: DataFrame) -> tuple[DataFrame, int]:
     """Give each distinct text, under its least id, the position ``base``; also sum their sizes.
 
+    An unused position follows each text, so that no pair of ranks reaches into the next.
     ``earlier`` is where the texts with smaller ids end.
     """
     key, size = fingerprint(F.col("bytes")).alias("key"), F.length("bytes").alias("size")
     distinct = texts.groupBy(key, "version", size).agg(F.min("doc_id").alias("doc_id"))
-    distinct, sums = stage_measured(distinct, size=F.sum("size"))
-    placed = sum_before(distinct, [], ["doc_id", "version"], "size")
+    distinct, sums = stage_measured(distinct.selectExpr("*", "size + 1L room"), size=F.sum("room"))
+    placed = sum_before(distinct, [], ["doc_id", "version"], "room")
     earlier = F.min("before").over(Window.partitionBy("doc_id")).alias("earlier")
     layout = placed.select(*distinct.columns, F.col("before").alias("base"), earlier)
     return stage(layout), sums["size"] or 0
