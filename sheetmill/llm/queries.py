@@ -7,15 +7,13 @@ long list return its digest, so that two runs can be compared cheaply.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill import storage
-from sheetmill.llm.byte_bpe import ByteBpe, decode, encode
+from sheetmill.llm.byte_bpe import ByteBpe, round_trip
 from sheetmill.llm.decontamination import find_leaks
 from sheetmill.llm.jaccard_join import jaccard_components
 from sheetmill.llm.line_dedup import remove_repeated_lines
@@ -63,12 +61,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: its token count, and digests of both results."""
-    tokenizer = ByteBpe(standard_ranks())
-    coded = decode(encode(read_documents(spark, data_dir), tokenizer), tokenizer)
+    coded = round_trip(read_documents(spark, data_dir), ByteBpe(standard_ranks()), packed=True)
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -163,9 +160,3 @@ def _verdicts(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
         F.col(score).alias("score"),
         predicted.alias("predicted"),
     )
-
-
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
