@@ -8,6 +8,8 @@
    searches its own home, and the others in which one of those lists occurs (prefix filtering).
 4. A large home is cut into tiles of bounded size. In each tile, DivideSkip finds the nodes that
    reach the required overlap. A tile returns link counts and a spanning forest, never its pairs.
+5. In a home of several tiles, the nodes closest to its consensus provably all link with each other.
+   That core is searched by the other nodes but not by itself, which would take quadratic time.
 """
 
 from __future__ import annotations
@@ -48,6 +50,7 @@ _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()}
 class _Record(NamedTuple):
     tile: tuple[int, int, int]
     indexed: bool
+    core: bool
     home: int
     node: int
     size: int
@@ -86,7 +89,9 @@ def jaccard_components(
         .agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = stage(_links(stage(_records(nodes, similarity)), similarity, tile_nodes))
+    records = stage(_records(nodes, similarity))
+    cores = _cores(records, similarity, tile_nodes)
+    links = stage(_links(records, cores, similarity, tile_nodes).union(_core_links(cores)))
     facts = attach_summary(versions.select("key", "set"), _classes(nodes, links), ["set"])
 
     def results(match: Column) -> dict[str, Column]:
@@ -223,7 +228,45 @@ def _records(nodes: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def _links(records: DataFrame, similarity: Fraction, tile_nodes: int) -> DataFrame:
+def _overlap_share(similarity: Fraction) -> tuple[int, int]:
+    """Two sets link if their overlap is at least this fraction of their summed sizes."""
+    return (similarity / (1 + similarity)).as_integer_ratio()
+
+
+def _cores(records: DataFrame, similarity: Fraction, tile_nodes: int) -> DataFrame:
+    """``home``, ``node`` and ``copies`` of the nodes in a large home that all link with each other.
+
+    A home's consensus is the lists that most of its nodes are on. If it weighs w, two nodes that
+    hold a and b of it overlap by at least (a - w/2) + (b - w/2). A node is in the core if its own
+    term covers its own share of the required overlap.
+    """
+    crowds = records.groupBy("home").agg(F.count("*").alias("members"))
+    held = attach_summary(records, crowds.where(F.col("members") > tile_nodes), ["home"]).select(
+        "home", "members", "node", "size", "copies", F.inline(F.arrays_zip("tokens", "weights"))
+    )
+    votes = held.groupBy("home", "members", "tokens", "weights").count()
+    consensus = votes.where("2 * count > members").select(
+        "home", "tokens", F.sum("weights").over(Window.partitionBy("home")).alias("consensus")
+    )
+    part, whole = _overlap_share(similarity)
+    return stage(
+        attach_summary(held, consensus, ["home", "tokens"])
+        .groupBy("home", "node", "size", "copies", "consensus")
+        .agg(F.sum("weights").alias("held"))
+        .where(f"(2 * held - consensus) * {whole} >= size * {2 * part}L")
+        .select("home", "node", "copies")
+    )
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """For each node of a core: the core's least node, and how many rows its other nodes have."""
+    totals = cores.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return attach_summary(cores, totals, ["home"]).selectExpr("node", "root", "total - copies")
+
+
+def _links(
+    records: DataFrame, cores: DataFrame, similarity: Fraction, tile_nodes: int
+) -> DataFrame:
     """Run all searches. Of two nodes with different homes, the one with the larger home visits."""
     leading = records.select("node", "home", F.explode("prefix").alias("token"))
     hosts = leading.select("token", F.col("home").alias("host")).distinct()
@@ -231,10 +274,15 @@ def _links(records: DataFrame, similarity: Fraction, tile_nodes: int) -> DataFra
     visits = stage(away.distinct().union(records.select("node", "home")))
 
     at_home = F.col("host") == F.col("home")
-    guests = visits.join(records.drop("prefix"), "node")
+    searches = ~(at_home & F.col("core"))
+    guests = (
+        visits.join(records.drop("prefix"), "node")
+        .join(cores.selectExpr("node", "true AS core"), "node", "left")
+        .fillna({"core": False})
+    )
     grid = guests.groupBy("host").agg(
         F.ceil(F.count_if(at_home) / tile_nodes).alias("rows"),
-        F.ceil(F.count("*") / tile_nodes).alias("columns"),
+        F.ceil(F.count_if(searches) / tile_nodes).alias("columns"),
     )
 
     def tiles(along: str, indexed: bool) -> Column:
@@ -248,13 +296,13 @@ def _links(records: DataFrame, similarity: Fraction, tile_nodes: int) -> DataFra
 
         return F.transform(F.sequence(F.lit(0), F.col(along) - 1), tile)
 
-    searching = tiles("rows", False)
-    roles = F.when(at_home, F.concat(searching, tiles("columns", True))).otherwise(searching)
+    searching, indexed = tiles("rows", False), tiles("columns", True)
+    roles = F.when(~searches, indexed).when(at_home, F.concat(searching, indexed))
     return (
-        attach_summary(guests, grid, ["host"])
-        .select("*", F.inline(roles))
+        attach_summary(guests, grid.where("columns > 0"), ["host"])
+        .select("*", F.inline(roles.otherwise(searching)))
         .repartition(shuffle_partitions(records), "host", "row", "column")
-        .sortWithinPartitions("host", "row", "column", "node")
+        .sortWithinPartitions("host", "row", "column", F.desc("core"), "node")
         .mapInArrow(partial(_search_tiles, similarity), "node long, root long, links long")
     )
 
@@ -277,24 +325,29 @@ def _unbatch(batch: pa.RecordBatch) -> Iterator[_Record]:
         return [values[start:end] for start, end in pairwise(offsets)]
 
     tiles = zip(*plain("host", "row", "column"), strict=True)
-    scalars = plain("indexed", "home", "node", "size", "copies")
+    scalars = plain("indexed", "core", "home", "node", "size", "copies")
     return map(_Record, tiles, *scalars, arrays("tokens"), arrays("weights"))
 
 
 def _search_tile(records: list[_Record], similarity: Fraction) -> Iterator[tuple[int, int, int]]:
-    """For each node with links in the tile: a node of its tree, and how many rows it links with."""
+    """For each node with links in the tile: a node of its tree, and how many rows it links with.
+
+    The core comes first in the index, and at home a node searches only those before it.
+    """
     indexed = [record for record in records if record.indexed]
     if not indexed:
         return
     index = InvertedLists([record.tokens for record in indexed])
     nodes, sizes, copies = np.array([(r.node, r.size, r.copies) for r in indexed]).T
     trees, links, searched = nodes.copy(), np.zeros_like(nodes), []
-    part, whole = (similarity / (1 + similarity)).as_integer_ratio()
+    core = sum(record.core for record in indexed)
+    part, whole = _overlap_share(similarity)
 
     for query in (record for record in records if not record.indexed):
         smallest = max(int(sizes.min()), math.ceil(query.size * similarity))
         required = -(-(query.size + smallest) * part // whole)
-        below = int(nodes.searchsorted(query.node)) if query.home == query.tile[0] else len(nodes)
+        at_home = query.home == query.tile[0]
+        below = core + int(nodes[core:].searchsorted(query.node)) if at_home else len(nodes)
         found, overlaps = index.search(query.tokens, query.weights, required, below)
         found = found[overlaps * whole >= (query.size + sizes[found]) * part]
         if len(found):

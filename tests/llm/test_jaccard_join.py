@@ -75,6 +75,19 @@ def test_equals_all_pairs(spark, monkeypatch, threshold, size, tile_nodes):
     assert got == by_all_pairs(rows, threshold, size)
 
 
+def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def expect_no_tiles(similarity, batches):
+        assert not any(map(len, batches))
+        return iter(())
+
+    monkeypatch.setattr("sheetmill.llm.jaccard_join._search_tiles", expect_no_tiles)
+    draw = random.Random(0)
+    text = prose(draw, 200)
+    rows = [(n, reworded(draw, text, n % 3)) for n in range(1500)]
+    got = results(jaccard_components(documents(spark, rows)), "n_links", "component_id")
+    assert got == [(1499, 0)] * 1500
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_words(spark, rows):
     groups = jaccard_components(documents(spark, rows))
