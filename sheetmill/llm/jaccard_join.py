@@ -241,7 +241,9 @@ def _cores(records: DataFrame, similarity: Fraction, tile_nodes: int) -> DataFra
     term covers its own share of the required overlap.
     """
     crowds = records.groupBy("home").agg(F.count("*").alias("members"))
-    held = attach_summary(records, crowds.where(F.col("members") > tile_nodes), ["home"]).select(
+    crowds = crowds.where(F.col("members") > tile_nodes)
+    # Without the copy, the vote would reuse the join's partitioning and count a home in one task.
+    held = stage(attach_summary(records.drop("prefix"), crowds, ["home"])).select(
         "home", "members", "node", "size", "copies", F.inline(F.arrays_zip("tokens", "weights"))
     )
     votes = held.groupBy("home", "members", "tokens", "weights").count()
