@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,11 @@ _LOOKS = (
     " fill_color string, centred boolean, thin_border boolean"
 )
 
+_RECORDS_PER_BATCH = 10_000
+
+# A batch costs about as much as reading a small file, so files with fewer records share one.
+_FEW_RECORDS = 1_000
+
 # The design elements of a worksheet that are counted, by result column and XML tag.
 FEATURES = {
     "merged_ranges": "mergeCell",
@@ -53,18 +58,43 @@ def unpack(
     record_type = pa.struct(to_arrow_schema(schema))
     nothing = (None,) * (len(schema) - 2)
 
-    def to_batch(records: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(records, record_type))
+    def to_batches(records: Iterable[tuple]) -> list[pa.RecordBatch]:
+        chunks = batched(records, _RECORDS_PER_BATCH)
+        return [pa.RecordBatch.from_struct_array(pa.array(chunk, record_type)) for chunk in chunks]
+
+    def failure(name: str, error: Exception) -> list[tuple]:
+        return [(name, f"{type(error).__name__}: {error}", *nothing)]
+
+    def alone(name: str, records: Iterable[tuple]) -> list[pa.RecordBatch]:
+        try:
+            return to_batches(records)
+        except UNREADABLE as error:
+            return to_batches(failure(name, error))
+
+    def together(small: list[tuple[str, list[tuple]]]) -> list[pa.RecordBatch]:
+        try:
+            return to_batches(chain.from_iterable(records for _, records in small))
+        except UNREADABLE:
+            return [batch for file in small for batch in alone(*file)]
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small, held = [], 0
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 try:
-                    chunks = batched(extract(content.as_py() or b""), 10_000)
-                    found = [to_batch([(name, None, *row) for row in chunk]) for chunk in chunks]
+                    records = ((name, None, *row) for row in extract(content.as_py() or b""))
+                    head = list(islice(records, _FEW_RECORDS))
                 except UNREADABLE as error:
-                    found = [to_batch([(name, f"{type(error).__name__}: {error}", *nothing)])]
-                yield from found
+                    head = failure(name, error)
+                if is_small := len(head) < _FEW_RECORDS:
+                    small.append((name, head))
+                held += len(head) or 1
+                if held >= _FEW_RECORDS:
+                    yield from together(small)
+                    small, held = [], 0
+                if not is_small:
+                    yield from alone(name, chain(head, records))
+        yield from together(small)
 
     return files.select("file_name", "content").mapInArrow(unpack_files, schema)
 

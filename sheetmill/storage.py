@@ -24,6 +24,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # The name under which :func:`publishing` writes a file until it is complete.
 DRAFT_NAME = r"^\.[0-9a-f]{32}\.tmp$"
 
+_LOCAL = fs.LocalFileSystem()
+
 _staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
@@ -116,7 +118,7 @@ def _remote(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     uri = _URI.fullmatch(path)
     if uri is None or uri["scheme"] == "file":
-        return fs.LocalFileSystem(), os.path.abspath(uri["path"] if uri else path)
+        return _LOCAL, os.path.abspath(uri["path"] if uri else path)
     filesystem, root = _remote(uri["scheme"], uri["authority"] or "")
     return filesystem, root.rstrip("/") + uri["path"].rstrip("/")
 

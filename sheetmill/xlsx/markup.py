@@ -21,6 +21,7 @@ DATE_FORMATS = {"date": "yyyy-mm-dd", "timestamp": "yyyy-mm-dd h:mm:ss"}
 ESCAPE_LOOKALIKE = "_(?=x[0-9A-Fa-f]{4})"
 
 _NOT_IN_XML = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]")
+_CONTROL_BYTES = bytes(range(0x20))
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 _FORMULA_TOKEN = re.compile(
     r""" "[^"]*" | '[^']*' | \[[^\]]*\]
@@ -79,6 +80,10 @@ def escape_text(text: str) -> str:
 
 def encode(xml: str) -> bytes:
     """``xml`` in UTF-8, with the characters that XML cannot carry written as escapes."""
+    data = xml.encode()
+    # Nearly all text needs no escape, which its bytes show much faster than a search does.
+    if data.translate(None, _CONTROL_BYTES) == data and b"\xef\xbf" not in data:
+        return data
     return _NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode()
 
 
