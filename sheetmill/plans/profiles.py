Work out merchants' habits on plain arrays

Symptom: group_typed_reducers spent 1,075 of its 1,168 CPU seconds per GB in Python.
Evidence: One stage, the Python aggregate, took 63 s for 39,354 merchants; a profile put most of it in the intermediate Series that mode, normalize, sort_values and diff build for each group.
Fix: The same four lambdas still take a whole group's Series, but count and sort its array.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 941 -> 292 s, shuffle 0.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.30 GB, longest task 75 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4357 -> 1038 s, shuffle 2.31 -> 2.23 GB, spill 0.14 -> 0.14 GB, read 1.84 -> 1.59 GB, longest task 138 -> 33 s, peak JVM execution memory of a task 840 -> 738 MB; with hot keys, at 1 GB of input CPU 858 -> 302 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 77 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from statistics import multimode
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +40,26 @@ PRICE_STEP = SeriesReducer(
     "step_cents", _cents_divisor, "bigint", combine=lambda divisors: math.gcd(*divisors)
 )
 
-# Series.mode() lists the most frequent values in ascending order.
+
+def _most_frequent(values: np.ndarray) -> np.generic:
+    """The most frequent value; of several, the smallest."""
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct[counts.argmax()]
+
+
+def _pauses(times: np.ndarray) -> np.ndarray:
+    """The whole seconds between neighbours in time order."""
+    return np.diff(np.sort(times)) // np.timedelta64(1, "s")
+
+
+# These work on the Series' arrays: each pandas method builds a new Series, which for all but the
+# largest merchants costs more than the calculation. Text is counted, as it is slow to sort.
 HABITS = {
-    "channel": [lambda channels: channels.mode()[0]],
-    "user_id": [lambda users: users.mode()[0]],
+    "channel": [lambda channels: min(multimode(channels.to_numpy()))],
+    "user_id": [lambda users: _most_frequent(users.to_numpy())],
     "txn_time": [
-        lambda times: times.dt.normalize().mode()[0].date(),
-        lambda times: times.sort_values().diff().max() // pd.Timedelta(seconds=1).as_unit("s"),
+        lambda times: pd.Timestamp(_most_frequent(times.to_numpy("datetime64[D]"))).date(),
+        lambda times: _pauses(times.to_numpy()).max() if len(times) > 1 else None,
     ],
 }
 
@@ -119,8 +134,8 @@ def group_python_reducer(
 def group_typed_reducers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's usual channel and user, its busiest day and its longest pause in seconds.
 
-    The reducers are plain pandas lambdas, whose results keep their own types. Each sees a whole
-    merchant's values in its column; ties go to the smallest value.
+    The reducers are plain lambdas of a Series, whose results keep their own types. Each sees a
+    whole merchant's values in its column; ties go to the smallest value.
     """
     habits = aggregate(read_table(spark, data_dir, "txns"), "merchant_id", HABITS)
     names = "usual_channel", "usual_user_id", "busiest_day", "longest_pause"

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -117,6 +118,33 @@ def test_lambdas_see_exact_values_and_keep_their_result_types(spark):
     ]
 
 
+def test_habits_with_ties_repeats_nulls_and_times_before_1970(spark):
+    large = 2**63 - 1
+    eve, morning = datetime(1969, 12, 31, 23, 59, 58, 500_000), datetime(1970, 1, 1, 0, 0, 1)
+    rows = [(1, "a", large, morning), (1, "B", large - 1, eve), (1, None, None, None)]
+    rows += [(2, "", -5, morning), (2, "", -5, morning), (2, " ", -6, None)]
+    rows += [(3, "web", 7, eve), (4, None, None, None), (None, "app", 1, eve)]
+    rows += [(5, None, None, datetime.min), (5, None, None, datetime.max)]
+    schema = "merchant_id long, channel string, user_id long, txn_time string"
+    txns = spark.createDataFrame([(*row[:3], row[3] and str(row[3])) for row in rows], schema)
+    txns = txns.withColumn("txn_time", F.col("txn_time").cast("timestamp_ntz"))
+    assert rows_of(aggregate(txns, "merchant_id", profiles.HABITS, sort=True)) == [
+        (1, "B", large - 1, eve.date(), 2),
+        (2, "", -5, morning.date(), 0),
+        (3, "web", 7, eve.date(), None),
+        (4, None, None, None, None),
+        (5, None, None, date.min, 315_537_897_599),
+    ]
+
+
+def test_habits_build_no_further_series_per_merchant():
+    times = pd.to_datetime(["2026-03-08 12:00", "2026-03-09 12:00"])
+    merchant = dict(pd.DataFrame({"channel": ["a", "b"], "user_id": [1, 2], "txn_time": times}))
+    with patch.object(pd.Series, "__finalize__", side_effect=AssertionError("a new Series")):
+        found = [habit(merchant[name]) for name, own in profiles.HABITS.items() for habit in own]
+    assert found == ["a", 1, date(2026, 3, 8), 86_400]
+
+
 def test_a_result_of_another_type_is_an_error_and_not_cut_to_fit(table):
     halves = SeriesReducer("half", lambda v: len(v) / 2, "bigint")
     with pytest.raises(PythonException, match="which is no bigint"):
