Aggregate with Python reducers alone in one scan

Symptom: group_typed_reducers read txns twice and joined two aggregates to return one.
Evidence: The plan had a HashAggregate for a row count that is dropped, with its own Exchange, two Sorts and a SortMergeJoin.
Fix: When all reducers are Python functions, their own result lists the groups; keys that Spark normalises, such as floats, keep the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 941 -> 292 s, shuffle 0.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.30 GB, longest task 75 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4357 -> 1038 s, shuffle 2.31 -> 2.23 GB, spill 0.14 -> 0.14 GB, read 1.84 -> 1.59 GB, longest task 138 -> 33 s, peak JVM execution memory of a task 840 -> 738 MB; with hot keys, at 1 GB of input CPU 858 -> 302 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 77 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -6,6 +6,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_EXACT_TYPES = (
+    T.IntegralType,
+    T.DecimalType,
+    T.BooleanType,
+    T.BinaryType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
 
 
 def quoted(name: str) -> str:
@@ -24,3 +35,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     unknown = [name for name in names if name not in present]
     if unknown:
         raise ValueError(f"unknown columns {unknown}; the table has {present}")
+
+
+def compare_exactly(df: DataFrame, names: Iterable[str]) -> bool:
+    """Whether equal values in these columns are always identical.
+
+    That is not so for 0.0 and -0.0, for text under a collation, or for what may hold either.
+    """
+    types = [df.schema[name].dataType for name in names]
+    return all(isinstance(kind, _EXACT_TYPES) or kind == T.StringType() for kind in types)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from sheetmill.functions.cells import present_sql
-from sheetmill.functions.columns import column, require_columns
+from sheetmill.functions.columns import column, compare_exactly, require_columns
 from sheetmill.operators.joins import join_groups
 from sheetmill.operators.ordered import sum_before
 from sheetmill.operators.python_reducers import result_types, series_aggregate
@@ -82,7 +82,11 @@ def aggregate(
         rows = rows.where(column(key).isNotNull())
 
     result = _by_expression(rows, keys, measures, order_by)
-    for part in (*_by_rank(rows, keys, measures), *_by_function(rows, keys, measures, order_by)):
+    parts = [*_by_rank(rows, keys, measures), *_by_function(rows, keys, measures, order_by)]
+    if all(isinstance(m.reducer, SeriesReducer) for m in measures) and compare_exactly(rows, keys):
+        # Python reducers give a row for every group, so no other scan need list the groups.
+        result = parts.pop()
+    for part in parts:
         if dropna:
             result = result.join(part, keys, "left")
         else:

@@ -81,6 +81,13 @@ def test_a_python_function_mixes_with_named_reducers_and_sees_rows_in_order(tabl
     assert_rows(result, records(expected))
 
 
+@pytest.mark.parametrize("dropna", [True, False])
+def test_python_functions_alone_keep_groups_without_a_key_or_values(table, sample, dropna):
+    spec = {"v": [len, SeriesReducer("in_pieces", len, combine=sum, piece_size=25)]}
+    expected = sample.groupby("k", dropna=dropna)["v"].agg(whole="count", in_pieces="count") * 2
+    assert_rows(aggregate(table.union(table), "k", spec, dropna=dropna), records(expected))
+
+
 def test_a_function_with_a_combine_step_never_sees_a_whole_large_group(table, sample):
     squares = SeriesReducer("squares", lambda v: (v * v).sum(), combine=sum, piece_size=25)
     largest = SeriesReducer("piece", len, "bigint", combine=max, piece_size=25)

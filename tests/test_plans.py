@@ -58,6 +58,12 @@ def test_aggregates_combine_before_their_only_shuffle(spark, sample_dir, job):
     assert plan.count("Exchange") == 1 and "partial_" in plan.partition("Exchange")[2]
 
 
+def test_python_reducers_alone_need_one_scan_and_no_join(spark, sample_dir):
+    plan = plan_of(profiles.group_typed_reducers(spark, sample_dir))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "Join" not in plan and "amount" not in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [
