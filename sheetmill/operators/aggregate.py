Send groups to Python reducers in full batches

Symptom: group_typed_reducers still spent 650 CPU seconds per GB in Python, little of it in the reducers.
Evidence: ArrowAggregatePython took 39 s for 39,354 groups, with an Arrow stream per group and a sort and two conversions per group and reducer.
Fix: Rows sorted by key go to Python in ordinary batches, are converted once per batch and cut into groups there; each function still gets its whole group. Float, collated and nested keys, and nested values, still go group by group.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 941 -> 292 s, shuffle 0.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.30 GB, longest task 75 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4357 -> 1038 s, shuffle 2.31 -> 2.23 GB, spill 0.14 -> 0.14 GB, read 1.84 -> 1.59 GB, longest task 138 -> 33 s, peak JVM execution memory of a task 840 -> 738 MB; with hot keys, at 1 GB of input CPU 858 -> 302 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 77 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -14,7 +14,7 @@ from sheetmill.functions.cells import present_sql
 from sheetmill.functions.columns import column, compare_exactly, require_columns
 from sheetmill.operators.joins import join_groups
 from sheetmill.operators.ordered import sum_before
-from sheetmill.operators.python_reducers import result_types, series_aggregate
+from sheetmill.operators.python_reducers import Reduction, result_types, series_aggregate
 from sheetmill.operators.reducers import (
     NAMED_REDUCERS,
     RankReducer,
@@ -144,25 +144,26 @@ def _by_function(
     rows: DataFrame, keys: list[str], measures: list[Measure], order_by: str | None
 ) -> Iterator[DataFrame]:
     """Python reducers cannot share an aggregation with built-in ones, so they get their own."""
-    group, whole = [column(key) for key in keys], []
+    whole, doubles = [], {}
     for name, source, reducer in measures:
         if not isinstance(reducer, SeriesReducer):
             continue
         ship_package(rows.sparkSession)
         partial, returns = result_types(reducer, rows.select(column(source)))
-        value = column(source)
+        value = source
         if isinstance(rows.schema[source].dataType, DecimalType) and returns == DoubleType():
-            value = value.cast("double")
+            value = f"_double_{source}"
+            doubles[value] = column(source).cast("double")
         if reducer.combine is None:
-            reduce = series_aggregate(reducer.function, returns, reducer.of_nothing)
-            whole.append(reduce(value, column(order_by) if order_by else F.lit(0)).alias(name))
+            whole.append(Reduction(name, value, reducer.function, returns, reducer.of_nothing))
             continue
-        reduced = series_aggregate(reducer.function, partial)(value, F.lit(0)).alias("_partial")
-        combine = series_aggregate(reducer.combine, returns, reducer.of_nothing)
-        pieces = _in_pieces(rows, keys, order_by, reducer.piece_size).groupBy(*group, "_piece")
-        yield pieces.agg(reduced).groupBy(*group).agg(combine("_partial", "_piece").alias(name))
+        reduce = Reduction("_partial", value, reducer.function, partial)
+        combine = Reduction(name, "_partial", reducer.combine, returns, reducer.of_nothing)
+        pieces = _in_pieces(rows, keys, order_by, reducer.piece_size).withColumns(doubles)
+        partials = series_aggregate(pieces, [*keys, "_piece"], [reduce])
+        yield series_aggregate(partials, keys, [combine], "_piece")
     if whole:
-        yield rows.groupBy(*group).agg(*whole)
+        yield series_aggregate(rows.withColumns(doubles), keys, whole, order_by)
 
 
 def _in_pieces(rows: DataFrame, keys: list[str], order_by: str | None, size: int) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from typing import Any
+from datetime import date
+from itertools import groupby, pairwise
+from numbers import Real
+from typing import Any, NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
-from pyspark.sql.types import DataType, DecimalType, DoubleType
+from pyspark.sql.types import AtomicType, DataType, DecimalType, DoubleType, StructField, StructType
 
+from sheetmill.functions.columns import column, compare_exactly
 from sheetmill.operators.reducers import SeriesReducer
 
 Function = Callable[[pd.Series], Any]
@@ -22,33 +27,127 @@ _TRIAL_SIZES = (1, 2, 3, 7, 100)
 _MOST_PLACES = 18
 
 
+class Reduction(NamedTuple):
+    """One result column: ``function`` of each group's present values in the column ``source``."""
+
+    name: str
+    source: str
+    function: Function
+    returns: DataType
+    of_nothing: Any = None
+
+
 def series_aggregate(
-    function: Function, returns: DataType, of_nothing: Any = None
-) -> Callable[[Column, Column], Column]:
-    """An aggregate of values and their places, which hands ``function`` the present ones in order.
+    rows: DataFrame,
+    keys: Sequence[str],
+    reductions: Sequence[Reduction],
+    order_by: str | None = None,
+) -> DataFrame:
+    """One row per group, with its keys and what each function gives for its values, in order.
+
+    Spark's Python aggregates send every group on its own, which costs more than reducing a small
+    one. So where Arrow tells keys apart as Spark does, the sorted rows go in full batches instead.
+    """
+    group, order = [column(key) for key in keys], [order_by] if order_by else []
+    sources = list(dict.fromkeys(reduction.source for reduction in reductions))
+    # How pandas converts a nested value depends on the other values that are converted with it.
+    nested = not all(isinstance(rows.schema[name].dataType, AtomicType) for name in sources)
+    if nested or not compare_exactly(rows, [*keys, *order]):
+        return rows.groupBy(*group).agg(*[_group_by_group(r, order_by) for r in reductions])
+
+    results = [StructField(reduction.name, reduction.returns) for reduction in reductions]
+    schema = StructType([*[rows.schema[key] for key in keys], *results])
+    key_names = [f"_key_{number}" for number in range(len(keys))]
+    value_names = {source: f"_value_{number}" for number, source in enumerate(sources)}
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_groups(batches, key_names):
+            columns = [table[key].take(bounds[:-1]) for key in key_names]
+            columns += [_reduce(r, table[value_names[r.source]], bounds) for r in reductions]
+            yield from pa.table(columns, names=schema.names).to_batches()
+
+    return (
+        rows.repartition(*group)
+        .sortWithinPartitions(*group, *[column(name).asc_nulls_last() for name in order])
+        .select(*group, *map(column, sources))
+        .toDF(*key_names, *value_names.values())
+        .mapInArrow(reduce_batches, schema)
+    )
+
+
+def _group_by_group(reduction: Reduction, order_by: str | None) -> Column:
+    def reduce_group(values: pa.Array, places: pa.Array) -> Any:
+        ordered = values.take(pc.array_sort_indices(places))
+        return _reduce(reduction, ordered, np.array([0, len(values)]))[0]
 
-    Nulls are dropped before pandas sees them, as it would turn 64-bit integers into floats.
+    places = column(order_by) if order_by else F.lit(0)
+    reduce = F.arrow_udf(reduce_group, reduction.returns)
+    return reduce(column(reduction.source), places).alias(reduction.name)
+
+
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows as tables of whole groups, each with the row numbers that bound its groups.
+
+    The last group of a batch may go on in the next, so it is held until another key follows.
     """
-    arrow_type = to_arrow_type(returns)
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        row_before = held[-1][-1:] if held else batch[:1]
+        starts = _changes(pa.Table.from_batches([row_before, batch]).select(keys))
+        if len(starts):
+            table = pa.Table.from_batches([*held, batch[: starts[-1]]])
+            yield table, np.append(0, starts + sum(map(len, held)))
+            held, batch = [], batch[starts[-1] :]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held), np.array([0, sum(map(len, held))])
+
+
+def _changes(keys: pa.Table) -> np.ndarray:
+    """The numbers of the rows that differ from the next one, with null equal to null."""
+    differs = np.zeros(len(keys) - 1, bool)
+    for this, following in zip(keys[:-1].columns, keys[1:].columns):
+        one_is_null = pc.xor(this.is_null(), following.is_null())
+        differs |= pc.coalesce(pc.not_equal(this, following), one_is_null).to_numpy()
+    return np.flatnonzero(differs)
+
+
+def _reduce(
+    reduction: Reduction, values: pa.Array | pa.ChunkedArray, bounds: np.ndarray
+) -> pa.Array:
+    """The result for each group of ``values``, which reaches from one bound to the next.
 
-    def reduce_group(values: pa.Array, places: pa.Array) -> Any:
-        present = values.take(pc.array_sort_indices(places)).drop_null()
+    Nulls are dropped before pandas sees them, as it would turn 64-bit integers into floats.
+    """
+    nulls_before = np.searchsorted(np.flatnonzero(values.is_null()), bounds)
+    present, results = values.drop_null().to_pandas(), []
+    for start, end in pairwise((bounds - nulls_before).tolist()):
+        own = present.iloc[start:end]
+        own.index = pd.RangeIndex(end - start)
         try:
-            result = function(present.to_pandas())
+            results.append(reduction.function(own))
         except Exception:
-            if len(present):
+            if end > start:
                 raise
-            result = of_nothing
-        try:
-            rounds = isinstance(returns, DoubleType) or returns == DecimalType(38, _MOST_PLACES)
-            return pa.array([result], from_pandas=True).cast(arrow_type, safe=not rounds)[0]
-        except pa.ArrowException:
-            raise TypeError(
-                f"a reducer gave {result!r}, which is no {returns.simpleString()};"
-                " state its type with SeriesReducer(name, function, returns)"
-            ) from None
-
-    return F.arrow_udf(reduce_group, returns)
+            results.append(reduction.of_nothing)
+    return _typed(results, reduction.returns)
+
+
+def _typed(results: list, returns: DataType) -> pa.Array:
+    """``results`` as an array. Arrow coerces unlike values, so only like scalars go together."""
+    arrow_type = to_arrow_type(returns)
+    rounds = isinstance(returns, DoubleType) or returns == DecimalType(38, _MOST_PLACES)
+    runs = groupby(results, lambda r: type(r) if isinstance(r, (Real, str, date)) else id(r))
+    try:
+        arrays = [pa.array(list(run), from_pandas=True) for _, run in runs]
+        return pa.concat_arrays([array.cast(arrow_type, safe=not rounds) for array in arrays])
+    except pa.ArrowException as error:
+        raise TypeError(
+            f"a reducer gave a result which is no {returns.simpleString()} ({error});"
+            " state its type with SeriesReducer(name, function, returns)"
+        ) from None
 
 
 def result_types(reducer: SeriesReducer, values: DataFrame) -> tuple[DataType, DataType]:

@@ -15,7 +15,7 @@ from sheetmill.operators.aggregate import aggregate
 from sheetmill.operators.reducers import NAMED_REDUCERS, Reducer, SeriesReducer, quantile
 from sheetmill.operators.series import aggregate_weekly
 from sheetmill.plans import profiles
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, rows_of, settings
 
 NAN = float("nan")
 
@@ -88,6 +88,52 @@ def test_python_functions_alone_keep_groups_without_a_key_or_values(table, sampl
     assert_rows(aggregate(table.union(table), "k", spec, dropna=dropna), records(expected))
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 10_000])
+def test_groups_stay_whole_and_in_order_wherever_batches_end(spark, batch_size):
+    rng = random.Random(2)
+    keys = [(a, b) for a in (None, 2**53, 2**53 + 1) for b in (None, "", "x", "x ")]
+    rows = [(*rng.choice(keys), n, rng.choice([None, 1, 2**53 + 1])) for n in range(60)]
+    rows += [(0, "hot", n, n) for n in range(60, 90)] + [(0, "hot", None, -1), (1, "", 90, None)]
+    groups = {row[:2]: [r[3] for r in rows if r[:2] == row[:2] and r[3]] for row in rows}
+    table = spark.createDataFrame(rows[::-1], "a long, `b.c` string, ord int, `v.w` long")
+    spec = {"v.w": lambda values: str(values.to_dict())}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        assert_rows(
+            aggregate(table, ["a", "b.c"], spec, "ord", dropna=False),
+            [(*key, str(dict(enumerate(values)))) for key, values in groups.items()],
+        )
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "element_at(array(-0.0D, 0.0D, 1.5D), id)",
+        "array(id div 3, NULL)",
+        "named_struct('third', id div 3)",
+        "timestamp_seconds(id div 3)",
+        "decimal(id div 3)",
+        "binary(string(id div 3))",
+        "id = 3",
+    ],
+)
+def test_python_functions_take_keys_of_any_type(spark, key):
+    table = spark.range(1, 4).selectExpr("int(id) AS id").selectExpr(f"{key} AS k", "id")
+    assert_rows(aggregate(table, "k", {"id": sum}), table.groupBy("k").sum("id").collect())
+
+
+def test_no_group_or_reducer_alters_the_values_of_another(spark):
+    def overwriting(values):
+        values[:] = "changed"
+        return values[0]
+
+    rows = [(1, "a", [2**53 + 1]), (2, "b", [None])]
+    table = spark.createDataFrame(rows, "k int, s string, items array<long>")
+    texts = aggregate(table, "k", {"s": [overwriting, min]})
+    assert_rows(texts, [(1, "changed", "a"), (2, "changed", "b")])
+    firsts = aggregate(table, "k", {"items": lambda items: str(items[0][0])})
+    assert_rows(firsts, [(1, str(2**53 + 1)), (2, "nan")])
+
+
 def test_a_function_with_a_combine_step_never_sees_a_whole_large_group(table, sample):
     squares = SeriesReducer("squares", lambda v: (v * v).sum(), combine=sum, piece_size=25)
     largest = SeriesReducer("piece", len, "bigint", combine=max, piece_size=25)

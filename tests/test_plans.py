@@ -64,6 +64,12 @@ def test_python_reducers_alone_need_one_scan_and_no_join(spark, sample_dir):
     assert "Join" not in plan and "amount" not in plan
 
 
+@pytest.mark.parametrize("job", [profiles.group_typed_reducers, profiles.group_python_reducer])
+def test_groups_reach_python_in_batches(spark, sample_dir, job):
+    plan = plan_of(job(spark, sample_dir))
+    assert "MapInArrow" in plan and "ArrowAggregatePython" not in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [
