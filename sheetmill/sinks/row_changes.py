@@ -1,7 +1,8 @@
 """Updates, deletes and merges on a stored table, each in one commit.
 
-A narrow scan first finds the files that hold affected rows, and only those are rewritten. Affected
-rows are counted during the write. A change whose ``batch`` has been committed is not made again.
+Where it can save work, a narrow scan first finds the files that hold affected rows, and only those
+are rewritten. Affected rows are counted during the write. A change whose ``batch`` has been
+committed is not made again.
 """
 
 from __future__ import annotations
@@ -37,20 +38,22 @@ def adding(*columns: str) -> dict[str, str]:
 
 def update(
     table: StoredTable,
-    condition: Column,
+    condition: Column | None,
     values: Mapping[str, Column],
     alias: str = "target",
     batch: Batch | None = None,
 ) -> int:
-    """Set ``values`` where ``condition`` holds, and count the rows that changed by it.
+    """Set ``values`` where ``condition``, if any, holds, and count the rows that changed by it.
 
     All expressions see the old row, under the name ``alias``.
     """
-    require_columns(table.read(), values)
+    whole = table.read()
+    require_columns(whole, values)
     base = table.current()
     if base.includes(batch):
         return 0
-    files = _affected_files(table, base, lambda rows: rows.alias(alias).where(condition))
+    files = _files_to_rewrite(table, base, whole, condition, alias)
+    condition = F.lit(True) if condition is None else condition
     before = F.struct(*map(column, values))
     after = F.struct(*[new.cast(base.struct[n].dataType).alias(n) for n, new in values.items()])
     seen = Observation()
@@ -66,13 +69,15 @@ def update(
 
 
 def delete(
-    table: StoredTable, condition: Column, alias: str = "target", batch: Batch | None = None
+    table: StoredTable, condition: Column | None, alias: str = "target", batch: Batch | None = None
 ) -> int:
-    """Remove the rows for which ``condition`` is true, and count them."""
-    base = table.current_or_new(table.read().schema)
+    """Remove the rows for which ``condition``, if any, is true, and count them."""
+    whole = table.read()
+    base = table.current_or_new(whole.schema)
     if base.includes(batch):
         return 0
-    files = _affected_files(table, base, lambda rows: rows.alias(alias).where(condition))
+    files = _files_to_rewrite(table, base, whole, condition, alias)
+    condition = F.lit(True) if condition is None else condition
     seen = Observation()
     rows = (
         table.scan(base, files)
@@ -159,6 +164,34 @@ def _merged(
     return joined.selectExpr(*values, action)
 
 
+def _files_to_rewrite(
+    table: StoredTable, base: Version, whole: DataFrame, condition: Column | None, alias: str
+) -> list[str]:
+    """The files in which ``condition`` holds for a row, or all where a search would not pay.
+
+    The write evaluates the condition again, subqueries included. So a search that would read more
+    than the ``whole`` table holds, as when a subquery sums up a larger one, is left out.
+    """
+
+    def matching(rows: DataFrame) -> DataFrame:
+        return rows.alias(alias).where(condition)
+
+    if condition is None or _bytes_scanned(matching(whole).select()) > sum(base.files.values()):
+        return list(base.files)
+    return _affected_files(table, base, matching)
+
+
+def _bytes_scanned(rows: DataFrame) -> float:
+    """About how many bytes the plan reads from files, after pruning partitions and columns."""
+    leaves, total = rows._jdf.queryExecution().sparkPlan().collectLeaves(), 0.0
+    for scan in map(leaves.apply, range(leaves.size())):
+        if scan.getClass().getSimpleName() == "FileSourceScanExec":
+            width = max(scan.relation().dataSchema().defaultSize(), 1)
+            share = scan.requiredSchema().defaultSize() / width
+            total += share * scan.selectedPartitions().totalFileSize()
+    return total
+
+
 def _affected_files(
     table: StoredTable, base: Version, select: Callable[[DataFrame], DataFrame]
 ) -> list[str]:

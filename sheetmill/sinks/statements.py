@@ -80,8 +80,8 @@ def _delete(table: StoredTable, clauses: Clauses, batch: Batch | None) -> int:
     return row_changes.delete(table, _condition(clauses), _alias(clauses), batch)
 
 
-def _condition(clauses: Clauses) -> Column:
-    return F.expr(f"({clauses['condition'] or 'true'})")
+def _condition(clauses: Clauses) -> Column | None:
+    return F.expr(f"({clauses['condition']})") if clauses["condition"] else None
 
 
 def _alias(clauses: Clauses) -> str:

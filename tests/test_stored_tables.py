@@ -129,6 +129,47 @@ def test_a_table_keeps_the_files_that_a_change_does_not_touch(spark, table):
     assert untouched in table.current().files and touched not in table.current().files
 
 
+@pytest.fixture
+def engine(spark, table, tmp_path):
+    """The table as ``t``, beside a far larger ``feed`` whose short day has a single row."""
+    feed = spark.range(20_000).selectExpr(
+        "if(id = 9, NULL, id div 2 + 2) AS id", "if(id = 0, 'short', 'long') AS day"
+    )
+    feed.write.partitionBy("day").parquet(str(tmp_path / "feed.parquet"))
+    return SparkEngine(spark, {"t": table, "feed": read_table(spark, tmp_path, "feed")})
+
+
+@pytest.mark.parametrize(
+    ("sql", "affected", "rows"),
+    [
+        ("UPDATE t SET n = 40", 3, [(*row[:2], 40) for row in ROWS]),
+        ("DELETE FROM t", 4, []),
+        ("DELETE FROM t WHERE id IN (SELECT id FROM feed)", 2, [ROWS[0], ROWS[3]]),
+        ("DELETE FROM t WHERE id NOT IN (SELECT id FROM feed)", 0, ROWS),
+        (
+            "UPDATE t SET n = NULL WHERE EXISTS (SELECT 1 FROM feed WHERE feed.id = t.id)",
+            1,
+            [*ROWS[:2], (3, None, None), ROWS[3]],
+        ),
+    ],
+)
+def test_a_statement_is_one_pass_where_no_search_pays(spark, table, engine, sql, affected, rows):
+    table.append(frame(spark, ROWS))
+    with executed_plans(spark) as plans:
+        assert engine.execute(sql) == 2 * affected
+    assert len(plans) == 1
+    assert_rows(table.read(), rows * 2)
+    table.overwrite(frame(spark, []))
+    assert engine.execute(sql) == 0
+
+
+@pytest.mark.parametrize("source", ["feed WHERE day = 'short'", "t WHERE name = 'b'"])
+def test_a_cheap_subquery_still_spares_the_files_it_does_not_touch(table, engine, source):
+    touched, untouched = table.current().files
+    assert engine.execute(f"DELETE FROM t WHERE id IN (SELECT id FROM {source})") == 1
+    assert untouched in table.current().files and touched not in table.current().files
+
+
 def test_a_reader_keeps_its_version(spark, table):
     before = table.read()
     table.overwrite(spark.range(2))
