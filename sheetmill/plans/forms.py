Pack statements in the tasks that number their lines

Symptom: merchant_statement_workbooks shuffled its 768,731 lines three times and sorted them twice.
Evidence: After the window by merchant, a stage of 3 JVM seconds wrote 29 MB only to group and sort the same lines again by file name.
Fix: fill_templates can be told which columns stand for the file and the line order, so Spark reuses the window's partitioning and sort; the week's text is made after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1353 -> 707 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5759 -> 2881 s, shuffle 3.80 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1319 -> 543 s, shuffle 0.56 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -78,20 +78,27 @@ def clear_data_region(
     return clear_region(read_table(spark, data_dir, "form_cells"), width, layout)
 
 
-def statement_lines(txns: DataFrame, amount: Column, run_at: datetime | date | str) -> DataFrame:
+def statement_lines(
+    txns: DataFrame, amount: Column, run_at: datetime | date | str, partitions: int | None = None
+) -> DataFrame:
     """Each merchant's stamped lines of week, count and the aggregate ``amount``, oldest first.
 
-    A merchant has one line per week however large it is, so a plain window numbers them.
+    A merchant has one line per week however large it is, so a plain window numbers them. That
+    leaves them partitioned by merchant, in so many ``partitions`` if given, and in the order of
+    their week's ``run_date``.
     """
     weeks = (
         txns.where("merchant_id IS NOT NULL AND txn_time IS NOT NULL")
         .groupBy("merchant_id", run_date_of("txn_time").alias("run_date"))
         .agg(F.count("*").alias("txn_count"), amount.alias("amount"))
-        .withColumn("week", F.col("run_date").cast("string"))
     )
+    if partitions:
+        weeks = weeks.repartition(partitions, "merchant_id")
     line_no = F.row_number().over(Window.partitionBy("merchant_id").orderBy("run_date"))
-    return weeks.withColumn("position", line_no - 1).select(
+    weeks = weeks.withColumn("position", line_no - 1).withColumn("week", F.expr("string(run_date)"))
+    return weeks.select(
         "merchant_id",
+        "run_date",
         stamp_text(moment(run_at)).alias("stamp"),
         "position",
         row_cells(weeks, ["week", "txn_count", "amount"]).alias("cells"),
@@ -107,7 +114,7 @@ def form_overlay(
     """Each merchant's own form, stamped with the run time and filled with its weekly figures."""
     lines = statement_lines(read_table(spark, data_dir, "txns"), F.sum("amount"), run_date)
     forms = read_table(spark, data_dir, "form_cells")
-    return fill_forms(forms, lines, ["merchant_id"], layout)
+    return fill_forms(forms, lines.drop("run_date"), ["merchant_id"], layout)
 
 
 def column_widths(

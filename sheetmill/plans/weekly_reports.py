@@ -33,6 +33,7 @@ from sheetmill.sinks.packing import parts_of
 from sheetmill.sinks.snapshots import Snapshots
 from sheetmill.sinks.templates import (
     fill_templates,
+    packing_partitions,
     publish_report,
     stage_templates,
     template_or_blank,
@@ -191,14 +192,14 @@ def merchant_statement_workbooks(
     run_date = parse_day(run_date)
     txns = read_table(spark, data_dir, "txns").where(F.col("txn_time") < moment(run_date))
     lines = (
-        statement_lines(txns, total("amount"), run_date)
+        statement_lines(txns, total("amount"), run_date, packing_partitions(spark))
         .withColumn("template", F.lit(template))
         .withColumn("file_name", output_name("template", run_date, split_by=["merchant_id"]))
     )
     form = template_or_blank(read_table(spark, data_dir, "report_templates"), template)
     output_dir = output_dir or scratch_folder(spark, "statements")
     with new_edition(spark, output_dir, "statements", run_date) as folder:
-        files = fill_templates(lines, form, folder)
+        files = fill_templates(lines, form, folder, file_key="merchant_id", line_order="run_date")
     figures = typed_columns("week string, txn_count bigint, amount double", STANDARD_FORM.first_col)
     return _filled_lines(files, figures).where("week IS NOT NULL")
 

@@ -112,8 +112,18 @@ def publish_report(
     return fill_templates(lines, staged, folder, layout)
 
 
+def packing_partitions(spark: SparkSession) -> int:
+    """How many tasks pack files. It is slow work for few bytes, so they are not merged by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fill_templates(
-    lines: DataFrame, staged: DataFrame, folder: str, layout: FormLayout = STANDARD_FORM
+    lines: DataFrame,
+    staged: DataFrame,
+    folder: str,
+    layout: FormLayout = STANDARD_FORM,
+    file_key: str = "file_name",
+    line_order: str = "position",
 ) -> FileSet:
     """Write lines keyed by ``file_name`` into copies of their ``template``, with their ``stamp``.
 
@@ -121,20 +131,24 @@ def fill_templates(
     further copies, and lines without a usable template are not written. A date is written as text
     unless the template's cell has a date format. Merged ranges stay, and a file in which they hide
     figures has a ``warning`` in the listing.
+
+    ``file_key`` may name any column that goes one to one with the file name, and ``line_order``
+    any that rises with the position. Lines that already lie in :func:`packing_partitions` by the
+    first, sorted by both, are neither shuffled nor sorted again.
     """
     head = F.struct("path", "stamp", F.size("cells").alias("width"))
     ordered = (
         lines.join(staged.where("error IS NULL").select("template", "path"), "template")
         .withColumns(roll_over(layout.capacity, 0))
-        .select(
-            continued_name().alias("file_name"),
-            F.when(F.col("sheet_row") == 0, head).alias("head"),
-            F.col("sheet_row").alias("position"),
-            "cells",
+        .withColumns(
+            {
+                "file_name": continued_name(),
+                "head": F.when(F.col("sheet_row") == 0, head),
+                "position": F.col("sheet_row"),
+            }
         )
-        # Packing is slow for its few bytes, so the partitions must not be merged by their size.
-        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
-        .sortWithinPartitions("file_name", "position")
+        .repartition(packing_partitions(lines.sparkSession), file_key)
+        .sortWithinPartitions(file_key, line_order)
     )
     address = f"concat({column_letters_sql('col_no')}, row_no)"
     records = place_cells(ordered, ["file_name", "head"], layout.anchor).selectExpr(

@@ -21,11 +21,12 @@ from sheetmill.sinks.packing import write_files
 from sheetmill.sinks.sheets import across_parts, export_bundle, export_table
 from sheetmill.sinks.templates import publish_report, template_or_blank
 from sheetmill.sources.folders import read_folder
+from sheetmill.sources.tables import schema_of
 from sheetmill.sources.workbooks import cells_of, read_rows
 from sheetmill.xlsx import writer
 from sheetmill.xlsx.markup import MAX_COLUMNS, MAX_ROWS, MAX_TEXT, column_letters
 from tests.support import expected_archive
-from tests.support.compare import assert_rows, duck, executed_plans
+from tests.support.compare import assert_rows, duck, executed_plans, settings
 from tests.support.odd_tables import TEXTS
 from tests.support.workbooks import (
     MAIN,
@@ -398,6 +399,36 @@ def test_statements_keep_the_rest_of_their_template(spark, sample_dir, tmp_path)
         assert_kept_outside_the_region(template, Inspected(folder / name), "EFG")
 
 
+def test_statements_are_packed_by_the_tasks_that_number_their_lines(spark, sample_dir, tmp_path):
+    with executed_plans(spark) as plans:
+        weekly_reports.merchant_statement_workbooks(spark, sample_dir, output_dir=str(tmp_path))
+    packing, _, totals = plans[-1].partition("Window")
+    assert "MapInArrow" in packing and not re.search("Sort|Exchange", packing)
+    assert totals.count("Exchange hashpartitioning") == 2 and "partial_sum" in totals
+    assert "REPARTITION_BY_NUM" in totals
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_statements_from_missing_and_repeated_values(spark, tmp_path, broadcast_limit):
+    early, late = datetime(2026, 3, 8, 23), datetime(2026, 3, 9)
+    rows = [(1, late, 2), (-1, late, None), (1, early, None), (1, late, 2), (10, early, 5)]
+    rows += [(None, early, 1), (2, None, 1), (3, datetime(2026, 3, 30), 1)]
+    txns = spark.createDataFrame(rows, "merchant_id long, txn_time timestamp_ntz, amount int")
+    txns.to(schema_of("txns")).write.parquet(str(tmp_path / "txns.parquet"))
+    files_table(spark, {}).write.parquet(str(tmp_path / "report_templates.parquet"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        lines = weekly_reports.merchant_statement_workbooks(spark, str(tmp_path))
+    assert_rows(
+        lines.where("stamp = '2026-03-30 00:00:00'").drop("stamp"),
+        [
+            ("statement_1_20260330.xlsx", 4, "2026-03-09", 1, 0.0),
+            ("statement_1_20260330.xlsx", 5, "2026-03-16", 2, 4.0),
+            ("statement_-1_20260330.xlsx", 4, "2026-03-16", 1, 0.0),
+            ("statement_10_20260330.xlsx", 4, "2026-03-09", 1, 5.0),
+        ],
+    )
+
+
 def test_refilled_archive_workbooks_keep_their_design(spark, data_dir, tmp_path):
     result = archive.template_features_kept(spark, data_dir, output_dir=str(tmp_path)).collect()
     originals = expected_archive.listed(expected_archive.open_all(data_dir))
