@@ -40,7 +40,7 @@ from sheetmill.sinks.templates import (
 )
 from sheetmill.sources.folders import FileSet
 from sheetmill.sources.tables import read_table
-from sheetmill.sources.workbooks import read_rows, typed_columns
+from sheetmill.sources.workbooks import Area, read_rows, typed_columns
 from sheetmill.storage import materialize, scratch_folder
 
 _REGIONAL_FORM = FormLayout(percent_marker="growth_rate")
@@ -205,12 +205,10 @@ def merchant_statement_workbooks(
 
 
 def _filled_lines(files: FileSet, figures: list[Column]) -> DataFrame:
-    return (
-        read_rows(files.load())
-        .where(F.col("sheet") == STANDARD_FORM.sheet)
-        .where(F.col("row_no") >= STANDARD_FORM.first_row)
-        .select("file_name", F.col("row_no").alias("sheet_row"), *figures, "stamp")
-    )
+    form = STANDARD_FORM
+    columns = frozenset(range(form.first_col, form.first_col + len(figures)))
+    rows = read_rows(files.load(), area=Area(form.sheet, form.first_row, columns))
+    return rows.select("file_name", F.col("row_no").alias("sheet_row"), *figures, "stamp")
 
 
 def merchant_report_run(

@@ -172,14 +172,21 @@ def _opened(path: str, sheet: str) -> Template:
     return Template(Workbook(storage.read_bytes(path)), sheet)
 
 
+@lru_cache(maxsize=32)
+def _region(layout: FormLayout, width: int) -> Region:
+    columns = range(layout.first_col, layout.first_col + width)
+    return Region(layout.first_row, columns, parse_address(layout.stamp_cell))
+
+
 def _pack(layout: FormLayout, stream: BinaryIO, records: Iterator[tuple]) -> str | None:
     first = next(records)
     _, path, stamp, width, *_ = first
-    columns = range(layout.first_col, layout.first_col + width)
-    region = Region(layout.first_row, columns, parse_address(layout.stamp_cell))
+    region = _region(layout, width)
     cells = (record[4:] for record in chain([first], records))
-    if region.stamp[0] < region.first_row or region.stamp[1] not in columns:
-        stamped = PackedCell(*region.stamp, "string", 0, None, text_markup(stamp or ""))
+    stamped = PackedCell(*region.stamp, "string", 0, None, text_markup(stamp or ""))
+    if stamped.row_no < region.first_row:
+        cells = chain([stamped], cells)
+    elif stamped.col_no not in region.columns:
         cells = heapq.merge([stamped], cells, key=itemgetter(0, 1))
     hiding = _opened(path, layout.sheet).write(stream, cells, region)
     return f"merged cells hide figures in {', '.join(hiding)}" if hiding else None
